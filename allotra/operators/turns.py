@@ -16,6 +16,7 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from allotra.keys import CELL, GROUP
 from allotra.operators import turn_block
@@ -49,7 +50,7 @@ def take_turns(
     rooms = _settle_rooms(queue, cells, fallback)
     decided = _by_block(queue, rooms).applyInArrow(
         lambda block, room: turn_block.decisions(block, room, fallback),
-        f"{queue.schema.toDDL()}, offices array<string>, whole boolean",
+        StructType([*queue.schema, *StructType.fromDDL("offices array<string>, whole boolean")]),
     )
     others = [name for name in parties.columns if name not in ("lots", "options")]
     return checkpoint(
