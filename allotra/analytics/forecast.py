@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from allotra.functions.clock import utc_date
 from allotra.keys import GROUP, MARKET
-from allotra.staging import checkpoint
+from allotra.staging import lookup_table
 
 
 def forecast_arrivals(
@@ -19,7 +19,7 @@ def forecast_arrivals(
     group has too few openings to show a pattern, so the weekday levels and a common growth rate
     are fitted to all groups together, and each group gets its past share of that volume.
     """
-    daily = checkpoint(
+    daily = lookup_table(
         events.where("change_kind = 'open'")
         .dropna(subset=list(MARKET))
         .groupBy(*GROUP, utc_date("changed_at").alias("day"))
@@ -28,7 +28,7 @@ def forecast_arrivals(
     training = daily.where(F.col("day").between(first_day, last_day))
     calendar = events.sparkSession.range(1).select(_days(first_day, last_day), F.lit(0).alias("openings"))
     day_number = F.datediff("day", F.lit(first_day))
-    weekdays = checkpoint(
+    weekdays = lookup_table(
         training.select("day", "openings")
         .union(calendar)
         .groupBy("day")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from allotra.keys import GROUP
 from allotra.operators.skew import number_rows
-from allotra.staging import checkpoint, checkpoint_with
+from allotra.staging import lookup_table, stage_with
 
 
 def linked_groups(contracts: DataFrame, eligibility: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def linked_groups(contracts: DataFrame, eligibility: DataFrame) -> DataFrame:
         .agg(F.collect_set("node").alias("nodes"))
         .selectExpr("explode(nodes) AS node", "array_min(nodes) AS other")
     )
-    groups = checkpoint(
+    groups = lookup_table(
         served.groupBy("node")
         .count()
         .join(_smallest_connected(links), "node", "left")
@@ -57,8 +57,8 @@ def _smallest_connected(links: DataFrame) -> DataFrame:
                 }
             )
         )
-        neighbours, unsettled = checkpoint_with(
-            neighbours, F.expr("count_if(root < node AND degree > 1)")
+        neighbours, unsettled = stage_with(
+            neighbours, "links", F.expr("count_if(root < node AND degree > 1)")
         )
         if not unsettled:
             return neighbours.select("node", "root").distinct()

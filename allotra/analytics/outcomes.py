@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from allotra.keys import CONTRACT, GROUP
 from allotra.operators.coverage import with_covering
-from allotra.operators.lots import attach_lots, lots_of
-from allotra.staging import checkpoint, lookup_table, stage, union_all
+from allotra.operators.lots import IS_PARTY, holder_party
+from allotra.plans.wave_run import LOT_KEYS, Allocation
+from allotra.staging import lookup_table, union_all
 
 
 def rule_mix(placements: DataFrame) -> DataFrame:
@@ -57,8 +58,8 @@ def office_transfers(placements: DataFrame) -> DataFrame:
     )
 
 
-def party_outcomes(placements: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Per party: whether it ended up with one office, and whether that is its legacy office."""
+def party_outcomes(lots: DataFrame) -> DataFrame:
+    """Per party of a run's decided ``lots``: whether it has one office, and its legacy office."""
     status = """
         CASE WHEN placed = 0 THEN 'pending'
              WHEN size(offices) > 1 THEN 'dispersed'
@@ -66,15 +67,14 @@ def party_outcomes(placements: DataFrame, legacy: DataFrame) -> DataFrame:
              ELSE 'together' END AS status
     """
     return (
-        placements.where("party_id IS NOT NULL")
-        .groupBy("party_id")
+        lots.where(IS_PARTY)
+        .groupBy(holder_party().alias("party_id"), "legacy_code")
         .agg(
-            F.count("*").alias("contracts"),
-            F.count("dest_code").alias("placed"),
+            F.sum("contracts").alias("contracts"),
+            F.expr("sum(if(office_code IS NULL, 0, contracts)) AS placed"),
             F.collect_set("origin_code").alias("origins"),
-            F.collect_set("dest_code").alias("offices"),
+            F.collect_set("office_code").alias("offices"),
         )
-        .join(legacy, "party_id", "left")
         .selectExpr(
             "party_id",
             "contracts",
@@ -88,13 +88,12 @@ def party_outcomes(placements: DataFrame, legacy: DataFrame) -> DataFrame:
     )
 
 
-def pending_diagnosis(pending: DataFrame, eligibility: DataFrame, free: DataFrame) -> DataFrame:
-    """The real ``cause`` for each pending contract, given the quota that the run left ``free``.
+def pending_diagnosis(run: Allocation) -> DataFrame:
+    """The real ``cause`` for each pending contract, given the quota that the run left free.
 
     It tells staff whether to add an office, raise shares, or allow a party to be split.
     """
-    contracts = stage(pending.select(*CONTRACT), "pending")
-    groups = lookup_table(free.groupBy(*GROUP).agg(F.sum("free_quota").alias("group_free")))
+    groups = lookup_table(run.free.groupBy(*GROUP).agg(F.sum("free_quota").alias("group_free")))
     cause = """
         CASE WHEN group_free IS NULL THEN 'no_active_office'
              WHEN group_free = 0 THEN 'group_full'
@@ -102,11 +101,11 @@ def pending_diagnosis(pending: DataFrame, eligibility: DataFrame, free: DataFram
              ELSE 'party_did_not_fit' END AS cause
     """
     lots = (
-        with_covering(lots_of(contracts), eligibility)
+        with_covering(run.unplaced, run.inputs.eligibility)
         .join(groups, list(GROUP), "left")
-        .selectExpr("* EXCEPT (covering)", cause)
+        .selectExpr("holder", *LOT_KEYS, "party_contracts", "group_free", cause)
     )
-    return attach_lots(contracts, checkpoint(lots)).selectExpr(
+    return run.contracts_of(lots).selectExpr(
         *CONTRACT,
         "_lot.party_contracts AS party_pending",
         "coalesce(_lot.group_free, 0) AS group_free",

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from allotra.keys import CELL, CONTRACT, GROUP
 from allotra.operators.quotas import cell_counts, cell_quotas, group_totals
 from allotra.operators.skew import join_salted
-from allotra.staging import checkpoint, concurrently, lookup_table, union_all
+from allotra.staging import concurrently, lookup_table, stage, union_all
 
 TAX_NUMBER_DIGITS = 11
 
 
 def group_readiness(contracts: DataFrame, eligibility: DataFrame) -> DataFrame:
     """Per group: whether its offices' quotas can hold its contracts, and the ``shortfall`` if not."""
-    totals = checkpoint(group_totals(contracts))
+    totals = lookup_table(group_totals(contracts))
     facts = [
         totals.withColumnRenamed("total_contracts", "contracts"),
         eligibility.select(*GROUP, "is_active"),
@@ -56,10 +56,10 @@ def check_holdings(contracts: DataFrame, quotas: DataFrame) -> DataFrame:
         F.expr("party_id IS NOT NULL AND count(DISTINCT origin_code) > 1 AS party_split"),
     )
     cells, parties = concurrently(
-        contracts.sparkSession, lambda: lookup_table(cells), lambda: checkpoint(parties)
+        contracts.sparkSession, lambda: lookup_table(cells), lambda: stage(parties, "parties")
     )
     return (
-        join_salted(held, parties, ["party_id"], size="held")
+        join_salted(held, parties, parties.select("party_id", "held"))
         .join(cells, [*GROUP, "origin_code"], "left")
         .selectExpr(
             *held.columns,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from allotra.sources import folders
 from allotra.sources.publishing import current_version, next_version
-from allotra.staging import stage, union_all
+from allotra.staging import lookup_table, stage, union_all
 
 _CATEGORIES = ("legacy_code", "portfolio", "region")
 _NUMBERS = {
@@ -86,14 +86,16 @@ def office_scores(history: DataFrame) -> DataFrame:
         return offices.withColumn("effect", F.lit(0.0))
 
     model = _fit(cases, ["legacy_code", "portfolio"], ["log_balance", "age"], tolerance=1e-10)
-    # On one and the same case, the offices' log odds differ by just their own terms.
-    same_case = offices.selectExpr("*", "string(NULL) AS portfolio", "0D AS log_balance", "0D AS age")
-    odds = model.transform(same_case).select(
-        *offices.columns, vector_to_array(F.col("rawPrediction"))[1].alias("log_odds")
+    indexer, regression = model.stages[0], model.stages[-1]
+    # The offices' indicators come first among the features, in the order of their indexes.
+    terms = F.lit(regression.coefficients.toArray().tolist())
+    rated = lookup_table(
+        indexer.transform(offices.withColumn("portfolio", F.lit(None).cast("string"))).select(
+            *offices.columns, terms[F.col("legacy_code_index").cast("int")].alias("term")
+        )
     )
-    odds = stage(odds, "office-odds")
-    average = odds.agg(F.expr("sum(log_odds * cases) / sum(cases)")).scalar()
-    return odds.select(*offices.columns, (F.col("log_odds") - average).alias("effect"))
+    average = rated.agg(F.expr("sum(term * cases) / sum(cases)")).scalar()
+    return rated.select(*offices.columns, (F.col("term") - average).alias("effect"))
 
 
 def _with_numbers(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ which may continue in its neighbours, are stitched together per party.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from allotra.staging import checkpoint
+from allotra.staging import stage
 
 # Registrations are distinct seconds, so this is also the most that one period can hold.
 SECONDS_PER_PERIOD = 1_000_000
@@ -20,7 +20,7 @@ def legacy_spells(history: DataFrame) -> DataFrame:
     Rows of one moment count as one registration, with the smallest code. ``valid_to`` is the start
     of the next spell, null for the last.
     """
-    runs = checkpoint(_runs_in_periods(history))
+    runs = stage(_runs_in_periods(history), "runs")
     at_edge = F.expr("run_no = 1 OR valid_to IS NULL")
 
     timeline = Window.partitionBy("party_id").orderBy("valid_from")

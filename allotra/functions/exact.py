@@ -12,10 +12,14 @@ MILLION = 1_000_000
 # 100%, in millionths of a percent.
 WHOLE = 100 * MILLION
 
+# A percent beyond this can only be a slip of the keyboard. It counts as this, and stops no run.
+LARGEST_PERCENT = 10**12
+
 
 def millionths(name: str) -> Column:
-    """A percent column of six decimals as a whole number of millionths."""
-    return F.expr(f"CAST(CAST({name} AS DECIMAL(24, 6)) * {MILLION} AS DECIMAL(24, 0))")
+    """A percent column of six decimals as a whole number of millionths; null counts as 0."""
+    bounded = f"least(greatest(coalesce({name}, 0), -{LARGEST_PERCENT}), {LARGEST_PERCENT})"
+    return F.expr(f"CAST(CAST({bounded} AS DECIMAL(24, 6)) * {MILLION} AS DECIMAL(24, 0))")
 
 
 def floor_quotient(numerator: Column, denominator: Column) -> Column:

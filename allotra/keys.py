@@ -12,5 +12,9 @@ CELL = (*GROUP, "office_code")
 # The columns by which most reports name a contract.
 CONTRACT = ("contract_id", "party_id", *GROUP)
 
+# All that the wave run reads of a contract, and all that the stepwise run does.
+WITH_ORIGIN = (*CONTRACT, "origin_code")
+WITH_OPERATOR = (*CONTRACT, "operating_code")
+
 TRACKED = 1
 UNTRACKED = 0

@@ -4,57 +4,102 @@ The batch rule: the offers to a cell queue up in holder order and those within t
 A holder is admitted only if all its offers in the batch fit. Refused offers keep their place in
 the queue, so nobody moves up, but only admitted ones use up quota.
 
-A queue can be a large part of the whole book, so it is never walked by one task. Holders are cut
-once into consecutive *blocks*. Summing each block's demand per cell tells every block how much of
-the cell is taken ahead of it, and the blocks are then judged in parallel.
+A queue can be a large part of the whole book, so holders are cut once into consecutive *blocks*.
+Summing each block's demand per cell tells every block how much of the cell is taken ahead of it,
+and the blocks are then judged in parallel.
 """
 
-from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from allotra.keys import CELL, CONTRACT
+from allotra.keys import CELL, CONTRACT, GROUP
+from allotra.operators import short_queue
 from allotra.operators.lots import attach_lots, contract_holder
 from allotra.operators.quotas import cell_counts, debit
 from allotra.operators.skew import number_rows
-from allotra.staging import checkpoint, checkpoint_with, union_all
-
-# A cell's free quota heads its queue as a negative demand, in a block ahead of all holders.
-_OPENING_BLOCK = -1
-
+from allotra.staging import stage, stage_with, union_all
+
+# Up to this many waiting lots and cells, playing all remaining waves in one task is cheaper than
+# scheduling one more distributed wave.
+SHORT_QUEUE_ROWS = 100_000
+
+# A cell's free quota heads its queue as a negative demand: an *opening* row, which has this block
+# and this priority and so comes before every holder and every wave.
+_OPENING = -1
+
+_IS_OPENING = f"block = {_OPENING}"
+_IS_WAITING = "office_code IS NULL AND priority IS NOT NULL"
+_PROGRESS = f"""struct(
+    min(if({_IS_WAITING}, priority, NULL)) AS due,
+    count_if({_IS_WAITING} OR {_IS_OPENING}) AS queued,
+    max(block) + 1 AS blocks)
+"""
 _CELL = ", ".join(CELL)
 _TAKEN_AHEAD = f"""
     sum(contracts) OVER (PARTITION BY {_CELL} ORDER BY block ROWS UNBOUNDED PRECEDING)
-    - if(block = {_OPENING_BLOCK}, 0, contracts)
+    - if({_IS_OPENING}, 0, contracts)
 """
 _FITS = f"""
     sum(contracts) OVER (
-        PARTITION BY {_CELL}, block ORDER BY holder NULLS FIRST ROWS UNBOUNDED PRECEDING) <= 0
+        PARTITION BY office_code, portfolio, region, tracker_flag, block
+        ORDER BY holder NULLS FIRST ROWS UNBOUNDED PRECEDING) <= 0
 """
-_NEXT_PRIORITY = "get(offers, 0).priority"
 
+# Ship the task code with the job, so that executors need not have the library installed.
+cloudpickle.register_pickle_by_value(short_queue)
 
-class Admission(NamedTuple):
-    """What :func:`admit_waves` decided."""
 
-    decided: DataFrame
-    """Every lot with its last offer's ``priority`` and ``office_code``, if any, and ``admitted``."""
-    refused: DataFrame
-    """Every offer that was made and refused."""
-    free: DataFrame
-    """Each cell's ``free_quota`` afterwards."""
+@dataclass(frozen=True)
+class Admission:
+    """What :func:`admit_waves` decided.
+
+    ``steps`` are the stored queue at the start and after each step. In them a lot with an
+    ``office_code`` is admitted, one with only a ``priority`` waits for that wave, and one with
+    neither has run out of offers.
+    """
+
+    steps: Sequence[DataFrame]
 
     @property
     def admitted(self) -> DataFrame:
         """The placed lots, with the ``priority`` and ``office_code`` of the winning offer."""
-        return self.decided.where("admitted").drop("admitted")
+        judged = union_all(self.steps[1:] or self.steps)
+        return judged.where(f"office_code IS NOT NULL AND NOT {_IS_OPENING}").drop("offers")
 
     @property
     def unplaced(self) -> DataFrame:
         """The lots that had no offer or ran out of offers."""
-        return self.decided.where("NOT admitted").drop("admitted", "priority", "office_code")
+        left = union_all(self.steps).where("office_code IS NULL AND priority IS NULL")
+        return left.drop("offers", "priority", "office_code")
+
+    @property
+    def decided(self) -> DataFrame:
+        """Every lot with its ``offers``; ``priority`` and ``office_code`` are null if unplaced."""
+        return union_all(self.steps).where(f"NOT ({_IS_WAITING} OR {_IS_OPENING})")
+
+    @property
+    def refused(self) -> DataFrame:
+        """One row per lot and offer that was made and refused."""
+        return (
+            self.decided.selectExpr(
+                "* EXCEPT (offers, priority, office_code)",
+                "priority AS winning",
+                "explode(offers) AS (priority, office_code)",
+            )
+            .where("winning IS NULL OR priority < winning")
+            .drop("winning")
+        )
+
+    @property
+    def free(self) -> DataFrame:
+        """Each cell's ``free_quota`` afterwards."""
+        taken = self.steps[-1].where("office_code IS NOT NULL")
+        return taken.groupBy(*CELL).agg(F.expr("-sum(contracts) AS free_quota"))
 
 
 class Batch(NamedTuple):
@@ -69,80 +114,92 @@ class Batch(NamedTuple):
 def admit_waves(lots: DataFrame, free: DataFrame, per_flag: bool = False) -> Admission:
     """Run one batch per priority, ascending, each with the holders that are still unplaced.
 
-    ``lots`` needs ``block`` (see ``in_blocks``) and ``offers``. A wave reads only the lots
-    that are due in it and shuffles them once; a priority that nobody reaches costs nothing. With
-    ``per_flag``, a holder's tracked and untracked lots are admitted independently.
+    ``lots`` needs ``block`` (see ``in_blocks``) and ``offers``, a map from priority to office. A
+    wave shuffles only the lots that still wait, and a priority that nobody reaches costs nothing.
+    With ``per_flag``, a holder's tracked and untracked lots are admitted independently.
     """
-    shape = F.expr(f"struct(collect_set({_NEXT_PRIORITY}), max(block) + 1)")
-    lots, (priorities, blocks) = checkpoint_with(lots, shape)
-    waiting_in = defaultdict(list, {priority: [lots] for priority in priorities})
-    balance = free.selectExpr(*CELL, "-free_quota AS contracts")
-    waves = [
-        lots.where("size(offers) = 0").selectExpr(
-            "*", "int(NULL) AS priority", "string(NULL) AS office_code", "false AS admitted"
-        )
-    ]
-    while waiting_in:
-        due = min(waiting_in)
-        batch = union_all(waiting_in.pop(due)).where(f"{_NEXT_PRIORITY} = {due}")
-        wave, priorities = checkpoint_with(
-            _judge(batch, balance, blocks, per_flag), F.expr(f"collect_set({_NEXT_PRIORITY})")
-        )
-        balance = wave.where(f"block = {_OPENING_BLOCK} OR admitted").selectExpr(*CELL, "contracts")
-        waves.append(wave)
-        retried = wave.selectExpr(*lots.columns)
-        for priority in priorities:
-            waiting_in[priority].append(retried)
-
-    judged = union_all(waves).where(f"block != {_OPENING_BLOCK}")
-    return Admission(
-        decided=judged.where("size(offers) = 0").drop("offers"),
-        refused=judged.where("NOT admitted AND priority IS NOT NULL").drop("offers", "admitted"),
-        free=balance.groupBy(*CELL).agg((-F.sum("contracts")).alias("free_quota")),
+    unit = ["holder", "tracker_flag"] if per_flag else ["holder"]
+    queue = union_all(
+        [lots.withColumn("priority", F.expr("array_min(map_keys(offers))")), _openings(free)]
+    )
+    steps = []
+    while True:
+        queue, progress = stage_with(queue, "queue", F.expr(_PROGRESS))
+        steps.append(queue)
+        if progress.due is None:
+            return Admission(steps)
+        if progress.queued > SHORT_QUEUE_ROWS:
+            queue = _wave(queue, progress.due, progress.blocks, unit)
+        else:
+            openings = _openings(Admission(steps).free) if steps[1:] else queue.where(_IS_OPENING)
+            queue = _remaining_waves(union_all([queue.where(_IS_WAITING), openings]), unit)
+
+
+def _openings(free: DataFrame) -> DataFrame:
+    return free.selectExpr(
+        *CELL,
+        "-free_quota AS contracts",
+        f"{_OPENING} AS block",
+        f"map({_OPENING}, office_code) AS offers",
     )
 
 
-def _judge(batch: DataFrame, balance: DataFrame, blocks: int, per_flag: bool) -> DataFrame:
-    """Apply the batch rule to the first offer of each lot.
+def _wave(queue: DataFrame, due: int, blocks: int, unit: Sequence[str]) -> DataFrame:
+    """Apply the batch rule to the offers of priority ``due``, block by block.
 
-    The opening rows stay in the result, so that one stored table yields both the refused lots and
-    the balance for the next wave.
+    A lot without such an offer asks for no office, where nothing fits. The lots admitted in the
+    step before are folded into the openings.
     """
-    unit = "holder, block, tracker_flag" if per_flag else "holder, block"
-    offered = batch.selectExpr(
-        "*", "offers[0].priority AS priority", "offers[0].office_code AS office_code"
-    )
+    offered = queue.where(_IS_WAITING).withColumn("office_code", F.expr(f"offers[{due}]"))
     taken_ahead = (
-        offered.selectExpr(*CELL, "contracts", "block")
-        .union(balance.selectExpr("*", f"{_OPENING_BLOCK} AS block"))
+        queue.selectExpr(
+            *GROUP,
+            f"coalesce(office_code, offers[{due}]) AS office_code",
+            f"if(office_code IS NULL, block, {_OPENING}) AS block",
+            "contracts",
+        )
+        .where("office_code IS NOT NULL")
         .groupBy(*CELL, "block")
         .agg(F.expr("sum(contracts) AS contracts"))
         .selectExpr(*CELL, "block", f"{_TAKEN_AHEAD} AS contracts")
     )
+    next_priority = f"array_min(filter(map_keys(offers), later -> later > {due}))"
     return (
-        offered.unionByName(taken_ahead, allowMissingColumns=True)
+        union_all([offered, taken_ahead])
         .repartitionById(blocks, "block")
         .selectExpr("*", f"{_FITS} AS fits")
-        .where(f"holder IS NOT NULL OR block = {_OPENING_BLOCK}")
-        .selectExpr("* EXCEPT (fits)", f"bool_and(fits) OVER (PARTITION BY {unit}) AS admitted")
-        .withColumn("offers", F.expr("slice(offers, 2, if(admitted, 0, size(offers)))"))
+        .where(f"holder IS NOT NULL OR {_IS_OPENING}")
+        .selectExpr("*", f"bool_and(fits) OVER (PARTITION BY {', '.join(unit)}, block) AS admitted")
+        .selectExpr(
+            "* EXCEPT (fits, admitted, priority, office_code)",
+            f"if(admitted, priority, {next_priority}) AS priority",
+            "if(admitted, office_code, NULL) AS office_code",
+        )
     )
 
 
+def _remaining_waves(queue: DataFrame, unit: Sequence[str]) -> DataFrame:
+    """Play a queue that has been counted as short to its end."""
+    lots, play = queue.drop("office_code"), short_queue.play
+    played = lots.groupBy().applyInArrow(lambda rows: play(rows, unit), lots.schema.toNullable())
+    return played.withColumn("office_code", F.expr("offers[priority]"))
+
+
 def admit_batch(offers: DataFrame, free: DataFrame) -> Batch:
     """Apply the batch rule to contracts that each name an ``office_code``, showing every slot.
 
     This explains a batch contract by contract; a run needs only :func:`admit_waves`.
     """
+    named = offers.select(*CONTRACT, "office_code")
     queued = (
-        number_rows(offers.select(*CONTRACT, "office_code"), CELL, ["party_id", "contract_id"], "slot")
+        number_rows(named, CELL, ["party_id", "contract_id"], "slot")
         .join(free.select(*CELL, "free_quota"), list(CELL), "left")
         .fillna(0, ["free_quota"])
     )
     verdicts = queued.groupBy(contract_holder().alias("holder")).agg(
         F.count("*").alias("contracts"), F.expr("bool_and(slot <= free_quota)").alias("admitted")
     )
-    judged = attach_lots(queued, checkpoint(verdicts), keys=()).select(
+    judged = attach_lots(queued, stage(verdicts, "verdicts"), keys=()).select(
         *CONTRACT, "office_code", "slot", "free_quota", "_lot.admitted"
     )
     return Batch(judged, debit(free, cell_counts(judged.where("admitted"), "office_code")))

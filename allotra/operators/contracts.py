@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from allotra.functions.names import comparable, quoted
 from allotra.functions.parsing import parse_flag, trimmed
-from allotra.operators.skew import ROWS_PER_SLICE, join_salted, smallest_row
+from allotra.operators.skew import join_salted, smallest_row
 from allotra.sources.layouts import CONTRACTS, conform
-from allotra.staging import checkpoint, union_all
+from allotra.staging import lookup_table, stage
 
 
 def normalize_contracts(raw: DataFrame) -> DataFrame:
@@ -45,42 +45,25 @@ def rejected_contracts(raw: DataFrame) -> DataFrame:
     ``conflicting_row`` for a row that gives its contract other values.
     """
     rows = normalize_contracts(raw)
-    identified = rows.where("contract_id IS NOT NULL")
-    whole_row = F.struct(*map(quoted, rows.columns))
-    is_copy = " = ".join(comparable(side, rows.schema.simpleString()) for side in ("row", "kept"))
-    contested = checkpoint(
-        smallest_row(identified, ["contract_id"], F.count("*").alias("_rows"))
-        .where("_rows > 1")
-        .select("contract_id", "_rows", whole_row.alias("kept"))
+    troubled = lookup_table(
+        rows.groupBy("contract_id").count().where("count > 1 OR contract_id IS NULL")
     )
-    # Exact copies differ in nothing but their place in the input, so that is what spreads them.
-    rivals = checkpoint(
-        join_salted(
-            identified.select("contract_id", whole_row.alias("row")),
-            contested,
-            ["contract_id"],
-            size="_rows",
-            spread_by=F.spark_partition_id(),
-        ).selectExpr("contract_id", "row", f"{is_copy} AS is_copy")
+    # Exact copies differ in nothing but their place in the input, so that is what spreads them,
+    # and a serial number then tells the kept copy from the others.
+    rivals = join_salted(rows, troubled, troubled, spread_by=F.spark_partition_id(), how="semi")
+    rivals = stage(rivals.withColumn("_serial", F.monotonically_increasing_id()), "rivals")
+
+    values = f"struct({', '.join(comparable(name, kind) for name, kind in rows.dtypes)})"
+    kept = smallest_row(rivals, ["contract_id"]).selectExpr(
+        "contract_id", "_serial AS _kept_serial", f"{values} AS _kept_values"
     )
-    spare_copies = (
-        rivals.where("is_copy")
-        .groupBy("contract_id")
-        .agg((F.count("*") - 1).alias("copies"))
-        .where("copies > 0")
-        .join(contested, "contract_id")
+    reason = f"""
+        CASE WHEN contract_id IS NULL THEN 'missing_id'
+             WHEN {values} = _kept_values THEN 'repeated_row'
+             ELSE 'conflicting_row' END AS reason
+    """
+    return (
+        join_salted(rivals, kept, troubled, spread_by="_serial")
+        .where("contract_id IS NULL OR _serial != _kept_serial")
+        .selectExpr(*(quoted(name) for name in rows.columns if name != "reason"), reason)
     )
-    by_reason = {
-        "missing_id": rows.where("contract_id IS NULL"),
-        "repeated_row": _repeat(spare_copies, "copies").select("kept.*"),
-        "conflicting_row": rivals.where("NOT is_copy").select("row.*"),
-    }
-    return union_all(part.withColumn("reason", F.lit(why)) for why, part in by_reason.items())
-
-
-def _repeat(table: DataFrame, times: str) -> DataFrame:
-    """Repeat each row ``times`` (at least 1) times, a large count by many tasks."""
-    starts = F.expr(f"explode(sequence(0L, {times} - 1, {ROWS_PER_SLICE}L))")
-    copies = F.expr(f"explode(sequence(1L, least({times} - _start, {ROWS_PER_SLICE}L)))")
-    sliced = table.withColumn("_start", starts).repartition("contract_id", "_start")
-    return sliced.withColumn("_copy", copies)

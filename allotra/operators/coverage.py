@@ -10,19 +10,21 @@ from allotra import labels
 from allotra.functions.exact import MILLION, millionths, rounded_mean
 from allotra.keys import CELL, CONTRACT, GROUP
 from allotra.operators.lots import attach_lots, holder_party, lots_of, party_demand
-from allotra.staging import checkpoint
+from allotra.staging import stage
 
 # Only an office of the first lot can cover the party. Its weight turns null at the first lot
-# whose group lacks it.
+# whose group lacks it. Percents are negated, so that an ascending sort puts the heaviest first;
+# most holders have one lot, whose offices are in that order already.
 _COVERING_BY_WEIGHT = """
-    sort_array(filter(
-        transform(map_keys(lots[0].percents), office -> named_struct(
+    if(size(lots) = 1, map_keys(lots[0].minus_percents), sort_array(filter(
+        transform(map_keys(lots[0].minus_percents), office -> named_struct(
             'minus_weight', aggregate(
                 lots,
                 CAST(0 AS DECIMAL(38, 0)),
-                (sum, lot) -> sum - lot.contracts * lot.percents[office]),
+                (sum, lot) ->
+                    sum + CAST(lot.contracts AS DECIMAL(17, 0)) * lot.minus_percents[office]),
             'office_code', office)),
-        candidate -> candidate.minus_weight IS NOT NULL)).office_code
+        candidate -> candidate.minus_weight IS NOT NULL)).office_code)
 """
 
 
@@ -58,16 +60,18 @@ def rank_offices(contracts: DataFrame, eligibility: DataFrame) -> DataFrame:
 
 
 def with_covering(lots: DataFrame, eligibility: DataFrame) -> DataFrame:
-    """Add the holder's ``party_contracts`` and its ``covering`` offices, as an array.
+    """Add the holder's ``party_contracts`` and ``covering`` offices, and the lot's ``favourite``.
 
-    The order is that of :func:`rank_offices`. Working on a holder's lots as one array avoids a
-    row per lot and office; the array has one entry per lot, not per contract.
+    ``covering`` is an array in the order of :func:`rank_offices`; the favourite is the office with
+    the highest percent in the lot's group. Working on a holder's lots as one array avoids a row
+    per lot and office; the array has one entry per lot, not per contract.
     """
-    entry = F.struct("office_code", millionths("quota_pct"))
+    entry = F.struct((-millionths("quota_pct")).cast("bigint").alias("minus"), "office_code")
     percents = (
         eligibility.where("is_active")
         .groupBy(*GROUP)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("percents"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+        .selectExpr(*GROUP, "map_from_arrays(ranked.office_code, ranked.minus) AS minus_percents")
     )
     details = [name for name in lots.columns if name != "holder"]
     return (
@@ -75,11 +79,11 @@ def with_covering(lots: DataFrame, eligibility: DataFrame) -> DataFrame:
         .groupBy("holder")
         .agg(
             F.sum("contracts").alias("party_contracts"),
-            F.collect_list(F.struct(*details, "percents")).alias("lots"),
+            F.collect_list(F.struct(*details, "minus_percents")).alias("lots"),
         )
         .withColumn("covering", F.expr(f"coalesce({_COVERING_BY_WEIGHT}, array())"))
         .selectExpr("holder", "inline(lots)", "party_contracts", "covering")
-        .drop("percents")
+        .selectExpr("* EXCEPT (minus_percents)", "map_keys(minus_percents)[0] AS favourite")
     )
 
 
@@ -89,7 +93,7 @@ def not_concentrated_reasons(contracts: DataFrame, eligibility: DataFrame) -> Da
     lots = with_covering(lots_of(owned), eligibility).selectExpr(
         "holder", *GROUP, "contracts", "size(covering) = 0 AS uncovered"
     )
-    listed = attach_lots(owned, checkpoint(lots)).where("_lot.uncovered")
+    listed = attach_lots(owned, stage(lots, "lots")).where("_lot.uncovered")
     return listed.select(*CONTRACT, F.lit(labels.NO_COVERING_OFFICE).alias("reason"))
 
 

@@ -19,8 +19,10 @@ def clean_eligibility(raw: DataFrame) -> DataFrame:
     A table that does not tell the flags apart serves both. Of conflicting entries the active one
     wins, then the higher percent.
     """
-    flag_values = conform(raw, ELIGIBILITY).agg(F.count_distinct(F.struct("tracker_flag")))
-    flags = F.when(flag_values.scalar() == 1, F.lit([TRACKED, UNTRACKED])).otherwise(
+    one_flag = conform(raw, ELIGIBILITY).agg(
+        F.expr("min(struct(tracker_flag)) = max(struct(tracker_flag))")
+    )
+    flags = F.when(one_flag.scalar(), F.lit([TRACKED, UNTRACKED])).otherwise(
         F.array("tracker_flag")
     )
     entries = (

@@ -18,7 +18,7 @@ class Turns(NamedTuple):
     """What a greedy stage decided."""
 
     lots: DataFrame
-    """The lots that took part: whether ``admitted``, at which ``office_code``, and by what rule."""
+    """The lots that took part, with their ``office_code`` (null if refused) and rule labels."""
     free: DataFrame
     """Each cell's ``free_quota`` afterwards."""
 
@@ -41,14 +41,13 @@ def greedy_concentration(
     )
     decided = take_turns(parties, free, order=["queue", "holder"], fallback=True)
     whole = F.col("whole")
-    labelled = decided.withColumns(
-        {
-            "sub_rule": F.when(~whole, labels.QUOTA_FALLBACK)
-            .when(F.expr("office_code = legacy_code"), labels.WITH_LEGACY)
-            .otherwise(labels.COMMON_OFFICE),
-            "source_rule": F.when(whole, labels.SOURCE_WHOLE_PARTY).otherwise(labels.SOURCE_FALLBACK),
-        }
+    sub_rule = (
+        F.when(~whole, labels.QUOTA_FALLBACK)
+        .when(F.expr("office_code = legacy_code"), labels.WITH_LEGACY)
+        .otherwise(labels.COMMON_OFFICE)
     )
+    source_rule = F.when(whole, labels.SOURCE_WHOLE_PARTY).otherwise(labels.SOURCE_FALLBACK)
+    labelled = decided.withColumns({"sub_rule": sub_rule, "source_rule": source_rule})
     return _turns(labelled.drop("queue", "legacy_code", "whole"), free)
 
 
@@ -57,7 +56,9 @@ def greedy_anchor(lots: DataFrame, anchors: DataFrame, free: DataFrame) -> Turns
 
     ``anchors`` gives parties an ``office_code``. Lots in groups without any cell are ignored.
     """
-    offices = anchors.select(party_holder().alias("holder"), F.col("office_code").alias("anchor_code"))
+    offices = anchors.select(
+        party_holder().alias("holder"), F.col("office_code").alias("anchor_code")
+    )
     parties = (
         lots.join(free, list(GROUP), "left_semi")
         .join(offices, "holder")
@@ -73,4 +74,4 @@ def greedy_anchor(lots: DataFrame, anchors: DataFrame, free: DataFrame) -> Turns
 
 def _turns(lots: DataFrame, free: DataFrame) -> Turns:
     used = lots.groupBy(*CELL).agg(F.sum("contracts").alias("contracts"))
-    return Turns(lots.withColumn("admitted", F.isnotnull("office_code")), lookup_table(debit(free, used)))
+    return Turns(lots, lookup_table(debit(free, used)))

@@ -60,22 +60,25 @@ def attach_lots(
     lots: DataFrame,
     keys: Sequence[str] = GROUP,
     how: str = "inner",
-    complete: bool = True,
+    all_lots: DataFrame | None = None,
 ) -> DataFrame:
     """Give each contract the columns of its lot, as the struct ``_lot``.
 
-    ``lots`` is a stored table with one row per holder and ``keys``. Its counts tell the join which
-    lots to split, so pass all lots and filter afterwards, or say that it is not ``complete``.
+    ``lots`` has one row per holder and ``keys``. The join splits the large lots, which it finds in
+    the stored table ``all_lots``; leave that out if ``lots`` itself is stored and lacks none.
     """
+    lot = [F.col("holder").alias("_holder"), *keys]
     details = [name for name in lots.columns if name not in ("holder", *keys)]
-    packed = lots.select(F.col("holder").alias("_holder"), *keys, F.struct(*details).alias("_lot"))
-    held = contracts.withColumn("_holder", contract_holder())
-    size = "_lot.contracts" if complete else None
-    return join_salted(held, packed, ["_holder", *keys], size=size, how=how).drop("_holder")
+    return join_salted(
+        contracts.withColumn("_holder", contract_holder()),
+        lots.select(*lot, F.struct(*details).alias("_lot")),
+        (lots if all_lots is None else all_lots).select(*lot, "contracts"),
+        how=how,
+    ).drop("_holder")
 
 
 def main_offices(placed: DataFrame, owner: str) -> DataFrame:
-    """Per ``owner``, the ``office_code`` with most of its ``contracts``; ties go to the smallest."""
+    """Per ``owner``, the ``office_code`` with most of its ``contracts``; the smallest on a tie."""
     held = placed.groupBy(owner, "office_code").agg(F.sum("contracts").alias("contracts"))
     return smallest_row(held, [owner], order=["-contracts"]).drop("contracts")
 

@@ -1,7 +1,7 @@
 """What each layer proposes: the offices to which a lot is offered, in order.
 
-A layer adds the column ``offers``, an array of (``priority``, ``office_code``) in ascending
-priority. Quotas play no part until the offers are admitted.
+A layer adds the column ``offers``, a map from priority to office code; the lowest priority is
+tried first. Quotas play no part until the offers are admitted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,18 +11,13 @@ from allotra import labels
 from allotra.keys import CONTRACT, GROUP
 from allotra.operators.coverage import with_covering
 from allotra.operators.lots import IS_PARTY, attach_lots, in_blocks, lots_of, with_legacy
-from allotra.staging import checkpoint
+from allotra.staging import stage
 
 LEGACY_PRIORITY = 0
 FALLBACK_PRIORITY = 999
 
-_BY_RANK = """
-    transform(covering, (office, place) -> struct(place + 1 AS priority, office AS office_code))
-"""
-
-
-def _one_offer(office: str, priority: int = 1) -> str:
-    return f"array(struct({priority} AS priority, {office} AS office_code))"
+# The priority of a layer's offer where the layer makes just one.
+ONLY_PRIORITY = 1
 
 
 def ranked_lots(
@@ -33,31 +28,23 @@ def ranked_lots(
     return with_covering(in_blocks(lots), eligibility)
 
 
-def ranked_offers(lots: DataFrame, eligibility: DataFrame) -> DataFrame:
+def ranked_offers(lots: DataFrame) -> DataFrame:
     """Concentration: every covering office of the party, its legacy office first.
 
     A party with one contract takes part only if it has a legacy office. The lots of a party that
     no office covers go to the office with the highest percent in their own group, which is null
     where the group has none. ``lots`` come from :func:`ranked_lots`.
     """
-    favourites = (
-        eligibility.where("is_active")
-        .groupBy(*GROUP)
-        .agg(F.expr("min(struct(-quota_pct, office_code)).office_code").alias("favourite"))
-    )
+    priority = f"if(office <=> legacy_code, {LEGACY_PRIORITY}, place + 1)"
     offers = f"""
         CASE
-            WHEN NOT {IS_PARTY} THEN array()
-            WHEN size(covering) = 0 THEN {_one_offer("favourite", FALLBACK_PRIORITY)}
-            WHEN array_contains(covering, legacy_code) THEN concat(
-                {_one_offer("legacy_code", LEGACY_PRIORITY)},
-                filter({_BY_RANK}, offer -> offer.office_code != legacy_code))
-            WHEN party_contracts > 1 OR legacy_code IS NOT NULL THEN {_BY_RANK}
-            ELSE array()
+            WHEN NOT {IS_PARTY} THEN map()
+            WHEN size(covering) = 0 THEN map({FALLBACK_PRIORITY}, favourite)
+            WHEN party_contracts = 1 AND legacy_code IS NULL THEN map()
+            ELSE {_by_rank(priority)}
         END
     """
-    offered = lots.join(favourites, list(GROUP), "left").withColumn("offers", F.expr(offers))
-    return offered.drop("favourite", "covering")
+    return lots.withColumn("offers", F.expr(offers)).drop("covering", "favourite")
 
 
 def best_offers(lots: DataFrame) -> DataFrame:
@@ -65,14 +52,13 @@ def best_offers(lots: DataFrame) -> DataFrame:
 
     Only the legacy office is ever offered a party with one contract.
     """
-    offers = f"""
+    choice = """
         CASE
-            WHEN array_contains(covering, legacy_code) THEN {_one_offer("legacy_code")}
-            WHEN party_contracts > 1 AND size(covering) > 0 THEN {_one_offer("covering[0]")}
-            ELSE array()
+            WHEN array_contains(covering, legacy_code) THEN legacy_code
+            WHEN party_contracts > 1 THEN get(covering, 0)
         END
     """
-    return lots.withColumn("offers", F.expr(offers)).drop("covering")
+    return _offer_choice(lots.withColumn("choice", F.expr(choice))).drop("covering", "favourite")
 
 
 def concentration_sub_rule() -> Column:
@@ -91,10 +77,17 @@ def concentration_sub_rule() -> Column:
 
 def contract_offers(contracts: DataFrame, lots: DataFrame) -> DataFrame:
     """The concentration offers of the lots, spelt out as one row per contract and office."""
-    offered = attach_lots(contracts, checkpoint(lots)).where("size(_lot.offers) > 0")
-    return offered.selectExpr(
-        *CONTRACT, "inline(_lot.offers)", "_lot.legacy_code", "_lot.party_contracts"
-    ).select(*CONTRACT, "office_code", "priority", concentration_sub_rule().alias("sub_rule"))
+    return (
+        attach_lots(contracts, stage(lots, "offers"))
+        .where("size(_lot.offers) > 0")
+        .selectExpr(
+            *CONTRACT,
+            "explode(_lot.offers) AS (priority, office_code)",
+            "_lot.legacy_code",
+            "_lot.party_contracts",
+        )
+        .select(*CONTRACT, "office_code", "priority", concentration_sub_rule().alias("sub_rule"))
+    )
 
 
 def anchor_offers(lots: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -113,10 +106,15 @@ def loyalty_offers(lots: DataFrame, eligibility: DataFrame) -> DataFrame:
 
 def merit_offers(lots: DataFrame, eligibility: DataFrame) -> DataFrame:
     """Merit: the offices that cover just these lots of the holder, best first."""
-    ranked = with_covering(lots.drop("party_contracts"), eligibility)
-    return ranked.withColumn("offers", F.expr(_BY_RANK)).drop("covering", "party_contracts")
+    ranked = with_covering(lots, eligibility).withColumn("offers", F.expr(_by_rank("place + 1")))
+    return ranked.drop("covering", "favourite", "party_contracts")
+
+
+def _by_rank(priority: str) -> str:
+    """Every covering office, at a priority computed from the ``office`` and its ``place``."""
+    return f"map_from_arrays(transform(covering, (office, place) -> {priority}), covering)"
 
 
 def _offer_choice(lots: DataFrame) -> DataFrame:
-    offers = F.expr(f"if(choice IS NULL, array(), {_one_offer('choice')})")
+    offers = F.expr(f"if(choice IS NULL, map(), map({ONLY_PRIORITY}, choice))")
     return lots.withColumn("offers", offers).drop("choice")

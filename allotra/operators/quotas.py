@@ -47,7 +47,7 @@ def rescale_shares(offices: DataFrame, shares: DataFrame) -> DataFrame:
     keeps them. Merit is the score, then the percent.
     """
     group = Window.partitionBy(*GROUP)
-    written = F.coalesce(millionths("pct"), F.lit(0))
+    written = millionths("pct")
     written_sum = F.sum(written).over(group)
     all_unreadable = F.count("pct").over(group) == 0
     by_merit = group.orderBy(F.desc("score"), F.desc("share_units"), "office_name", "office_code")

@@ -1,0 +1,47 @@
+"""The last waves of a short queue inside one task; see :mod:`allotra.operators.admission`."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from allotra.keys import GROUP
+
+
+def play(queue: pa.Table, unit: Sequence[str]) -> pa.Table:
+    """Set each lot's ``priority`` to the wave that admits its ``unit``, or to null if none does."""
+    queue = queue.sort_by("holder")
+    lots = queue.select(["holder", *GROUP, "contracts"]).to_pandas()
+    units = _numbered(lots, unit)
+
+    made = queue["offers"].combine_chunks()
+    lot = np.repeat(np.arange(len(lots)), np.diff(made.offsets))
+    offers = pd.DataFrame(
+        {
+            "priority": made.keys.to_numpy(),
+            "office": made.items.dictionary_encode("encode").indices.to_numpy(),
+            "group": _numbered(lots, GROUP)[lot],
+            "unit": units[lot],
+            "contracts": lots["contracts"].to_numpy()[lot],
+        }
+    )
+    offers["cell"] = _numbered(offers, ["group", "office"])
+
+    taken = np.zeros(len(offers), np.int64)
+    waiting = np.ones(len(lots), bool)
+    winning = np.zeros(len(lots), np.int32)
+    for priority, wave in offers.groupby("priority"):
+        due = wave[waiting[wave["unit"]]]
+        fits = taken[due["cell"]] + due.groupby("cell")["contracts"].cumsum() <= 0
+        admitted = due[fits.groupby(due["unit"]).transform("all")]
+        np.add.at(taken, admitted["cell"].to_numpy(), admitted["contracts"].to_numpy())
+        waiting[admitted["unit"]] = False
+        winning[admitted["unit"]] = priority
+
+    priorities = pa.array(winning[units], mask=waiting[units])
+    return queue.set_column(queue.schema.get_field_index("priority"), "priority", priorities)
+
+
+def _numbered(rows: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
+    return rows.groupby(list(keys), dropna=False, sort=False).ngroup().to_numpy()

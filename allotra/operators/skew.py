@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from allotra.functions.names import comparable, quoted
-from allotra.staging import checkpoint, lookup_table
+from allotra.staging import lookup_table, stage
 
 # A key with more rows than this is split over several tasks in a join.
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 50_000
 
-# How many of the largest keys are split. Any other key holds less than one row in this many.
+# How many of the largest keys are split. Any other key holds less than one row in this many, and
+# is joined in the ordinary way.
 SPLIT_KEYS = 50_000
 
 
@@ -52,35 +53,33 @@ def join_null_safe(
 def join_salted(
     rows: DataFrame,
     facts: DataFrame,
-    keys: Sequence[str],
+    sizes: DataFrame,
     *,
-    size: str | None = None,
     spread_by: Column | str = "contract_id",
     how: str = "inner",
 ) -> DataFrame:
     """Attach per-key ``facts`` to ``rows``, splitting the large keys into slices.
 
-    A large key's facts are copied once per slice and its rows pick a slice by the hash of
-    ``spread_by``; all other rows meet their facts in slice 0. If ``facts`` is a stored table that
-    lists every large key, ``size`` names its column with the key's number of rows. Without it the
-    rows are counted first.
+    ``sizes`` is a stored table of the join keys followed by their number of rows. A large key's
+    facts are copied once per slice and its rows pick a slice by the hash of ``spread_by``; all
+    other rows meet their facts in slice 0.
     """
-    if size is None:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    else:
-        sizes = facts.selectExpr(*keys, f"{size} AS _size")
+    *keys, size = sizes.columns
     largest = F.broadcast(
-        sizes.where(f"_size > {ROWS_PER_SLICE}").orderBy(F.desc("_size"), *keys).limit(SPLIT_KEYS)
+        sizes.where(f"{size} > {ROWS_PER_SLICE}")
+        .orderBy(F.desc(size), *keys)
+        .limit(SPLIT_KEYS)
+        .selectExpr(*keys, f"int(ceil({size} / {ROWS_PER_SLICE})) AS _slices")
     )
-    slices = f"coalesce(int(ceil(_size / {ROWS_PER_SLICE})), 1)"
+    slices = F.expr("coalesce(_slices, 1)")
 
     def sliced(table: DataFrame, slice_no: Column) -> DataFrame:
         sized = join_null_safe(table, largest, keys, "left")
-        return sized.withColumn("_slice", slice_no).drop("_size")
+        return sized.withColumn("_slice", slice_no).drop("_slices")
 
     return join_null_safe(
-        sliced(rows, F.pmod(F.hash(spread_by), F.expr(slices))),
-        sliced(facts, F.expr(f"explode(sequence(0, {slices} - 1))")),
+        sliced(rows, F.pmod(F.hash(spread_by), slices)),
+        sliced(facts, F.explode(F.sequence(F.lit(0), slices - 1))),
         [*keys, "_slice"],
         how,
     ).drop("_slice")
@@ -95,10 +94,11 @@ def number_rows(
     run in each range passes through a window, which yields the number that the run starts with.
     ``order`` must be total within a key.
     """
-    ranged = checkpoint(
+    ranged = stage(
         table.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
+        "sorted",
     )
     runs = ranged.groupBy(*keys, "_range").agg(
         F.count("*").alias("_rows"), F.max("_row").alias("_last_row")

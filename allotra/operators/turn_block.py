@@ -1,7 +1,7 @@
 """One block of parties taking turns inside a task; see :mod:`allotra.operators.turns`."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -27,24 +27,28 @@ class _Cell:
         return needed <= self.room
 
 
-def usage(parties: pa.Table, rooms: pa.Table, fallback: bool) -> pa.Table:
-    """``rooms`` with ``used`` and ``tipping`` as they stand after the parties' turns."""
-    cells, _, _ = _play(parties, rooms, fallback)
-    return (
-        rooms.drop_columns(["used", "tipping"])
-        .append_column("used", pa.array([cell.used for cell in cells], pa.int64()))
-        .append_column("tipping", pa.array([cell.tipping for cell in cells], pa.int64()))
-    )
+class Rules:
+    """The ``order`` of the turns, and whether a refused party's lots have a ``fallback``."""
 
+    def __init__(self, order: Sequence[str], fallback: bool):
+        self._order = [(name, "ascending") for name in order]
+        self._fallback = fallback
 
-def decisions(parties: pa.Table, rooms: pa.Table, fallback: bool) -> pa.Table:
-    """``parties`` with the ``offices`` of their lots, and whether an option took them ``whole``."""
-    _, offices, whole = _play(parties, rooms, fallback)
-    return (
-        parties.sort_by("turn")
-        .append_column("offices", pa.array(offices, pa.list_(pa.string())))
-        .append_column("whole", pa.array(whole, pa.bool_()))
-    )
+    def usage(self, parties: pa.Table, rooms: pa.Table) -> pa.Table:
+        """``rooms`` with ``used`` and ``tipping`` as they stand after the parties' turns."""
+        cells, _, _ = _play(parties.sort_by(self._order), rooms, self._fallback)
+        return (
+            rooms.drop_columns(["used", "tipping"])
+            .append_column("used", pa.array([cell.used for cell in cells], pa.int64()))
+            .append_column("tipping", pa.array([cell.tipping for cell in cells], pa.int64()))
+        )
+
+    def decisions(self, parties: pa.Table, rooms: pa.Table) -> pa.Table:
+        """``parties`` with their lots' ``offices``, and whether an option took them ``whole``."""
+        parties = parties.sort_by(self._order)
+        _, offices, whole = _play(parties, rooms, self._fallback)
+        placed = parties.append_column("offices", pa.array(offices, pa.list_(pa.string())))
+        return placed.append_column("whole", pa.array(whole, pa.bool_()))
 
 
 def _play(parties: pa.Table, rooms: pa.Table, fallback: bool) -> tuple[list, list, list]:
@@ -79,7 +83,7 @@ def _take_first(options: Iterable[str], lots: list[tuple[dict, int]]) -> str | N
 
 def _turns(parties: pa.Table, groups: dict) -> Iterator[tuple[list, list]]:
     """Each party's lots, as (cells of the group by office, size), and its options, in turn."""
-    for batch in parties.sort_by("turn").to_batches(_PARTIES_PER_BATCH):
+    for batch in parties.to_batches(_PARTIES_PER_BATCH):
         fields = batch["lots"].flatten()
         keys = zip(*(_values(fields.field(name)) for name in GROUP))
         lots = zip((groups[key] for key in keys), _values(fields.field("contracts")))

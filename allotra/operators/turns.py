@@ -10,20 +10,19 @@ practice the number of sweeps follows the chains of offices filling up, not the
 """
 
 import logging
+import math
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from allotra.keys import CELL, GROUP
 from allotra.operators import turn_block
-from allotra.operators.skew import number_rows
-from allotra.staging import checkpoint, checkpoint_with
+from allotra.staging import stage, stage_with
 
-# The most parties that one task plays.
+# About how many parties one task plays.
 PARTIES_PER_BLOCK = 100_000
 
 log = logging.getLogger(__name__)
@@ -43,24 +42,34 @@ def take_turns(
     each lot of a party that no option takes goes to the first office of its group, by the
     ``merit_rank`` in ``free``, that has room for it.
     """
-    queue = number_rows(parties, [], order, "turn").withColumn(
-        "block", F.expr(f"(turn - 1) div {PARTIES_PER_BLOCK}")
-    )
+    queue, blocks = _in_blocks(parties, order)
     cells = free.selectExpr(*CELL, "free_quota", f"{'merit_rank' if fallback else 0} AS merit_rank")
-    rooms = _settle_rooms(queue, cells, fallback)
+    wanted = queue.selectExpr("block", "inline(lots)").select("block", *GROUP).distinct()
+    rooms = wanted.join(cells, list(GROUP)).withColumn("room", F.col("free_quota"))
+    rules = turn_block.Rules(order, fallback)
+    if blocks > 1:
+        rooms = _settle_rooms(queue.select("block", *order, "lots", "options"), rooms, rules)
+
     decided = _by_block(queue, rooms).applyInArrow(
-        lambda block, room: turn_block.decisions(block, room, fallback),
+        lambda block, room: rules.decisions(block, room),
         StructType([*queue.schema, *StructType.fromDDL("offices array<string>, whole boolean")]),
     )
     others = [name for name in parties.columns if name not in ("lots", "options")]
-    return checkpoint(
-        decided.selectExpr(*others, "whole", "inline(arrays_zip(lots, offices))").selectExpr(
-            *others, "lots.*", "offices AS office_code", "whole"
-        )
-    )
+    lots = decided.selectExpr(*others, "whole", "inline(arrays_zip(lots, offices))")
+    return stage(lots.selectExpr(*others, "lots.*", "offices AS office_code", "whole"), "turns")
+
 
+def _in_blocks(parties: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The parties stored with the number of their ``block``, and how many blocks there are."""
+    queue, count = stage_with(parties.withColumn("block", F.lit(0)), "parties", F.count("*"))
+    blocks = math.ceil(count / PARTIES_PER_BLOCK)
+    if blocks > 1:
+        ranged = queue.repartitionByRange(blocks, *order)
+        queue = stage(ranged.withColumn("block", F.spark_partition_id()), "blocks")
+    return queue, blocks
 
-def _settle_rooms(queue: DataFrame, cells: DataFrame, fallback: bool) -> DataFrame:
+
+def _settle_rooms(queue: DataFrame, rooms: DataFrame, rules: turn_block.Rules) -> DataFrame:
     """The exact ``room`` with which each block finds each cell of the groups that it asks for."""
     in_turn = Window.partitionBy(*CELL).orderBy("block")
     used_ahead = F.sum("used").over(in_turn) - F.col("used")
@@ -68,35 +77,28 @@ def _settle_rooms(queue: DataFrame, cells: DataFrame, fallback: bool) -> DataFra
     # What the last block in a cell's queue takes from it affects no other block directly.
     followed = F.lead("block").over(in_turn).isNotNull()
     block = Window.partitionBy("block")
-    stale = F.bool_or("followed").over(block) & F.expr("bool_or(room < used OR room >= tipping)").over(block)
-
-    ledger = (
-        queue.selectExpr("block", "inline(lots)")
-        .select("block", *GROUP)
-        .distinct()
-        .join(cells, list(GROUP))
-        .selectExpr("*", "0L AS used", "0L AS tipping")
-    )
+    out_of_bounds = F.expr("bool_or(room < used OR room >= tipping)").over(block)
+    stale = F.bool_or("followed").over(block) & out_of_bounds
+
+    ledger = rooms.selectExpr("*", "0L AS used", "0L AS tipping")
     schema = ledger.schema.toNullable()
-    usage = partial(turn_block.usage, fallback=fallback)
     while True:
-        rooms, stale_cells = checkpoint_with(
+        rooms, stale_blocks = stage_with(
             ledger.withColumns({"room": room, "followed": followed}).withColumn("stale", stale),
-            F.count_if("stale"),
+            "rooms",
+            F.expr("approx_count_distinct(if(stale, block, NULL))"),
         )
-        if not stale_cells:
+        if not stale_blocks:
             return rooms
-        log.info("replaying blocks with %d cells in all", stale_cells)
-        stale_rooms = rooms.where("stale")
-        replayed = queue.select("block", "turn", "lots", "options").join(
-            stale_rooms.select("block").distinct(), "block", "left_semi"
-        )
+        log.info("playing about %d blocks", stale_blocks)
+        stale_rooms = rooms.where("stale").select(*schema.names)
+        replayed = queue.join(stale_rooms.select("block").distinct(), "block", "left_semi")
         played = _by_block(replayed, stale_rooms).applyInArrow(
-            lambda block, room: usage(block, room).select(schema.names), schema
+            lambda block, room: rules.usage(block, room), schema
         )
         ledger = rooms.where("NOT stale").select(*schema.names).union(played)
 
 
-def _by_block(queue: DataFrame, rooms: DataFrame):
+def _by_block(queue: DataFrame, rooms: DataFrame) -> PandasCogroupedOps:
     # Fresh aliases keep the two sides apart where both descend from one table.
     return queue.groupBy("block").cogroup(rooms.toDF(*rooms.columns).groupBy("block"))

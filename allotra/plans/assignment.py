@@ -1,5 +1,7 @@
 """From raw tables to the outputs of the main run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from allotra.operators.contracts import clean_contracts
@@ -30,23 +32,34 @@ def assign(
 
 
 def run_waves(
-    contracts: DataFrame, history: DataFrame, eligibility: DataFrame, params: ParamsLike = None
+    contracts: DataFrame,
+    history: DataFrame,
+    eligibility: DataFrame,
+    params: ParamsLike = None,
+    columns: Sequence[str] = (),
 ) -> WaveReports:
-    """Allocate as :func:`assign` does, but leave it to the caller which tables to build."""
+    """Allocate as :func:`assign` does, but leave it to the caller which tables to build.
+
+    A caller that needs only some contract ``columns`` names them, ``origin_code`` included.
+    """
     params = as_params(params)
     started = run_time(params.processed_at)
-    inputs = prepare_raw(contracts, history, eligibility, params)
+    inputs = prepare_raw(contracts, history, eligibility, params, columns)
     return WaveReports(allocate(inputs, params), listed_markets(eligibility), params, started)
 
 
 def prepare_raw(
-    contracts: DataFrame, history: DataFrame, eligibility: DataFrame, params: AssignParams
+    contracts: DataFrame,
+    history: DataFrame,
+    eligibility: DataFrame,
+    params: AssignParams,
+    columns: Sequence[str] = (),
 ) -> RunInputs:
     """Clean the three inputs side by side, and derive what the stages read."""
     legacy = latest_legacy(clean_legacy(history), undated_wins=params.undated_legacy_wins)
     cleaned = concurrently(
         contracts.sparkSession,
-        lambda: stage(clean_contracts(contracts), "contracts"),
+        lambda: stage(clean_contracts(contracts, columns), "contracts"),
         lambda: stage(legacy.drop("registered_at"), "legacy"),
         lambda: lookup_table(clean_eligibility(eligibility)),
     )

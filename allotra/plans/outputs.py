@@ -47,14 +47,11 @@ def stamps(processed_at: datetime, algorithm_version: str) -> dict[str, Column]:
 
 def with_party_spread(placed: DataFrame) -> DataFrame:
     """Add to counts of placed ``contracts`` the holder's total and its total at that office."""
-    return placed.repartition("holder").withColumns(
-        {
-            "party_total": F.expr("sum(if(office_code IS NULL, 0, contracts))").over(
-                Window.partitionBy("holder")
-            ),
-            "party_in_office": F.sum("contracts").over(Window.partitionBy("holder", "office_code")),
-        }
-    )
+    holder = Window.partitionBy("holder")
+    at_office = Window.partitionBy("holder", "office_code")
+    return placed.withColumn(
+        "party_total", F.expr("sum(if(office_code IS NULL, 0, contracts))").over(holder)
+    ).withColumn("party_in_office", F.sum("contracts").over(at_office))
 
 
 def share_summary(quotas: DataFrame, free: DataFrame) -> DataFrame:

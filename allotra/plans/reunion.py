@@ -17,7 +17,7 @@ from allotra.operators.lots import attach_lots, lots_of
 from allotra.operators.quotas import debit, full_quota
 from allotra.operators.skew import smallest_row
 from allotra.operators.turns import take_turns
-from allotra.staging import checkpoint, checkpoint_with, lookup_table, stage, union_all
+from allotra.staging import lookup_table, stage, stage_with, union_all
 
 
 def reunite_parties(result: DataFrame, quotas: DataFrame) -> DataFrame:
@@ -37,8 +37,9 @@ def reunite_parties(result: DataFrame, quotas: DataFrame) -> DataFrame:
     anchored = lots.where("party_contracts > 1").withColumn("office_code", F.col("previous_code"))
     homes, room = _find_homes(lots.where("is_split"), _debit_lots(full_quota(quotas), anchored))
 
-    decided = checkpoint(lots.drop("covering").join(homes, "holder", "left"))
-    marked = stage(attach_lots(placed, decided, [*GROUP, "previous_code"]), "reunited")
+    keys = [*GROUP, "previous_code"]
+    decided = lots.select("holder", *keys, "party_contracts").join(homes, "holder", "left")
+    marked = stage(attach_lots(placed, decided, keys, all_lots=lots), "reunited")
     parties = marked.where("_lot.party_contracts > 1").withColumn(
         "office_code", F.coalesce("_lot.home", "previous_code")
     )
@@ -59,7 +60,7 @@ def _find_homes(split: DataFrame, room: DataFrame) -> tuple[DataFrame, DataFrame
     """The ``home`` of each party that can be reunited, and the room then left for single contracts."""
     homes = [split.limit(0).selectExpr("holder", "previous_code AS home")]
     while True:
-        requests, count = checkpoint_with(_cheapest_requests(split, room), F.count("*"))
+        requests, count = stage_with(_cheapest_requests(split, room), "requests", F.count("*"))
         if not count:
             return union_all(homes), room
         granted = take_turns(requests, room, order=["moves", "holder"]).where("whole")

@@ -1,5 +1,6 @@
 """From raw tables to the seven output tables of the stepwise run."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -8,28 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotra import labels
-from allotra.functions.names import quoted
 from allotra.keys import GROUP, MARKET
 from allotra.operators.contracts import clean_contracts
 from allotra.operators.eligibility import clean_shares, clean_valid_offices
 from allotra.operators.legacy import clean_legacy, latest_legacy
 from allotra.operators.lots import attach_lots, party_holder
-from allotra.operators.quotas import (
-    cell_counts,
-    debit,
-    full_quota,
-    group_totals,
-    quotas_by_score,
-    rescale_shares,
-)
+from allotra.operators.quotas import rescale_shares
 from allotra.operators.skew import number_rows
 from allotra.params import run_time
 from allotra.plans import outputs
 from allotra.plans.outputs import RunOutputs, append_columns, unpack
-from allotra.plans.stepwise_run import StepwiseInputs, place_all
-from allotra.staging import checkpoint, concurrently, lookup_table, stage
+from allotra.plans.stepwise_run import Placement, StepwiseInputs, place_all, prepare
+from allotra.staging import concurrently, lookup_table, stage
 
-_PLACEMENT = ("dest_code", "dest_name", "final_rule", "sub_rule", "source_rule")
+_RULES = ("final_rule", "sub_rule", "source_rule")
+_PLACEMENT = ("dest_code", "dest_name", *_RULES)
 
 
 @dataclass
@@ -38,13 +32,12 @@ class StepwiseReports:
 
     inputs: StepwiseInputs
     shares: DataFrame
-    placed: DataFrame
+    placement: Placement
     stamps: dict[str, Column]
 
     def all(self) -> RunOutputs:
-        """All seven tables. The join of contracts and offices is stored first, as five share it."""
-        self._outcomes = stage(self._outcomes, "outcomes")
-        dispersed, export = concurrently(self.placed.sparkSession, self.dispersed, self.export)
+        """All seven tables."""
+        dispersed, export = concurrently(self.shares.sparkSession, self.dispersed, self.export)
         return RunOutputs(
             self.result(),
             self.audit(),
@@ -66,9 +59,7 @@ class StepwiseReports:
 
     def summary(self) -> DataFrame:
         """Target against actual share for every cell, also for those that got nothing."""
-        quotas = self.inputs.quotas
-        free = debit(full_quota(quotas), cell_counts(self.placed, "office_code"))
-        return outputs.share_summary(quotas, free).select(
+        return outputs.share_summary(self.inputs.quotas, self.placement.free).select(
             *GROUP,
             "dest_code",
             "score",
@@ -92,8 +83,9 @@ class StepwiseReports:
     def dispersed(self) -> DataFrame:
         """The result rows of parties placed with two or more offices."""
         held = (
-            self.placed.where("party_id IS NOT NULL")
-            .groupBy(party_holder().alias("holder"), "office_code")
+            self.result()
+            .where("party_id IS NOT NULL")
+            .groupBy(party_holder().alias("holder"), F.col("dest_code").alias("office_code"))
             .agg(F.count("*").alias("contracts"))
         )
         split = (
@@ -101,7 +93,7 @@ class StepwiseReports:
             .where("party_in_office < party_total")
             .withColumnRenamed("office_code", "dest_code")
         )
-        listed = attach_lots(self.result(), checkpoint(split), ["dest_code"])
+        listed = attach_lots(self.result(), stage(split, "split-parties"), ["dest_code"])
         spread = unpack("_lot", ["party_total", "party_in_office"])
         return append_columns(listed, spread).drop("_lot")
 
@@ -113,18 +105,19 @@ class StepwiseReports:
 
     @cached_property
     def _outcomes(self) -> DataFrame:
-        names = self.shares.groupBy(*MARKET, "office_code").agg(
-            F.max_by("office_name", "tracker_flag").alias("dest_name")
+        names = self.shares.groupBy(F.struct(*MARKET, "office_code").alias("_office")).agg(
+            F.max_by("office_name", "tracker_flag").alias("_name")
         )
-        offices = (
-            self.placed.join(names, [*MARKET, "office_code"], "left")
-            .withColumnRenamed("office_code", "dest_code")
-            .select("contract_id", *_PLACEMENT)
-            .withColumns(self.stamps)
+        named = self.placement.contracts.join(
+            names, F.struct(*MARKET, "_to.office_code") == F.col("_office"), "left"
         )
-        contracts = self.inputs.contracts.drop(*_PLACEMENT, *self.stamps)
-        joined = contracts.join(offices, "contract_id", "left")
-        return joined.select(*map(quoted, contracts.columns), *_PLACEMENT, *self.stamps)
+        columns = {
+            "dest_code": F.col("_to.office_code"),
+            "dest_name": F.col("_name"),
+            **unpack("_to", _RULES),
+            **{name: F.when(F.isnotnull("_to"), stamp) for name, stamp in self.stamps.items()},
+        }
+        return append_columns(named, columns).drop("_to", "_office", "_name")
 
 
 def run_stepwise(
@@ -137,8 +130,12 @@ def run_stepwise(
     processed_at: datetime | None = None,
     algorithm_version: str = labels.STEPWISE_VERSION,
     undated_legacy_wins: bool = False,
+    columns: Sequence[str] = (),
 ) -> StepwiseReports:
-    """Clean the five raw inputs and allocate; ``.all()`` then gives the seven output tables."""
+    """Clean the five raw inputs and allocate; ``.all()`` then gives the seven output tables.
+
+    A caller that needs only some contract ``columns`` names them, ``operating_code`` included.
+    """
     stamps = outputs.stamps(run_time(processed_at), algorithm_version)
     offices = clean_valid_offices(valid_offices)
     legacy = latest_legacy(clean_legacy(history), undated_wins=undated_legacy_wins)
@@ -149,10 +146,9 @@ def run_stepwise(
 
     cleaned, last_offices, (shares, rescaled) = concurrently(
         contracts.sparkSession,
-        lambda: stage(clean_contracts(contracts), "contracts"),
+        lambda: stage(clean_contracts(contracts, columns), "contracts"),
         lambda: stage(legacy.drop("registered_at"), "legacy"),
         office_tables,
     )
-    quotas = lookup_table(quotas_by_score(rescaled, group_totals(cleaned)))
-    inputs = StepwiseInputs(cleaned, last_offices, rescaled, quotas)
+    inputs = prepare(cleaned, last_offices, rescaled)
     return StepwiseReports(inputs, shares, place_all(inputs), stamps)

@@ -3,6 +3,9 @@
 It differs from the wave run in its rules, not only in their order: shares are rescaled, offices
 rank by their merit score, parties take turns instead of queueing in batches, loyalty keeps whole
 blocks, and merit places single contracts until the quota is used up.
+
+Whole contract rows are shuffled only once, to meet their party's turn. Loyalty and merit come out
+as one row per cell: a block that is kept, and a range of contract ids.
 """
 
 from typing import NamedTuple
@@ -11,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from allotra import labels
-from allotra.keys import CELL, CONTRACT, GROUP, TRACKED, UNTRACKED
+from allotra.keys import CELL, GROUP, TRACKED, UNTRACKED
 from allotra.operators.coverage import office_standing
 from allotra.operators.filling import fill_in_order, judge_blocks, with_blocks
 from allotra.operators.greedy import Turns, greedy_anchor, greedy_concentration
-from allotra.operators.lots import attach_lots, lots_of, party_offices
-from allotra.operators.quotas import debit, full_quota
-from allotra.staging import stage, union_all
+from allotra.operators.lots import IS_PARTY, attach_lots, lots_of, party_offices
+from allotra.operators.quotas import debit, full_quota, group_totals, quotas_by_score
+from allotra.staging import concurrently, lookup_table, stage
 
 
 class StepwiseInputs(NamedTuple):
@@ -25,68 +28,106 @@ class StepwiseInputs(NamedTuple):
 
     contracts: DataFrame
     legacy: DataFrame
-    rescaled: DataFrame
+    lots: DataFrame
+    standing: DataFrame
     quotas: DataFrame
 
-    def served(self, flag: int) -> DataFrame:
-        """The contracts of one flag whose group has offices."""
-        of_flag = self.contracts.where(f"tracker_flag = {flag}").select(*CONTRACT, "operating_code")
-        return of_flag.join(self.quotas, list(GROUP), "left_semi")
-
     def party_lots(self, flag: int) -> DataFrame:
-        """The lots of the served contracts of one flag that have a party."""
-        return lots_of(self.served(flag).where("party_id IS NOT NULL"))
+        """The lots of one flag that belong to a party."""
+        return self.lots.where(f"tracker_flag = {flag} AND {IS_PARTY}")
+
 
+class Placement(NamedTuple):
+    """What the layers decided for some contracts."""
 
-def place_all(inputs: StepwiseInputs) -> DataFrame:
-    """One row per placed contract, with its ``office_code`` and the three rule labels."""
+    contracts: DataFrame
+    """Each with the struct ``_to``: its ``office_code`` and three rule labels; null if pending."""
+    free: DataFrame
+    """Each cell's ``free_quota`` afterwards."""
+
+
+def prepare(contracts: DataFrame, legacy: DataFrame, rescaled: DataFrame) -> StepwiseInputs:
+    """Derive lots, office standing and quotas from stored clean contracts and rescaled shares."""
+    derived = concurrently(
+        contracts.sparkSession,
+        lambda: stage(lots_of(contracts), "lots"),
+        lambda: lookup_table(office_standing(rescaled)),
+        lambda: lookup_table(quotas_by_score(rescaled, group_totals(contracts))),
+    )
+    return StepwiseInputs(contracts, legacy, *derived)
+
+
+def place_all(inputs: StepwiseInputs) -> Placement:
+    """Place the tracked contracts; then anchor the untracked ones and place the rest of them."""
     tracked = place_tracked(inputs)
     anchored = anchor_untracked(inputs, tracked)
     settled = anchored.lots.where("office_code IS NOT NULL").drop("anchor_code")
-    others = inputs.party_lots(UNTRACKED).join(settled, ["holder", *GROUP], "left_anti")
-    turns = _concentrate(inputs, others, anchored.free)
-    untracked = _place_rest(inputs.served(UNTRACKED), settled.unionByName(turns.lots), turns.free)
-    return tracked.unionByName(untracked)
+    others = inputs.party_lots(UNTRACKED).join(settled, "holder", "left_anti")
+    turns = greedy_concentration(others, inputs.legacy, inputs.standing, anchored.free)
+    untracked = _place_rest(inputs, UNTRACKED, settled.unionByName(turns.lots), turns.free)
+    return Placement(tracked.contracts.unionByName(untracked.contracts), untracked.free)
 
 
-def place_tracked(inputs: StepwiseInputs) -> DataFrame:
-    """The placements of the tracked contracts, which do not depend on the untracked ones."""
+def place_tracked(inputs: StepwiseInputs) -> Placement:
+    """Place the tracked contracts, which do not depend on the untracked ones."""
     free = full_quota(inputs.quotas, "merit_rank")
-    turns = _concentrate(inputs, inputs.party_lots(TRACKED), free)
-    return _place_rest(inputs.served(TRACKED), turns.lots, turns.free)
+    turns = greedy_concentration(inputs.party_lots(TRACKED), inputs.legacy, inputs.standing, free)
+    return _place_rest(inputs, TRACKED, turns.lots, turns.free)
 
 
-def anchor_untracked(inputs: StepwiseInputs, tracked: DataFrame) -> Turns:
+def anchor_untracked(inputs: StepwiseInputs, tracked: Placement) -> Turns:
     """Offer each party's untracked contracts to the office with most of its ``tracked`` ones."""
-    anchors = party_offices(tracked, "office_code")
-    free = full_quota(inputs.quotas, "merit_rank")
-    return greedy_anchor(inputs.party_lots(UNTRACKED), anchors, free)
-
-
-def _concentrate(inputs: StepwiseInputs, lots: DataFrame, free: DataFrame) -> Turns:
-    return greedy_concentration(lots, inputs.legacy, office_standing(inputs.rescaled), free)
-
-
-def _place_rest(contracts: DataFrame, decided_lots: DataFrame, free: DataFrame) -> DataFrame:
-    """Apply the decisions on lots to their contracts; place the others by loyalty, then merit."""
-    marked = stage(attach_lots(contracts, decided_lots, how="left"), "concentrated")
-    concentrated = marked.where("_lot.office_code IS NOT NULL").select(
-        *CONTRACT, "_lot.*", F.lit(labels.CONCENTRATION).alias("final_rule")
+    anchors = party_offices(tracked.contracts.select("party_id", "_to.office_code"), "office_code")
+    return greedy_anchor(inputs.party_lots(UNTRACKED), anchors, tracked.free)
+
+
+def _place_rest(inputs: StepwiseInputs, flag: int, turns: DataFrame, free: DataFrame) -> Placement:
+    """Hand the lots' ``turns`` to the flag's contracts; place the others by loyalty, then merit."""
+    concentrated = turns.where("office_code IS NOT NULL").select(
+        "holder",
+        *CELL,
+        F.lit(labels.CONCENTRATION).alias("final_rule"),
+        "sub_rule",
+        "source_rule",
+    )
+    contracts = inputs.contracts.where(f"tracker_flag = {flag}")
+    marked = stage(
+        attach_lots(contracts, concentrated, how="left", all_lots=inputs.lots), "concentrated"
     )
 
-    left = marked.where("_lot.office_code IS NULL").drop("_lot")
-    kept_blocks = judge_blocks(left, free).where("admitted")
-    loyal = _labelled(with_blocks(left, kept_blocks), labels.LOYALTY, labels.SOURCE_LOYALTY)
-
-    free = debit(free, kept_blocks.selectExpr(*CELL, "block_size AS contracts"))
-    rest = with_blocks(left, kept_blocks, "left_anti").select(*CONTRACT)
-    filled = fill_in_order(rest, free, ["merit_rank"]).where("office_code IS NOT NULL")
-
-    layers = (concentrated, loyal, _labelled(filled, labels.MERIT, labels.SOURCE_MERIT))
-    columns = (*CONTRACT, "office_code", "final_rule", "sub_rule", "source_rule")
-    return stage(union_all(layer.select(*columns) for layer in layers), "placements")
-
+    left = marked.where("_lot.office_code IS NULL").select(*GROUP, "operating_code", "contract_id")
+    kept = judge_blocks(left, free).where("admitted")
+    free = debit(free, kept.withColumnRenamed("block_size", "contracts"))
+
+    rest = with_blocks(left, kept, "left_anti").drop("operating_code")
+    id_ranges = lookup_table(
+        fill_in_order(rest, free, ["merit_rank"])
+        .where("office_code IS NOT NULL")
+        .groupBy(*CELL)
+        .agg(
+            F.count("*").alias("contracts"),
+            F.min("contract_id").alias("first_id"),
+            F.max("contract_id").alias("last_id"),
+        )
+    )
 
-def _labelled(placed: DataFrame, rule: str, source: str) -> DataFrame:
-    rules = {"final_rule": F.lit(rule), "sub_rule": F.lit(rule), "source_rule": F.lit(source)}
-    return placed.withColumns(rules)
+    placed = marked.withColumnRenamed("_lot", "_to")
+    in_block = "operating_code = _cell.office_code"
+    placed = _claim(placed, kept, in_block, labels.LOYALTY, labels.SOURCE_LOYALTY)
+    in_range = "contract_id BETWEEN _cell.first_id AND _cell.last_id"
+    placed = _claim(placed, id_ranges, in_range, labels.MERIT, labels.SOURCE_MERIT)
+    return Placement(placed, lookup_table(debit(free, id_ranges)))
+
+
+def _claim(contracts: DataFrame, cells: DataFrame, match: str, rule: str, source: str) -> DataFrame:
+    """Send each unplaced contract to the one ``_cell`` of its group that it matches, if any."""
+    same_group = " AND ".join(f"{name} = _cell.{name}" for name in GROUP)
+    claimed = f"""struct(
+        _cell.office_code, '{rule}' AS final_rule, '{rule}' AS sub_rule, '{source}' AS source_rule)
+    """
+    claims = cells.selectExpr("struct(*) AS _cell")
+    return (
+        contracts.join(claims, F.expr(f"{same_group} AND {match}"), "left")
+        .withColumn("_to", F.expr(f"coalesce(_to, if(_cell IS NULL, NULL, {claimed}))"))
+        .drop("_cell")
+    )

@@ -44,9 +44,7 @@ def reassign_orphans(contracts: DataFrame, quotas: DataFrame) -> DataFrame:
     )
     decided = admit_by_merit(orphans, quotas, _unheld_quota(contracts, quotas)).decided
     return attach_lots(orphans, decided).selectExpr(
-        *orphans.columns,
-        "if(_lot.admitted, _lot.office_code, NULL) AS dest_code",
-        "if(_lot.admitted, _lot.priority, NULL) AS wave",
+        *orphans.columns, "_lot.office_code AS dest_code", "_lot.priority AS wave"
     )
 
 

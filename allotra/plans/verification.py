@@ -9,7 +9,7 @@ from allotra import labels
 from allotra.keys import CELL, GROUP
 from allotra.operators.quotas import cell_counts
 from allotra.sources.publishing import publish, read_published
-from allotra.staging import checkpoint_with, union_all
+from allotra.staging import stage_with, union_all
 
 
 class Verdict(NamedTuple):
@@ -45,7 +45,9 @@ def verify_and_release(
         )
         for name, examined in checks.items()
     )
-    tally, offences = checkpoint_with(items.groupBy("check_name", "item").count(), F.count("item"))
+    tally, offences = stage_with(
+        items.groupBy("check_name", "item").count(), "findings", F.count("item")
+    )
     every_check = spark.range(1).select(F.explode(F.lit(list(checks))).alias("check_name"))
     report = (
         union_all([tally, every_check])

@@ -64,25 +64,31 @@ class Allocation:
         """Each cell's ``free_quota`` at the end."""
         return self.stages[-1].free
 
+    @property
+    def unplaced(self) -> DataFrame:
+        """The lots that no stage placed."""
+        return self.stages[-1].unplaced
+
+    @property
+    def decided(self) -> DataFrame:
+        """Every lot with its ``office_code`` and rules, which are null if it is unplaced."""
+        return union_all([*(result.placed for result in self.stages), self.unplaced])
+
     @cached_property
     def outcomes(self) -> DataFrame:
         """Every contract, with all that was decided about its lot in the struct ``_lot``."""
-        decided = union_all([*(result.placed for result in self.stages), self.stages[-1].unplaced])
+        findings = ("uncovered", "party_total", "party_in_office")
         lots = (
-            with_party_spread(decided)
+            with_party_spread(self.decided)
             .withColumnRenamed("office_code", "dest_code")
             .join(office_names(self.inputs.eligibility), "dest_code", "left")
-            .select(
-                "holder",
-                *LOT_KEYS,
-                *self.placement,
-                "contracts",
-                "uncovered",
-                "party_total",
-                "party_in_office",
-            )
+            .select("holder", *LOT_KEYS, *self.placement, *findings)
         )
-        return attach_lots(self.inputs.contracts, stage(lots, "decided-lots"), LOT_KEYS)
+        return self.contracts_of(lots)
+
+    def contracts_of(self, lots: DataFrame) -> DataFrame:
+        """The contracts in some of the run's lots, each with its lot in the struct ``_lot``."""
+        return attach_lots(self.inputs.contracts, lots, LOT_KEYS, all_lots=self.inputs.lots)
 
     def placements(self) -> DataFrame:
         """Every contract followed by its office and rule, which are null if it is pending."""
@@ -136,7 +142,7 @@ def concentrate_tracked(
 ) -> StageResult:
     """Stage 1: tracked contracts choose first."""
     tracked = inputs.lots.where(f"tracker_flag = {TRACKED}")
-    return _concentrate(tracked, full_quota(inputs.quotas), inputs, params)
+    return _concentrate(tracked, full_quota(inputs.quotas), params)
 
 
 def anchor_untracked(
@@ -145,7 +151,8 @@ def anchor_untracked(
     """Stage 2: untracked contracts follow the office that took their party's tracked ones."""
     (tracked,) = earlier
     untracked = inputs.lots.where(f"tracker_flag = {UNTRACKED}")
-    offered = offers.anchor_offers(untracked, main_offices(tracked.placed, "holder"))
+    anchors = main_offices(tracked.placed.repartition("holder"), "holder")
+    offered = offers.anchor_offers(untracked, anchors)
     return _labelled(admit_waves(offered, tracked.free), labels.CONCENTRATION, labels.ANCHORED)
 
 
@@ -153,7 +160,7 @@ def concentrate_untracked(
     inputs: RunInputs, params: AssignParams, earlier: Sequence[StageResult]
 ) -> StageResult:
     """Stage 3: the other untracked contracts try the offices that cover their whole party."""
-    return _concentrate(earlier[-1].unplaced, earlier[-1].free, inputs, params)
+    return _concentrate(earlier[-1].unplaced, earlier[-1].free, params)
 
 
 def keep_loyal(
@@ -161,7 +168,7 @@ def keep_loyal(
 ) -> StageResult:
     """Stage 4: what concentration left, of both flags, stays with its present office."""
     tracked, _, untracked = earlier
-    left = tracked.unplaced.unionByName(untracked.unplaced).drop("legacy_code", "party_contracts")
+    left = tracked.unplaced.unionByName(untracked.unplaced).drop("party_contracts")
     offered = offers.loyalty_offers(left, inputs.eligibility)
     return _labelled(admit_waves(offered, untracked.free), labels.LOYALTY, labels.LOYALTY)
 
@@ -185,14 +192,9 @@ def allocate(inputs: RunInputs, params: AssignParams) -> Allocation:
     return Allocation(inputs, results)
 
 
-def _concentrate(
-    lots: DataFrame, free: DataFrame, inputs: RunInputs, params: AssignParams
-) -> StageResult:
-    if params.concentration == "best":
-        offered = offers.best_offers(lots)
-    else:
-        offered = offers.ranked_offers(lots, inputs.eligibility)
-    admission = admit_waves(offered, free)
+def _concentrate(lots: DataFrame, free: DataFrame, params: AssignParams) -> StageResult:
+    make_offers = offers.best_offers if params.concentration == "best" else offers.ranked_offers
+    admission = admit_waves(make_offers(lots), free)
     return _labelled(admission, labels.CONCENTRATION, offers.concentration_sub_rule())
 
 

@@ -6,7 +6,7 @@ from allotra.keys import CELL, GROUP
 from allotra.operators import quotas
 from allotra.queries.cleaning import clean_eligibility
 from allotra.queries.inputs import Inputs
-from allotra.staging import checkpoint
+from allotra.staging import lookup_table
 
 
 def cell_quotas(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +24,8 @@ def quotas_within_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def flagless_quotas(spark: SparkSession, folder: str) -> DataFrame:
     """Quotas from the bare office list, which has neither flags nor percents: an equal split."""
-    cells = quotas.equal_quotas(Inputs(spark, folder).offices(), checkpoint(_totals(spark, folder)))
+    totals = lookup_table(_totals(spark, folder))
+    cells = quotas.equal_quotas(Inputs(spark, folder).offices(), totals)
     return cells.select(*CELL, "total_contracts", "offices", "quota_total")
 
 

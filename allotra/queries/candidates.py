@@ -48,4 +48,4 @@ def concentration_ranked(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     contracts, eligibility = inputs.with_eligibility(*CONTRACT)
     ranked = offers.ranked_lots(contracts, inputs.legacy(), eligibility)
-    return offers.contract_offers(contracts, offers.ranked_offers(ranked, eligibility))
+    return offers.contract_offers(contracts, offers.ranked_offers(ranked))

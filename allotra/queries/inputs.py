@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from allotra.operators import contracts, eligibility, legacy, quotas
+from allotra.plans import stepwise_run
 from allotra.sources.publishing import publish
 from allotra.sources.tables import read_table
 from allotra.staging import concurrently, lookup_table, new_folder, stage
@@ -74,6 +75,13 @@ class Inputs:
         )
         return stored, lookup_table(quotas.quotas_by_score(cells, quotas.group_totals(stored)))
 
+    def for_stepwise_run(self, *columns: str) -> stepwise_run.StepwiseInputs:
+        """All that the layers of the stepwise run read."""
+        stored, cells = concurrently(
+            self._spark, lambda: self.stored_contracts(*columns), lambda: self.rescaled
+        )
+        return stepwise_run.prepare(stored, self.legacy(), cells)
+
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The caller's output folder, or a new one in the shared folder."""

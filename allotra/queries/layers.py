@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from allotra.keys import CELL, CONTRACT, GROUP, TRACKED, UNTRACKED
+from allotra.keys import CELL, CONTRACT, TRACKED, UNTRACKED, WITH_OPERATOR, WITH_ORIGIN
 from allotra.operators import admission, filling, greedy, offers
-from allotra.operators.coverage import office_standing
-from allotra.operators.lots import attach_lots, lots_of, main_offices
+from allotra.operators.lots import attach_lots, main_offices
 from allotra.operators.quotas import full_quota
 from allotra.plans import stepwise_run
 from allotra.plans.upkeep import admit_by_merit
@@ -26,10 +25,10 @@ def concentration_waves(spark: SparkSession, folder: str) -> DataFrame:
     """The contracts that concentration places by trying each party's offices in waves."""
     inputs = Inputs(spark, folder)
     contracts, quotas = inputs.with_quotas(*CONTRACT)
-    offered = offers.ranked_offers(offers.ranked_lots(contracts, inputs.legacy(), quotas), quotas)
+    offered = offers.ranked_offers(offers.ranked_lots(contracts, inputs.legacy(), quotas))
     decided = admission.admit_waves(offered, full_quota(quotas), per_flag=True).decided
     labelled = decided.withColumn("sub_rule", offers.concentration_sub_rule())
-    return _placed(contracts, labelled, "_lot.priority", "_lot.sub_rule")
+    return _placed(contracts, labelled, "_lot.priority", "_lot.sub_rule", all_lots=decided)
 
 
 def anchor_untracked(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,19 +37,20 @@ def anchor_untracked(spark: SparkSession, folder: str) -> DataFrame:
     contracts, quotas = inputs.with_quotas(*CONTRACT)
     lots = stage(offers.ranked_lots(contracts, inputs.legacy(), quotas), "lots")
     tracked, untracked = (lots.where(f"tracker_flag = {flag}") for flag in (TRACKED, UNTRACKED))
-    first = admission.admit_waves(offers.ranked_offers(tracked, quotas), full_quota(quotas))
+    first = admission.admit_waves(offers.ranked_offers(tracked), full_quota(quotas))
     offered = offers.anchor_offers(untracked, main_offices(first.admitted, "holder"))
     decided = admission.admit_waves(offered.drop("covering"), first.free).decided
-    return (
-        attach_lots(contracts.where(f"tracker_flag = {UNTRACKED}"), decided)
-        .select(*CONTRACT, "_lot.office_code", "_lot.admitted")
-        .where("office_code IS NOT NULL")
+    anchored = decided.where("size(offers) > 0")
+    return attach_lots(contracts, anchored, all_lots=lots).selectExpr(
+        *CONTRACT,
+        f"_lot.offers[{offers.ONLY_PRIORITY}] AS office_code",
+        "_lot.office_code IS NOT NULL AS admitted",
     )
 
 
 def loyalty_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """Every contract offered to its present office, where that is still eligible, as one batch."""
-    contracts, quotas = Inputs(spark, folder).with_quotas(*CONTRACT, "origin_code")
+    contracts, quotas = Inputs(spark, folder).with_quotas(*WITH_ORIGIN)
     offered = contracts.withColumnRenamed("origin_code", "office_code").join(
         quotas, list(CELL), "left_semi"
     )
@@ -61,26 +61,21 @@ def merit_waves(spark: SparkSession, folder: str) -> DataFrame:
     """The contracts placed by offering each party to its best covering office, then the next."""
     contracts, quotas = Inputs(spark, folder).with_quotas(*CONTRACT)
     decided = admit_by_merit(contracts, quotas, full_quota(quotas)).decided
-    return _placed(contracts, decided, "_lot.priority AS wave")
+    return _placed(contracts, decided, "_lot.priority AS wave", all_lots=decided)
 
 
 def greedy_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """The contracts placed by giving each party, in id order, its first office that has room."""
-    inputs = Inputs(spark, folder)
-    contracts, quotas = inputs.with_score_quotas(*CONTRACT)
-    served = contracts.where("party_id IS NOT NULL").join(quotas, list(GROUP), "left_semi")
-    turns = greedy.greedy_concentration(
-        lots_of(served),
-        inputs.legacy(),
-        office_standing(inputs.rescaled),
-        full_quota(quotas, "merit_rank"),
-    )
-    return _placed(served, turns.lots, "_lot.sub_rule", "_lot.source_rule")
+    inputs = Inputs(spark, folder).for_stepwise_run(*CONTRACT)
+    free = full_quota(inputs.quotas, "merit_rank")
+    turns = greedy.greedy_concentration(inputs.lots, inputs.legacy, inputs.standing, free)
+    rules = ("_lot.sub_rule", "_lot.source_rule")
+    return _placed(inputs.contracts, turns.lots, *rules, all_lots=inputs.lots)
 
 
 def loyalty_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each office may keep the whole block of contracts that it operates in a group."""
-    contracts, quotas = Inputs(spark, folder).with_score_quotas(*CONTRACT, "operating_code")
+    contracts, quotas = Inputs(spark, folder).with_score_quotas(*WITH_OPERATOR)
     blocks = filling.judge_blocks(contracts, full_quota(quotas))
     return filling.with_blocks(contracts, blocks).select(
         *CONTRACT, "office_code", "block_size", "free_quota", "admitted"
@@ -98,15 +93,13 @@ def merit_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 def greedy_anchor(spark: SparkSession, folder: str) -> DataFrame:
     """Untracked contracts offered, party by party, to the office with most of its tracked ones."""
-    tables = Inputs(spark, folder)
-    contracts, quotas = tables.with_score_quotas(*CONTRACT, "operating_code")
-    inputs = stepwise_run.StepwiseInputs(contracts, tables.legacy(), tables.rescaled, quotas)
+    inputs = Inputs(spark, folder).for_stepwise_run(*WITH_OPERATOR)
     turns = stepwise_run.anchor_untracked(inputs, stepwise_run.place_tracked(inputs))
-    return attach_lots(inputs.served(UNTRACKED), turns.lots, complete=False).selectExpr(
-        *CONTRACT, "_lot.anchor_code AS office_code", "_lot.admitted"
+    return attach_lots(inputs.contracts, turns.lots, all_lots=inputs.lots).selectExpr(
+        *CONTRACT, "_lot.anchor_code AS office_code", "_lot.office_code IS NOT NULL AS admitted"
     )
 
 
-def _placed(contracts: DataFrame, lots: DataFrame, *details: str) -> DataFrame:
-    placed = attach_lots(contracts, lots).where("_lot.admitted")
+def _placed(contracts: DataFrame, lots: DataFrame, *details: str, all_lots: DataFrame) -> DataFrame:
+    placed = attach_lots(contracts, lots.where("office_code IS NOT NULL"), all_lots=all_lots)
     return placed.selectExpr(*CONTRACT, "_lot.office_code AS dest_code", *details)

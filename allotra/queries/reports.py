@@ -1,9 +1,11 @@
 """Single reports on a run. Each allocates afresh and builds only the table that it returns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from allotra.analytics import outcomes
-from allotra.keys import MARKET
+from allotra.keys import MARKET, WITH_OPERATOR, WITH_ORIGIN
 from allotra.operators.eligibility import listed_markets
 from allotra.plans import outputs
 from allotra.plans.assignment import eligibility_from_lists, run_waves
@@ -17,14 +19,14 @@ from allotra.sources.tables import MAIN_INPUTS, OPERATIONAL_INPUTS, read_tables
 from allotra.staging import concurrently
 
 
-def main_run(spark: SparkSession, folder: str) -> WaveReports:
-    """The main run, with default parameters, on a folder's tables."""
-    return run_waves(*read_tables(spark, folder, MAIN_INPUTS))
+def main_run(spark: SparkSession, folder: str, columns: Sequence[str] = ()) -> WaveReports:
+    """The main run with default parameters, carrying all contract columns or the named ones."""
+    return run_waves(*read_tables(spark, folder, MAIN_INPUTS), columns=columns)
 
 
-def stepwise_run(spark: SparkSession, folder: str) -> StepwiseReports:
-    """The stepwise run on a folder's tables."""
-    return run_stepwise(*read_tables(spark, folder, OPERATIONAL_INPUTS))
+def stepwise_run(spark: SparkSession, folder: str, columns: Sequence[str] = ()) -> StepwiseReports:
+    """The stepwise run, carrying all contract columns or the named ones."""
+    return run_stepwise(*read_tables(spark, folder, OPERATIONAL_INPUTS), columns=columns)
 
 
 def assignment_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -34,7 +36,7 @@ def assignment_audit(spark: SparkSession, folder: str, output: str | None = None
 
 def assignment_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Target against actual share for each cell that got contracts, with the tolerance check."""
-    return published("summary", main_run(spark, folder).summary(), output)
+    return published("summary", main_run(spark, folder, WITH_ORIGIN).summary(), output)
 
 
 def pending_contracts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -63,7 +65,8 @@ def export_changes(spark: SparkSession, folder: str, output: str | None = None)
 def office_handover(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The changes as CSV files per office: the contracts it receives and those it hands back."""
     handover = output_folder(spark, output)
-    write_handover(main_run(spark, folder).export(), handover)
+    run = main_run(spark, folder, [*WITH_ORIGIN, "balance_cents", "note"])
+    write_handover(run.export(), handover)
     return read_handover(spark, handover)
 
 
@@ -73,35 +76,36 @@ def verify_assignment(spark: SparkSession, folder: str, output: str | None = Non
     run = main_run(spark, folder)
     publish(run.all()._asdict(), f"{root}/run")
     inputs = run.allocation.inputs
-    return verify_and_release(f"{root}/run", inputs.contracts, inputs.quotas, f"{root}/release").report
+    verdict = verify_and_release(f"{root}/run", inputs.contracts, inputs.quotas, f"{root}/release")
+    return verdict.report
 
 
 def capacity_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """How each stage of the main run used up each cell's quota."""
-    return main_run(spark, folder).allocation.ledger()
+    return main_run(spark, folder, WITH_ORIGIN).allocation.ledger()
 
 
 def rule_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many contracts and parties and how much money each rule placed, per portfolio."""
-    return outcomes.rule_mix(main_run(spark, folder).allocation.placements())
+    run = main_run(spark, folder, [*WITH_ORIGIN, "balance_cents"])
+    return outcomes.rule_mix(run.allocation.placements())
 
 
 def office_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """The flow of contracts and money from each present office to each new one."""
-    return outcomes.office_transfers(main_run(spark, folder).allocation.placements())
+    run = main_run(spark, folder, [*WITH_ORIGIN, "balance_cents"])
+    return outcomes.office_transfers(run.allocation.placements())
 
 
 def party_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per party: whether the main run kept it together, and with its legacy office."""
-    placements = main_run(spark, folder).allocation.placements()
-    return outcomes.party_outcomes(placements, Inputs(spark, folder).legacy())
+    lots = main_run(spark, folder, WITH_ORIGIN).allocation.decided
+    return outcomes.party_outcomes(lots)
 
 
 def pending_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """The real cause for each contract that the main run left pending."""
-    run = main_run(spark, folder)
-    allocation = run.allocation
-    return outcomes.pending_diagnosis(run.pending(), allocation.inputs.eligibility, allocation.free)
+    return outcomes.pending_diagnosis(main_run(spark, folder, WITH_ORIGIN).allocation)
 
 
 def stepwise_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -113,7 +117,7 @@ def stepwise_audit(spark: SparkSession, folder: str, output: str | None = None)
 
 def stepwise_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Target against actual share after the stepwise run, for every cell."""
-    return published("summary", stepwise_run(spark, folder).summary(), output)
+    return published("summary", stepwise_run(spark, folder, WITH_OPERATOR).summary(), output)
 
 
 def stepwise_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -124,9 +128,10 @@ def stepwise_export(spark: SparkSession, folder: str, output: str | None = None)
 def compare_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The contracts that the wave run and the stepwise run treat differently on the same inputs."""
     contracts, history, *office_tables = read_tables(spark, folder, OPERATIONAL_INPUTS)
+    eligibility = eligibility_from_lists(*office_tables)
     results = concurrently(
         spark,
-        lambda: run_waves(contracts, history, eligibility_from_lists(*office_tables)).result(),
-        lambda: run_stepwise(contracts, history, *office_tables).result(),
+        lambda: run_waves(contracts, history, eligibility, columns=WITH_ORIGIN).result(),
+        lambda: run_stepwise(contracts, history, *office_tables, columns=WITH_OPERATOR).result(),
     )
     return outcomes.compare_flows(*results)

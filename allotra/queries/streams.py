@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from allotra.keys import CONTRACT
+from allotra.keys import WITH_OPERATOR
 from allotra.plans.records import ContractBook
 from allotra.queries.inputs import Inputs, output_folder
 from allotra.sources.tables import stream_table
@@ -79,7 +79,7 @@ def stream_unserved_alerts(spark: SparkSession, folder: str, output: str | None
 
 def stream_merit_fill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Newly opened contracts placed on arrival with the best office that still has room."""
-    contracts, quotas = Inputs(spark, folder).with_score_quotas(*CONTRACT, "operating_code")
+    contracts, quotas = Inputs(spark, folder).with_score_quotas(*WITH_OPERATOR)
     placer = ArrivalPlacer(spark, output_folder(spark, output))
     placer.start(_feed(spark, folder), contracts, quotas).awaitTermination()
     return placer.read()

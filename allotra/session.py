@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Waves leave a checkpoint each; let Spark drop those that nothing refers to any more.
+    # Lookup tables are checkpoints; let Spark drop those that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run generates more classes than the default cache of 100 holds, and reuses them per wave.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
@@ -11,13 +12,13 @@ def _resolve(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path names a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isDirectory(location)
 
 
@@ -28,13 +29,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Declare a folder whole. Creating one empty file is atomic on every file system."""
-    file_system, marker = _resolve(spark, f"{path}/_SUCCESS")
+    file_system, marker = resolve(spark, f"{path}/_SUCCESS")
     file_system.createNewFile(marker)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names inside a folder, sorted; none if the folder does not exist."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))

@@ -14,7 +14,7 @@ from allotra.functions import names
 from allotra.operators.contracts import normalize_contracts
 from allotra.operators.skew import join_salted
 from allotra.sources.layouts import CONTRACT_HEADERS
-from allotra.staging import checkpoint
+from allotra.staging import lookup_table
 
 # Ship the slug rule with the job, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(names)
@@ -62,14 +62,14 @@ def standardize_sheets(lines: DataFrame) -> Sheets:
         .groupBy("sheet_id")
         .agg(F.expr("map_from_entries(collect_list(struct(target, column_no))) AS positions"))
     )
-    sheets = checkpoint(
+    sheets = lookup_table(
         lines.groupBy("sheet_id")
         .agg(F.count("*").alias("lines"), F.expr("bool_or(line_no = 0) AS has_header"))
         .join(positions, "sheet_id", "left")
         .withColumn("positions", F.expr("coalesce(positions, map())"))
     )
     body = lines.where("line_no != 0").dropDuplicates(["sheet_id", "line_no"])
-    laid_out = join_salted(body, sheets, ["sheet_id"], size="lines", spread_by="line_no")
+    laid_out = join_salted(body, sheets, sheets.select("sheet_id", "lines"), spread_by="line_no")
     raw = laid_out.where("has_header").selectExpr(
         "sheet_id",
         "line_no",

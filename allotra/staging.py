@@ -5,8 +5,10 @@ Everything is kept under the shared folder that the cluster names in ``spark.che
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
 
@@ -15,8 +17,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The most rows that a lookup table may have and still be sent to every executor.
-BROADCAST_ROWS = 500_000
+from allotra.sources import folders
+
+# The most that a lookup table may hold, measured as JSON, and still be sent to every executor.
+BROADCAST_BYTES = 16 * 2**20
+
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
+        if configured is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="allotra-"))
     return context.getCheckpointDir()
@@ -35,7 +41,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _staged_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the folders that :func:`new_folder` handed out inside it.
+
+    For work that ends in tables stored elsewhere, such as a published run or a stream's batch.
+    """
+    made: list[str] = []
+    scope = _staged_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(scope)
+        for path in made:
+            file_system, location = folders.resolve(spark, path)
+            file_system.delete(location, True)
 
 
 def store(table: DataFrame, path: str) -> DataFrame:
@@ -45,33 +70,27 @@ def store(table: DataFrame, path: str) -> DataFrame:
 
 
 def stage(table: DataFrame, purpose: str) -> DataFrame:
-    """Compute a large table once; later steps then read only the columns that they need."""
+    """Compute a table once and cut its lineage. Later steps read only the columns they need."""
     return store(table, new_folder(table.sparkSession, purpose))
 
 
-def checkpoint(table: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage."""
-    shared_folder(table.sparkSession)
-    return table.checkpoint()
-
-
-def checkpoint_with(table: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint one step of a loop and evaluate an aggregate over it in the same pass."""
-    # A checkpoint inherits the predicates that Spark has inferred for its columns, and across
-    # unions these multiply with every step until planning stalls. Re-derived columns have none.
-    fresh = table.selectExpr("inline(array(struct(*)))")
+def stage_with(table: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:
+    """Stage a table and evaluate an aggregate over it in the same pass."""
     observation = Observation()
-    saved = checkpoint(fresh.observe(observation, measure.alias("measure")))
-    return saved, observation.get["measure"]
+    staged = stage(table.observe(observation, measure.alias("measure")), purpose)
+    return staged, observation.get["measure"]
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
-    """Compute an office-level table once, and broadcast it in joins if its row count allows.
+    """Compute a table that should be small, and broadcast it in joins if it measures so.
 
-    A table above ``BROADCAST_ROWS`` is joined by a shuffle like any other.
+    A table above ``BROADCAST_BYTES`` stays partitioned and is joined by a shuffle like any other.
     """
-    saved, rows = checkpoint_with(table, F.count("*"))
-    return F.broadcast(saved) if rows <= BROADCAST_ROWS else saved
+    shared_folder(table.sparkSession)
+    size = Observation()
+    measure = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0) AS bytes")
+    saved = table.observe(size, measure).checkpoint()
+    return F.broadcast(saved.coalesce(1)) if size.get["bytes"] <= BROADCAST_BYTES else saved
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -86,6 +105,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side, so that small ones do not idle the cluster."""
+    in_thread = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, in_thread(job)) for job in jobs]
     return [future.result() for future in futures]

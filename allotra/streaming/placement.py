@@ -11,7 +11,7 @@ from allotra.operators.quotas import cell_counts, debit, full_quota
 from allotra.operators.skew import smallest_row
 from allotra.sources.publishing import publish, read_published
 from allotra.sources.upserts import UpsertTable
-from allotra.staging import checkpoint, empty_table, lookup_table
+from allotra.staging import empty_table, lookup_table, stage
 from allotra.streaming.sinks import start_batches
 
 _SCHEMA = """
@@ -69,6 +69,6 @@ class ArrivalPlacer:
 
 def _unseen(opens: DataFrame, known: DataFrame) -> DataFrame:
     """The first open of each contract that is not ``known``. A small batch only scans those ids."""
-    first = checkpoint(smallest_row(opens, ["contract_id"]))
+    first = stage(smallest_row(opens, ["contract_id"]), "opens")
     reopened = known.join(lookup_table(first.select("contract_id")), "contract_id", "left_semi")
     return first.join(reopened, "contract_id", "left_anti")
