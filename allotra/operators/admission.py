@@ -10,7 +10,6 @@ and the blocks are then judged in parallel.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark import cloudpickle
@@ -22,7 +21,7 @@ from allotra.operators import short_queue
 from allotra.operators.lots import attach_lots, contract_holder
 from allotra.operators.quotas import cell_counts, debit
 from allotra.operators.skew import number_rows
-from allotra.staging import stage, stage_with, union_all
+from allotra.staging import new_folder, stage, stage_with, store, store_with, union_all
 
 # Up to this many waiting lots and cells, playing all remaining waves in one task is cheaper than
 # scheduling one more distributed wave.
@@ -31,9 +30,12 @@ SHORT_QUEUE_ROWS = 100_000
 # A cell's free quota heads its queue as a negative demand: an *opening* row, which has this block
 # and this priority and so comes before every holder and every wave.
 _OPENING = -1
-
 _IS_OPENING = f"block = {_OPENING}"
+
+# In the queue, a lot with an office is admitted, one with only a priority waits for that wave, and
+# one with neither has run out of offers.
 _IS_WAITING = "office_code IS NULL AND priority IS NOT NULL"
+
 _PROGRESS = f"""struct(
     min(if({_IS_WAITING}, priority, NULL)) AS due,
     count_if({_IS_WAITING} OR {_IS_OPENING}) AS queued,
@@ -54,52 +56,25 @@ _FITS = f"""
 cloudpickle.register_pickle_by_value(short_queue)
 
 
-@dataclass(frozen=True)
-class Admission:
-    """What :func:`admit_waves` decided.
+class Admission(NamedTuple):
+    """What :func:`admit_waves` decided."""
 
-    ``steps`` are the stored queue at the start and after each step. In them a lot with an
-    ``office_code`` is admitted, one with only a ``priority`` waits for that wave, and one with
-    neither has run out of offers.
-    """
-
-    steps: Sequence[DataFrame]
+    decided: DataFrame
+    """Every lot with the ``priority`` and ``office_code`` of its winning offer, or with nulls."""
+    refused: DataFrame
+    """One row per lot and offer that was made and refused."""
+    free: DataFrame
+    """Each cell's ``free_quota`` afterwards."""
 
     @property
     def admitted(self) -> DataFrame:
-        """The placed lots, with the ``priority`` and ``office_code`` of the winning offer."""
-        judged = union_all(self.steps[1:] or self.steps)
-        return judged.where(f"office_code IS NOT NULL AND NOT {_IS_OPENING}").drop("offers")
+        """The placed lots."""
+        return self.decided.where("office_code IS NOT NULL")
 
     @property
     def unplaced(self) -> DataFrame:
         """The lots that had no offer or ran out of offers."""
-        left = union_all(self.steps).where("office_code IS NULL AND priority IS NULL")
-        return left.drop("offers", "priority", "office_code")
-
-    @property
-    def decided(self) -> DataFrame:
-        """Every lot with its ``offers``; ``priority`` and ``office_code`` are null if unplaced."""
-        return union_all(self.steps).where(f"NOT ({_IS_WAITING} OR {_IS_OPENING})")
-
-    @property
-    def refused(self) -> DataFrame:
-        """One row per lot and offer that was made and refused."""
-        return (
-            self.decided.selectExpr(
-                "* EXCEPT (offers, priority, office_code)",
-                "priority AS winning",
-                "explode(offers) AS (priority, office_code)",
-            )
-            .where("winning IS NULL OR priority < winning")
-            .drop("winning")
-        )
-
-    @property
-    def free(self) -> DataFrame:
-        """Each cell's ``free_quota`` afterwards."""
-        taken = self.steps[-1].where("office_code IS NOT NULL")
-        return taken.groupBy(*CELL).agg(F.expr("-sum(contracts) AS free_quota"))
+        return self.decided.where("office_code IS NULL").drop("priority", "office_code")
 
 
 class Batch(NamedTuple):
@@ -119,20 +94,30 @@ def admit_waves(lots: DataFrame, free: DataFrame, per_flag: bool = False) -> Adm
     With ``per_flag``, a holder's tracked and untracked lots are admitted independently.
     """
     unit = ["holder", "tracker_flag"] if per_flag else ["holder"]
-    queue = union_all(
-        [lots.withColumn("priority", F.expr("array_min(map_keys(offers))")), _openings(free)]
-    )
-    steps = []
-    while True:
-        queue, progress = stage_with(queue, "queue", F.expr(_PROGRESS))
-        steps.append(queue)
-        if progress.due is None:
-            return Admission(steps)
-        if progress.queued > SHORT_QUEUE_ROWS:
-            queue = _wave(queue, progress.due, progress.blocks, unit)
-        else:
-            openings = _openings(Admission(steps).free) if steps[1:] else queue.where(_IS_OPENING)
-            queue = _remaining_waves(union_all([queue.where(_IS_WAITING), openings]), unit)
+    lots = lots.withColumn("priority", F.expr("array_min(map_keys(offers))"))
+    offered, progress = stage_with(union_all([lots, _openings(free)]), "offers", F.expr(_PROGRESS))
+    decided = offered.where("size(offers) = 0").withColumn("office_code", F.expr("string(NULL)"))
+
+    folder = new_folder(lots.sparkSession, "waves")
+    queue, openings = offered, offered.where(_IS_OPENING)
+    while progress.due is not None and progress.queued > SHORT_QUEUE_ROWS:
+        wave = _wave(queue, progress.due, progress.blocks, unit)
+        queue, progress = store_with(wave, f"{folder}/{progress.due}", F.expr(_PROGRESS))
+        openings = _openings(_free_quota(queue))
+    if progress.due is not None:
+        short = union_all([queue.where(_IS_WAITING), openings])
+        queue = store(_remaining_waves(short, unit), f"{folder}/rest")
+
+    if queue is not offered:
+        reader = lots.sparkSession.read.schema(offered.schema)
+        judged = reader.parquet(folder, recursiveFileLookup=True)
+        decided = decided.union(judged.where(f"NOT ({_IS_WAITING} OR {_IS_OPENING})"))
+    return Admission(decided.drop("offers"), _refused(offered, decided, unit), _free_quota(queue))
+
+
+def _free_quota(queue: DataFrame) -> DataFrame:
+    taken = queue.where("office_code IS NOT NULL")
+    return taken.groupBy(*CELL).agg(F.expr("-sum(contracts) AS free_quota"))
 
 
 def _openings(free: DataFrame) -> DataFrame:
@@ -150,11 +135,12 @@ def _wave(queue: DataFrame, due: int, blocks: int, unit: Sequence[str]) -> DataF
     A lot without such an offer asks for no office, where nothing fits. The lots admitted in the
     step before are folded into the openings.
     """
-    offered = queue.where(_IS_WAITING).withColumn("office_code", F.expr(f"offers[{due}]"))
+    # Spark compiles a bare number into its code but not an array, so all waves share their code.
+    office = f"if(array_contains(array({due}), priority), offers[priority], NULL)"
     taken_ahead = (
         queue.selectExpr(
             *GROUP,
-            f"coalesce(office_code, offers[{due}]) AS office_code",
+            f"coalesce(office_code, {office}) AS office_code",
             f"if(office_code IS NULL, block, {_OPENING}) AS block",
             "contracts",
         )
@@ -163,26 +149,39 @@ def _wave(queue: DataFrame, due: int, blocks: int, unit: Sequence[str]) -> DataF
         .agg(F.expr("sum(contracts) AS contracts"))
         .selectExpr(*CELL, "block", f"{_TAKEN_AHEAD} AS contracts")
     )
-    next_priority = f"array_min(filter(map_keys(offers), later -> later > {due}))"
     return (
-        union_all([offered, taken_ahead])
+        union_all([queue.where(_IS_WAITING).withColumn("office_code", F.expr(office)), taken_ahead])
         .repartitionById(blocks, "block")
         .selectExpr("*", f"{_FITS} AS fits")
         .where(f"holder IS NOT NULL OR {_IS_OPENING}")
         .selectExpr("*", f"bool_and(fits) OVER (PARTITION BY {', '.join(unit)}, block) AS admitted")
         .selectExpr(
-            "* EXCEPT (fits, admitted, priority, office_code)",
-            f"if(admitted, priority, {next_priority}) AS priority",
+            "* EXCEPT (fits, offers, office_code)",
+            f"if(admitted, NULL, map_filter(offers, (wave, office) -> wave > {due})) AS offers",
             "if(admitted, office_code, NULL) AS office_code",
         )
+        .withColumn("priority", F.expr("if(admitted, priority, array_min(map_keys(offers)))"))
+        .drop("admitted")
     )
 
 
 def _remaining_waves(queue: DataFrame, unit: Sequence[str]) -> DataFrame:
     """Play a queue that has been counted as short to its end."""
-    lots, play = queue.drop("office_code"), short_queue.play
-    played = lots.groupBy().applyInArrow(lambda rows: play(rows, unit), lots.schema.toNullable())
-    return played.withColumn("office_code", F.expr("offers[priority]"))
+    play, schema = short_queue.play, queue.drop("offers").schema.toNullable()
+    return queue.groupBy().applyInArrow(lambda rows: play(rows, unit), schema)
+
+
+def _refused(offered: DataFrame, decided: DataFrame, unit: list[str]) -> DataFrame:
+    """The offers that came before their holder's winning one, or all of them if none won."""
+    winning = decided.groupBy(*unit).agg(F.expr("min(priority) AS winning"))
+    return (
+        offered.selectExpr(
+            "* EXCEPT (offers, priority, office_code)", "explode(offers) AS (priority, office_code)"
+        )
+        .join(winning, unit)
+        .where("winning IS NULL OR priority < winning")
+        .drop("winning")
+    )
 
 
 def admit_batch(offers: DataFrame, free: DataFrame) -> Batch:

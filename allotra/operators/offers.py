@@ -16,9 +16,6 @@ from allotra.staging import stage
 LEGACY_PRIORITY = 0
 FALLBACK_PRIORITY = 999
 
-# The priority of a layer's offer where the layer makes just one.
-ONLY_PRIORITY = 1
-
 
 def ranked_lots(
     contracts: DataFrame, legacy: DataFrame, eligibility: DataFrame, *split_by: str
@@ -116,5 +113,5 @@ def _by_rank(priority: str) -> str:
 
 
 def _offer_choice(lots: DataFrame) -> DataFrame:
-    offers = F.expr(f"if(choice IS NULL, map(), map({ONLY_PRIORITY}, choice))")
+    offers = F.expr("if(choice IS NULL, map(), map(1, choice))")
     return lots.withColumn("offers", offers).drop("choice")

@@ -10,11 +10,12 @@ from allotra.keys import GROUP
 
 
 def play(queue: pa.Table, unit: Sequence[str]) -> pa.Table:
-    """Set each lot's ``priority`` to the wave that admits its ``unit``, or to null if none does."""
+    """Replace each lot's ``offers`` by the ``priority`` and ``office_code`` of the one that wins.
+
+    Lots that agree in the ``unit`` columns are admitted together or not at all.
+    """
     queue = queue.sort_by("holder")
     lots = queue.select(["holder", *GROUP, "contracts"]).to_pandas()
-    units = _numbered(lots, unit)
-
     made = queue["offers"].combine_chunks()
     lot = np.repeat(np.arange(len(lots)), np.diff(made.offsets))
     offers = pd.DataFrame(
@@ -22,7 +23,7 @@ def play(queue: pa.Table, unit: Sequence[str]) -> pa.Table:
             "priority": made.keys.to_numpy(),
             "office": made.items.dictionary_encode("encode").indices.to_numpy(),
             "group": _numbered(lots, GROUP)[lot],
-            "unit": units[lot],
+            "unit": _numbered(lots, unit)[lot],
             "contracts": lots["contracts"].to_numpy()[lot],
         }
     )
@@ -30,17 +31,21 @@ def play(queue: pa.Table, unit: Sequence[str]) -> pa.Table:
 
     taken = np.zeros(len(offers), np.int64)
     waiting = np.ones(len(lots), bool)
-    winning = np.zeros(len(lots), np.int32)
-    for priority, wave in offers.groupby("priority"):
+    winning = np.full(len(lots), -1)
+    for _, wave in offers.groupby("priority"):
         due = wave[waiting[wave["unit"]]]
         fits = taken[due["cell"]] + due.groupby("cell")["contracts"].cumsum() <= 0
         admitted = due[fits.groupby(due["unit"]).transform("all")]
         np.add.at(taken, admitted["cell"].to_numpy(), admitted["contracts"].to_numpy())
         waiting[admitted["unit"]] = False
-        winning[admitted["unit"]] = priority
+        winning[lot[admitted.index]] = admitted.index
 
-    priorities = pa.array(winning[units], mask=waiting[units])
-    return queue.set_column(queue.schema.get_field_index("priority"), "priority", priorities)
+    winners = pa.array(winning, mask=winning < 0)
+    return (
+        queue.drop_columns(["offers", "priority", "office_code"])
+        .append_column("priority", made.keys.take(winners))
+        .append_column("office_code", made.items.take(winners))
+    )
 
 
 def _numbered(rows: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:

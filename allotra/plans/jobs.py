@@ -20,12 +20,14 @@ from allotra.sources.layouts import CONTRACTS
 from allotra.sources.publishing import publish
 from allotra.sources.sheets import standardize_sheets
 from allotra.sources.tables import MAIN_INPUTS, OPERATIONAL_INPUTS, read_tables, session_tables
-from allotra.staging import concurrently
+from allotra.staging import concurrently, temporary_stages
 
 log = logging.getLogger(__name__)
 
 
-def main_job(spark: SparkSession, folder: str, output: str, params: ParamsLike = None) -> RunOutputs:
+def main_job(
+    spark: SparkSession, folder: str, output: str, params: ParamsLike = None
+) -> RunOutputs:
     """The wave run on a folder's contracts, history and hand-kept eligibility table."""
     params = as_params(params)
     contracts, history, eligibility = read_tables(spark, folder, MAIN_INPUTS)
@@ -81,10 +83,10 @@ def stepwise_job(
 def _publish_run(
     run: Callable[[], RunOutputs], contracts: DataFrame, output: str, **side_tables: DataFrame
 ) -> RunOutputs:
-    outputs, rejected = concurrently(
-        contracts.sparkSession, run, lambda: rejected_contracts(contracts)
-    )
-    stored = publish({**outputs._asdict(), "rejected": rejected, **side_tables}, output)
+    spark = contracts.sparkSession
+    with temporary_stages(spark):
+        outputs, rejected = concurrently(spark, run, lambda: rejected_contracts(contracts))
+        stored = publish({**outputs._asdict(), "rejected": rejected, **side_tables}, output)
     if log.isEnabledFor(logging.INFO):
         counts = (stored[name].count() for name in ("result", "pending", "rejected"))
         log.info("%d contracts placed, %d pending, %d input rows set aside", *counts)

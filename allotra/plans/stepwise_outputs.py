@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotra import labels
+from allotra.functions.names import quoted
 from allotra.keys import GROUP, MARKET
 from allotra.operators.contracts import clean_contracts
 from allotra.operators.eligibility import clean_shares, clean_valid_offices
@@ -36,7 +37,8 @@ class StepwiseReports:
     stamps: dict[str, Column]
 
     def all(self) -> RunOutputs:
-        """All seven tables."""
+        """All seven tables. The contracts' outcomes are stored first, as five share them."""
+        self._outcomes = stage(self._outcomes, "outcomes")
         dispersed, export = concurrently(self.shares.sparkSession, self.dispersed, self.export)
         return RunOutputs(
             self.result(),
@@ -105,19 +107,21 @@ class StepwiseReports:
 
     @cached_property
     def _outcomes(self) -> DataFrame:
-        names = self.shares.groupBy(F.struct(*MARKET, "office_code").alias("_office")).agg(
-            F.max_by("office_name", "tracker_flag").alias("_name")
+        contracts = self.placement.contracts
+        names = self.shares.groupBy(*MARKET, F.col("office_code").alias("_office_code")).agg(
+            F.max_by("office_name", "tracker_flag").alias("_office_name")
         )
-        named = self.placement.contracts.join(
-            names, F.struct(*MARKET, "_to.office_code") == F.col("_office"), "left"
-        )
-        columns = {
-            "dest_code": F.col("_to.office_code"),
-            "dest_name": F.col("_name"),
-            **unpack("_to", _RULES),
-            **{name: F.when(F.isnotnull("_to"), stamp) for name, stamp in self.stamps.items()},
+        placed = F.isnotnull("_office_code")
+        added = {
+            "dest_code": F.col("_office_code"),
+            "dest_name": F.col("_office_name"),
+            **{name: F.col(f"_{name}") for name in _RULES},
+            **{name: F.when(placed, stamp) for name, stamp in self.stamps.items()},
         }
-        return append_columns(named, columns).drop("_to", "_office", "_name")
+        return contracts.join(names, [*MARKET, "_office_code"], "left").select(
+            *(quoted(name) for name in self.inputs.contracts.columns if name not in added),
+            *(value.alias(name) for name, value in added.items()),
+        )
 
 
 def run_stepwise(

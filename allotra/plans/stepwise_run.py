@@ -22,6 +22,8 @@ from allotra.operators.lots import IS_PARTY, attach_lots, lots_of, party_offices
 from allotra.operators.quotas import debit, full_quota, group_totals, quotas_by_score
 from allotra.staging import concurrently, lookup_table, stage
 
+DECISION = ("office_code", "final_rule", "sub_rule", "source_rule")
+
 
 class StepwiseInputs(NamedTuple):
     """Everything that the layers read, cleaned and stored."""
@@ -41,7 +43,7 @@ class Placement(NamedTuple):
     """What the layers decided for some contracts."""
 
     contracts: DataFrame
-    """Each with the struct ``_to``: its ``office_code`` and three rule labels; null if pending."""
+    """Each with the ``DECISION`` columns, their names prefixed by ``_``; null if pending."""
     free: DataFrame
     """Each cell's ``free_quota`` afterwards."""
 
@@ -77,7 +79,7 @@ def place_tracked(inputs: StepwiseInputs) -> Placement:
 
 def anchor_untracked(inputs: StepwiseInputs, tracked: Placement) -> Turns:
     """Offer each party's untracked contracts to the office with most of its ``tracked`` ones."""
-    anchors = party_offices(tracked.contracts.select("party_id", "_to.office_code"), "office_code")
+    anchors = party_offices(tracked.contracts, "_office_code")
     return greedy_anchor(inputs.party_lots(UNTRACKED), anchors, tracked.free)
 
 
@@ -92,10 +94,13 @@ def _place_rest(inputs: StepwiseInputs, flag: int, turns: DataFrame, free: DataF
     )
     contracts = inputs.contracts.where(f"tracker_flag = {flag}")
     marked = stage(
-        attach_lots(contracts, concentrated, how="left", all_lots=inputs.lots), "concentrated"
+        attach_lots(contracts, concentrated, how="left", all_lots=inputs.lots)
+        .withColumns({f"_{name}": F.col(f"_lot.{name}") for name in DECISION})
+        .drop("_lot"),
+        "concentrated",
     )
 
-    left = marked.where("_lot.office_code IS NULL").select(*GROUP, "operating_code", "contract_id")
+    left = marked.where("_office_code IS NULL").select(*GROUP, "operating_code", "contract_id")
     kept = judge_blocks(left, free).where("admitted")
     free = debit(free, kept.withColumnRenamed("block_size", "contracts"))
 
@@ -111,23 +116,21 @@ def _place_rest(inputs: StepwiseInputs, flag: int, turns: DataFrame, free: DataF
         )
     )
 
-    placed = marked.withColumnRenamed("_lot", "_to")
-    in_block = "operating_code = _cell.office_code"
-    placed = _claim(placed, kept, in_block, labels.LOYALTY, labels.SOURCE_LOYALTY)
-    in_range = "contract_id BETWEEN _cell.first_id AND _cell.last_id"
+    in_block = "operating_code = _cell_office_code"
+    placed = _claim(marked, kept, in_block, labels.LOYALTY, labels.SOURCE_LOYALTY)
+    in_range = "contract_id >= _cell_first_id AND contract_id <= _cell_last_id"
     placed = _claim(placed, id_ranges, in_range, labels.MERIT, labels.SOURCE_MERIT)
     return Placement(placed, lookup_table(debit(free, id_ranges)))
 
 
 def _claim(contracts: DataFrame, cells: DataFrame, match: str, rule: str, source: str) -> DataFrame:
-    """Send each unplaced contract to the one ``_cell`` of its group that it matches, if any."""
-    same_group = " AND ".join(f"{name} = _cell.{name}" for name in GROUP)
-    claimed = f"""struct(
-        _cell.office_code, '{rule}' AS final_rule, '{rule}' AS sub_rule, '{source}' AS source_rule)
-    """
-    claims = cells.selectExpr("struct(*) AS _cell")
-    return (
-        contracts.join(claims, F.expr(f"{same_group} AND {match}"), "left")
-        .withColumn("_to", F.expr(f"coalesce(_to, if(_cell IS NULL, NULL, {claimed}))"))
-        .drop("_cell")
-    )
+    """Send each unplaced contract to the one cell of its group that it matches, if any."""
+    same_group = " AND ".join(f"{name} = _cell_{name}" for name in GROUP)
+    claims = cells.toDF(*(f"_cell_{name}" for name in cells.columns))
+    values = ("_cell_office_code", f"'{rule}'", f"'{rule}'", f"'{source}'")
+    decision = {
+        f"_{name}": F.expr(f"if(_cell_office_code IS NULL, _{name}, {value})")
+        for name, value in zip(DECISION, values)
+    }
+    claimed = F.expr(f"{same_group} AND _office_code IS NULL AND {match}")
+    return contracts.join(claims, claimed, "left").withColumns(decision).drop(*claims.columns)

@@ -39,13 +39,10 @@ def anchor_untracked(spark: SparkSession, folder: str) -> DataFrame:
     tracked, untracked = (lots.where(f"tracker_flag = {flag}") for flag in (TRACKED, UNTRACKED))
     first = admission.admit_waves(offers.ranked_offers(tracked), full_quota(quotas))
     offered = offers.anchor_offers(untracked, main_offices(first.admitted, "holder"))
-    decided = admission.admit_waves(offered.drop("covering"), first.free).decided
-    anchored = decided.where("size(offers) > 0")
-    return attach_lots(contracts, anchored, all_lots=lots).selectExpr(
-        *CONTRACT,
-        f"_lot.offers[{offers.ONLY_PRIORITY}] AS office_code",
-        "_lot.office_code IS NOT NULL AS admitted",
+    anchored = offered.where("size(offers) > 0").selectExpr(
+        "* EXCEPT (covering)", "map_values(offers)[0] AS anchor_code"
     )
+    return _anchored(contracts, admission.admit_waves(anchored, first.free).decided, lots)
 
 
 def loyalty_contracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +92,11 @@ def greedy_anchor(spark: SparkSession, folder: str) -> DataFrame:
     """Untracked contracts offered, party by party, to the office with most of its tracked ones."""
     inputs = Inputs(spark, folder).for_stepwise_run(*WITH_OPERATOR)
     turns = stepwise_run.anchor_untracked(inputs, stepwise_run.place_tracked(inputs))
-    return attach_lots(inputs.contracts, turns.lots, all_lots=inputs.lots).selectExpr(
+    return _anchored(inputs.contracts, turns.lots, inputs.lots)
+
+
+def _anchored(contracts: DataFrame, lots: DataFrame, all_lots: DataFrame) -> DataFrame:
+    return attach_lots(contracts, lots, all_lots=all_lots).selectExpr(
         *CONTRACT, "_lot.anchor_code AS office_code", "_lot.office_code IS NOT NULL AS admitted"
     )
 

@@ -69,6 +69,13 @@ def store(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def store_with(table: DataFrame, path: str, measure: Column) -> tuple[DataFrame, Any]:
+    """Store a table and evaluate an aggregate over it in the same pass."""
+    observation = Observation()
+    stored = store(table.observe(observation, measure.alias("measure")), path)
+    return stored, observation.get["measure"]
+
+
 def stage(table: DataFrame, purpose: str) -> DataFrame:
     """Compute a table once and cut its lineage. Later steps read only the columns they need."""
     return store(table, new_folder(table.sparkSession, purpose))
@@ -76,9 +83,7 @@ def stage(table: DataFrame, purpose: str) -> DataFrame:
 
 def stage_with(table: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:
     """Stage a table and evaluate an aggregate over it in the same pass."""
-    observation = Observation()
-    staged = stage(table.observe(observation, measure.alias("measure")), purpose)
-    return staged, observation.get["measure"]
+    return store_with(table, new_folder(table.sparkSession, purpose), measure)
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
@@ -105,7 +110,8 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side, so that small ones do not idle the cluster."""
-    in_thread = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(copy_context().run, in_thread(job)) for job in jobs]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [future.result() for future in futures]

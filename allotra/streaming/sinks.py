@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from allotra.sources.upserts import UpsertTable
-from allotra.staging import empty_table
+from allotra.staging import empty_table, temporary_stages
 
 
 def start_stream(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
@@ -19,9 +19,12 @@ def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, str], object], folder: str, interval: str | None
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and a label that a replay of that batch has too."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda rows, batch_id: handle(rows, f"batch-{batch_id}")
-    )
+
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        with temporary_stages(rows.sparkSession):
+            handle(rows, f"batch-{batch_id}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
     return start_stream(writer, folder, interval)
 
 
