@@ -26,7 +26,9 @@ def forecast_arrivals(
         .agg(F.count_distinct("event_id").alias("openings"))
     )
     training = daily.where(F.col("day").between(first_day, last_day))
-    calendar = events.sparkSession.range(1).select(_days(first_day, last_day), F.lit(0).alias("openings"))
+    calendar = events.sparkSession.range(1).select(
+        _days(first_day, last_day), F.lit(0).alias("openings")
+    )
     day_number = F.datediff("day", F.lit(first_day))
     weekdays = lookup_table(
         training.select("day", "openings")

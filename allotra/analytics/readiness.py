@@ -12,7 +12,7 @@ TAX_NUMBER_DIGITS = 11
 
 
 def group_readiness(contracts: DataFrame, eligibility: DataFrame) -> DataFrame:
-    """Per group: whether its offices' quotas can hold its contracts, and the ``shortfall`` if not."""
+    """Per group: whether its quotas can hold its contracts, and the ``shortfall`` if not."""
     totals = lookup_table(group_totals(contracts))
     facts = [
         totals.withColumnRenamed("total_contracts", "contracts"),
@@ -39,7 +39,9 @@ def group_readiness(contracts: DataFrame, eligibility: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(quota_total), 0) AS quota_sum"),
             F.expr(status),
         )
-        .selectExpr("* EXCEPT (status)", "greatest(contracts - quota_sum, 0) AS shortfall", "status")
+        .selectExpr(
+            "* EXCEPT (status)", "greatest(contracts - quota_sum, 0) AS shortfall", "status"
+        )
     )
 
 

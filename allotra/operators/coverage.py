@@ -114,7 +114,7 @@ def office_standing(rescaled: DataFrame) -> DataFrame:
 
 
 def common_offices(lots: DataFrame, standing: DataFrame) -> DataFrame:
-    """One row per holder and flag: its ``lots``, and as ``options`` the offices in all their groups.
+    """Per holder and flag: its ``lots``, and as ``options`` the offices in all their groups.
 
     The options are in order of standing. Lots in groups without any cell are left out.
     """

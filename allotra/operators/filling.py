@@ -42,7 +42,7 @@ def fill_in_order(
 def keep_then_fill(
     contracts: DataFrame, free: DataFrame, present: str, order: Sequence[Column | str]
 ) -> DataFrame:
-    """Leave as many contracts as fit with their ``present`` office; fill what is left with the rest.
+    """Leave as many contracts as fit with their ``present`` office; the others fill up.
 
     Adds ``office_code``, null where the group has no room. Contracts early in ``order`` stay first.
     No placement within the quota moves fewer contracts.

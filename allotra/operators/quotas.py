@@ -13,19 +13,22 @@ from allotra.functions.exact import WHOLE, floor_quotient, millionths
 from allotra.keys import CELL, GROUP, MARKET
 from allotra.operators.eligibility import for_both_flags
 
+# Per scale in which ``quota_pct`` may be written, the factor that makes it a percent.
+_TO_PERCENT = {"auto": "if(quota_pct > 1, 1, 100)", "percent": "1", "fraction": "100"}
+
 
 def group_totals(contracts: DataFrame) -> DataFrame:
     """``total_contracts`` per group."""
     return contracts.groupBy(*GROUP).agg(F.count("*").alias("total_contracts"))
 
 
-def target_shares(eligibility: DataFrame) -> DataFrame:
-    """The active cells with their share as written: above 1 it is a percent, else a fraction.
+def target_shares(eligibility: DataFrame, pct_scale: str = "auto") -> DataFrame:
+    """The active cells with their share as written; by default a percent above 1, else a fraction.
 
     Shares are not rescaled, but a group whose shares sum to 0 or less is split equally.
     """
     group = Window.partitionBy(*GROUP)
-    written = millionths("quota_pct") * F.expr("if(quota_pct > 1, 1, 100)")
+    written = millionths("quota_pct") * F.expr(_TO_PERCENT[pct_scale])
     equal_split = F.sum(written).over(group) <= 0
     return (
         eligibility.where("is_active")
@@ -71,7 +74,11 @@ def rescale_shares(offices: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def cell_quotas(
-    eligibility: DataFrame, totals: DataFrame, quota_min: int = 0, within_share: bool = False
+    eligibility: DataFrame,
+    totals: DataFrame,
+    quota_min: int = 0,
+    within_share: bool = False,
+    pct_scale: str = "auto",
 ) -> DataFrame:
     """The ``quota_total`` of every active cell, given the group ``totals``.
 
@@ -79,9 +86,8 @@ def cell_quotas(
     only the part that its shares add up to. A cell with a positive share gets at least
     ``quota_min``; any other gets nothing.
     """
-    cells = (
-        target_shares(eligibility).join(totals, list(GROUP), "left").fillna(0, ["total_contracts"])
-    )
+    shares = target_shares(eligibility, pct_scale)
+    cells = shares.join(totals, list(GROUP), "left").fillna(0, ["total_contracts"])
     budget = F.col("total_contracts")
     if within_share:
         promised = F.sum("share_units").over(Window.partitionBy(*GROUP)) * budget

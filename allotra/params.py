@@ -8,6 +8,12 @@ from typing import Any
 
 from allotra import labels
 
+CHOICES = {
+    "concentration": ("ranked", "best"),
+    "remainder": ("total", "within_share"),
+    "pct_scale": ("auto", "percent", "fraction"),
+}
+
 
 @dataclass(frozen=True)
 class AssignParams:
@@ -22,6 +28,8 @@ class AssignParams:
             group; ``best`` gives the party one choice.
         remainder: ``total`` rounds a group's quotas towards all its contracts; ``within_share``
             only towards the part that its shares add up to.
+        pct_scale: whether ``quota_pct`` is a ``percent`` (35) or a ``fraction`` (0.35); ``auto``
+            takes values above 1 as percents.
         undated_legacy_wins: treat history rows without a date as the newest, not the oldest.
         export_unknown_origin: also export placed contracts that had no office.
         summarize_empty_cells: also list the cells that got nothing in the summary.
@@ -33,6 +41,7 @@ class AssignParams:
     processed_at: datetime | None = None
     concentration: str = "ranked"
     remainder: str = "total"
+    pct_scale: str = "auto"
     undated_legacy_wins: bool = False
     export_unknown_origin: bool = False
     summarize_empty_cells: bool = False
@@ -46,10 +55,9 @@ class AssignParams:
         for name in ("tolerance_pp", "quota_min"):
             if not 0 <= getattr(self, name) < math.inf:
                 raise ValueError(f"{name} must be finite and not negative")
-        if self.concentration not in ("ranked", "best"):
-            raise ValueError("concentration must be 'ranked' or 'best'")
-        if self.remainder not in ("total", "within_share"):
-            raise ValueError("remainder must be 'total' or 'within_share'")
+        for name, choices in CHOICES.items():
+            if getattr(self, name) not in choices:
+                raise ValueError(f"{name} must be one of {', '.join(choices)}")
 
 
 ParamsLike = AssignParams | Mapping[str, Any] | None
@@ -62,7 +70,7 @@ def as_params(params: ParamsLike) -> AssignParams:
     if isinstance(params, AssignParams):
         return params
     if not isinstance(params, Mapping):
-        raise TypeError(f"parameters must be a mapping or AssignParams, not {type(params).__name__}")
+        raise TypeError(f"parameters must be a mapping or AssignParams, not {params!r}")
     unknown = set(params) - {field.name for field in fields(AssignParams)}
     if unknown:
         raise ValueError(f"unknown parameters: {', '.join(sorted(map(str, unknown)))}")

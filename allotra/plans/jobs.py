@@ -1,21 +1,24 @@
 """Runs as scheduled jobs: from stored inputs to published outputs.
 
 Each job checks its parameters and inputs before it does any work, publishes the seven tables as
-one version and returns them as read back. Beside them lies ``rejected``: the input rows that were
-set aside for a missing or repeated contract id.
+one version and returns them as read back. Beside them lie ``rejected``, the input rows that were
+set aside for a missing or repeated contract id, and ``run``, one row with the time and label of
+the whole version and its numbers of placed and pending contracts.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from allotra.operators.contracts import rejected_contracts
 from allotra.params import ParamsLike, as_params
-from allotra.plans.assignment import assign, eligibility_from_lists
+from allotra.plans.assignment import eligibility_from_lists, run_waves
 from allotra.plans.outputs import RunOutputs
-from allotra.plans.stepwise_outputs import run_stepwise
+from allotra.plans.stepwise_outputs import StepwiseReports, run_stepwise
+from allotra.plans.wave_outputs import WaveReports
 from allotra.sources.layouts import CONTRACTS
 from allotra.sources.publishing import publish
 from allotra.sources.sheets import standardize_sheets
@@ -30,8 +33,8 @@ def main_job(
 ) -> RunOutputs:
     """The wave run on a folder's contracts, history and hand-kept eligibility table."""
     params = as_params(params)
-    contracts, history, eligibility = read_tables(spark, folder, MAIN_INPUTS)
-    return _publish_run(lambda: assign(contracts, history, eligibility, params), contracts, output)
+    inputs = read_tables(spark, folder, MAIN_INPUTS)
+    return _publish_run(partial(run_waves, params=params), inputs, output)
 
 
 def operational_job(
@@ -40,8 +43,8 @@ def operational_job(
     """The wave run with the eligibility built from a folder's office list and percent tables."""
     params = as_params(params)
     contracts, history, *office_tables = read_tables(spark, folder, OPERATIONAL_INPUTS)
-    eligibility = eligibility_from_lists(*office_tables)
-    return _publish_run(lambda: assign(contracts, history, eligibility, params), contracts, output)
+    inputs = [contracts, history, eligibility_from_lists(*office_tables)]
+    return _publish_run(partial(run_waves, params=params), inputs, output)
 
 
 def sheets_job(
@@ -57,8 +60,8 @@ def sheets_job(
     # Column order decides which of two lines for one contract stays.
     contracts = sheets.contracts.select(*CONTRACTS.core, "sheet_id", "line_no", "extras")
     return _publish_run(
-        lambda: assign(contracts, history, eligibility, params),
-        contracts,
+        partial(run_waves, params=params),
+        [contracts, history, eligibility],
         output,
         sheet_problems=sheets.problems,
     )
@@ -75,19 +78,29 @@ def stepwise_job(
     ``tables`` maps an input's name to the session table that holds it, where the two differ.
     """
     inputs = session_tables(spark, tables)
-    return _publish_run(
-        lambda: run_stepwise(*inputs, processed_at=processed_at).all(), inputs[0], output
-    )
+    return _publish_run(partial(run_stepwise, processed_at=processed_at), inputs, output)
 
 
 def _publish_run(
-    run: Callable[[], RunOutputs], contracts: DataFrame, output: str, **side_tables: DataFrame
+    run: Callable[..., WaveReports | StepwiseReports],
+    inputs: Sequence[DataFrame],
+    output: str,
+    **side_tables: DataFrame,
 ) -> RunOutputs:
-    spark = contracts.sparkSession
+    """Apply ``run`` to the raw ``inputs``, of which the contracts come first."""
+
+    def run_tables() -> dict[str, DataFrame]:
+        reports = run(*inputs)
+        outputs = reports.all()
+        counts = outputs.audit.selectExpr(
+            "count(dest_code) AS placed", "count_if(dest_code IS NULL) AS pending"
+        )
+        return {**outputs._asdict(), "run": counts.withColumns(reports.stamps)}
+
+    spark = inputs[0].sparkSession
     with temporary_stages(spark):
-        outputs, rejected = concurrently(spark, run, lambda: rejected_contracts(contracts))
-        stored = publish({**outputs._asdict(), "rejected": rejected, **side_tables}, output)
-    if log.isEnabledFor(logging.INFO):
-        counts = (stored[name].count() for name in ("result", "pending", "rejected"))
-        log.info("%d contracts placed, %d pending, %d input rows set aside", *counts)
+        tables, rejected = concurrently(spark, run_tables, lambda: rejected_contracts(inputs[0]))
+        stored = publish({**tables, "rejected": rejected, **side_tables}, output)
+    record = stored["run"].first()
+    log.info("%d contracts placed, %d pending", record.placed, record.pending)
     return RunOutputs(*(stored[name] for name in RunOutputs._fields))

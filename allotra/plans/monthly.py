@@ -47,7 +47,7 @@ def monthly_cycles(
 
 
 def _openings_by_month(events: DataFrame) -> DataFrame:
-    """Each contract as its first opening gave it, stored by month so that a cycle reads only its own."""
+    """Each contract as its first opening gave it, partitioned so that a cycle reads one month."""
     opens = events.where("change_kind = 'open'").select(
         "changed_at", "event_id", *CONTRACT, "origin_code"
     )

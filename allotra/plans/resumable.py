@@ -15,7 +15,7 @@ from allotra.plans.outputs import RunOutputs
 from allotra.plans.wave_outputs import WaveReports
 from allotra.plans.wave_run import STAGES, Allocation, RunInputs, StageResult
 from allotra.sources.publishing import publish, read_published
-from allotra.staging import lookup_table
+from allotra.staging import lookup_table, temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -37,21 +37,31 @@ class ResumableRun:
         self._saved = self._read("inputs")
         self._stages: list[StageResult] = []
         self._attempt = 1
-        if self._saved:
+        if self.started:
             self._restore()
 
+    @property
+    def started(self) -> bool:
+        """Whether the inputs have been stored, by this attempt or an earlier one."""
+        return bool(self._saved)
+
+    @property
+    def output(self) -> str:
+        """The folder in which the outputs are published."""
+        return f"{self._folder}/outputs"
+
     def start(self, contracts: DataFrame, history: DataFrame, eligibility: DataFrame) -> None:
         """Clean and store the raw inputs, unless an earlier attempt has done so."""
-        if self._saved:
+        if self.started:
             return
         started = run_time(self._params.processed_at).isoformat()
-        inputs = prepare_raw(contracts, history, eligibility, self._params)
-        tables = {
-            **inputs._asdict(),
-            "markets": listed_markets(eligibility),
-            "run": self._record(settings=json.dumps(self._settings), started=started),
-        }
-        self._saved = publish(tables, f"{self._folder}/inputs")
+        with temporary_stages(self._spark):
+            tables = {
+                **prepare_raw(contracts, history, eligibility, self._params)._asdict(),
+                "markets": listed_markets(eligibility),
+                "run": self._record(settings=json.dumps(self._settings), started=started),
+            }
+            self._saved = publish(tables, f"{self._folder}/inputs")
 
     def advance(self, through_stage: int = len(STAGES)) -> Allocation:
         """Run and store the stages that are still missing, up to the given one (from 1)."""
@@ -59,35 +69,37 @@ class ResumableRun:
         for run_stage in STAGES[len(self._stages) : through_stage]:
             number = len(self._stages) + 1
             log.info("attempt %d runs stage %d", self._attempt, number)
-            result = run_stage(inputs, self._params, self._stages)
-            tables = {
-                **result._asdict(),
-                "placed": result.placed.withColumn("attempt", F.lit(self._attempt)),
-                "run": self._record(attempt=self._attempt),
-            }
-            self._keep(publish(tables, f"{self._folder}/stage-{number}"))
+            with temporary_stages(self._spark):
+                result = run_stage(inputs, self._params, self._stages)
+                tables = {
+                    **result._asdict(),
+                    "placed": result.placed.withColumn("attempt", F.lit(self._attempt)),
+                    "run": self._record(attempt=self._attempt),
+                }
+                self._keep(publish(tables, f"{self._folder}/stage-{number}"))
         return Allocation(inputs, tuple(self._stages), details=("attempt",))
 
     def finish(self) -> RunOutputs:
         """Complete the run and publish its outputs. A finished run is returned as it is."""
-        published = self._read("outputs")
+        published = read_published(self._spark, self.output)
         if not published:
             allocation = self.advance()
             started = datetime.fromisoformat(self._facts(self._saved).started)
             reports = WaveReports(allocation, self._saved["markets"], self._params, started)
-            published = publish(reports.all()._asdict(), f"{self._folder}/outputs")
+            with temporary_stages(self._spark):
+                published = publish(reports.all()._asdict(), self.output)
         return RunOutputs(**published)
 
     def _restore(self) -> None:
         settings = json.loads(self._facts(self._saved).settings)
         if settings != self._settings:
-            raise ValueError(f"the run in {self._folder} was started with other parameters: {settings}")
+            raise ValueError(f"the run in {self._folder} has other parameters: {settings}")
         while stored := self._read(f"stage-{len(self._stages) + 1}"):
             self._keep(stored)
             self._attempt = self._facts(stored).attempt + 1
 
     def _inputs(self) -> RunInputs:
-        if not self._saved:
+        if not self.started:
             raise RuntimeError(f"no run has been started in {self._folder}")
         saved = self._saved
         small = (lookup_table(saved[name]) for name in ("eligibility", "quotas"))

@@ -27,7 +27,9 @@ def reunite_parties(result: DataFrame, quotas: DataFrame) -> DataFrame:
     that made way, else ``kept``. Parties that need the fewest moves go first, and passes repeat
     until no split party fits any office that covers it.
     """
-    placed = stage(result.selectExpr(*CONTRACT, "dest_code AS previous_code", "final_rule"), "placed")
+    placed = stage(
+        result.selectExpr(*CONTRACT, "dest_code AS previous_code", "final_rule"), "placed"
+    )
     holder = Window.partitionBy("holder")
     is_split = F.min("previous_code").over(holder) != F.max("previous_code").over(holder)
     lots = stage(
@@ -51,13 +53,14 @@ def reunite_parties(result: DataFrame, quotas: DataFrame) -> DataFrame:
              WHEN _lot IS NULL THEN 'swapped'
              ELSE 'reunited' END
     """
-    return union_all([parties, keep_then_fill(singles, room, "previous_code", stay_first)]).selectExpr(
+    reseated = keep_then_fill(singles, room, "previous_code", stay_first)
+    return union_all([parties, reseated]).selectExpr(
         *CONTRACT, "previous_code", "office_code AS dest_code", f"{action} AS action"
     )
 
 
 def _find_homes(split: DataFrame, room: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``home`` of each party that can be reunited, and the room then left for single contracts."""
+    """The ``home`` of each party that can be reunited, and the room left for single contracts."""
     homes = [split.limit(0).selectExpr("holder", "previous_code AS home")]
     while True:
         requests, count = stage_with(_cheapest_requests(split, room), "requests", F.count("*"))
@@ -67,7 +70,8 @@ def _find_homes(split: DataFrame, room: DataFrame) -> tuple[DataFrame, DataFrame
         homes.append(granted.selectExpr("holder", "office_code AS home").distinct())
         marked = stage(split.join(homes[-1], "holder", "left"), "split-lots")
         transfers = marked.where("home IS NOT NULL").selectExpr(
-            *GROUP, "stack(2, home, contracts, previous_code, -contracts) AS (office_code, contracts)"
+            *GROUP,
+            "stack(2, home, contracts, previous_code, -contracts) AS (office_code, contracts)",
         )
         room = _debit_lots(room, transfers)
         split = marked.where("home IS NULL").drop("home")

@@ -58,7 +58,7 @@ class WaveReports:
             *_AUDITED,
             *self.allocation.placement.values(),
             F.when(uncovered, labels.NO_COVERING_OFFICE).alias("not_concentrated_reason"),
-            *(F.when(has_finding, value).alias(name) for name, value in self._stamps.items()),
+            *(F.when(has_finding, value).alias(name) for name, value in self.stamps.items()),
             *(F.col(quoted(name)).alias(f"orig_{name}") for name in extras),
         )
 
@@ -103,13 +103,14 @@ class WaveReports:
         return self.result().where("origin_code != dest_code")
 
     @cached_property
-    def _outcomes(self) -> DataFrame:
-        return self.allocation.outcomes
+    def stamps(self) -> dict[str, Column]:
+        """The run's ``processed_at`` and ``algorithm_version``."""
+        return outputs.stamps(self.processed_at, self.params.algorithm_version)
 
     @cached_property
-    def _stamps(self) -> dict[str, Column]:
-        return outputs.stamps(self.processed_at, self.params.algorithm_version)
+    def _outcomes(self) -> DataFrame:
+        return self.allocation.outcomes
 
     def _placed(self) -> DataFrame:
         placed = self._outcomes.where("_lot.dest_code IS NOT NULL")
-        return append_columns(placed, self.allocation.placement | self._stamps)
+        return append_columns(placed, self.allocation.placement | self.stamps)

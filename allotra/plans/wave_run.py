@@ -131,7 +131,9 @@ def prepare(
     def quotas() -> DataFrame:
         within_share = params.remainder == "within_share"
         totals = group_totals(contracts)
-        return lookup_table(cell_quotas(eligibility, totals, params.quota_min, within_share))
+        return lookup_table(
+            cell_quotas(eligibility, totals, params.quota_min, within_share, params.pct_scale)
+        )
 
     lots, cells = concurrently(contracts.sparkSession, ranked_lots, quotas)
     return RunInputs(contracts, lots, eligibility, cells)

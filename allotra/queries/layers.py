@@ -1,38 +1,47 @@
-"""Each placement rule run on its own, to study or tune one layer without a whole run."""
+"""Each placement rule run on its own, to study or tune one layer without a whole run.
+
+The queries that take an ``output`` store there what a next layer would start from, such as each
+cell's ``free_quota`` afterwards.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotra.keys import CELL, CONTRACT, TRACKED, UNTRACKED, WITH_OPERATOR, WITH_ORIGIN
 from allotra.operators import admission, filling, greedy, offers
-from allotra.operators.lots import attach_lots, main_offices
+from allotra.operators.lots import attach_lots, holder_party, main_offices
 from allotra.operators.quotas import full_quota
 from allotra.plans import stepwise_run
 from allotra.plans.upkeep import admit_by_merit
-from allotra.queries.inputs import Inputs
+from allotra.queries.inputs import Inputs, output_folder
+from allotra.sources.publishing import publish
 from allotra.staging import stage
 
 
-def admit_batch(spark: SparkSession, folder: str) -> DataFrame:
+def admit_batch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every party's best offer as one batch against the full quotas, admitted or refused."""
     inputs = Inputs(spark, folder)
     contracts, quotas = inputs.with_quotas(*CONTRACT)
     best = offers.best_offers(offers.ranked_lots(contracts, inputs.legacy(), quotas))
-    return admission.admit_batch(offers.contract_offers(contracts, best), full_quota(quotas)).offers
+    batch = admission.admit_batch(offers.contract_offers(contracts, best), full_quota(quotas))
+    publish({"free_quota": batch.free}, output_folder(spark, output))
+    return batch.offers
 
 
-def concentration_waves(spark: SparkSession, folder: str) -> DataFrame:
+def concentration_waves(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The contracts that concentration places by trying each party's offices in waves."""
     inputs = Inputs(spark, folder)
     contracts, quotas = inputs.with_quotas(*CONTRACT)
     offered = offers.ranked_offers(offers.ranked_lots(contracts, inputs.legacy(), quotas))
-    decided = admission.admit_waves(offered, full_quota(quotas), per_flag=True).decided
+    decided, refused, free = admission.admit_waves(offered, full_quota(quotas), per_flag=True)
+    refused = refused.select(holder_party().alias("party_id"), *CELL, "priority", "contracts")
+    publish({"refused": refused, "free_quota": free}, output_folder(spark, output))
     labelled = decided.withColumn("sub_rule", offers.concentration_sub_rule())
     return _placed(contracts, labelled, "_lot.priority", "_lot.sub_rule", all_lots=decided)
 
 
 def anchor_untracked(spark: SparkSession, folder: str) -> DataFrame:
-    """Untracked contracts offered to the office that concentration gave their party's tracked ones."""
+    """Untracked contracts offered to the office where their party's tracked ones concentrate."""
     inputs = Inputs(spark, folder)
     contracts, quotas = inputs.with_quotas(*CONTRACT)
     lots = stage(offers.ranked_lots(contracts, inputs.legacy(), quotas), "lots")
@@ -54,18 +63,25 @@ def loyalty_contracts(spark: SparkSession, folder: str) -> DataFrame:
     return admission.admit_batch(offered, full_quota(quotas)).offers
 
 
-def merit_waves(spark: SparkSession, folder: str) -> DataFrame:
+def merit_waves(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The contracts placed by offering each party to its best covering office, then the next."""
     contracts, quotas = Inputs(spark, folder).with_quotas(*CONTRACT)
-    decided = admit_by_merit(contracts, quotas, full_quota(quotas)).decided
-    return _placed(contracts, decided, "_lot.priority AS wave", all_lots=decided)
+    waves = admit_by_merit(contracts, quotas, full_quota(quotas))
+    judged = attach_lots(contracts, waves.decided).selectExpr(
+        *CONTRACT, "_lot.office_code AS dest_code", "_lot.priority AS wave"
+    )
+    judged = stage(judged, "merit")
+    unplaced = judged.where("dest_code IS NULL").select(*CONTRACT)
+    publish({"unplaced": unplaced, "free_quota": waves.free}, output_folder(spark, output))
+    return judged.where("dest_code IS NOT NULL")
 
 
-def greedy_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def greedy_concentration(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The contracts placed by giving each party, in id order, its first office that has room."""
     inputs = Inputs(spark, folder).for_stepwise_run(*CONTRACT)
     free = full_quota(inputs.quotas, "merit_rank")
     turns = greedy.greedy_concentration(inputs.lots, inputs.legacy, inputs.standing, free)
+    publish({"free_quota": turns.free}, output_folder(spark, output))
     rules = ("_lot.sub_rule", "_lot.source_rule")
     return _placed(inputs.contracts, turns.lots, *rules, all_lots=inputs.lots)
 

@@ -125,6 +125,18 @@ def stepwise_export(spark: SparkSession, folder: str, output: str | None = None)
     return published("export", stepwise_run(spark, folder).export(), output)
 
 
+def stepwise_dispersed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The contracts of the parties that the stepwise run spread over several offices."""
+    return published("dispersed", stepwise_run(spark, folder).dispersed(), output)
+
+
+def stepwise_unmapped(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The portfolio and region pairs that have contracts but no office in either percent table."""
+    inputs = Inputs(spark, folder)
+    unmapped = outputs.unmapped_groups(inputs.contracts(*MARKET), inputs.shares())
+    return published("unmapped_groups", unmapped, output)
+
+
 def compare_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The contracts that the wave run and the stepwise run treat differently on the same inputs."""
     contracts, history, *office_tables = read_tables(spark, folder, OPERATIONAL_INPUTS)

@@ -1,21 +1,20 @@
 """Whole runs. Each publishes the seven output tables and returns the one named in its summary."""
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotra.keys import CONTRACT, GROUP
-from allotra.params import AssignParams
+from allotra.params import AssignParams, ParamsLike, as_params
 from allotra.plans import jobs
 from allotra.plans.resumable import ResumableRun
 from allotra.queries.inputs import output_folder
-from allotra.sources.tables import MAIN_INPUTS, OPERATIONAL_INPUTS, read_tables
+from allotra.sources.tables import MAIN_INPUTS, OPERATIONAL_INPUTS, SHEET_INPUTS, read_tables
 
 # Guarantee every office with a share a workable volume, and judge it by a looser tolerance.
-MINIMUM_VOLUME = AssignParams(
-    quota_min=25, tolerance_pp=0.5, algorithm_version="1.1.0", summarize_empty_cells=True
-)
+MINIMUM_VOLUME = AssignParams(quota_min=25, tolerance_pp=0.5, algorithm_version="1.1.0")
 
 _LAST_CONCENTRATION_STAGE = 3
 
@@ -37,9 +36,13 @@ def assign_single_choice(spark: SparkSession, folder: str, output: str | None =
 
 
 def assign_with_parameters(
-    spark: SparkSession, folder: str, output: str | None = None, params: AssignParams = MINIMUM_VOLUME
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    params: ParamsLike = MINIMUM_VOLUME,
 ) -> DataFrame:
-    """The summary, for every cell, of a run with a minimum quota and its own tolerance and label."""
+    """Target against actual for every cell, by default after a run with a minimum quota."""
+    params = replace(as_params(params), summarize_empty_cells=True)
     return jobs.main_job(spark, folder, output_folder(spark, output), params).summary.select(
         *GROUP,
         F.col("dest_code").alias("office_code"),
@@ -51,9 +54,11 @@ def assign_with_parameters(
     )
 
 
-def assign_uploaded_sheets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def assign_uploaded_sheets(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The result, without the run's stamps, of the main run on hand-made contract sheets."""
-    inputs = read_tables(spark, folder, ["sheet_lines", "legacy_history", "office_eligibility"])
+    inputs = read_tables(spark, folder, SHEET_INPUTS)
     result = jobs.sheets_job(*inputs, output_folder(spark, output)).result
     return result.drop("processed_at", "algorithm_version")
 
@@ -78,4 +83,6 @@ def assign_resume(spark: SparkSession, folder: str, output: str | None = None) -
     first_attempt.advance(through_stage=_LAST_CONCENTRATION_STAGE)
 
     result = ResumableRun(spark, run_folder).finish().result
-    return result.select(*CONTRACT, "dest_code", "final_rule", "sub_rule", "attempt", "processed_at")
+    return result.select(
+        *CONTRACT, "dest_code", "final_rule", "sub_rule", "attempt", "processed_at"
+    )

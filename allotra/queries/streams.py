@@ -70,7 +70,9 @@ def stream_split_parties(spark: SparkSession, folder: str, output: str | None =
     return parties.read()
 
 
-def stream_unserved_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_unserved_alerts(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Alerts for events that put a contract where no office, or not its own, may serve it."""
     alerts = UnservedAlerts(spark, output_folder(spark, output))
     alerts.start(_feed(spark, folder), Inputs(spark, folder).eligibility).awaitTermination()

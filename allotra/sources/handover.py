@@ -69,4 +69,5 @@ def read_handover(spark: SparkSession, folder: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no handover has been published in {folder}")
     schema = ", ".join(f"{name} {kind}" for name, kind in {**COLUMNS, "office": "string"}.items())
-    return spark.read.schema(schema).options(**_DIALECT).csv(version, mode="FAILFAST").select(*COLUMNS)
+    reader = spark.read.schema(schema).options(**_DIALECT)
+    return reader.csv(version, mode="FAILFAST").select(*COLUMNS)

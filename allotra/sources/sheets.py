@@ -24,7 +24,7 @@ class Sheets(NamedTuple):
     """What :func:`standardize_sheets` made of the uploads."""
 
     contracts: DataFrame
-    """Per line of a sheet with a header: the normalized core columns, and the rest as ``extras``."""
+    """Per line of a sheet with a header: the normalized core columns, the rest as ``extras``."""
     problems: DataFrame
     """The sheets that yield no contracts, with their number of ``lines`` and the ``problem``."""
 
@@ -76,7 +76,8 @@ def standardize_sheets(lines: DataFrame) -> Sheets:
         *(f"try_element_at(texts, positions['{name}']) AS {name}" for name in CONTRACT_HEADERS),
         """filter(
             coalesce(texts, array()),
-            (text, position) -> NOT array_contains(map_values(positions), position + 1)) AS extras""",
+            (text, position) -> NOT array_contains(map_values(positions), position + 1)
+        ) AS extras""",
     )
     problems = sheets.where("positions['contract_id'] IS NULL").selectExpr(
         "sheet_id", "lines", "if(has_header, 'no_contract_id_column', 'no_header_line') AS problem"

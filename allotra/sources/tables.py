@@ -17,8 +17,9 @@ LAYOUTS = {
     "sheet_lines": layouts.SHEET_LINES,
 }
 
-# The inputs of the main run, and those of the runs that build their own eligibility.
+# The inputs of the main run, of that run on sheets, and of the runs that build their eligibility.
 MAIN_INPUTS = ("contract_base", "legacy_history", "office_eligibility")
+SHEET_INPUTS = ("sheet_lines", "legacy_history", "office_eligibility")
 OFFICE_INPUTS = ("valid_offices", "shares_tracked", "shares_untracked")
 OPERATIONAL_INPUTS = ("contract_base", "legacy_history", *OFFICE_INPUTS)
 

@@ -65,8 +65,8 @@ class _Tally:
         leaving = changes.where("was IS NOT NULL").select("was.*")
         steps = entering.union(leaving.selectExpr(*self._keys, "-1L AS contracts"))
         before = self.table.read(among=steps.select(*self._keys))
-        after = before.unionByName(steps).groupBy(*self._keys).agg(F.sum("contracts").alias("contracts"))
-        return self.table.upsert(after, label)
+        touched = before.unionByName(steps).groupBy(*self._keys)
+        return self.table.upsert(touched.agg(F.sum("contracts").alias("contracts")), label)
 
 
 class LiveQuotas:
@@ -84,7 +84,7 @@ class LiveQuotas:
         self._refresh()
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        """Adjust the holdings, then apportion anew: one arrival can shift a whole group's quotas."""
+        """Adjust the holdings, then apportion anew: one arrival can shift a group's quotas."""
         self._holdings.apply(changes, label)
         self._refresh()
 
@@ -117,13 +117,13 @@ class SplitParties:
         self._list.create(self._spread(self._holdings.table.read()).where("offices > 1"))
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        """Judge the touched parties again; one that is down to one office or none leaves the list."""
+        """Judge the touched parties again; one that is no longer split leaves the list."""
         touched = self._holdings.apply(changes, label).select("party_id").distinct()
         spread = self._spread(self._holdings.table.read(among=touched))
         self._list.upsert(touched.join(spread, "party_id", "left"), label)
 
     def read(self) -> DataFrame:
-        """Per split party: its ``offices``, ``contracts``, ``main_code`` and ``stray_contracts``."""
+        """Per party: its ``offices``, ``contracts``, ``main_code`` and ``stray_contracts``."""
         return self._list.read()
 
     @staticmethod

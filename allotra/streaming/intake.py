@@ -36,11 +36,12 @@ class FeedIntake:
 
     def _stored(self) -> DataFrame:
         judged = judged_events(empty_table(self._spark, StructType.fromDDL(FEED.ddl)))
-        return self._spark.read.schema(f"{judged.schema.toDDL()}, usable boolean").parquet(self._path)
+        schema = f"{judged.schema.toDDL()}, usable boolean"
+        return self._spark.read.schema(schema).parquet(self._path)
 
 
 class UnservedAlerts:
-    """An alert for each event that leaves a contract where no office, or not its own, may serve it."""
+    """Alerts for events that leave a contract where no office, or not its own, may serve it."""
 
     _SCHEMA = """
         event_id bigint, changed_at timestamp, contract_id string, portfolio string, region string,
@@ -55,7 +56,7 @@ class UnservedAlerts:
     def start(
         self, feed: DataFrame, eligibility: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
-        """Judge opens and updates against the clean ``eligibility``. Only alerts are kept as state."""
+        """Judge opens and updates against the clean ``eligibility``; only alerts become state."""
         served = lookup_table(
             eligibility.where("is_active")
             .groupBy(*GROUP)

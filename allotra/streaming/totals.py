@@ -15,7 +15,7 @@ LATE_AFTER_HOURS = 24
 
 
 class LiveLegacy:
-    """Each party's last office and its number of ``history_rows``, whatever the order of arrival."""
+    """Each party's last office and number of ``history_rows``, whatever the order of arrival."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
@@ -48,7 +48,7 @@ class DailyArrivals:
             utc_date("changed_at").alias("change_day"),
             *GROUP,
             "change_kind",
-            "balance_cents",
+            F.expr("if(change_kind = 'open', coalesce(balance_cents, 0), 0) AS opened_cents"),
             (delay > LATE_AFTER_HOURS * 3_600_000_000).alias("late"),
         )
         days = (
@@ -58,7 +58,7 @@ class DailyArrivals:
                 F.expr("count_if(change_kind = 'open') AS opened"),
                 F.expr("count_if(change_kind = 'update') AS updated"),
                 F.expr("count_if(change_kind = 'close') AS closed"),
-                F.expr("sum(if(change_kind = 'open', coalesce(balance_cents, 0), 0)) AS opened_cents"),
+                F.sum("opened_cents").alias("opened_cents"),
                 F.count_if("late").alias("late_events"),
             )
         )

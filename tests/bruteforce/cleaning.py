@@ -191,7 +191,9 @@ class Cleaning:
             for flag in (0, 1)
             if both or row["tracker_flag"] == flag
         ]
-        entries.sort(key=lambda e: nulls_last(not e["is_active"], -e["quota_pct"], e["office_name"]))
+        entries.sort(
+            key=lambda e: nulls_last(not e["is_active"], -e["quota_pct"], e["office_name"])
+        )
         return [rows[0] for rows in grouped(entries, cell).values()]
 
     @cached_property
@@ -207,7 +209,9 @@ class Cleaning:
             for flag, name in ((1, "shares_tracked"), (0, "shares_untracked"))
             for row in office_rows(self.tables[name])
         ]
-        entries.sort(key=lambda e: nulls_last(e["pct"] and -e["pct"], -e["score"], e["office_name"]))
+        entries.sort(
+            key=lambda e: nulls_last(e["pct"] and -e["pct"], -e["score"], e["office_name"])
+        )
         return [rows[0] for rows in grouped(entries, cell).values()]
 
     @cached_property
@@ -261,8 +265,8 @@ class Cleaning:
         found = []
         for sheet, headers in self._headers.items():
             rows = [
-                dict(sheet_id=sheet, column_no=no, header=text, slug=text and slug(text), target=None)
-                for no, text in enumerate(headers, 1)
+                dict(sheet_id=sheet, column_no=no, header=h, slug=h and slug(h), target=None)
+                for no, h in enumerate(headers, 1)
             ]
             for target, slugs in SLUGS.items():
                 matches = [row for s in slugs.split() for row in rows[::-1] if row["slug"] == s]

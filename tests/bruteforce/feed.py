@@ -37,7 +37,8 @@ class Feed(Stepwise):
             dict(normalize(raw), change_kind=trim(raw["change_kind"]))
             for raw in distinct(self.tables["contract_feed"])
         )
-        return [e for e in events if e["contract_id"] and e["change_kind"] in ("open", "update", "close")]
+        kinds = ("open", "update", "close")
+        return [e for e in events if e["contract_id"] and e["change_kind"] in kinds]
 
     def _first_opens(self, clock):
         opens = (e for e in self.stream_feed_intake if e["change_kind"] == "open")
@@ -126,7 +127,8 @@ class Feed(Stepwise):
 
     @cached_property
     def monthly_cycles(self):
-        months = grouped(self._first_opens("changed_at"), lambda e: e["changed_at"].date().replace(day=1))
+        opens = self._first_opens("changed_at")
+        months = grouped(opens, lambda e: e["changed_at"].date().replace(day=1))
         legacy, found = dict(self.legacy), []
         for month, contracts in sorted(months.items()):
             placed = run(contracts, legacy, self.clean_eligibility)

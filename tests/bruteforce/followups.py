@@ -85,7 +85,8 @@ class FollowUps(Stepwise):
 
     @cached_property
     def group_readiness(self):
-        totals, listed = (Counter(map(group, t)) for t in (self.clean_contracts, self.clean_eligibility))
+        totals = Counter(map(group, self.clean_contracts))
+        listed = Counter(map(group, self.clean_eligibility))
         active = grouped(self.cell_quotas, group)
         found = []
         for key in totals | listed:
@@ -102,7 +103,8 @@ class FollowUps(Stepwise):
             found.append(
                 dict(zip(GROUP, key), contracts=totals[key], listed_offices=listed[key])
                 | dict(active_offices=len(cells), quota_sum=quota)
-                | dict(shortfall=max(totals[key] - quota, 0), status=next(filter(states.get, states)))
+                | dict(shortfall=max(totals[key] - quota, 0))
+                | dict(status=next(filter(states.get, states)))
             )
         return found
 
@@ -247,7 +249,8 @@ class FollowUps(Stepwise):
             if code in (None, row["origin_code"]):
                 found.append(dict(row, previous_code=None, reassigned=False))
             else:
-                office = dict(origin_code=code, operating_code=code, origin_name=name, operating_name=name)
+                office = dict(origin_code=code, origin_name=name)
+                office |= dict(operating_code=code, operating_name=name)
                 found.append(dict(row, **office, previous_code=row["origin_code"], reassigned=True))
         return found
 

@@ -10,11 +10,13 @@ from tests.bruteforce.waves import (
     ANCHORED,
     Waves,
     admitted,
+    dispersed,
     follow,
     full,
     of_flag,
     owned,
     summary,
+    unmapped,
     with_outcome,
     without,
 )
@@ -35,7 +37,7 @@ def take(contracts, offices, free):
 def fill(contracts, cells, free):
     """The contracts in the given order, each with the first of its group's cells that has room."""
     offices = {key: [c["office_code"] for c in own] for key, own in grouped(cells, group).items()}
-    return [dict(row, dest_code=take([row], offices.get(group(row), []), free)) for row in contracts]
+    return [dict(c, dest_code=take([c], offices.get(group(c), []), free)) for c in contracts]
 
 
 class Stepwise(Waves):
@@ -96,7 +98,7 @@ class Stepwise(Waves):
         return [row for row in filled if row["dest_code"]]
 
     def _three_layers(self, contracts, free):
-        placed = [dict(row, final_rule="Concentracao") for row in self._concentrate(contracts, free)]
+        placed = [dict(c, final_rule="Concentracao") for c in self._concentrate(contracts, free)]
         rules = dict(final_rule="Fidelizacao", sub_rule="Fidelizacao", source_rule="origem_atuante")
         placed += [row | rules for row in admitted(self._blocks(without(contracts, placed), free))]
         rules = dict(
@@ -171,5 +173,15 @@ class Stepwise(Waves):
     @cached_property
     def stepwise_export(self):
         rows = [row for row in self.assign_stepwise if row["operating_code"] != row["dest_code"]]
-        rows.sort(key=lambda r: nulls_last(*group(r), r["party_id"], r["dest_code"], r["contract_id"]))
+        rows.sort(
+            key=lambda r: nulls_last(*group(r), r["party_id"], r["dest_code"], r["contract_id"])
+        )
         return [dict(row, line_no=no) for no, row in enumerate(rows, 1)]
+
+    @cached_property
+    def stepwise_dispersed(self):
+        return dispersed(self.assign_stepwise)
+
+    @cached_property
+    def stepwise_unmapped(self):
+        return unmapped(self.clean_contracts, self.clean_shares)

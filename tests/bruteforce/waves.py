@@ -119,7 +119,8 @@ def waves(offers, free):
 def follow(contracts, placed, office="dest_code"):
     parties = grouped(owned(placed), "party_id")
     anchors = {party: most_common(row[office] for row in rows) for party, rows in parties.items()}
-    return [dict(c, office_code=anchors[c["party_id"]]) for c in contracts if c["party_id"] in anchors]
+    anchored = (row for row in contracts if row["party_id"] in anchors)
+    return [dict(row, office_code=anchors[row["party_id"]]) for row in anchored]
 
 
 def loyalty(contracts, quotas):
@@ -150,8 +151,8 @@ def run(contracts, legacy, eligibility, single_choice=False, **quota_rules):
     def keep(stage, rows, final_rule, sub_rule=None):
         for row in rows:
             rules = {"final_rule": final_rule, "sub_rule": sub_rule or row["sub_rule"]}
-            name = names[row["dest_code"]]
-            placed.append(dict(row, **rules, stage=stage, dest_name=name, algorithm_version="1.0.0"))
+            labels = {"dest_name": names[row["dest_code"]], "algorithm_version": "1.0.0"}
+            placed.append(dict(row, **rules, **labels, stage=stage))
 
     keep(1, waves(of_flag(offers, 1), free), "Concentracao")
     keep(2, admitted(batch(follow(of_flag(contracts, 0), placed), free)), "Concentracao", ANCHORED)
@@ -187,6 +188,15 @@ def dispersed(placed):
     return found
 
 
+def unmapped(contracts, office_rows):
+    listed = {tuple(map(trim, market(row))) for row in office_rows}
+    return [
+        dict(rows[0], contracts=len(rows))
+        for key, rows in grouped(contracts, market).items()
+        if None in key or key not in listed
+    ]
+
+
 def with_outcome(contracts, placed, *columns):
     by_id = {row["contract_id"]: row for row in placed}
     return [
@@ -266,8 +276,8 @@ class Waves(Cleaning):
 
     @cached_property
     def assign_uploaded_sheets(self):
-        lines = grouped((row for row in self.standardize_sheets if row["contract_id"]), "contract_id")
-        contracts = [min(rows, key=lambda row: nulls_last(*row.values())) for rows in lines.values()]
+        lines = sorted(self.standardize_sheets, key=lambda row: nulls_last(*row.values()))
+        contracts = [rows[0] for key, rows in grouped(lines, "contract_id").items() if key]
         return run(contracts, self.legacy, self.clean_eligibility)
 
     @cached_property
@@ -306,12 +316,7 @@ class Waves(Cleaning):
 
     @cached_property
     def unmapped_groups(self):
-        listed = {tuple(map(trim, market(row))) for row in self.tables["office_eligibility"]}
-        return [
-            dict(rows[0], contracts=len(rows))
-            for key, rows in grouped(self.clean_contracts, market).items()
-            if None in key or key not in listed
-        ]
+        return unmapped(self.clean_contracts, self.tables["office_eligibility"])
 
     @cached_property
     def dispersed_parties(self):
@@ -329,6 +334,7 @@ class Waves(Cleaning):
             free = row["quota_total"]
             for stage in range(1, 6):
                 n = used[cell(row), stage]
-                found.append(dict(row, stage=stage, free_before=free, consumed=n, free_after=free - n))
+                balance = dict(free_before=free, consumed=n, free_after=free - n)
+                found.append(dict(row, **balance, stage=stage))
                 free -= n
         return found

@@ -7,11 +7,60 @@ from fractions import Fraction
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from allotra.sources.tables import LAYOUTS
 from tests.bruteforce import Model
 
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
+}
+
+
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    """Rows as the input table of that name; what they leave out is null."""
+    types = LAYOUTS[name].types
+    return pa.Table.from_pylist(rows, pa.schema((k, ARROW_TYPES[v]) for k, v in types.items()))
+
+
+def input_table(spark, name: str, rows: list[dict]):
+    """Rows as a DataFrame in the layout of the named input."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def write_folder(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """A folder with every input table; those not given are empty."""
+    for name in LAYOUTS:
+        land(folder, name, tables.get(name, []))
+    return str(folder)
+
+
+def land(folder: Path, name: str, rows: list[dict]) -> None:
+    """Add one file to an input table."""
+    table = Path(folder, f"{name}.parquet")
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+
+
+def contract(contract_id, party_id, flag=1, portfolio="Auto", **more) -> dict:
+    """A raw contract row."""
+    group = dict(portfolio=portfolio, region="South", tracker_flag=str(flag))
+    return dict(contract_id=contract_id, party_id=party_id, **group) | more
+
+
+def office(code, pct, flag=1, portfolio="Auto", **more) -> dict:
+    """A raw row for any of the office tables."""
+    group = dict(portfolio=portfolio, region="South", tracker_flag=flag)
+    share = dict(quota_pct=pct, pct_text=None if pct is None else str(pct))
+    return dict(office_code=code, office_name=f"Office {code}", **group, **share) | more
+
 
 def sample_folder(scale: str = "sf0.001") -> str:
     """A folder of sample tables."""
