@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from allotra import labels
-from allotra.keys import CELL, GROUP
+from allotra.keys import GROUP
 from allotra.operators.coverage import common_offices
 from allotra.operators.lots import party_holder, with_legacy
-from allotra.operators.quotas import debit
+from allotra.operators.quotas import cell_sums, debit
 from allotra.operators.turns import take_turns
 from allotra.staging import lookup_table
 
@@ -73,5 +73,4 @@ def greedy_anchor(lots: DataFrame, anchors: DataFrame, free: DataFrame) -> Turns
 
 
 def _turns(lots: DataFrame, free: DataFrame) -> Turns:
-    used = lots.groupBy(*CELL).agg(F.sum("contracts").alias("contracts"))
-    return Turns(lots, lookup_table(debit(free, used)))
+    return Turns(lots, lookup_table(debit(free, cell_sums(lots))))

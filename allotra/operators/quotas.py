@@ -127,6 +127,12 @@ def cell_counts(contracts: DataFrame, office: str) -> DataFrame:
     return contracts.groupBy(*cell).agg(F.count("*").alias("contracts"))
 
 
+def cell_sums(lots: DataFrame, office: str = "office_code") -> DataFrame:
+    """``contracts`` per cell, taking each lot's office from the named column."""
+    cell = [*GROUP, F.col(office).alias("office_code")]
+    return lots.groupBy(*cell).agg(F.sum("contracts").alias("contracts"))
+
+
 def debit(free: DataFrame, used: DataFrame) -> DataFrame:
     """The free quota that is left, 0 at least, after the ``contracts`` per cell in ``used``."""
     return (

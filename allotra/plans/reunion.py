@@ -2,10 +2,12 @@
 
 A party with one placed contract cannot be split, so such contracts are the small change of the
 exchange: they give up their seats to the strays of split parties and take the seats that the
-strays leave. Every placed contract stays placed, no cell exceeds its quota, and a party that is
-together is never touched.
+strays leave. Where a cell has too few of them, parties that are together move away as a whole.
+Every placed contract stays placed, no cell exceeds its quota, and no party is newly split.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,18 +16,31 @@ from allotra.keys import CELL, CONTRACT, GROUP
 from allotra.operators.coverage import with_covering
 from allotra.operators.filling import keep_then_fill
 from allotra.operators.lots import attach_lots, lots_of
-from allotra.operators.quotas import debit, full_quota
-from allotra.operators.skew import smallest_row
+from allotra.operators.quotas import cell_sums, debit, full_quota
+from allotra.operators.skew import number_rows, smallest_row
 from allotra.operators.turns import take_turns
 from allotra.staging import lookup_table, stage, stage_with, union_all
 
+_ACTION = """
+    CASE WHEN office_code = previous_code THEN 'kept'
+         WHEN _lot.is_split THEN 'reunited'
+         ELSE 'swapped' END AS action
+"""
+
+
+class _Moves(NamedTuple):
+    """The ``home`` of each party that moved, the lots of the others, and the room then left."""
+
+    homes: DataFrame
+    stuck: DataFrame
+    room: DataFrame
+
 
 def reunite_parties(result: DataFrame, quotas: DataFrame) -> DataFrame:
     """One row per placed contract with its ``previous_code``, new ``dest_code`` and ``action``.
 
-    The action is ``reunited`` for a stray that joins its party, ``swapped`` for a single contract
-    that made way, else ``kept``. Parties that need the fewest moves go first, and passes repeat
-    until no split party fits any office that covers it.
+    The action is ``reunited`` for a stray that joins its party, ``swapped`` for a contract that
+    made way, else ``kept``. Parties that need the fewest moves go first.
     """
     placed = stage(
         result.selectExpr(*CONTRACT, "dest_code AS previous_code", "final_rule"), "placed"
@@ -36,11 +51,11 @@ def reunite_parties(result: DataFrame, quotas: DataFrame) -> DataFrame:
         with_covering(lots_of(placed, "previous_code"), quotas).withColumn("is_split", is_split),
         "placed-lots",
     )
-    anchored = lots.where("party_contracts > 1").withColumn("office_code", F.col("previous_code"))
-    homes, room = _find_homes(lots.where("is_split"), _debit_lots(full_quota(quotas), anchored))
+    homes, room = _find_homes(lots.where("party_contracts > 1"), full_quota(quotas))
 
     keys = [*GROUP, "previous_code"]
-    decided = lots.select("holder", *keys, "party_contracts").join(homes, "holder", "left")
+    decided = lots.select("holder", *keys, "party_contracts", "is_split")
+    decided = decided.join(homes, "holder", "left")
     marked = stage(attach_lots(placed, decided, keys, all_lots=lots), "reunited")
     parties = marked.where("_lot.party_contracts > 1").withColumn(
         "office_code", F.coalesce("_lot.home", "previous_code")
@@ -48,39 +63,60 @@ def reunite_parties(result: DataFrame, quotas: DataFrame) -> DataFrame:
     # Contracts that merit placed have the least reason to stay, so they give way first.
     stay_first = [F.col("final_rule") == labels.MERIT, "contract_id"]
     singles = marked.where("_lot.party_contracts = 1").drop("_lot")
-    action = """
-        CASE WHEN office_code = previous_code THEN 'kept'
-             WHEN _lot IS NULL THEN 'swapped'
-             ELSE 'reunited' END
-    """
     reseated = keep_then_fill(singles, room, "previous_code", stay_first)
     return union_all([parties, reseated]).selectExpr(
-        *CONTRACT, "previous_code", "office_code AS dest_code", f"{action} AS action"
+        *CONTRACT, "previous_code", "office_code AS dest_code", _ACTION
     )
 
 
-def _find_homes(split: DataFrame, room: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``home`` of each party that can be reunited, and the room left for single contracts."""
-    homes = [split.limit(0).selectExpr("holder", "previous_code AS home")]
+def _find_homes(lots: DataFrame, quota: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new ``home`` of each party that moves, and the room left for single contracts."""
+    gathered = _move_whole(lots.where("is_split"), _room_beside(lots, quota))
+    together = lots.where("NOT is_split")
+    cleared = _move_whole(_in_the_way(together, gathered.stuck, gathered.room), gathered.room)
+    late = _move_whole(gathered.stuck, cleared.room)
+    return union_all([gathered.homes, cleared.homes, late.homes]), late.room
+
+
+def _move_whole(lots: DataFrame, room: DataFrame) -> _Moves:
+    """Move each party to one office that does not hold all of it now, until no more fit."""
+    homes = [lots.limit(0).selectExpr("holder", "previous_code AS home")]
     while True:
-        requests, count = stage_with(_cheapest_requests(split, room), "requests", F.count("*"))
+        requests, count = stage_with(_cheapest_requests(lots, room), "requests", F.count("*"))
         if not count:
-            return union_all(homes), room
+            return _Moves(union_all(homes), lots, room)
         granted = take_turns(requests, room, order=["moves", "holder"]).where("whole")
         homes.append(granted.selectExpr("holder", "office_code AS home").distinct())
-        marked = stage(split.join(homes[-1], "holder", "left"), "split-lots")
+        marked = stage(lots.join(homes[-1], "holder", "left"), "moving-lots")
         transfers = marked.where("home IS NOT NULL").selectExpr(
             *GROUP,
             "stack(2, home, contracts, previous_code, -contracts) AS (office_code, contracts)",
         )
-        room = _debit_lots(room, transfers)
-        split = marked.where("home IS NULL").drop("home")
+        room = lookup_table(debit(room, cell_sums(transfers)))
+        lots = marked.where("home IS NULL").drop("home")
+
+
+def _in_the_way(together: DataFrame, stuck: DataFrame, room: DataFrame) -> DataFrame:
+    """The lots of the smallest whole parties whose leaving would let the ``stuck`` ones gather."""
+    vacated = _room_beside(together.withColumn("contracts", -F.col("contracts")), room)
+    wanted = _cheapest_requests(stuck, vacated).selectExpr("options[0] AS home", "inline(lots)")
+    shortages = lookup_table(
+        cell_sums(wanted, "home")
+        .join(room, list(CELL))
+        .selectExpr(*GROUP, "office_code AS previous_code", "contracts - free_quota AS shortage")
+        .where("shortage > 0")
+    )
+    cell = [*GROUP, "previous_code"]
+    seated = together.join(shortages, cell)
+    leaving = number_rows(seated, cell, ["party_contracts", "holder"], "place")
+    return together.join(leaving.where("place <= shortage"), "holder", "left_semi")
 
 
-def _cheapest_requests(split: DataFrame, room: DataFrame) -> DataFrame:
-    """Per party, the strays to move to the covering office that has room and needs fewest moves."""
+def _cheapest_requests(lots: DataFrame, room: DataFrame) -> DataFrame:
+    """Per party, the lots to move to the covering office that has room and needs fewest moves."""
     feasible = (
-        split.withColumn("office_code", F.explode("covering"))
+        lots.repartition("holder")
+        .withColumn("office_code", F.explode("covering"))
         .where("office_code != previous_code")
         .groupBy("holder", *CELL)
         .agg(F.sum("contracts").alias("contracts"))
@@ -97,5 +133,5 @@ def _cheapest_requests(split: DataFrame, room: DataFrame) -> DataFrame:
     return smallest_row(feasible, ["holder"])
 
 
-def _debit_lots(room: DataFrame, lots: DataFrame) -> DataFrame:
-    return lookup_table(debit(room, lots.groupBy(*CELL).agg(F.sum("contracts").alias("contracts"))))
+def _room_beside(lots: DataFrame, room: DataFrame) -> DataFrame:
+    return lookup_table(debit(room, cell_sums(lots, "previous_code")))

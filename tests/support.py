@@ -70,7 +70,12 @@ def sample_folder(scale: str = "sf0.001") -> str:
 @cache
 def model_of(folder: str) -> Model:
     """The expected tables for a folder of inputs."""
-    return Model({name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in LAYOUTS})
+
+    class Tables(dict):
+        def __missing__(self, name):
+            return self.setdefault(name, pq.read_table(f"{folder}/{name}.parquet").to_pylist())
+
+    return Model(Tables())
 
 
 def records(table) -> list[dict]:
