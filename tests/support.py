@@ -7,6 +7,7 @@ from fractions import Fraction
 from functools import cache
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -78,6 +79,18 @@ def model_of(folder: str) -> Model:
     return Model(Tables())
 
 
+def sql_records(statement: str, folder: str) -> list[dict]:
+    """The rows that DuckDB gives for a statement over a folder of inputs."""
+    with duckdb.connect() as database:
+        for name in LAYOUTS:
+            table = Path(folder, f"{name}.parquet")
+            source = table / "*.parquet" if table.is_dir() else table
+            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
+        answer = database.sql(statement)
+        columns = answer.columns
+        return [dict(zip(columns, row)) for row in answer.fetchall()]
+
+
 def records(table) -> list[dict]:
     """A DataFrame as a list of dicts, its times in UTC."""
     return table.toArrow().to_pylist()
@@ -89,20 +102,21 @@ def tuples(table, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(table, expected: list[dict]) -> None:
+def assert_same_rows(table, *expectations: list[dict]) -> None:
     """The DataFrame holds just the expected rows, in its own columns. The run time is one value."""
     actual = records(table)
     columns = [name for name in table.columns if name != "processed_at"]
     assert len({row.get("processed_at") for row in actual} - {None}) <= 1
-    got, wanted = (
+    got, *all_wanted = (
         Counter(tuple(_comparable(row[name]) for name in columns) for row in rows)
-        for rows in (actual, expected)
-    )
-    surplus, missing = list(got - wanted), list(wanted - got)
-    assert not surplus and not missing, (
-        f"{columns}\n{len(surplus)} surplus: {sorted(surplus, key=repr)[:3]}"
-        f"\n{len(missing)} missing: {sorted(missing, key=repr)[:3]}"
+        for rows in (actual, *expectations)
     )
+    for wanted in all_wanted:
+        surplus, missing = list(got - wanted), list(wanted - got)
+        assert not surplus and not missing, (
+            f"{columns}\n{len(surplus)} surplus: {sorted(surplus, key=repr)[:3]}"
+            f"\n{len(missing)} missing: {sorted(missing, key=repr)[:3]}"
+        )
 
 
 def _comparable(value):
