@@ -1,9 +1,8 @@
 """Quota-constrained assignment of overdue contracts to collection offices, on Spark."""
 
 from allotra.params import AssignParams
-from allotra.plans.assignment import assign, eligibility_from_lists, run_waves
+from allotra.plans.assignment import assign, eligibility_from_lists, run_stepwise, run_waves
 from allotra.plans.outputs import RunOutputs
-from allotra.plans.stepwise_outputs import run_stepwise
 from allotra.session import session_builder
 from allotra.sources.publishing import publish, read_published
 

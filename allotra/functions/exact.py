@@ -12,14 +12,13 @@ MILLION = 1_000_000
 # 100%, in millionths of a percent.
 WHOLE = 100 * MILLION
 
-# A percent beyond this can only be a slip of the keyboard. It counts as this, and stops no run.
-LARGEST_PERCENT = 10**12
+# A percent or score beyond this is a slip of the keyboard. It counts as this, and stops no run.
+LARGEST_VALUE = 10**12
 
 
 def millionths(name: str) -> Column:
     """A percent column of six decimals as a whole number of millionths; null counts as 0."""
-    bounded = f"least(greatest(coalesce({name}, 0), -{LARGEST_PERCENT}), {LARGEST_PERCENT})"
-    return F.expr(f"CAST(CAST({bounded} AS DECIMAL(24, 6)) * {MILLION} AS DECIMAL(24, 0))")
+    return F.expr(f"CAST(CAST({_bounded(name)} AS DECIMAL(24, 6)) * {MILLION} AS DECIMAL(24, 0))")
 
 
 def floor_quotient(numerator: Column, denominator: Column) -> Column:
@@ -34,10 +33,15 @@ def percent_points(numerator: Column, denominator: Column) -> Column:
     return F.when(numerator < 0, -rounded).otherwise(rounded) / MILLION
 
 
-def rounded_mean(value: Column) -> Column:
-    """Aggregate: the mean, rounded half away from zero to six decimals.
+def rounded_mean(value: str) -> Column:
+    """Aggregate: the mean of an SQL expression, rounded half away from zero to six decimals.
 
-    The inner rounding absorbs the error of quotients cut off after 18 decimals, so that a mean
+    The inner rounding absorbs the error of quotients cut off after 17 decimals, so that a mean
     which lies exactly on a half is seen there.
     """
-    return F.round(F.round(F.avg(value.cast("decimal(34,18)")), 15), 6).cast("double")
+    mean = f"avg(CAST({_bounded(value)} AS DECIMAL(34, 18)))"
+    return F.expr(f"double(round(round({mean}, 15), 6))")
+
+
+def _bounded(value: str) -> str:
+    return f"least(greatest(coalesce({value}, 0), -{LARGEST_VALUE}), {LARGEST_VALUE})"

@@ -99,13 +99,11 @@ def not_concentrated_reasons(contracts: DataFrame, eligibility: DataFrame) -> Da
 
 def office_standing(rescaled: DataFrame) -> DataFrame:
     """Each cell with its office's ``mean_score`` and ``mean_pct`` over all cells of that flag."""
-    exact_pct = F.expr(
-        "CAST(100 * share_units AS DECIMAL(20, 0)) / CAST(group_units AS DECIMAL(18, 0))"
-    )
+    exact_pct = "CAST(100 * share_units AS DECIMAL(21, 0)) / CAST(group_units AS DECIMAL(24, 0))"
     return (
         rescaled.groupBy("tracker_flag", "office_code")
         .agg(
-            rounded_mean(F.col("score")).alias("mean_score"),
+            rounded_mean("score").alias("mean_score"),
             rounded_mean(exact_pct).alias("mean_pct"),
             F.collect_list(F.struct("portfolio", "region")).alias("markets"),
         )

@@ -1,7 +1,6 @@
 """The history of past placements, and the office that last held each party."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from allotra.functions.parsing import parse_utc_time, trimmed
 from allotra.operators.skew import smallest_row

@@ -1,9 +1,12 @@
-"""From raw tables to the outputs of the main run."""
+"""From raw tables to the outputs of a run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from allotra import labels
 from allotra.operators.contracts import clean_contracts
 from allotra.operators.eligibility import (
     build_eligibility,
@@ -13,10 +16,12 @@ from allotra.operators.eligibility import (
     listed_markets,
 )
 from allotra.operators.legacy import clean_legacy, latest_legacy
+from allotra.operators.quotas import rescale_shares
 from allotra.params import AssignParams, ParamsLike, as_params, run_time
-from allotra.plans.outputs import RunOutputs
+from allotra.plans import stepwise_run, wave_run
+from allotra.plans.outputs import RunOutputs, stamps
+from allotra.plans.stepwise_outputs import StepwiseReports
 from allotra.plans.wave_outputs import WaveReports
-from allotra.plans.wave_run import RunInputs, allocate, prepare
 from allotra.staging import concurrently, lookup_table, stage
 
 
@@ -45,7 +50,8 @@ def run_waves(
     params = as_params(params)
     started = run_time(params.processed_at)
     inputs = prepare_raw(contracts, history, eligibility, params, columns)
-    return WaveReports(allocate(inputs, params), listed_markets(eligibility), params, started)
+    allocation = wave_run.allocate(inputs, params)
+    return WaveReports(allocation, listed_markets(eligibility), params, started)
 
 
 def prepare_raw(
@@ -54,16 +60,47 @@ def prepare_raw(
     eligibility: DataFrame,
     params: AssignParams,
     columns: Sequence[str] = (),
-) -> RunInputs:
+) -> wave_run.RunInputs:
     """Clean the three inputs side by side, and derive what the stages read."""
-    legacy = latest_legacy(clean_legacy(history), undated_wins=params.undated_legacy_wins)
-    cleaned = concurrently(
-        contracts.sparkSession,
-        lambda: stage(clean_contracts(contracts, columns), "contracts"),
-        lambda: stage(legacy.drop("registered_at"), "legacy"),
+    cleaned = _clean_side_by_side(
+        clean_contracts(contracts, columns),
+        latest_legacy(clean_legacy(history), undated_wins=params.undated_legacy_wins),
         lambda: lookup_table(clean_eligibility(eligibility)),
     )
-    return prepare(*cleaned, params)
+    return wave_run.prepare(*cleaned, params)
+
+
+def run_stepwise(
+    contracts: DataFrame,
+    history: DataFrame,
+    valid_offices: DataFrame,
+    shares_tracked: DataFrame,
+    shares_untracked: DataFrame,
+    *,
+    processed_at: datetime | None = None,
+    algorithm_version: str = labels.STEPWISE_VERSION,
+    undated_legacy_wins: bool = False,
+    columns: Sequence[str] = (),
+) -> StepwiseReports:
+    """Clean the five raw inputs and allocate; ``.all()`` then gives the seven output tables.
+
+    A caller that needs only some contract ``columns`` names them, ``operating_code`` included.
+    """
+    run_stamps = stamps(run_time(processed_at), algorithm_version)
+    offices = clean_valid_offices(valid_offices)
+    percents = clean_shares(shares_tracked, shares_untracked)
+
+    def office_tables() -> tuple[DataFrame, DataFrame]:
+        shares = lookup_table(percents)
+        return shares, lookup_table(rescale_shares(offices, shares))
+
+    cleaned, legacy, (shares, rescaled) = _clean_side_by_side(
+        clean_contracts(contracts, columns),
+        latest_legacy(clean_legacy(history), undated_wins=undated_legacy_wins),
+        office_tables,
+    )
+    inputs = stepwise_run.prepare(cleaned, legacy, rescaled)
+    return StepwiseReports(inputs, shares, stepwise_run.place_all(inputs), run_stamps)
 
 
 def eligibility_from_lists(
@@ -72,3 +109,14 @@ def eligibility_from_lists(
     """The eligibility input of :func:`assign`, from the raw office list and percent tables."""
     shares = clean_shares(shares_tracked, shares_untracked)
     return build_eligibility(clean_valid_offices(valid_offices), shares)
+
+
+def _clean_side_by_side(
+    contracts: DataFrame, legacy: DataFrame, office_tables: Callable[[], Any]
+) -> list[Any]:
+    return concurrently(
+        contracts.sparkSession,
+        lambda: stage(contracts, "contracts"),
+        lambda: stage(legacy.drop("registered_at"), "legacy"),
+        office_tables,
+    )

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from allotra.operators.contracts import rejected_contracts
 from allotra.params import ParamsLike, as_params
-from allotra.plans.assignment import eligibility_from_lists, run_waves
+from allotra.plans.assignment import eligibility_from_lists, run_stepwise, run_waves
 from allotra.plans.outputs import RunOutputs
-from allotra.plans.stepwise_outputs import StepwiseReports, run_stepwise
+from allotra.plans.stepwise_outputs import StepwiseReports
 from allotra.plans.wave_outputs import WaveReports
 from allotra.sources.layouts import CONTRACTS
 from allotra.sources.publishing import publish

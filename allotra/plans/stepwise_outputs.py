@@ -1,8 +1,6 @@
-"""From raw tables to the seven output tables of the stepwise run."""
+"""The seven output tables of the stepwise run."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -11,17 +9,12 @@ from pyspark.sql import functions as F
 from allotra import labels
 from allotra.functions.names import quoted
 from allotra.keys import GROUP, MARKET
-from allotra.operators.contracts import clean_contracts
-from allotra.operators.eligibility import clean_shares, clean_valid_offices
-from allotra.operators.legacy import clean_legacy, latest_legacy
 from allotra.operators.lots import attach_lots, party_holder
-from allotra.operators.quotas import rescale_shares
 from allotra.operators.skew import number_rows
-from allotra.params import run_time
 from allotra.plans import outputs
 from allotra.plans.outputs import RunOutputs, append_columns, unpack
-from allotra.plans.stepwise_run import Placement, StepwiseInputs, place_all, prepare
-from allotra.staging import concurrently, lookup_table, stage
+from allotra.plans.stepwise_run import Placement, StepwiseInputs
+from allotra.staging import concurrently, stage
 
 _RULES = ("final_rule", "sub_rule", "source_rule")
 _PLACEMENT = ("dest_code", "dest_name", *_RULES)
@@ -122,37 +115,3 @@ class StepwiseReports:
             *(quoted(name) for name in self.inputs.contracts.columns if name not in added),
             *(value.alias(name) for name, value in added.items()),
         )
-
-
-def run_stepwise(
-    contracts: DataFrame,
-    history: DataFrame,
-    valid_offices: DataFrame,
-    shares_tracked: DataFrame,
-    shares_untracked: DataFrame,
-    *,
-    processed_at: datetime | None = None,
-    algorithm_version: str = labels.STEPWISE_VERSION,
-    undated_legacy_wins: bool = False,
-    columns: Sequence[str] = (),
-) -> StepwiseReports:
-    """Clean the five raw inputs and allocate; ``.all()`` then gives the seven output tables.
-
-    A caller that needs only some contract ``columns`` names them, ``operating_code`` included.
-    """
-    stamps = outputs.stamps(run_time(processed_at), algorithm_version)
-    offices = clean_valid_offices(valid_offices)
-    legacy = latest_legacy(clean_legacy(history), undated_wins=undated_legacy_wins)
-
-    def office_tables() -> tuple[DataFrame, DataFrame]:
-        shares = lookup_table(clean_shares(shares_tracked, shares_untracked))
-        return shares, lookup_table(rescale_shares(offices, shares))
-
-    cleaned, last_offices, (shares, rescaled) = concurrently(
-        contracts.sparkSession,
-        lambda: stage(clean_contracts(contracts, columns), "contracts"),
-        lambda: stage(legacy.drop("registered_at"), "legacy"),
-        office_tables,
-    )
-    inputs = prepare(cleaned, last_offices, rescaled)
-    return StepwiseReports(inputs, shares, place_all(inputs), stamps)

@@ -8,8 +8,8 @@ from allotra.analytics import outcomes
 from allotra.keys import MARKET, WITH_OPERATOR, WITH_ORIGIN
 from allotra.operators.eligibility import listed_markets
 from allotra.plans import outputs
-from allotra.plans.assignment import eligibility_from_lists, run_waves
-from allotra.plans.stepwise_outputs import StepwiseReports, run_stepwise
+from allotra.plans.assignment import eligibility_from_lists, run_stepwise, run_waves
+from allotra.plans.stepwise_outputs import StepwiseReports
 from allotra.plans.verification import verify_and_release
 from allotra.plans.wave_outputs import WaveReports
 from allotra.queries.inputs import Inputs, output_folder, published

@@ -56,16 +56,16 @@ def stream_daily_arrivals(spark: SparkSession, folder: str, output: str | None =
 
 def stream_live_quotas(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every cell's quota, holding and headroom while contracts open, move and close."""
-    root = output_folder(spark, output)
-    quotas = LiveQuotas(spark, f"{root}/live-quotas", Inputs(spark, folder).eligibility)
+    root = f"{output_folder(spark, output)}/live-quotas"
+    quotas = LiveQuotas(spark, root, Inputs(spark, folder).eligibility)
     caught_up_book(spark, folder, root, [quotas])
     return quotas.read()
 
 
 def stream_split_parties(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The live list of parties whose open contracts sit with more than one office."""
-    root = output_folder(spark, output)
-    parties = SplitParties(spark, f"{root}/split-parties")
+    root = f"{output_folder(spark, output)}/split-parties"
+    parties = SplitParties(spark, root)
     caught_up_book(spark, folder, root, [parties])
     return parties.read()
 

@@ -44,7 +44,7 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> list[
     """Read ``<name>.parquet`` or else ``<name>.csv`` for each name, in its declared layout.
 
     Either may be one file or a folder of files. CSV types come from the layout, never from
-    inference, so ids keep their leading zeros.
+    inference, so ids keep their leading zeros; CSV files whose headers differ are an error.
     """
     present = set(folders.children(spark, folder))
     files = {
@@ -101,5 +101,5 @@ def stream_table(
 
 def _read_file(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv"):
-        return spark.read.options(**CSV_DIALECT).csv(path)
+        return spark.read.options(**CSV_DIALECT).csv(path, enforceSchema=False)
     return spark.read.parquet(path)

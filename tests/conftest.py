@@ -1,5 +1,7 @@
 """One Spark session for all tests, and the folders of inputs that several of them share."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from allotra import session_builder, staging
@@ -12,13 +14,13 @@ from tests.support import write_folder
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # The inputs are tiny, so the optimizing compiler would never earn back its time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = session_builder("tests").master("local[4]").config(map=settings).getOrCreate()
+    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -49,6 +51,29 @@ def as_if_large(monkeypatch, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_cases):
+    """Apply a function to this case's ``name``, doing all selected cases of the test in one go.
+
+    A query on tiny tables keeps one core busy with planning, so several fit beside each other.
+    """
+
+    def outcome(work):
+        if request.node not in finished_cases:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        finished_cases[case] = pool.submit(work, case.callspec.params["name"])
+        return finished_cases[request.node].result()
+
+    return outcome
+
+
 @pytest.fixture(scope="session")
 def messy_folder(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("messy"), messy_tables())

@@ -2,6 +2,7 @@
 
 import pytest
 
+from allotra.operators.coverage import office_standing
 from allotra.operators.eligibility import clean_eligibility, clean_shares, clean_valid_offices
 from allotra.operators.quotas import cell_quotas, quotas_by_score, rescale_shares
 from tests.support import input_table, office, tuples
@@ -12,6 +13,12 @@ def total(spark, contracts):
     return spark.createDataFrame([("Auto", "South", 1, contracts)], schema)
 
 
+def rescaled(spark, rows):
+    shares = input_table(spark, "shares_tracked", rows)
+    offices = clean_valid_offices(input_table(spark, "valid_offices", rows))
+    return rescale_shares(offices, clean_shares(shares, shares))
+
+
 def by_office(quotas):
     cells = tuples(quotas.where("tracker_flag = 1"), "office_code", "quota_total")
     return [quota for _, quota in cells]
@@ -55,7 +62,10 @@ def test_cell_quotas(spark, contracts, percents, options, expected):
 )
 def test_quotas_by_score(spark, contracts, percents, expected):
     rows = [office(code, pct, score=score) for score, code, pct in zip(range(3), "ABC", percents)]
-    shares = input_table(spark, "shares_tracked", rows)
-    offices = clean_valid_offices(input_table(spark, "valid_offices", rows))
-    rescaled = rescale_shares(offices, clean_shares(shares, shares))
-    assert by_office(quotas_by_score(rescaled, total(spark, contracts))) == expected
+    assert by_office(quotas_by_score(rescaled(spark, rows), total(spark, contracts))) == expected
+
+
+def test_absurd_scores_and_percents_stop_no_run(spark):
+    rows = [office("A", 1, pct_text="9" * 400, score=1e300), office("B", 5, score=2.0000005)]
+    standing = office_standing(rescaled(spark, rows)).where("tracker_flag = 1")
+    assert tuples(standing, "mean_score", "mean_pct") == [(2.000001, 0.0), (1e12, 100.0)]

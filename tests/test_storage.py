@@ -27,6 +27,14 @@ def test_csv_inputs_are_typed_by_their_layout(spark, tmp_path):
     ]
 
 
+def test_csv_files_with_other_headers_are_not_mixed(spark, tmp_path):
+    (tmp_path / "contract_base.csv").mkdir()
+    for name, text in {"a": "contract_id,cpf\n1,p\n", "b": "cpf,contract_id\nq,2\n"}.items():
+        (tmp_path / "contract_base.csv" / name).write_text(text)
+    with pytest.raises(Exception, match="header"):
+        read_table(spark, str(tmp_path), "contract_base").collect()
+
+
 def test_all_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="contract_base.*valid_offices"):
         read_tables(spark, str(tmp_path), ["contract_base", "valid_offices"])

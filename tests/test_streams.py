@@ -24,13 +24,19 @@ def forget_last_commit(output):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batch_cuts_restarts_and_replays_change_nothing(spark, name, tmp_path):
+def test_batch_cuts_restarts_and_replays_change_nothing(spark, name, tmp_path, side_by_side):
+    stored, folder = side_by_side(lambda stream: run_in_pieces(spark, stream, tmp_path / stream))
+    assert_same_rows(stored, getattr(model_of(folder), name))
+
+
+def run_in_pieces(spark, name, root):
+    """Start the stream three times, each with more input. The second run ends in a crash."""
     tables = messy_tables()
     if name == "stream_merit_fill":
         in_order = sorted(tables["contract_feed"], key=itemgetter("received_at", "event_id"))
         tables["contract_feed"] = in_order + in_order[:40]
-    folder = write_folder(tmp_path / "in", {k: v for k, v in tables.items() if k not in STREAMED})
-    output = tmp_path / "out"
+    folder = write_folder(root / "in", {k: v for k, v in tables.items() if k not in STREAMED})
+    output = root / "out"
 
     for cut in (slice(0, 60), slice(60, 200), slice(200, None)):
         if cut.stop is None:
@@ -38,7 +44,7 @@ def test_batch_cuts_restarts_and_replays_change_nothing(spark, name, tmp_path):
         for table in STREAMED:
             land(folder, table, tables[table][cut])
         stored = getattr(streams, name)(spark, folder, str(output))
-    assert_same_rows(stored, getattr(model_of(folder), name))
+    return stored, folder
 
 
 def test_unusable_events_are_quarantined_once_with_their_reason(spark, messy_folder, tmp_path):
