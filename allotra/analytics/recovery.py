@@ -25,23 +25,21 @@ _NUMBERS = {
 _LEAST_CHANCE = 1e-6
 
 
-def train_recovery_model(cases: DataFrame) -> PipelineModel:
-    """Fit the chance of recovery to the labelled rows of the clean history.
+def train_recovery_model(cases: DataFrame, folder: str) -> PipelineModel:
+    """Fit the chance of recovery to the labelled history rows and publish the model in ``folder``.
 
     It is learnt from the office, portfolio, region, balance and age of the debt alone.
     """
+    spark = cases.sparkSession
     # One featureless success and failure keep the fit finite however one-sided the history is.
-    prior = cases.sparkSession.range(2).selectExpr("id = 1 AS recovered")
+    prior = spark.range(2).selectExpr("id = 1 AS recovered")
     labelled = union_all([cases.where("recovered IS NOT NULL"), prior])
     rows = stage(_with_numbers(labelled).select("recovered", *_CATEGORIES, *_NUMBERS), "training")
-    return _fit(rows, _CATEGORIES, list(_NUMBERS), tolerance=1e-5)
-
-
-def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
-    """Publish a model as the current one in ``folder``."""
     version = next_version(spark, folder)
-    model.save(version)
+    _fit(rows, _CATEGORIES, list(_NUMBERS), tolerance=1e-5).save(version)
     folders.mark_complete(spark, version)
+    # A model fresh from training holds on to its session, which cannot be sent to executors.
+    return load_model(spark, folder)
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:

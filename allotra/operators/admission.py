@@ -6,9 +6,11 @@ the queue, so nobody moves up, but only admitted ones use up quota.
 
 A queue can be a large part of the whole book, so holders are cut once into consecutive *blocks*.
 Summing each block's demand per cell tells every block how much of the cell is taken ahead of it,
-and the blocks are then judged in parallel.
+and the blocks are then judged in parallel. Every wave counts those who still wait, and only a
+queue counted at ``SHORT_QUEUE_ROWS`` or fewer is finished by a single task.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -27,6 +29,9 @@ from allotra.staging import new_folder, stage, stage_with, store, store_with, un
 # scheduling one more distributed wave.
 SHORT_QUEUE_ROWS = 100_000
 
+# As the queue thins out, blocks share a task so that each task still gets about this many lots.
+LEAST_LOTS_PER_TASK = 20_000
+
 # A cell's free quota heads its queue as a negative demand: an *opening* row, which has this block
 # and this priority and so comes before every holder and every wave.
 _OPENING = -1
@@ -101,7 +106,8 @@ def admit_waves(lots: DataFrame, free: DataFrame, per_flag: bool = False) -> Adm
     folder = new_folder(lots.sparkSession, "waves")
     queue, openings = offered, offered.where(_IS_OPENING)
     while progress.due is not None and progress.queued > SHORT_QUEUE_ROWS:
-        wave = _wave(queue, progress.due, progress.blocks, unit)
+        tasks = min(progress.blocks, math.ceil(progress.queued / LEAST_LOTS_PER_TASK))
+        wave = _wave(queue, progress.due, tasks, unit)
         queue, progress = store_with(wave, f"{folder}/{progress.due}", F.expr(_PROGRESS))
         openings = _openings(_free_quota(queue))
     if progress.due is not None:
@@ -129,7 +135,7 @@ def _openings(free: DataFrame) -> DataFrame:
     )
 
 
-def _wave(queue: DataFrame, due: int, blocks: int, unit: Sequence[str]) -> DataFrame:
+def _wave(queue: DataFrame, due: int, tasks: int, unit: Sequence[str]) -> DataFrame:
     """Apply the batch rule to the offers of priority ``due``, block by block.
 
     A lot without such an offer asks for no office, where nothing fits. The lots admitted in the
@@ -151,7 +157,7 @@ def _wave(queue: DataFrame, due: int, blocks: int, unit: Sequence[str]) -> DataF
     )
     return (
         union_all([queue.where(_IS_WAITING).withColumn("office_code", F.expr(office)), taken_ahead])
-        .repartitionById(blocks, "block")
+        .repartitionById(tasks, "block")
         .selectExpr("*", f"{_FITS} AS fits")
         .where(f"holder IS NOT NULL OR {_IS_OPENING}")
         .selectExpr("*", f"bool_and(fits) OVER (PARTITION BY {', '.join(unit)}, block) AS admitted")

@@ -10,7 +10,7 @@ from allotra.operators.skew import smallest_row
 from allotra.params import AssignParams, ParamsLike, as_params
 from allotra.plans.wave_run import allocate, prepare
 from allotra.sources.publishing import publish, read_published
-from allotra.staging import new_folder, stage, union_all
+from allotra.staging import new_folder, stage, temporary_stages, union_all
 
 _OUTCOME = ("dest_code", "final_rule", "sub_rule")
 
@@ -40,7 +40,8 @@ def monthly_cycles(
         cycle = read_published(spark, folder)
         if not cycle:
             contracts = openings.where(F.col("cycle_month") == month)
-            cycle = publish(_run_cycle(contracts, legacy, eligibility, params), folder)
+            with temporary_stages(spark):
+                cycle = publish(_run_cycle(contracts, legacy, eligibility, params), folder)
         results.append(cycle["result"])
         legacy = cycle["legacy"]
     return union_all(results)

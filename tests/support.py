@@ -44,10 +44,12 @@ def write_folder(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 
 def land(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table. It stays hidden from a running stream until it is whole."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    file = f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), table / f".{file}")
+    (table / f".{file}").rename(table / file)
 
 
 def contract(contract_id, party_id, flag=1, portfolio="Auto", **more) -> dict:

@@ -6,7 +6,9 @@ from operator import itemgetter
 import pytest
 
 from allotra.queries import streams
+from allotra.sources.tables import stream_table
 from allotra.streaming.intake import FeedIntake
+from allotra.streaming.totals import LiveLegacy
 from tests.bruteforce.cleaning import distinct, trim
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, land, model_of, tuples, write_folder
@@ -47,6 +49,25 @@ def run_in_pieces(spark, name, root):
     return stored, folder
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
+    def arrive(code, day):
+        land(tmp_path, "legacy_history", [dict(party_id="p", legacy_code=code, registered_at=day)])
+
+    arrive("A", "2020-01-01")
+    legacy = LiveLegacy(spark, str(tmp_path / "out"))
+    history = stream_table(spark, str(tmp_path), "legacy_history", files_per_batch=1)
+    query = legacy.start(history, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert tuples(legacy.read(), "legacy_code", "history_rows") == [("A", 1)]
+        arrive("B", "2022-01-01")
+        arrive("late and older", "2021-01-01")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(legacy.read(), "legacy_code", "history_rows") == [("B", 3)]
+
+
 def test_unusable_events_are_quarantined_once_with_their_reason(spark, messy_folder, tmp_path):
     valid = streams.stream_feed_intake(spark, messy_folder, str(tmp_path)).count()
     events = distinct(messy_tables()["contract_feed"])
