@@ -23,7 +23,7 @@ from allotra.sources.layouts import CONTRACTS
 from allotra.sources.publishing import publish
 from allotra.sources.sheets import standardize_sheets
 from allotra.sources.tables import MAIN_INPUTS, OPERATIONAL_INPUTS, read_tables, session_tables
-from allotra.staging import concurrently, temporary_stages
+from allotra.staging import concurrently, stage, temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -59,12 +59,13 @@ def sheets_job(
     sheets = standardize_sheets(lines)
     # Column order decides which of two lines for one contract stays.
     contracts = sheets.contracts.select(*CONTRACTS.core, "sheet_id", "line_no", "extras")
-    return _publish_run(
-        partial(run_waves, params=params),
-        [contracts, history, eligibility],
-        output,
-        sheet_problems=sheets.problems,
-    )
+    with temporary_stages(lines.sparkSession):
+        return _publish_run(
+            partial(run_waves, params=params),
+            [stage(contracts, "sheet-contracts"), history, eligibility],
+            output,
+            sheet_problems=sheets.problems,
+        )
 
 
 def stepwise_job(

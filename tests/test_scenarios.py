@@ -1,10 +1,10 @@
-"""The business rules of the main run, each on a book small enough to work out by hand."""
+"""The business rules of the runs, each on a book small enough to work out by hand."""
 
 from datetime import UTC, datetime
 
 import pytest
 
-from allotra import assign
+from allotra import assign, run_stepwise
 from tests.support import contract, input_table, office, records, tuples
 
 PLACEMENT = ("contract_id", "dest_code", "sub_rule")
@@ -130,3 +130,25 @@ def test_spreadsheet_headers_are_mapped_and_further_columns_carried_through(spar
     assert (placed["dest_code"], placed["party_id"], placed["processed_at"]) == ("A", None, moment)
     (audited,) = records(outputs.audit)
     assert (audited["orig_Obs. livre"], audited["orig_dest_code"]) == ("kept as is ", "stale")
+
+
+def test_the_stepwise_run_uses_up_the_quota_and_keeps_further_columns(spark):
+    rows = [contract(str(no), party) for no, party in enumerate("ppppqq", 1)]
+    contracts = input_table(spark, "contract_base", rows).selectExpr(
+        "*", "DATE'2025-01-31' AS `due.on`", "1.50 AS contracts", "array(1) AS holder"
+    )
+    entries = [office("A", 20, score=1.0), office("B", 20, score=9.0)]
+    shares = input_table(spark, "shares_tracked", entries)
+    history = input_table(spark, "legacy_history", [])
+    offices = input_table(spark, "valid_offices", entries)
+    outputs = run_stepwise(contracts, history, offices, shares, shares).all()
+
+    # Party p fits no quota of three and blocks nobody; merit then splits it.
+    assert tuples(outputs.result, *PLACEMENT) == [
+        ("1", "B", "Meritocracia"),
+        *((no, "A", "Meritocracia") for no in "234"),
+        *((no, "B", "Concentracao intersecao") for no in "56"),
+    ]
+    assert tuples(outputs.dispersed, "party_id", "party_in_office") == [("p", 1), *[("p", 3)] * 3]
+    for table in (outputs.result, outputs.audit, outputs.pending, outputs.export):
+        assert set(contracts.dtypes[-3:]) < set(table.dtypes)
