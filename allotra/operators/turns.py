@@ -83,14 +83,14 @@ def _settle_rooms(queue: DataFrame, rooms: DataFrame, rules: turn_block.Rules) -
     ledger = rooms.selectExpr("*", "0L AS used", "0L AS tipping")
     schema = ledger.schema.toNullable()
     while True:
-        rooms, stale_blocks = stage_with(
+        rooms, stale_cells = stage_with(
             ledger.withColumns({"room": room, "followed": followed}).withColumn("stale", stale),
             "rooms",
-            F.expr("approx_count_distinct(if(stale, block, NULL))"),
+            F.count_if("stale"),
         )
-        if not stale_blocks:
+        if not stale_cells:
             return rooms
-        log.info("playing about %d blocks", stale_blocks)
+        log.info("playing blocks with %d cells in all", stale_cells)
         stale_rooms = rooms.where("stale").select(*schema.names)
         replayed = queue.join(stale_rooms.select("block").distinct(), "block", "left_semi")
         played = _by_block(replayed, stale_rooms).applyInArrow(
