@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Iterable, Sequence
 
 
 def slug(header: str) -> str:
@@ -19,3 +20,20 @@ def quoted(name: str) -> str:
 def comparable(name: str, kind: str) -> str:
     """SQL by which a column of this type can be compared. Maps have no order of their own."""
     return f"to_json({quoted(name)})" if "map<" in kind else quoted(name)
+
+
+def clear_of(names: Sequence[str], reserved: Iterable[str]) -> list[str]:
+    """The names, with ``orig_`` put before the reserved ones as often as makes them unique.
+
+    Letter case is ignored, as it is when Spark resolves a column.
+    """
+    reserved = {name.lower() for name in reserved}
+    taken = reserved | {name.lower() for name in names}
+    cleared = []
+    for name in names:
+        if name.lower() in reserved:
+            while name.lower() in taken:
+                name = f"orig_{name}"
+            taken.add(name.lower())
+        cleared.append(name)
+    return cleared

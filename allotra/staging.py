@@ -22,6 +22,8 @@ from allotra.sources import folders
 # The most that a lookup table may hold, measured as JSON, and still be sent to every executor.
 BROADCAST_BYTES = 16 * 2**20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
@@ -63,6 +65,20 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a query's shuffle files as soon as the query ends.
+
+    Otherwise they stay until the next garbage collection, and the steps of a long job add up.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def store(table: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     table.write.parquet(path)
