@@ -42,8 +42,3 @@ def indexes(start: Column | int, stop: Column) -> Column:
     """The whole numbers from ``start`` up to but without ``stop``; empty if there are none."""
     start = F.lit(start)
     return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array().cast("array<int>"))
-
-
-def words(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)

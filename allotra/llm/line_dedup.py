@@ -77,7 +77,7 @@ def _first_of_each_set(keyed: DataFrame, signatures: Signatures, buckets: int) -
     lines = keyed.select("doc", F.posexplode(_lines()).alias("line_no", "line")).select(
         F.struct("doc", "line_no").alias("place"), "line"
     )
-    levels = stage(rarity_levels(keyed, buckets), "word-rarity")
+    levels = stage(rarity_levels(lines, buckets), "word-rarity")
     sketches = signatures.sketches(lines, levels, buckets)
     first = F.min(F.struct("place", "size", "parity", "half_parity", "prefix"))
     firsts = sketches.groupBy("digest", "second_digest").agg(first.alias("first"))
@@ -88,14 +88,19 @@ def _suspect_postings(sets: DataFrame, signatures: Signatures, crowd: int) -> Da
     """The postings that pass the filters with some other line, and all those of crowded keys."""
     paired = stage(signatures.pair_postings(sets), "pair-postings")
     crowded = lookup_table(paired.groupBy("key").count().where(f"count >= {crowd}").select("key"))
-    sparse = signatures.word_postings(sets).unionByName(paired.join(crowded, "key", "left_anti"))
-    has_partner = F.expr("one.key = other.key AND one.line_id != other.line_id")
-    screened = sparse.alias("one").join(
-        sparse.alias("other").hint("merge"),
-        has_partner & signatures.may_match("one", "other"),
-        "left_semi",
+    shares_key = F.expr("one.key = other.key AND one.line_id != other.line_id")
+    has_partner = shares_key & signatures.may_match("one", "other")
+
+    # Both sides read one shuffle, provided that the postings are not a union.
+    def screened(postings: DataFrame) -> DataFrame:
+        others = postings.alias("other").hint("merge")
+        return postings.alias("one").join(others, has_partner, "left_semi")
+
+    suspects = (
+        screened(signatures.word_postings(sets))
+        .unionByName(screened(paired.join(crowded, "key", "left_anti")))
+        .unionByName(paired.join(crowded, "key", "left_semi"))
     )
-    suspects = screened.unionByName(paired.join(crowded, "key", "left_semi"))
     return stage(suspects.join(sets.select("line_id", "place"), "line_id"), "suspects")
 
 

@@ -16,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from allotra.llm.columns import indexes, let, words
+from allotra.llm.columns import indexes, let
 
 # A word's code is its rarity level above 56 bits of its hash, so that codes sort rarest first.
 _HASH_BITS = 56
@@ -29,16 +29,16 @@ _WORDS_PER_CLASS = 8
 _LONG_LINE = 64
 
 
-def rarity_levels(docs: DataFrame, buckets: int) -> DataFrame:
+def rarity_levels(lines: DataFrame, buckets: int) -> DataFrame:
     """One row with an array: per hash bucket, the logarithm of how often its words occur.
 
-    All words of all documents are counted. A word that shares a bucket seems more common than it
+    All words of all lines are counted. A word that shares a bucket seems more common than it
     is, never rarer. The array has one byte per bucket whatever the size of the vocabulary.
     """
-    hashed = docs.select(F.explode(words(F.lower("text"))).alias("word")).select(
+    hashed = lines.select(F.explode(_split(F.col("line"))).alias("word")).select(
         F.xxhash64("word").bitwiseAND(buckets - 1).alias("bucket")
     )
-    every_bucket = docs.sparkSession.range(buckets).toDF("bucket")
+    every_bucket = lines.sparkSession.range(buckets).toDF("bucket")
     level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(_TOP_LEVEL))
     entries = F.sort_array(F.collect_list(F.shiftleft("bucket", 8) + level))
     levels = F.transform(entries, lambda entry: entry.bitwiseAND(255).cast("tinyint"))
@@ -47,7 +47,23 @@ def rarity_levels(docs: DataFrame, buckets: int) -> DataFrame:
 
 def word_hashes(line: Column) -> Column:
     """The 64-bit hashes of a line's distinct lower-cased words."""
-    return F.array_distinct(F.transform(words(F.lower(line)), lambda word: F.xxhash64(word)))
+    hashes = F.transform(_split(line), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+
+
+def _split(line: Column) -> Column:
+    """A line's lower-cased words, and an empty string wherever white space runs on.
+
+    Splitting at a single character is several times faster than a regular expression.
+    """
+    for space in "\t\x0b\x0c\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.split(F.lower(line), " ")
+
+
+def _computed(value: Column) -> Column:
+    """The value as a step of its own, which the optimizer does not merge into those after it."""
+    return F.explode(F.array(value))
 
 
 class Signatures:
@@ -68,12 +84,15 @@ class Signatures:
             level = F.col("levels")[hashed.bitwiseAND(buckets - 1)].cast("long")
             return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
+        # The levels must end up inside the expression that reads them: as a column, the whole
+        # array would be copied into every row.
         coded = (
-            lines.select("place", word_hashes(F.col("line")).alias("hashes"))
+            lines.select("place", _computed(word_hashes(F.col("line"))).alias("hashes"))
+            .where(F.size("hashes") > 0)
             .withColumn("levels", levels.scalar())
-            .select("place", F.size("hashes").alias("size"), F.transform("hashes", code).alias("all"))
-            .select("place", "size", F.explode(F.array(F.sort_array("all"))).alias("codes"))
-            .where(F.size("codes") > 0)
+            .select("place", F.transform("hashes", code).alias("codes"))
+            .select("place", _computed(F.sort_array("codes")).alias("codes"))
+            .withColumn("size", F.size("codes"))
         )
         size, codes = F.col("size"), F.col("codes")
         parity = "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft({}, int(code >> 48) & 63))"
