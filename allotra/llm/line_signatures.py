@@ -11,7 +11,9 @@ with the line, a line has about as many keys as words at the most.
 """
 
 import math
+import operator
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ _LEVELS_PER_DOUBLING = 3
 _TOP_LEVEL = 127
 
 _WORDS_PER_CLASS = 8
+_OTHER_SPACES = "\t\x0b\x0c\r"
 
 # A line with more words than this gets 64 further parity bits.
 _LONG_LINE = 64
@@ -35,9 +38,8 @@ def rarity_levels(lines: DataFrame, buckets: int) -> DataFrame:
     All words of all lines are counted. A word that shares a bucket seems more common than it
     is, never rarer. The array has one byte per bucket whatever the size of the vocabulary.
     """
-    hashed = lines.select(F.explode(_split(F.col("line"))).alias("word")).select(
-        F.xxhash64("word").bitwiseAND(buckets - 1).alias("bucket")
-    )
+    words = lines.select(F.explode(_split(F.col("line"))).alias("word"))
+    hashed = words.select(_bucket(F.col("word"), buckets).alias("bucket"))
     every_bucket = lines.sparkSession.range(buckets).toDF("bucket")
     level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(_TOP_LEVEL))
     entries = F.sort_array(F.collect_list(F.shiftleft("bucket", 8) + level))
@@ -47,18 +49,22 @@ def rarity_levels(lines: DataFrame, buckets: int) -> DataFrame:
 
 def word_hashes(line: Column) -> Column:
     """The 64-bit hashes of a line's distinct lower-cased words."""
-    hashes = F.transform(_split(line), lambda word: F.xxhash64(word))
-    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    words = F.array_remove(_split(line), "")
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
 def _split(line: Column) -> Column:
     """A line's lower-cased words, and an empty string wherever white space runs on.
 
-    Splitting at a single character is several times faster than a regular expression.
+    Most lines have only plain spaces, and splitting at those needs no regular expression.
     """
-    for space in "\t\x0b\x0c\r":
-        line = F.replace(line, F.lit(space), F.lit(" "))
-    return F.split(F.lower(line), " ")
+    has_others = reduce(operator.or_, map(line.contains, _OTHER_SPACES))
+    spaced = F.when(has_others, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(line)
+    return F.split(F.lower(spaced), " ")
+
+
+def _bucket(word: Column, buckets: int) -> Column:
+    return F.hash(word).bitwiseAND(buckets - 1)
 
 
 def _computed(value: Column) -> Column:
@@ -80,22 +86,23 @@ class Signatures:
     def sketches(self, lines: DataFrame, levels: DataFrame, buckets: int) -> DataFrame:
         """Per (``place``, ``line``) with a word: a digest of its word set and what filters read."""
 
-        def code(hashed: Column) -> Column:
-            level = F.col("levels")[hashed.bitwiseAND(buckets - 1)].cast("long")
-            return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        def code(word: Column) -> Column:
+            level = F.col("levels")[_bucket(word, buckets)].cast("long")
+            hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+            return F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed)
 
-        # The levels must end up inside the expression that reads them: as a column, the whole
-        # array would be copied into every row.
+        # Whatever shares a step with a lambda is interpreted, hence the separate steps. The levels
+        # must end up inside that lambda: as a column they would be copied into every row.
         coded = (
-            lines.select("place", _computed(word_hashes(F.col("line"))).alias("hashes"))
-            .where(F.size("hashes") > 0)
+            lines.select("place", _computed(F.array_remove(_split(F.col("line")), "")).alias("words"))
+            .where(F.size("words") > 0)
             .withColumn("levels", levels.scalar())
-            .select("place", F.transform("hashes", code).alias("codes"))
-            .select("place", _computed(F.sort_array("codes")).alias("codes"))
+            .select("place", F.transform("words", code).alias("codes"))
+            .select("place", _computed(F.sort_array(F.array_distinct("codes"))).alias("codes"))
             .withColumn("size", F.size("codes"))
         )
         size, codes = F.col("size"), F.col("codes")
-        parity = "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft({}, int(code >> 48) & 63))"
+        parity = "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft({}, int(code >> 48)))"
         longest_prefix = self._prefix_length(size) + F.pow(2, _class_bits(size)).cast("int")
         return coded.select(
             F.xxhash64(codes).alias("digest"),
@@ -172,7 +179,8 @@ class Signatures:
 
 
 def _postings(listed: DataFrame) -> DataFrame:
-    return listed.select("key", "line_id", "size", "skipped", "parity", "half_parity")
+    """The columns in the order in which they arise, so that a self-join has two equal sides."""
+    return listed.select("line_id", "size", "parity", "half_parity", "skipped", "key")
 
 
 def _class_bits(size: Column) -> Column:
