@@ -1,5 +1,6 @@
 """Quota-constrained assignment of overdue contracts to collection offices, on Spark."""
 
+from allotra.operators.admission import admit_offers
 from allotra.params import AssignParams
 from allotra.plans.assignment import assign, eligibility_from_lists, run_stepwise, run_waves
 from allotra.plans.outputs import RunOutputs
@@ -9,6 +10,7 @@ from allotra.sources.publishing import publish, read_published
 __all__ = [
     "AssignParams",
     "RunOutputs",
+    "admit_offers",
     "assign",
     "eligibility_from_lists",
     "publish",

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,15 @@ from allotra.staging import lookup_table, stage, union_all
 _CATEGORIES = ("legacy_code", "portfolio", "region")
 _NUMBERS = {
     "log_balance": "if(balance_cents > 0, ln(balance_cents / 1e6), 0)",
-    "age": "least(greatest(coalesce(days_overdue, 0), 0), 3650) / 100",
+    # Nearly linear over the first years and logarithmic beyond, so that absurd ages weigh little.
+    "age": "10 * asinh(coalesce(days_overdue, 0) / 1000)",
     "balance_unknown": "double(balance_cents > 0 IS NOT TRUE)",
     "age_unknown": "double(days_overdue IS NULL)",
 }
 
+# The categories are free text, so they are hashed into this many features instead of being listed.
+_HASHED = 2**14
+
 # No debt is certain to be recovered or lost.
 _LEAST_CHANCE = 1e-6
 
@@ -36,7 +40,8 @@ def train_recovery_model(cases: DataFrame, folder: str) -> PipelineModel:
     labelled = union_all([cases.where("recovered IS NOT NULL"), prior])
     rows = stage(_with_numbers(labelled).select("recovered", *_CATEGORIES, *_NUMBERS), "training")
     version = next_version(spark, folder)
-    _fit(rows, _CATEGORIES, list(_NUMBERS), tolerance=1e-5).save(version)
+    hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="hashed", numFeatures=_HASHED)
+    _fit(rows, [hasher], ["hashed", *_NUMBERS], tolerance=1e-5).save(version)
     folders.mark_complete(spark, version)
     # A model fresh from training holds on to its session, which cannot be sent to executors.
     return load_model(spark, folder)
@@ -83,7 +88,14 @@ def office_scores(history: DataFrame) -> DataFrame:
     if cases.select("recovered").distinct().count() < 2:
         return offices.withColumn("effect", F.lit(0.0))
 
-    model = _fit(cases, ["legacy_code", "portfolio"], ["log_balance", "age"], tolerance=1e-10)
+    categories = ["legacy_code", "portfolio"]
+    indexes = [f"{name}_index" for name in categories]
+    indicators = [f"{name}_indicator" for name in categories]
+    encoders = [
+        StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False),
+    ]
+    model = _fit(cases, encoders, [*indicators, "log_balance", "age"], tolerance=1e-10)
     indexer, regression = model.stages[0], model.stages[-1]
     # The offices' indicators come first among the features, in the order of their indexes.
     terms = F.lit(regression.coefficients.toArray().tolist())
@@ -101,15 +113,12 @@ def _with_numbers(rows: DataFrame) -> DataFrame:
 
 
 def _fit(
-    rows: DataFrame, categories: Sequence[str], numbers: Sequence[str], tolerance: float
+    rows: DataFrame, encoders: Sequence, features: Sequence[str], tolerance: float
 ) -> PipelineModel:
     """Minimize the summed log loss plus half the squared coefficients, the intercept excepted."""
-    indexes = [f"{name}_index" for name in categories]
-    indicators = [f"{name}_indicator" for name in categories]
     stages = [
-        StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False),
-        VectorAssembler(inputCols=[*indicators, *numbers], outputCol="features"),
+        *encoders,
+        VectorAssembler(inputCols=list(features), outputCol="features"),
         # Spark averages the loss, hence the penalty is divided by the number of rows.
         LogisticRegression(
             regParam=1 / rows.count(), standardization=False, tol=tolerance, maxIter=1_000

@@ -17,6 +17,7 @@ from allotra.sources.tables import (
     OPERATIONAL_INPUTS,
     SHEET_INPUTS,
     MissingInputError,
+    read_stepwise_inputs,
     read_tables,
 )
 
@@ -55,7 +56,7 @@ def _run(spark: SparkSession, run: str, folder: str, output: str, params: Assign
         case "sheets":
             jobs.sheets_job(*read_tables(spark, folder, SHEET_INPUTS), output, params)
         case "stepwise":
-            tables = read_tables(spark, folder, OPERATIONAL_INPUTS)
+            tables = read_stepwise_inputs(spark, folder)
             for name, table in zip(OPERATIONAL_INPUTS, tables):
                 table.createOrReplaceTempView(name)
             jobs.stepwise_job(spark, output, processed_at=params.processed_at)

@@ -2,46 +2,64 @@
 
 In binary floating point 57% of 100 is 56.99..., which would cost an office a contract and break
 ties between equal remainders. Shares are therefore fractions of two whole decimals.
+
+No value is ever clamped. One that the types cannot hold raises an error that names its cell.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from allotra.keys import CELL
+
 MILLION = 1_000_000
 
 # 100%, in millionths of a percent.
 WHOLE = 100 * MILLION
 
-# A percent or score beyond this is a slip of the keyboard. It counts as this, and stops no run.
-LARGEST_VALUE = 10**12
+_LARGEST_BIGINT = 2**63 - 1
 
 
 def millionths(name: str) -> Column:
-    """A percent column of six decimals as a whole number of millionths; null counts as 0."""
-    return F.expr(f"CAST(CAST({_bounded(name)} AS DECIMAL(24, 6)) * {MILLION} AS DECIMAL(24, 0))")
+    """A cell's percent of six decimals as a whole number of millionths; null counts as 0."""
+    written = f"try_cast(coalesce({name}, 0) AS DECIMAL(24, 6))"
+    return F.coalesce(F.expr(f"CAST({written} * {MILLION} AS DECIMAL(24, 0))"), _too_large(name))
 
 
 def floor_quotient(numerator: Column, denominator: Column) -> Column:
-    """The quotient rounded down, also below zero. The denominator must be positive."""
-    return F.call_function("div", numerator - F.pmod(numerator, denominator), denominator)
+    """A cell's quotient rounded down, also below zero. The denominator must be positive."""
+    floor = F.call_function("div", numerator - F.pmod(numerator, denominator), denominator)
+    return F.when(_is_bigint(numerator, denominator), floor).otherwise(_too_large("quota"))
 
 
 def percent_points(numerator: Column, denominator: Column) -> Column:
-    """100 * numerator / denominator, rounded half away from zero to six decimals."""
-    doubled = F.abs(numerator).cast("decimal(38,0)") * (2 * WHOLE)
-    rounded = F.call_function("div", doubled + denominator, denominator * 2)
-    return F.when(numerator < 0, -rounded).otherwise(rounded) / MILLION
+    """100 * numerator / denominator, rounded half away from zero to six decimals.
+
+    A result so large that a double has no sixth decimal is the nearest double.
+    """
+    scaled = F.abs(numerator).cast("decimal(38,0)") * (2 * WHOLE)
+    rounded = F.call_function("div", scaled + denominator, denominator * 2)
+    return F.when(
+        _is_bigint(numerator.cast("double") * WHOLE, denominator),
+        F.when(numerator < 0, -rounded).otherwise(rounded) / MILLION,
+    ).otherwise(100 * numerator.cast("double") / denominator)
 
 
-def rounded_mean(value: str) -> Column:
+def rounded_mean(value: str, approximation: str) -> Column:
     """Aggregate: the mean of an SQL expression, rounded half away from zero to six decimals.
 
     The inner rounding absorbs the error of quotients cut off after 17 decimals, so that a mean
-    which lies exactly on a half is seen there.
+    which lies exactly on a half is seen there. If a value is null or too large for a decimal, the
+    mean is that of the doubles in ``approximation``.
     """
-    mean = f"avg(CAST({_bounded(value)} AS DECIMAL(34, 18)))"
-    return F.expr(f"double(round(round({mean}, 15), 6))")
+    exact = f"try_cast({value} AS DECIMAL(34, 18))"
+    mean = f"if(count({exact}) = count(*), double(round(round(try_avg({exact}), 15), 6)), NULL)"
+    return F.expr(f"coalesce({mean}, round(avg({approximation}), 6))")
+
+
+def _is_bigint(numerator: Column, denominator: Column) -> Column:
+    return F.abs(numerator.cast("double") / denominator) < 0.999 * _LARGEST_BIGINT
 
 
-def _bounded(value: str) -> str:
-    return f"least(greatest(coalesce({value}, 0), -{LARGEST_VALUE}), {LARGEST_VALUE})"
+def _too_large(what: str) -> Column:
+    cell = F.concat_ws(" / ", *CELL)
+    return F.raise_error(F.concat(F.lit(f"the {what} is too large to be exact in cell "), cell))

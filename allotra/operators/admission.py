@@ -6,34 +6,28 @@ the queue, so nobody moves up, but only admitted ones use up quota.
 
 A queue can be a large part of the whole book, so holders are cut once into consecutive *blocks*.
 Summing each block's demand per cell tells every block how much of the cell is taken ahead of it,
-and the blocks are then judged in parallel. Every wave counts those who still wait, and only a
-queue counted at ``SHORT_QUEUE_ROWS`` or fewer is finished by a single task.
+and the blocks are then judged in parallel.
 """
 
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from allotra.functions.names import clear_of, quoted
 from allotra.keys import CELL, CONTRACT, GROUP
-from allotra.operators import short_queue
-from allotra.operators.lots import attach_lots, contract_holder
-from allotra.operators.quotas import cell_counts, debit
-from allotra.operators.skew import number_rows
-from allotra.staging import new_folder, stage, stage_with, store, store_with, union_all
-
-# Up to this many waiting lots and cells, playing all remaining waves in one task is cheaper than
-# scheduling one more distributed wave.
-SHORT_QUEUE_ROWS = 100_000
+from allotra.operators.lots import attach_lots, contract_holder, in_blocks, lots_of
+from allotra.operators.quotas import cell_sums, debit
+from allotra.operators.skew import join_null_safe, number_rows
+from allotra.staging import lookup_table, loop_session, new_folder, stage, store_with, union_all
 
 # As the queue thins out, blocks share a task so that each task still gets about this many lots.
 LEAST_LOTS_PER_TASK = 20_000
 
 # A cell's free quota heads its queue as a negative demand: an *opening* row, which has this block
-# and this priority and so comes before every holder and every wave.
+# and so comes before every holder.
 _OPENING = -1
 _IS_OPENING = f"block = {_OPENING}"
 
@@ -57,9 +51,6 @@ _FITS = f"""
         ORDER BY holder NULLS FIRST ROWS UNBOUNDED PRECEDING) <= 0
 """
 
-# Ship the task code with the job, so that executors need not have the library installed.
-cloudpickle.register_pickle_by_value(short_queue)
-
 
 class Admission(NamedTuple):
     """What :func:`admit_waves` decided."""
@@ -83,7 +74,7 @@ class Admission(NamedTuple):
 
 
 class Batch(NamedTuple):
-    """What :func:`admit_batch` decided."""
+    """What :func:`admit_batch` or :func:`admit_offers` decided."""
 
     offers: DataFrame
     """Every offer with its ``slot``, the cell's ``free_quota`` beforehand and ``admitted``."""
@@ -96,29 +87,38 @@ def admit_waves(lots: DataFrame, free: DataFrame, per_flag: bool = False) -> Adm
 
     ``lots`` needs ``block`` (see ``in_blocks``) and ``offers``, a map from priority to office. A
     wave shuffles only the lots that still wait, and a priority that nobody reaches costs nothing.
-    With ``per_flag``, a holder's tracked and untracked lots are admitted independently.
+    A holder's further offers lapse once it is admitted. With ``per_flag``, its tracked and
+    untracked lots are admitted independently.
     """
+    spark = lots.sparkSession
     unit = ["holder", "tracker_flag"] if per_flag else ["holder"]
-    lots = lots.withColumn("priority", F.expr("array_min(map_keys(offers))"))
-    offered, progress = stage_with(union_all([lots, _openings(free)]), "offers", F.expr(_PROGRESS))
-    decided = offered.where("size(offers) = 0").withColumn("office_code", F.expr("string(NULL)"))
+    waiting = lots.selectExpr(
+        "*",
+        "array_min(map_keys(offers)) AS priority",
+        "CAST(NULL AS STRUCT<priority: INT, office_code: STRING>) AS refusal",
+    )
+    path, folder = new_folder(spark, "offers"), new_folder(spark, "waves")
+    offered, progress = store_with(union_all([waiting, _openings(free)]), path, F.expr(_PROGRESS))
+    has_offers = progress.due is not None
 
-    folder = new_folder(lots.sparkSession, "waves")
-    queue, openings = offered, offered.where(_IS_OPENING)
-    while progress.due is not None and progress.queued > SHORT_QUEUE_ROWS:
+    session = loop_session(spark)
+    queue = session.read.schema(offered.schema).parquet(path)
+    while progress.due is not None:
         tasks = min(progress.blocks, math.ceil(progress.queued / LEAST_LOTS_PER_TASK))
-        wave = _wave(queue, progress.due, tasks, unit)
-        queue, progress = store_with(wave, f"{folder}/{progress.due}", F.expr(_PROGRESS))
-        openings = _openings(_free_quota(queue))
-    if progress.due is not None:
-        short = union_all([queue.where(_IS_WAITING), openings])
-        queue = store(_remaining_waves(short, unit), f"{folder}/rest")
-
-    if queue is not offered:
-        reader = lots.sparkSession.read.schema(offered.schema)
-        judged = reader.parquet(folder, recursiveFileLookup=True)
-        decided = decided.union(judged.where(f"NOT ({_IS_WAITING} OR {_IS_OPENING})"))
-    return Admission(decided.drop("offers"), _refused(offered, decided, unit), _free_quota(queue))
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        wave, path = _wave(queue, progress.due, tasks, unit), f"{folder}/{progress.due}"
+        queue, progress = store_with(wave, path, F.expr(_PROGRESS))
+
+    def read(location: str) -> DataFrame:
+        return spark.read.schema(offered.schema).parquet(location, recursiveFileLookup=True)
+
+    judged = read(folder) if has_offers else offered.limit(0)
+    unoffered = offered.where("size(offers) = 0").withColumn("office_code", F.expr("string(NULL)"))
+    decided = unoffered.union(judged.where(f"NOT ({_IS_WAITING} OR {_IS_OPENING})"))
+    refused = judged.where("refusal IS NOT NULL").selectExpr(
+        "* EXCEPT (offers, priority, office_code, refusal)", "refusal.*"
+    )
+    return Admission(decided.drop("offers", "refusal"), refused, _free_quota(read(path)))
 
 
 def _free_quota(queue: DataFrame) -> DataFrame:
@@ -127,22 +127,19 @@ def _free_quota(queue: DataFrame) -> DataFrame:
 
 
 def _openings(free: DataFrame) -> DataFrame:
-    return free.selectExpr(
-        *CELL,
-        "-free_quota AS contracts",
-        f"{_OPENING} AS block",
-        f"map({_OPENING}, office_code) AS offers",
-    )
+    demand = "-greatest(bigint(free_quota), 0) AS contracts"
+    return free.selectExpr(*CELL, demand, f"{_OPENING} AS block")
 
 
 def _wave(queue: DataFrame, due: int, tasks: int, unit: Sequence[str]) -> DataFrame:
     """Apply the batch rule to the offers of priority ``due``, block by block.
 
-    A lot without such an offer asks for no office, where nothing fits. The lots admitted in the
-    step before are folded into the openings.
+    The lots admitted in the step before are folded into the openings.
     """
     # Spark compiles a bare number into its code but not an array, so all waves share their code.
-    office = f"if(array_contains(array({due}), priority), offers[priority], NULL)"
+    is_due = f"array_contains(array({due}), priority)"
+    office = f"if({is_due}, offers[priority], NULL)"
+    all_fit = f"bool_and(if({is_due} OR {_IS_OPENING}, fits, NULL))"
     taken_ahead = (
         queue.selectExpr(
             *GROUP,
@@ -160,34 +157,64 @@ def _wave(queue: DataFrame, due: int, tasks: int, unit: Sequence[str]) -> DataFr
         .repartitionById(tasks, "block")
         .selectExpr("*", f"{_FITS} AS fits")
         .where(f"holder IS NOT NULL OR {_IS_OPENING}")
-        .selectExpr("*", f"bool_and(fits) OVER (PARTITION BY {', '.join(unit)}, block) AS admitted")
+        .selectExpr("*", f"{all_fit} OVER (PARTITION BY {', '.join(unit)}, block) IS TRUE AS served")
         .selectExpr(
-            "* EXCEPT (fits, offers, office_code)",
-            f"if(admitted, NULL, map_filter(offers, (wave, office) -> wave > {due})) AS offers",
-            "if(admitted, office_code, NULL) AS office_code",
+            "* EXCEPT (fits, served, offers, office_code, refusal)",
+            f"if(served, NULL, map_filter(offers, (wave, office) -> wave > {due})) AS offers",
+            "if(served, office_code, NULL) AS office_code",
+            f"if({is_due} AND NOT served, struct(priority, office_code), NULL) AS refusal",
         )
-        .withColumn("priority", F.expr("if(admitted, priority, array_min(map_keys(offers)))"))
-        .drop("admitted")
+        .withColumn("priority", F.expr("nvl2(office_code, priority, array_min(map_keys(offers)))"))
+    )
+
+
+def admit_offers(offers: DataFrame, free: DataFrame, rule: str) -> Batch:
+    """Admit a caller's own offers in waves: a row per contract, ``office_code`` and ``priority``.
+
+    Each offer that entered a wave comes back with its columns, its ``slot``, the ``free_quota``
+    before that wave, ``admitted``, and as ``final_rule`` the ``rule`` if it was. Offers lapse once
+    their party is admitted, and those without a priority never enter.
+    """
+    names = clear_of(offers.columns, ("slot", "free_quota", "admitted", "final_rule"))
+    rows = stage(offers.toDF(*names).where("priority IS NOT NULL"), "own-offers")
+    lots = in_blocks(lots_of(rows, "priority", "office_code")).selectExpr(
+        "* EXCEPT (priority, office_code)", "map(int(priority), office_code) AS offers"
+    )
+    waves = admit_waves(lots, free)
+    judged = attach_lots(rows, verdicts(waves.admitted, waves.refused), [*CELL, "priority"])
+    slotted = with_slots(judged.withColumn("admitted", F.col("_lot.admitted")).drop("_lot"), free)
+    explained = slotted.select(
+        *map(quoted, names),
+        "slot",
+        F.expr("coalesce(free_quota, 0) AS free_quota"),
+        "admitted",
+        F.when(F.col("admitted"), rule).alias("final_rule"),
     )
+    return Batch(explained, waves.free)
 
 
-def _remaining_waves(queue: DataFrame, unit: Sequence[str]) -> DataFrame:
-    """Play a queue that has been counted as short to its end."""
-    play, schema = short_queue.play, queue.drop("offers").schema.toNullable()
-    return queue.groupBy().applyInArrow(lambda rows: play(rows, unit), schema)
+def verdicts(admitted: DataFrame, refused: DataFrame) -> DataFrame:
+    """Admitted and refused lots as one table, told apart by ``admitted``."""
+    parts = {True: admitted, False: refused}
+    return union_all(lots.withColumn("admitted", F.lit(fate)) for fate, lots in parts.items())
 
 
-def _refused(offered: DataFrame, decided: DataFrame, unit: list[str]) -> DataFrame:
-    """The offers that came before their holder's winning one, or all of them if none won."""
-    winning = decided.groupBy(*unit).agg(F.expr("min(priority) AS winning"))
-    return (
-        offered.selectExpr(
-            "* EXCEPT (offers, priority, office_code)", "explode(offers) AS (priority, office_code)"
-        )
-        .join(winning, unit)
-        .where("winning IS NULL OR priority < winning")
-        .drop("winning")
+def with_slots(
+    judged: DataFrame, free: DataFrame, batch: Sequence[str] = ("priority",)
+) -> DataFrame:
+    """Add to contracts' judged offers their ``slot`` and the ``free_quota`` before their batch.
+
+    The ``batch`` columns put the batches in order, and ``free`` is the quota before the first.
+    Where it lacks the cell, ``free_quota`` is null.
+    """
+    queue = [*batch, *CELL]
+    numbered = number_rows(judged, queue, ["party_id", "contract_id"], "slot")
+    taken = numbered.groupBy(*queue).agg(F.count_if("admitted").alias("taken"))
+    taken_before = F.sum("taken").over(Window.partitionBy(*CELL).orderBy(*batch)) - F.col("taken")
+    left = join_null_safe(taken, _free_quota(_openings(free)), CELL, "left").select(
+        *queue, (F.col("free_quota") - taken_before).alias("free_quota")
     )
+    return join_null_safe(numbered, lookup_table(left), queue)
 
 
 def admit_batch(offers: DataFrame, free: DataFrame) -> Batch:
@@ -201,10 +228,13 @@ def admit_batch(offers: DataFrame, free: DataFrame) -> Batch:
         .join(free.select(*CELL, "free_quota"), list(CELL), "left")
         .fillna(0, ["free_quota"])
     )
-    verdicts = queued.groupBy(contract_holder().alias("holder")).agg(
-        F.count("*").alias("contracts"), F.expr("bool_and(slot <= free_quota)").alias("admitted")
+    lots = stage(
+        queued.groupBy(contract_holder().alias("holder"), *CELL)
+        .agg(F.count("*").alias("contracts"), F.expr("bool_and(slot <= free_quota) AS admitted"))
+        .withColumn("admitted", F.bool_and("admitted").over(Window.partitionBy("holder"))),
+        "verdicts",
     )
-    judged = attach_lots(queued, stage(verdicts, "verdicts"), keys=()).select(
+    judged = attach_lots(queued, lots, CELL).select(
         *CONTRACT, "office_code", "slot", "free_quota", "_lot.admitted"
     )
-    return Batch(judged, debit(free, cell_counts(judged.where("admitted"), "office_code")))
+    return Batch(judged, debit(free, cell_sums(lots.where("admitted"))))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from allotra.functions.names import comparable, quoted
+from allotra.functions.names import clear_of, comparable, quoted
 from allotra.functions.parsing import parse_flag, trimmed
 from allotra.operators.skew import join_salted, smallest_row
 from allotra.sources.layouts import CONTRACTS, conform
@@ -65,5 +65,6 @@ def rejected_contracts(raw: DataFrame) -> DataFrame:
     return (
         join_salted(rivals, kept, troubled, spread_by="_serial")
         .where("contract_id IS NULL OR _serial != _kept_serial")
-        .selectExpr(*(quoted(name) for name in rows.columns if name != "reason"), reason)
+        .selectExpr(*map(quoted, rows.columns), reason)
+        .toDF(*clear_of(rows.columns, ["reason"]), "reason")
     )

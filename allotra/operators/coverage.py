@@ -63,28 +63,36 @@ def with_covering(lots: DataFrame, eligibility: DataFrame) -> DataFrame:
     """Add the holder's ``party_contracts`` and ``covering`` offices, and the lot's ``favourite``.
 
     ``covering`` is an array in the order of :func:`rank_offices`; the favourite is the office with
-    the highest percent in the lot's group. Working on a holder's lots as one array avoids a row
-    per lot and office; the array has one entry per lot, not per contract.
+    the highest percent in the lot's group. The ranking reads one sum per group that has offices,
+    so no row grows with a holder's lots, however many groups and origins they name.
     """
-    entry = F.struct((-millionths("quota_pct")).cast("bigint").alias("minus"), "office_code")
+    entry = F.struct((-millionths("quota_pct")).alias("minus"), "office_code")
     percents = (
         eligibility.where("is_active")
         .groupBy(*GROUP)
         .agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
         .selectExpr(*GROUP, "map_from_arrays(ranked.office_code, ranked.minus) AS minus_percents")
     )
-    details = [name for name in lots.columns if name != "holder"]
-    return (
-        lots.join(percents, list(GROUP), "left")
+    served = F.when(F.isnotnull("minus_percents"), F.struct("contracts", "minus_percents"))
+    rankings = (
+        lots.repartition("holder")
+        .groupBy("holder", *GROUP)
+        .agg(F.sum("contracts").alias("contracts"))
+        .join(percents, list(GROUP), "left")
         .groupBy("holder")
         .agg(
             F.sum("contracts").alias("party_contracts"),
-            F.collect_list(F.struct(*details, "minus_percents")).alias("lots"),
+            F.count("*").alias("groups"),
+            F.collect_list(served).alias("lots"),
+        )
+        .selectExpr(
+            "holder",
+            "party_contracts",
+            f"if(size(lots) = groups, {_COVERING_BY_WEIGHT}, array()) AS covering",
         )
-        .withColumn("covering", F.expr(f"coalesce({_COVERING_BY_WEIGHT}, array())"))
-        .selectExpr("holder", "inline(lots)", "party_contracts", "covering")
-        .selectExpr("* EXCEPT (minus_percents)", "map_keys(minus_percents)[0] AS favourite")
     )
+    favourites = percents.selectExpr(*GROUP, "map_keys(minus_percents)[0] AS favourite")
+    return lots.join(rankings.hint("merge"), "holder").join(favourites, list(GROUP), "left")
 
 
 def not_concentrated_reasons(contracts: DataFrame, eligibility: DataFrame) -> DataFrame:
@@ -99,12 +107,14 @@ def not_concentrated_reasons(contracts: DataFrame, eligibility: DataFrame) -> Da
 
 def office_standing(rescaled: DataFrame) -> DataFrame:
     """Each cell with its office's ``mean_score`` and ``mean_pct`` over all cells of that flag."""
-    exact_pct = "CAST(100 * share_units AS DECIMAL(21, 0)) / CAST(group_units AS DECIMAL(24, 0))"
+    exact_pct = """
+        try_cast(100 * share_units AS DECIMAL(21, 0)) / try_cast(group_units AS DECIMAL(24, 0))
+    """
     return (
         rescaled.groupBy("tracker_flag", "office_code")
         .agg(
-            rounded_mean("score").alias("mean_score"),
-            rounded_mean(exact_pct).alias("mean_pct"),
+            rounded_mean("score", "score").alias("mean_score"),
+            rounded_mean(exact_pct, "pct").alias("mean_pct"),
             F.collect_list(F.struct("portfolio", "region")).alias("markets"),
         )
         .selectExpr("inline(markets)", "tracker_flag", "office_code", "mean_score", "mean_pct")

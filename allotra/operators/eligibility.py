@@ -12,6 +12,8 @@ from allotra.keys import CELL, MARKET, TRACKED, UNTRACKED
 from allotra.operators.skew import smallest_row
 from allotra.sources.layouts import ELIGIBILITY, SHARES, VALID_OFFICES, Layout, conform
 
+_OFFICE_KEYS = [*MARKET, "office_code"]
+
 
 def clean_eligibility(raw: DataFrame) -> DataFrame:
     """One typed row per cell of the hand-kept table, active or not.
@@ -49,14 +51,24 @@ def clean_valid_offices(raw: DataFrame) -> DataFrame:
     return smallest_row(entries, [*MARKET, "office_code"], order=["NOT is_active"])
 
 
-def clean_shares(tracked: DataFrame, untracked: DataFrame) -> DataFrame:
+def clean_shares(
+    tracked: DataFrame, untracked: DataFrame, offices: DataFrame | None = None
+) -> DataFrame:
     """The two percent tables as one row per cell, with ``pct`` (null if unreadable) and ``score``.
 
-    Of conflicting entries the higher percent wins, then the higher score.
+    Of conflicting entries the higher percent wins, then the higher score. A table without a
+    portfolio or region column holds wherever the clean list of ``offices`` agrees in the keys that
+    it has. A null in a delivered key is no wildcard: its row is left out.
     """
 
     def entries(raw: DataFrame, flag: int) -> DataFrame:
-        return _office_rows(raw, SHARES).select(
+        rows = _office_rows(raw, SHARES)
+        keys = [name for name in _OFFICE_KEYS if name in rows.columns]
+        if keys != _OFFICE_KEYS:
+            if offices is None:
+                raise ValueError("percents without a portfolio or region need the list of offices")
+            rows = rows.join(offices.select(*_OFFICE_KEYS), keys)
+        return rows.select(
             *MARKET,
             F.lit(flag).alias("tracker_flag"),
             "office_code",
@@ -104,6 +116,8 @@ def listed_markets(raw: DataFrame) -> DataFrame:
 
 
 def _office_rows(raw: DataFrame, layout: Layout) -> DataFrame:
-    """The trimmed rows that name an office and a market."""
-    text = {name: trimmed(name) for name, kind in layout.core.items() if kind == "string"}
-    return conform(raw, layout).withColumns(text).dropna(subset=["office_code", *MARKET])
+    """The trimmed rows that fill all the key columns which the table has."""
+    rows = conform(raw, layout)
+    text = [name for name in rows.columns if layout.types.get(name) == "string"]
+    keys = [name for name in _OFFICE_KEYS if name in text]
+    return rows.withColumns({name: trimmed(name) for name in text}).dropna(subset=keys)

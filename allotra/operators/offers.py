@@ -21,8 +21,8 @@ def ranked_lots(
     contracts: DataFrame, legacy: DataFrame, eligibility: DataFrame, *split_by: str
 ) -> DataFrame:
     """The contracts as lots in blocks, with all that concentration asks about their holders."""
-    lots = with_legacy(lots_of(contracts, *split_by), legacy)
-    return with_covering(in_blocks(lots), eligibility)
+    lots = with_covering(lots_of(contracts, *split_by), eligibility)
+    return in_blocks(with_legacy(lots, legacy))
 
 
 def ranked_offers(lots: DataFrame) -> DataFrame:

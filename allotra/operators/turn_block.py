@@ -1,97 +1,116 @@
-"""One block of parties taking turns inside a task; see :mod:`allotra.operators.turns`."""
+"""One block of parties taking turns inside a task; see :mod:`allotra.operators.turns`.
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+A party's choice depends on earlier ones only where a cell fills up. So a whole stretch of parties
+chooses at once from the room at its start, and running sums show up to which party that was right.
+"""
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from allotra.keys import GROUP
 
 _NEVER = 2**63 - 1
-_PARTIES_PER_BATCH = 10_000
-
-
-class _Cell:
-    """A cell's room, what the block used of it, and the least room that would change a refusal."""
-
-    def __init__(self, room: int):
-        self.room = room
-        self.used = 0
-        self.tipping = _NEVER
-
-    def fits(self, size: int) -> bool:
-        needed = self.used + size
-        if self.room < needed < self.tipping:
-            self.tipping = needed
-        return needed <= self.room
-
-
-class Rules:
-    """The ``order`` of the turns, and whether a refused party's lots have a ``fallback``."""
-
-    def __init__(self, order: Sequence[str], fallback: bool):
-        self._order = [(name, "ascending") for name in order]
-        self._fallback = fallback
-
-    def usage(self, parties: pa.Table, rooms: pa.Table) -> pa.Table:
-        """``rooms`` with ``used`` and ``tipping`` as they stand after the parties' turns."""
-        cells, _, _ = _play(parties.sort_by(self._order), rooms, self._fallback)
-        return (
-            rooms.drop_columns(["used", "tipping"])
-            .append_column("used", pa.array([cell.used for cell in cells], pa.int64()))
-            .append_column("tipping", pa.array([cell.tipping for cell in cells], pa.int64()))
-        )
-
-    def decisions(self, parties: pa.Table, rooms: pa.Table) -> pa.Table:
-        """``parties`` with their lots' ``offices``, and whether an option took them ``whole``."""
-        parties = parties.sort_by(self._order)
-        _, offices, whole = _play(parties, rooms, self._fallback)
-        placed = parties.append_column("offices", pa.array(offices, pa.list_(pa.string())))
-        return placed.append_column("whole", pa.array(whole, pa.bool_()))
-
-
-def _play(parties: pa.Table, rooms: pa.Table, fallback: bool) -> tuple[list, list, list]:
-    rows = rooms.to_pylist()
-    cells = [_Cell(row["room"]) for row in rows]
-    groups = defaultdict(dict)
-    for row, cell in sorted(zip(rows, cells), key=lambda pair: pair[0]["merit_rank"]):
-        groups[tuple(row[name] for name in GROUP)][row["office_code"]] = cell
-
-    offices, whole = [], []
-    for lots, options in _turns(parties, groups):
-        office = _take_first(options, lots)
-        whole.append(office is not None)
-        if office is None and fallback:
-            offices.append([_take_first(group, [(group, size)]) for group, size in lots])
-        else:
-            offices.append([office] * len(lots))
-    return cells, offices, whole
-
-
-def _take_first(options: Iterable[str], lots: list[tuple[dict, int]]) -> str | None:
-    for office in options:
-        for group, size in lots:
-            if office not in group or not group[office].fits(size):
-                break
-        else:
-            for group, size in lots:
-                group[office].used += size
-            return office
-    return None
-
-
-def _turns(parties: pa.Table, groups: dict) -> Iterator[tuple[list, list]]:
-    """Each party's lots, as (cells of the group by office, size), and its options, in turn."""
-    for batch in parties.to_batches(_PARTIES_PER_BATCH):
-        fields = batch["lots"].flatten()
-        keys = zip(*(_values(fields.field(name)) for name in GROUP))
-        lots = zip((groups[key] for key in keys), _values(fields.field("contracts")))
-        options = iter(_values(batch["options"].flatten()))
-        lengths = (_values(batch[name].value_lengths()) for name in ("lots", "options"))
-        for lot_count, option_count in zip(*lengths):
-            yield list(islice(lots, lot_count)), list(islice(options, option_count))
-
-
-def _values(array: pa.Array) -> list:
-    return array.to_numpy(zero_copy_only=False).tolist()
+_SHORTEST_STRETCH = 16
+
+
+def play(parties: pa.Table, rooms: pa.Table, fallback: bool) -> pa.Table:
+    """A row per lot with its ``office_code`` and ``whole``, then the rows of ``rooms``.
+
+    The latter say how much of the cell was ``used``, and the ``tipping`` room below which every
+    refusal would stand.
+    """
+    lots = pa.Table.from_struct_array(pc.list_flatten(parties["lots"]))
+    owners = pc.list_parent_indices(parties["lots"].combine_chunks()).to_numpy()
+    cells, options = _wanted_cells(parties, lots, owners, rooms, fallback)
+    choices, used, tipping = _choose(
+        cells, options, owners, lots["contracts"].to_numpy(), rooms["room"].to_numpy()
+    )
+    chosen = cells[np.arange(len(lots)), choices]
+    decided = {
+        **_columns(parties.drop_columns(["lots", "options"]).take(owners)),
+        **_columns(lots),
+        "office_code": rooms["office_code"].take(pa.array(chosen, mask=chosen == len(rooms))),
+        "whole": choices < options,
+    }
+    usage = {**_columns(rooms), "used": used, "tipping": tipping}
+    return pa.concat_tables([pa.table(decided), pa.table(usage)], promote_options="default")
+
+
+def _wanted_cells(
+    parties: pa.Table, lots: pa.Table, owners: np.ndarray, rooms: pa.Table, fallback: bool
+) -> tuple[np.ndarray, int]:
+    """Per lot, the cells that it tries in order, and how many of them are its party's options.
+
+    A cell is its row in ``rooms``; the number of rows stands for none and ends every list.
+    """
+    none = len(rooms)
+
+    def row_of(values, known) -> np.ndarray:
+        return pc.index_in(values, value_set=known).fill_null(none).to_numpy().astype(np.int64)
+
+    def group_key(table: pa.Table) -> pa.Array:
+        rows = [row_of(table[name], rooms[name]) for name in GROUP]
+        return pa.array(np.ravel_multi_index(rows, [none + 1] * len(GROUP)))
+
+    cell_groups, lot_groups = (row_of(group_key(rows), group_key(rooms)) for rows in (rooms, lots))
+    offices, options = rooms["office_code"], parties["options"].combine_chunks()
+    listed = row_of(options.flatten(), offices)
+    named = _lists(options.value_parent_indices().to_numpy(), listed, len(parties), none)[owners]
+    cell_keys = pa.array(cell_groups * (none + 1) + row_of(offices, offices))
+    whole = row_of((lot_groups[:, None] * (none + 1) + named).ravel(), cell_keys)
+
+    by_merit = np.lexsort([rooms["merit_rank"].to_numpy(), cell_groups])[: none * fallback]
+    alone = _lists(cell_groups[by_merit], by_merit, none + 1, none)[lot_groups]
+    tried = [whole.reshape(named.shape), alone, np.full((len(lots), 1), none)]
+    return np.hstack(tried), named.shape[1]
+
+
+def _lists(rows: np.ndarray, values: np.ndarray, count: int, padding: int) -> np.ndarray:
+    """Values with ascending row numbers as a padded matrix."""
+    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    matrix = np.full((count, places.max(initial=0) + 1), padding)
+    matrix[rows, places] = values
+    return matrix
+
+
+def _choose(cells, options: int, owners, sizes, room) -> tuple[np.ndarray, ...]:
+    """Which of its cells each lot gets, and each cell's use and tipping room."""
+    room = np.append(room, 0)
+    none = len(room) - 1
+    used, tipping = np.zeros_like(room), np.full_like(room, _NEVER)
+    choices = np.zeros(len(sizes), np.int64)
+    start, stretch = 0, _SHORTEST_STRETCH
+    while start < len(sizes):
+        ahead = slice(start, np.searchsorted(owners, owners[start] + stretch))
+        tried, party = cells[ahead], owners[ahead] - owners[start]
+        needed = used[tried] + sizes[ahead, None]
+        fits = needed <= room[tried]
+        first_lots = np.flatnonzero(np.diff(party, prepend=-1))
+        possible = fits.copy()
+        possible[:, :options] = np.logical_and.reduceat(fits[:, :options], first_lots)[party]
+        possible[:, -1] = True
+        choice = possible.argmax(axis=1)
+        chosen = tried[np.arange(len(tried)), choice]
+
+        overfull = (chosen != none) & (_running(chosen, sizes[ahead]) > (room - used)[chosen])
+        right = first_lots[party[overfull.argmax()]] if overfull.any() else len(tried)
+        refused = ~fits[:right] & (np.arange(tried.shape[1]) < choice[:right, None])
+        np.minimum.at(tipping, tried[:right][refused], needed[:right][refused])
+        np.add.at(used, chosen[:right], sizes[ahead][:right])
+        choices[start : start + right] = choice[:right]
+        start, stretch = start + right, max(2 * party[right - 1], _SHORTEST_STRETCH)
+    return choices, used[:none], tipping[:none]
+
+
+def _running(keys: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """The running sum of the amounts within each key."""
+    order = np.argsort(keys, kind="stable")
+    sums = np.concatenate([[0], np.cumsum(amounts[order])])
+    running = np.empty_like(amounts)
+    running[order] = sums[1:] - sums[np.searchsorted(keys[order], keys[order])]
+    return running
+
+
+def _columns(table: pa.Table) -> dict:
+    return dict(zip(table.column_names, table.columns))

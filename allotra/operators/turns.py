@@ -9,20 +9,20 @@ the result equals that of one sequential pass. Each sweep settles at least one m
 practice the number of sweeps follows the chains of offices filling up, not the number of blocks.
 """
 
+import itertools
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, PandasCogroupedOps, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from allotra.keys import CELL, GROUP
 from allotra.operators import turn_block
-from allotra.staging import stage, stage_with
+from allotra.staging import loop_session, new_folder, stage, stage_with, store, union_all
 
-# About how many parties one task plays.
+# About how many parties one task plays at the most.
 PARTIES_PER_BLOCK = 100_000
 
 log = logging.getLogger(__name__)
@@ -42,63 +42,69 @@ def take_turns(
     each lot of a party that no option takes goes to the first office of its group, by the
     ``merit_rank`` in ``free``, that has room for it.
     """
-    queue, blocks = _in_blocks(parties, order)
-    cells = free.selectExpr(*CELL, "free_quota", f"{'merit_rank' if fallback else 0} AS merit_rank")
-    wanted = queue.selectExpr("block", "inline(lots)").select("block", *GROUP).distinct()
-    rooms = wanted.join(cells, list(GROUP)).withColumn("room", F.col("free_quota"))
-    rules = turn_block.Rules(order, fallback)
-    if blocks > 1:
-        rooms = _settle_rooms(queue.select("block", *order, "lots", "options"), rooms, rules)
-
-    decided = _by_block(queue, rooms).applyInArrow(
-        lambda block, room: rules.decisions(block, room),
-        StructType([*queue.schema, *StructType.fromDDL("offices array<string>, whole boolean")]),
-    )
-    others = [name for name in parties.columns if name not in ("lots", "options")]
-    lots = decided.selectExpr(*others, "whole", "inline(arrays_zip(lots, offices))")
-    return stage(lots.selectExpr(*others, "lots.*", "offices AS office_code", "whole"), "turns")
-
-
-def _in_blocks(parties: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """The parties stored with the number of their ``block``, and how many blocks there are."""
-    queue, count = stage_with(parties.withColumn("block", F.lit(0)), "parties", F.count("*"))
-    blocks = math.ceil(count / PARTIES_PER_BLOCK)
-    if blocks > 1:
-        ranged = queue.repartitionByRange(blocks, *order)
-        queue = stage(ranged.withColumn("block", F.spark_partition_id()), "blocks")
-    return queue, blocks
-
-
-def _settle_rooms(queue: DataFrame, rooms: DataFrame, rules: turn_block.Rules) -> DataFrame:
-    """The exact ``room`` with which each block finds each cell of the groups that it asks for."""
-    in_turn = Window.partitionBy(*CELL).orderBy("block")
-    used_ahead = F.sum("used").over(in_turn) - F.col("used")
-    room = F.greatest(F.col("free_quota") - used_ahead, F.lit(0))
-    # What the last block in a cell's queue takes from it affects no other block directly.
-    followed = F.lead("block").over(in_turn).isNotNull()
-    block = Window.partitionBy("block")
-    out_of_bounds = F.expr("bool_or(room < used OR room >= tipping)").over(block)
-    stale = F.bool_or("followed").over(block) & out_of_bounds
-
-    ledger = rooms.selectExpr("*", "0L AS used", "0L AS tipping")
-    schema = ledger.schema.toNullable()
-    while True:
-        rooms, stale_cells = stage_with(
-            ledger.withColumns({"room": room, "followed": followed}).withColumn("stale", stale),
-            "rooms",
-            F.count_if("stale"),
-        )
-        if not stale_cells:
-            return rooms
-        log.info("playing blocks with %d cells in all", stale_cells)
-        stale_rooms = rooms.where("stale").select(*schema.names)
-        replayed = queue.join(stale_rooms.select("block").distinct(), "block", "left_semi")
-        played = _by_block(replayed, stale_rooms).applyInArrow(
-            lambda block, room: rules.usage(block, room), schema
-        )
-        ledger = rooms.where("NOT stale").select(*schema.names).union(played)
+    spark = parties.sparkSession
+    session, folder = loop_session(spark), new_folder(spark, "turns")
 
+    def for_loop(table: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """A table as stored, once for the caller's session and once for the loop's."""
+        stored = store(table, f"{folder}/{name}")
+        return stored, session.read.schema(stored.schema).parquet(f"{folder}/{name}")
 
-def _by_block(queue: DataFrame, rooms: DataFrame) -> PandasCogroupedOps:
-    # Fresh aliases keep the two sides apart where both descend from one table.
-    return queue.groupBy("block").cogroup(rooms.toDF(*rooms.columns).groupBy("block"))
+    blocked, queue = for_loop(_in_blocks(parties, order), "queue")
+    cells = free.selectExpr(*CELL, "free_quota", f"{'merit_rank' if fallback else 0} AS merit_rank")
+    wanted = blocked.selectExpr("block", "inline(lots)").select("block", *GROUP).distinct()
+    unplayed = wanted.join(cells, list(GROUP), "left").fillna(0, ["free_quota", "merit_rank"])
+    _, ledger = for_loop(unplayed.selectExpr("*", "0L AS used", "0L AS tipping"), "cells")
+
+    decisions = blocked.selectExpr(
+        "* EXCEPT (lots, options)", "inline(lots)", "'' AS office_code", "true AS whole"
+    ).limit(0)
+    schema = union_all([decisions, ledger]).schema.toNullable()
+    play, turn = turn_block.play, [(name, "ascending") for name in order]
+
+    def play_block(block, rooms):
+        return play(block.sort_by(turn), rooms, fallback).select(schema.names)
+
+    last_played = {}
+    for sweep in itertools.count(1):
+        rooms, stale = stage_with(
+            _with_rooms(ledger), "rooms", F.expr("collect_set(if(stale, block, NULL))")
+        )
+        if not stale:
+            break
+        log.info("sweep %d plays %d blocks", sweep, len(stale))
+        session.conf.set("spark.sql.shuffle.partitions", len(stale))
+        blocks = _of_blocks(queue, stale).groupBy("block")
+        paired = blocks.cogroup(rooms.where("stale").groupBy("block"))
+        played = store(paired.applyInArrow(play_block, schema), f"{folder}/{sweep}")
+        last_played |= dict.fromkeys(stale, sweep)
+        usage = (rooms.where("NOT stale"), played.where("used IS NOT NULL"))
+        ledger = union_all(rows.select(*ledger.columns) for rows in usage)
+
+    for sweep in set(last_played.values()):
+        settled = [block for block, last in last_played.items() if last == sweep]
+        lots = spark.read.schema(schema).parquet(f"{folder}/{sweep}").where("used IS NULL")
+        decisions = decisions.union(_of_blocks(lots, settled).select(*decisions.columns))
+    return stage(decisions.drop("block"), "decisions")
+
+
+def _in_blocks(parties: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the parties into consecutive blocks: enough to use the cluster, and none too large."""
+    spark = parties.sparkSession
+    stored, count = stage_with(parties, "parties", F.count("*"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    side_by_side = min(partitions, spark.sparkContext.defaultParallelism)
+    blocks = max(math.ceil(count / PARTIES_PER_BLOCK), side_by_side)
+    return stored.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id())
+
+
+def _with_rooms(ledger: DataFrame) -> DataFrame:
+    """Add the ``room`` that the blocks ahead leave, and whether it makes a block ``stale``."""
+    used_ahead = F.sum("used").over(Window.partitionBy(*CELL).orderBy("block")) - F.col("used")
+    out_of_bounds = F.expr("bool_or(room < used OR room >= tipping)")
+    roomy = ledger.withColumn("room", F.greatest(F.col("free_quota") - used_ahead, F.lit(0)))
+    return roomy.withColumn("stale", out_of_bounds.over(Window.partitionBy("block")))
+
+
+def _of_blocks(table: DataFrame, blocks: Iterable[int]) -> DataFrame:
+    return table.where(f"block IN ({', '.join(map(str, blocks))})")

@@ -22,6 +22,8 @@ from allotra.plans import stepwise_run, wave_run
 from allotra.plans.outputs import RunOutputs, stamps
 from allotra.plans.stepwise_outputs import StepwiseReports
 from allotra.plans.wave_outputs import WaveReports
+from allotra.sources.layouts import conform
+from allotra.sources.tables import STEPWISE_LAYOUTS
 from allotra.staging import concurrently, lookup_table, stage
 
 
@@ -87,12 +89,14 @@ def run_stepwise(
     A caller that needs only some contract ``columns`` names them, ``operating_code`` included.
     """
     run_stamps = stamps(run_time(processed_at), algorithm_version)
-    offices = clean_valid_offices(valid_offices)
-    percents = clean_shares(shares_tracked, shares_untracked)
+    delivered = (contracts, history, valid_offices, shares_tracked, shares_untracked)
+    contracts, history, listed, *shares = map(conform, delivered, STEPWISE_LAYOUTS.values())
+    offices = clean_valid_offices(listed)
+    percents = clean_shares(*shares, offices)
 
     def office_tables() -> tuple[DataFrame, DataFrame]:
-        shares = lookup_table(percents)
-        return shares, lookup_table(rescale_shares(offices, shares))
+        stored = lookup_table(percents)
+        return stored, lookup_table(rescale_shares(offices, stored))
 
     cleaned, legacy, (shares, rescaled) = _clean_side_by_side(
         clean_contracts(contracts, columns),
@@ -107,8 +111,8 @@ def eligibility_from_lists(
     valid_offices: DataFrame, shares_tracked: DataFrame, shares_untracked: DataFrame
 ) -> DataFrame:
     """The eligibility input of :func:`assign`, from the raw office list and percent tables."""
-    shares = clean_shares(shares_tracked, shares_untracked)
-    return build_eligibility(clean_valid_offices(valid_offices), shares)
+    offices = clean_valid_offices(valid_offices)
+    return build_eligibility(offices, clean_shares(shares_tracked, shares_untracked, offices))
 
 
 def _clean_side_by_side(

@@ -4,6 +4,8 @@ Each job checks its parameters and inputs before it does any work, publishes the
 one version and returns them as read back. Beside them lie ``rejected``, the input rows that were
 set aside for a missing or repeated contract id, and ``run``, one row with the time and label of
 the whole version and its numbers of placed and pending contracts.
+
+``files`` maps an input to the name of its file, where the two differ.
 """
 
 import logging
@@ -29,20 +31,28 @@ log = logging.getLogger(__name__)
 
 
 def main_job(
-    spark: SparkSession, folder: str, output: str, params: ParamsLike = None
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    params: ParamsLike = None,
+    files: Mapping[str, str] | None = None,
 ) -> RunOutputs:
     """The wave run on a folder's contracts, history and hand-kept eligibility table."""
     params = as_params(params)
-    inputs = read_tables(spark, folder, MAIN_INPUTS)
+    inputs = read_tables(spark, folder, MAIN_INPUTS, files)
     return _publish_run(partial(run_waves, params=params), inputs, output)
 
 
 def operational_job(
-    spark: SparkSession, folder: str, output: str, params: ParamsLike = None
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    params: ParamsLike = None,
+    files: Mapping[str, str] | None = None,
 ) -> RunOutputs:
     """The wave run with the eligibility built from a folder's office list and percent tables."""
     params = as_params(params)
-    contracts, history, *office_tables = read_tables(spark, folder, OPERATIONAL_INPUTS)
+    contracts, history, *office_tables = read_tables(spark, folder, OPERATIONAL_INPUTS, files)
     inputs = [contracts, history, eligibility_from_lists(*office_tables)]
     return _publish_run(partial(run_waves, params=params), inputs, output)
 

@@ -1,5 +1,6 @@
 """Loading the five operational files into typed tables."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,14 @@ class Loaded(NamedTuple):
     """Per table: its ``row_count``, and the ``coerced_values`` that were unreadable."""
 
 
-def load_input_folder(spark: SparkSession, folder: str, output: str) -> Loaded:
+def load_input_folder(
+    spark: SparkSession, folder: str, output: str, files: Mapping[str, str] | None = None
+) -> Loaded:
     """Publish the inputs with dates and percents typed, and the eligibility built from them.
 
     An unreadable value becomes null and its row stays; nothing else is cleaned.
     """
-    raw = dict(zip(OPERATIONAL_INPUTS, read_tables(spark, folder, OPERATIONAL_INPUTS)))
+    raw = dict(zip(OPERATIONAL_INPUTS, read_tables(spark, folder, OPERATIONAL_INPUTS, files)))
     typed = {**raw, "eligibility": eligibility_from_lists(*(raw[name] for name in OFFICE_INPUTS))}
     counts = []
     for name, (column, parse) in _PARSED.items():

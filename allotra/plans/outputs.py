@@ -1,6 +1,6 @@
 """The seven output tables of a run, and the pieces of them that all runs share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from allotra.functions.exact import percent_points
+from allotra.functions.names import clear_of
 from allotra.keys import CELL, MARKET
 
 
@@ -31,8 +32,13 @@ class RunOutputs(NamedTuple):
 
 
 def append_columns(table: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add columns at the end. An input column of the same name, say from an earlier run, goes."""
-    return table.drop(*columns).withColumns(columns)
+    """Add columns at the end. An input column of the same name is kept as ``orig_<name>``."""
+    return making_way(table, columns).withColumns(columns)
+
+
+def making_way(table: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The table with ``orig_`` before those of its columns that have one of the names."""
+    return table.toDF(*clear_of(table.columns, names))
 
 
 def unpack(struct: str, names: Sequence[str]) -> dict[str, Column]:

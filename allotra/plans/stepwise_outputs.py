@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotra import labels
-from allotra.functions.names import quoted
+from allotra.functions.names import clear_of, quoted
 from allotra.keys import GROUP, MARKET
 from allotra.operators.lots import attach_lots, party_holder
 from allotra.operators.skew import number_rows
@@ -94,9 +94,10 @@ class StepwiseReports:
 
     def export(self) -> DataFrame:
         """The result rows that leave their operating office or had none, sorted by ``line_no``."""
-        changed = self.result().where("operating_code IS DISTINCT FROM dest_code").drop("line_no")
+        changed = self.result().where("operating_code IS DISTINCT FROM dest_code")
         order = [*GROUP, F.asc_nulls_last("party_id"), "dest_code", "contract_id"]
-        return number_rows(changed, [], order, "line_no").orderBy("line_no")
+        numbered = number_rows(outputs.making_way(changed, ["line_no"]), [], order, "line_no")
+        return numbered.orderBy("line_no")
 
     @cached_property
     def _outcomes(self) -> DataFrame:
@@ -111,7 +112,6 @@ class StepwiseReports:
             **{name: F.col(f"_{name}") for name in _RULES},
             **{name: F.when(placed, stamp) for name, stamp in self.stamps.items()},
         }
-        return contracts.join(names, [*MARKET, "_office_code"], "left").select(
-            *(quoted(name) for name in self.inputs.contracts.columns if name not in added),
-            *(value.alias(name) for name, value in added.items()),
-        )
+        own = self.inputs.contracts.columns
+        named = contracts.join(names, [*MARKET, "_office_code"], "left")
+        return named.select(*map(quoted, own), *added.values()).toDF(*clear_of(own, added), *added)

@@ -13,18 +13,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotra import labels
-from allotra.keys import CELL, GROUP, TRACKED, UNTRACKED
+from allotra.keys import CELL, CONTRACT, GROUP, TRACKED, UNTRACKED
 from allotra.operators import offers
-from allotra.operators.admission import Admission, admit_waves
+from allotra.operators.admission import Admission, admit_waves, verdicts, with_slots
 from allotra.operators.eligibility import office_names
 from allotra.operators.lots import IS_PARTY, attach_lots, main_offices
 from allotra.operators.quotas import cell_quotas, full_quota, group_totals
+from allotra.operators.skew import join_null_safe
 from allotra.params import AssignParams
 from allotra.plans.outputs import append_columns, unpack, with_party_spread
 from allotra.staging import concurrently, lookup_table, stage, union_all
 
 LOT_KEYS = (*GROUP, "origin_code")
 
+_CAUSE = """
+    CASE WHEN free_quota IS NULL THEN 'no_cell'
+         WHEN free_quota = 0 THEN 'cell_full'
+         WHEN slot > free_quota THEN 'beyond_quota'
+         ELSE 'party_refused' END AS cause
+"""
+
 
 class RunInputs(NamedTuple):
     """Everything that the stages read, cleaned and stored."""
@@ -36,11 +44,12 @@ class RunInputs(NamedTuple):
 
 
 class StageResult(NamedTuple):
-    """The lots that a stage placed, those that it was given but left, and the quota still free."""
+    """The lots that a stage placed and left, the quota still free, and the offers it refused."""
 
     placed: DataFrame
     unplaced: DataFrame
     free: DataFrame
+    refused: DataFrame
 
 
 @dataclass(frozen=True)
@@ -94,6 +103,36 @@ class Allocation:
         """Every contract followed by its office and rule, which are null if it is pending."""
         return append_columns(self.outcomes, self.placement).drop("_lot")
 
+    def refused_offers(self) -> DataFrame:
+        """Every offer that a stage refused, per contract: its place in the queue and the ``cause``.
+
+        ``dest_code`` is where the contract went in the end. A stage of one batch has ``wave`` 0.
+        """
+        lot = ["holder", *LOT_KEYS]
+        made = union_all(
+            verdicts(result.placed, result.refused).selectExpr(
+                *lot,
+                f"{number} AS stage",
+                "0 AS wave" if rule in (anchor_untracked, keep_loyal) else "priority AS wave",
+                "office_code",
+                "admitted",
+            )
+            for number, (rule, result) in enumerate(zip(STAGES, self.stages), 1)
+        )
+        ends = self.decided.selectExpr(*lot, "office_code AS dest_code")
+        judged = self.contracts_of(join_null_safe(made, ends, lot)).select(*CONTRACT, "_lot.*")
+        slotted = with_slots(judged, full_quota(self.inputs.quotas), ["stage", "wave"])
+        return slotted.where("NOT admitted").selectExpr(
+            *CONTRACT,
+            "stage",
+            "wave",
+            "office_code",
+            "slot",
+            "coalesce(free_quota, 0) AS free_quota",
+            _CAUSE,
+            "dest_code",
+        )
+
     def ledger(self) -> DataFrame:
         """Per cell and ``stage``: the quota free before it, consumed by it and free after it."""
         openings = [full_quota(self.inputs.quotas), *(result.free for result in self.stages)]
@@ -202,4 +241,5 @@ def _concentrate(lots: DataFrame, free: DataFrame, params: AssignParams) -> Stag
 
 def _labelled(admission: Admission, final_rule: str, sub_rule: Column | str) -> StageResult:
     rules = {"final_rule": F.lit(final_rule), "sub_rule": F.lit(sub_rule)}
-    return StageResult(admission.admitted.withColumns(rules), admission.unplaced, admission.free)
+    placed = admission.admitted.withColumns(rules)
+    return StageResult(placed, admission.unplaced, admission.free, admission.refused)

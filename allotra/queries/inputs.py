@@ -1,14 +1,16 @@
 """The cleaned views of an input folder that the queries start from."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from allotra.keys import MARKET
 from allotra.operators import contracts, eligibility, legacy, quotas
 from allotra.plans import stepwise_run
 from allotra.sources.publishing import publish
 from allotra.sources.tables import read_table
-from allotra.staging import concurrently, lookup_table, new_folder, stage
+from allotra.staging import concurrently, lookup_table, new_folder, stage, temporary_stages
 
 
 class Inputs:
@@ -43,8 +45,10 @@ class Inputs:
         return eligibility.clean_valid_offices(self.raw("valid_offices"))
 
     def shares(self) -> DataFrame:
-        """The two percent tables as one."""
-        return eligibility.clean_shares(self.raw("shares_tracked"), self.raw("shares_untracked"))
+        """The two percent tables as one. Only one that lacks a key needs the list of offices."""
+        tables = [self.raw("shares_tracked"), self.raw("shares_untracked")]
+        keyed = all(set(MARKET) <= set(table.columns) for table in tables)
+        return eligibility.clean_shares(*tables, None if keyed else self.offices())
 
     @cached_property
     def eligibility(self) -> DataFrame:
@@ -88,6 +92,10 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "output")
 
 
-def published(name: str, table: DataFrame, output: str | None) -> DataFrame:
-    """Publish one table and return it as read back."""
-    return publish({name: table}, output_folder(table.sparkSession, output))[name]
+def published(
+    spark: SparkSession, output: str | None, name: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """Build one table, publish it, remove what was staged for it, and return it as read back."""
+    folder = output_folder(spark, output)
+    with temporary_stages(spark):
+        return publish({name: build()}, folder)[name]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from allotra.keys import CELL, CONTRACT, TRACKED, UNTRACKED, WITH_OPERATOR, WITH_ORIGIN
 from allotra.operators import admission, filling, greedy, offers
-from allotra.operators.lots import attach_lots, holder_party, main_offices
+from allotra.operators.lots import attach_lots, main_offices
 from allotra.operators.quotas import full_quota
 from allotra.plans import stepwise_run
 from allotra.plans.upkeep import admit_by_merit
@@ -34,7 +34,9 @@ def concentration_waves(spark: SparkSession, folder: str, output: str | None = N
     contracts, quotas = inputs.with_quotas(*CONTRACT)
     offered = offers.ranked_offers(offers.ranked_lots(contracts, inputs.legacy(), quotas))
     decided, refused, free = admission.admit_waves(offered, full_quota(quotas), per_flag=True)
-    refused = refused.select(holder_party().alias("party_id"), *CELL, "priority", "contracts")
+    refused = attach_lots(contracts, refused, all_lots=decided).select(
+        *CONTRACT, "_lot.office_code", "_lot.priority"
+    )
     publish({"refused": refused, "free_quota": free}, output_folder(spark, output))
     labelled = decided.withColumn("sub_rule", offers.concentration_sub_rule())
     return _placed(contracts, labelled, "_lot.priority", "_lot.sub_rule", all_lots=decided)

@@ -15,8 +15,13 @@ from allotra.plans.wave_outputs import WaveReports
 from allotra.queries.inputs import Inputs, output_folder, published
 from allotra.sources.handover import read_handover, write_handover
 from allotra.sources.publishing import publish
-from allotra.sources.tables import MAIN_INPUTS, OPERATIONAL_INPUTS, read_tables
-from allotra.staging import concurrently
+from allotra.sources.tables import (
+    MAIN_INPUTS,
+    OPERATIONAL_INPUTS,
+    read_stepwise_inputs,
+    read_tables,
+)
+from allotra.staging import concurrently, temporary_stages
 
 
 def main_run(spark: SparkSession, folder: str, columns: Sequence[str] = ()) -> WaveReports:
@@ -26,22 +31,24 @@ def main_run(spark: SparkSession, folder: str, columns: Sequence[str] = ()) -> W
 
 def stepwise_run(spark: SparkSession, folder: str, columns: Sequence[str] = ()) -> StepwiseReports:
     """The stepwise run, carrying all contract columns or the named ones."""
-    return run_stepwise(*read_tables(spark, folder, OPERATIONAL_INPUTS), columns=columns)
+    return run_stepwise(*read_stepwise_inputs(spark, folder), columns=columns)
 
 
 def assignment_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every contract with its outcome in the main run, and why it could not be concentrated."""
-    return published("audit", main_run(spark, folder).audit(), output)
+    return published(spark, output, "audit", lambda: main_run(spark, folder).audit())
 
 
 def assignment_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Target against actual share for each cell that got contracts, with the tolerance check."""
-    return published("summary", main_run(spark, folder, WITH_ORIGIN).summary(), output)
+    return published(
+        spark, output, "summary", lambda: main_run(spark, folder, WITH_ORIGIN).summary()
+    )
 
 
 def pending_contracts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The contracts that the main run could not place, for manual handling."""
-    return published("pending", main_run(spark, folder).pending(), output)
+    return published(spark, output, "pending", lambda: main_run(spark, folder).pending())
 
 
 def unmapped_groups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -49,24 +56,25 @@ def unmapped_groups(spark: SparkSession, folder: str, output: str | None = None)
     inputs = Inputs(spark, folder)
     markets = listed_markets(inputs.raw("office_eligibility"))
     unmapped = outputs.unmapped_groups(inputs.contracts(*MARKET), markets)
-    return published("unmapped_groups", unmapped, output)
+    return published(spark, output, "unmapped_groups", lambda: unmapped)
 
 
 def dispersed_parties(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The contracts of the parties that the main run spread over several offices."""
-    return published("dispersed", main_run(spark, folder).dispersed(), output)
+    return published(spark, output, "dispersed", lambda: main_run(spark, folder).dispersed())
 
 
 def export_changes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The contracts that the main run moves to another office."""
-    return published("export", main_run(spark, folder).export(), output)
+    return published(spark, output, "export", lambda: main_run(spark, folder).export())
 
 
 def office_handover(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The changes as CSV files per office: the contracts it receives and those it hands back."""
     handover = output_folder(spark, output)
-    run = main_run(spark, folder, [*WITH_ORIGIN, "balance_cents", "note"])
-    write_handover(run.export(), handover)
+    with temporary_stages(spark):
+        run = main_run(spark, folder, [*WITH_ORIGIN, "balance_cents", "note"])
+        write_handover(run.export(), handover)
     return read_handover(spark, handover)
 
 
@@ -85,6 +93,11 @@ def capacity_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return main_run(spark, folder, WITH_ORIGIN).allocation.ledger()
 
 
+def refused_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every offer that the main run refused, contract by contract, with its cause."""
+    return main_run(spark, folder, WITH_ORIGIN).allocation.refused_offers()
+
+
 def rule_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many contracts and parties and how much money each rule placed, per portfolio."""
     run = main_run(spark, folder, [*WITH_ORIGIN, "balance_cents"])
@@ -110,31 +123,34 @@ def pending_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
 
 def stepwise_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every contract with its outcome in the stepwise run; the pending list is stored beside it."""
-    run = stepwise_run(spark, folder)
-    tables = {"audit": run.audit(), "pending": run.pending()}
-    return publish(tables, output_folder(spark, output))["audit"]
+    root = output_folder(spark, output)
+    with temporary_stages(spark):
+        run = stepwise_run(spark, folder)
+        return publish({"audit": run.audit(), "pending": run.pending()}, root)["audit"]
 
 
 def stepwise_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Target against actual share after the stepwise run, for every cell."""
-    return published("summary", stepwise_run(spark, folder, WITH_OPERATOR).summary(), output)
+    return published(
+        spark, output, "summary", lambda: stepwise_run(spark, folder, WITH_OPERATOR).summary()
+    )
 
 
 def stepwise_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The sorted, numbered contracts that the stepwise run takes from their operating office."""
-    return published("export", stepwise_run(spark, folder).export(), output)
+    return published(spark, output, "export", lambda: stepwise_run(spark, folder).export())
 
 
 def stepwise_dispersed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The contracts of the parties that the stepwise run spread over several offices."""
-    return published("dispersed", stepwise_run(spark, folder).dispersed(), output)
+    return published(spark, output, "dispersed", lambda: stepwise_run(spark, folder).dispersed())
 
 
 def stepwise_unmapped(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The portfolio and region pairs that have contracts but no office in either percent table."""
     inputs = Inputs(spark, folder)
     unmapped = outputs.unmapped_groups(inputs.contracts(*MARKET), inputs.shares())
-    return published("unmapped_groups", unmapped, output)
+    return published(spark, output, "unmapped_groups", lambda: unmapped)
 
 
 def compare_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,6 +160,6 @@ def compare_flows(spark: SparkSession, folder: str) -> DataFrame:
     results = concurrently(
         spark,
         lambda: run_waves(contracts, history, eligibility, columns=WITH_ORIGIN).result(),
-        lambda: run_stepwise(contracts, history, *office_tables, columns=WITH_OPERATOR).result(),
+        lambda: stepwise_run(spark, folder, WITH_OPERATOR).result(),
     )
     return outcomes.compare_flows(*results)

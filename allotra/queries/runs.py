@@ -11,7 +11,13 @@ from allotra.params import AssignParams, ParamsLike, as_params
 from allotra.plans import jobs
 from allotra.plans.resumable import ResumableRun
 from allotra.queries.inputs import output_folder
-from allotra.sources.tables import MAIN_INPUTS, OPERATIONAL_INPUTS, SHEET_INPUTS, read_tables
+from allotra.sources.tables import (
+    MAIN_INPUTS,
+    OPERATIONAL_INPUTS,
+    SHEET_INPUTS,
+    read_stepwise_inputs,
+    read_tables,
+)
 
 # Guarantee every office with a share a workable volume, and judge it by a looser tolerance.
 MINIMUM_VOLUME = AssignParams(quota_min=25, tolerance_pp=0.5, algorithm_version="1.1.0")
@@ -67,7 +73,7 @@ def assign_stepwise(spark: SparkSession, folder: str, output: str | None = None)
     """The result of the stepwise run: tracked contracts through all layers, then untracked ones."""
     views = {name: f"{name}_{uuid.uuid4().hex}" for name in OPERATIONAL_INPUTS}
     try:
-        for view, table in zip(views.values(), read_tables(spark, folder, views)):
+        for view, table in zip(views.values(), read_stepwise_inputs(spark, folder)):
             table.createTempView(view)
         return jobs.stepwise_job(spark, output_folder(spark, output), views).result
     finally:

@@ -1,7 +1,7 @@
 """The declared layout of each input table, and the mapping of delivered columns onto it."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ class Layout:
         """The declared columns as a schema string."""
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
+    def preferring(self, **slugs: str) -> "Layout":
+        """The same layout, with the given slug as the best header for each named column."""
+        ahead = {name: (best, *self.headers[name]) for name, best in slugs.items()}
+        return replace(self, headers={**self.headers, **ahead})
+
 
 def _text(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
@@ -95,7 +100,8 @@ ELIGIBILITY = Layout(
     headers={**VALID_OFFICES.headers, "quota_pct": _PERCENT_HEADERS, "tracker_flag": _FLAG_HEADERS},
 )
 SHARES = Layout(
-    core={**_text(*_OFFICE_HEADERS, "pct_text"), "score": "double"},
+    core={**_text("office_code", "office_name", "pct_text"), "score": "double"},
+    optional=_text(*_MARKET_HEADERS),
     headers={**_OFFICE_HEADERS, "pct_text": _PERCENT_HEADERS, "score": ("nota",)},
     required=("office_code",),
 )
@@ -106,7 +112,9 @@ FEED = Layout(
         "received_at": "timestamp",
         "change_kind": "string",
         **CONTRACTS.types,
-    }
+    },
+    headers=CONTRACT_HEADERS,
+    required=("event_id", "changed_at", "change_kind", "contract_id"),
 )
 SHEET_LINES = Layout(core={"sheet_id": "bigint", "line_no": "int", "texts": "array<string>"})
 

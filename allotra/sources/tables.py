@@ -17,12 +17,24 @@ LAYOUTS = {
     "sheet_lines": layouts.SHEET_LINES,
 }
 
+# Where a table has several headers for an office, the stepwise run trusts the operating ones.
+_OPERATING_FIRST = {"office_code": "cod_escritorio", "office_name": "escritorio"}
+STEPWISE_LAYOUTS = {
+    "contract_base": layouts.CONTRACTS,
+    "legacy_history": layouts.LEGACY.preferring(legacy_code="cod_escritorio"),
+    "valid_offices": layouts.VALID_OFFICES.preferring(**_OPERATING_FIRST),
+    "shares_tracked": layouts.SHARES.preferring(**_OPERATING_FIRST),
+    "shares_untracked": layouts.SHARES.preferring(**_OPERATING_FIRST),
+}
+
 # The inputs of the main run, of that run on sheets, and of the runs that build their eligibility.
 MAIN_INPUTS = ("contract_base", "legacy_history", "office_eligibility")
 SHEET_INPUTS = ("sheet_lines", "legacy_history", "office_eligibility")
 OFFICE_INPUTS = ("valid_offices", "shares_tracked", "shares_untracked")
 OPERATIONAL_INPUTS = ("contract_base", "legacy_history", *OFFICE_INPUTS)
 
+_EXTENSIONS = (".parquet", ".csv")
+
 # RFC 4180 as spreadsheets write it: doubled quotes, line breaks inside quoted values.
 CSV_DIALECT = {
     "header": True,
@@ -40,63 +52,87 @@ class MissingInputError(LookupError):
         super().__init__(f"missing input: {', '.join(names)}")
 
 
-def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> list[DataFrame]:
-    """Read ``<name>.parquet`` or else ``<name>.csv`` for each name, in its declared layout.
+def read_tables(
+    spark: SparkSession,
+    folder: str,
+    names: Iterable[str],
+    files: Mapping[str, str] | None = None,
+    declared: Mapping[str, layouts.Layout] = LAYOUTS,
+) -> list[DataFrame]:
+    """Read ``<name>.parquet`` or else ``<name>.csv`` for each name, in its ``declared`` layout.
 
-    Either may be one file or a folder of files. CSV types come from the layout, never from
+    ``files`` maps an input to its file name, with or without the extension, where the two differ.
+    A table may be one file or a folder of files. CSV types come from the layout, never from
     inference, so ids keep their leading zeros; CSV files whose headers differ are an error.
     """
+    stems = _renamed(names, files)
     present = set(folders.children(spark, folder))
-    files = {
-        name: next((f for f in (f"{name}.parquet", f"{name}.csv") if f in present), None)
-        for name in names
-    }
-    missing = [f"{folder}/{name}" for name, file in files.items() if file is None]
+
+    def file_of(stem: str) -> str | None:
+        endings = ("",) if stem.endswith(_EXTENSIONS) else _EXTENSIONS
+        return next((stem + ending for ending in endings if stem + ending in present), None)
+
+    missing = [f"{folder}/{stem}" for stem in stems.values() if file_of(stem) is None]
     if missing:
         raise MissingInputError(missing)
     return [
-        layouts.conform(_read_file(spark, f"{folder}/{file}"), LAYOUTS[name])
-        for name, file in files.items()
+        layouts.conform(_read_file(spark, f"{folder}/{file_of(stem)}"), declared[name])
+        for name, stem in stems.items()
     ]
 
 
+def read_stepwise_inputs(
+    spark: SparkSession, folder: str, files: Mapping[str, str] | None = None
+) -> list[DataFrame]:
+    """The five operational inputs, with the headers that the stepwise run prefers."""
+    return read_tables(spark, folder, OPERATIONAL_INPUTS, files, STEPWISE_LAYOUTS)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table; see :func:`read_tables`."""
     return read_tables(spark, folder, [name])[0]
 
 
 def session_tables(spark: SparkSession, names: Mapping[str, str] | None = None) -> list[DataFrame]:
-    """The five operational inputs from the session's tables or views.
+    """The five inputs of the stepwise run from the session's tables or views.
 
     ``names`` maps an input to the table that holds it, where that is not the input's own name.
     """
-    unknown = set(names or ()) - set(OPERATIONAL_INPUTS)
-    if unknown:
-        raise ValueError(f"not an input: {', '.join(sorted(unknown))}")
-    tables = {name: (names or {}).get(name, name) for name in OPERATIONAL_INPUTS}
+    tables = _renamed(OPERATIONAL_INPUTS, names)
     missing = [table for table in tables.values() if not spark.catalog.tableExists(table)]
     if missing:
         raise MissingInputError(missing)
-    return [layouts.conform(spark.table(table), LAYOUTS[name]) for name, table in tables.items()]
+    return [layouts.conform(spark.table(tables[name]), STEPWISE_LAYOUTS[name]) for name in tables]
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read ``<name>.parquet`` as a stream with its declared schema.
+    """Read ``<name>.parquet`` as a stream, in its declared layout.
 
-    If it is a folder, files that land in it later arrive as further batches.
+    If it is a folder, files that land in it later arrive as further batches. They must have the
+    headers of the files that were there at the start, or the declared ones if there were none.
     """
     path = f"{folder}/{name}.parquet"
     if not folders.exists(spark, path):
         raise MissingInputError([path])
-    reader = spark.readStream.schema(LAYOUTS[name].ddl)
+    has_files = any(not file.startswith(("_", ".")) for file in folders.children(spark, path))
+    layout = LAYOUTS[name]
+    reader = spark.readStream.schema(spark.read.parquet(path).schema if has_files else layout.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if folders.is_folder(spark, path):
-        return reader.parquet(path)
-    # The file source takes folders and patterns only; this pattern matches the one file.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    # The file source takes folders and patterns only; this pattern matches a single file.
+    source = path if folders.is_folder(spark, path) else f"{folder}/{{{name}}}.parquet"
+    return layouts.conform(reader.parquet(source), layout)
+
+
+def _renamed(inputs: Iterable[str], own_names: Mapping[str, str] | None) -> dict[str, str]:
+    """What each input is called by a caller who has names of their own for some."""
+    names = {name: (own_names or {}).get(name, name) for name in inputs}
+    unknown = set(own_names or ()) - set(names)
+    if unknown:
+        raise ValueError(f"not an input: {', '.join(sorted(unknown))}")
+    return names
 
 
 def _read_file(spark: SparkSession, path: str) -> DataFrame:

@@ -79,6 +79,16 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def loop_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which a query is planned once and runs as a single job.
+
+    For the steps of a loop, which know their sizes and gain nothing from adaptive execution.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 def store(table: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     table.write.parquet(path)

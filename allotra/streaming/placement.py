@@ -1,22 +1,23 @@
 """Placing newly opened contracts on arrival, with the best office that still has room."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from allotra.keys import CONTRACT
+from allotra.keys import CELL, CONTRACT
 from allotra.operators.events import valid_events
 from allotra.operators.filling import fill_in_order
 from allotra.operators.quotas import cell_counts, debit, full_quota
 from allotra.operators.skew import smallest_row
-from allotra.sources.publishing import publish, read_published
 from allotra.sources.upserts import UpsertTable
-from allotra.staging import empty_table, lookup_table, stage
+from allotra.staging import empty_table, lookup_table, stage, union_all
 from allotra.streaming.sinks import start_batches
 
-_SCHEMA = """
+_TURN = "struct<received_at: timestamp, event_id: bigint>"
+_SCHEMA = f"""
     contract_id string, party_id string, portfolio string, region string, tracker_flag int,
-    event_id bigint, dest_code string
+    turn {_TURN}, dest_code string, out_of_order boolean
 """
 
 
@@ -24,15 +25,19 @@ class ArrivalPlacer:
     """Gives each new contract one office, or none, and never revises that.
 
     Within a batch, arrivals take turns by ``received_at`` and ``event_id``; batches follow the
-    order in which the feed's files land. The stored placements are the only state: the room used
-    is counted from them, so a stop between any two steps can neither lose nor double a unit, and
-    a group's arrivals are spread over tasks instead of passing through one state key.
+    order in which the feed's files land. An arrival whose turn lies before one of an earlier batch
+    gets what room is left then, and is listed by :meth:`out_of_order`.
+
+    A batch stores its placements and then the room left, each once under its label, so a stop
+    between any two steps can neither lose nor double a unit. A group's arrivals are spread over
+    tasks instead of passing through one state key.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._placements = UpsertTable(spark, f"{folder}/placements", ["contract_id"])
+        self._known = UpsertTable(spark, f"{folder}/placements", ["contract_id"])
+        self._room = UpsertTable(spark, f"{folder}/room", CELL)
 
     def start(
         self, feed: DataFrame, contracts: DataFrame, quotas: DataFrame, interval: str | None = None
@@ -42,33 +47,43 @@ class ArrivalPlacer:
         The first start fixes each cell's room: its quota, from ``quotas`` with a ``merit_rank``,
         less the clean ``contracts`` that the office already operates.
         """
-        opening_folder = f"{self._folder}/opening"
         room = debit(full_quota(quotas, "merit_rank"), cell_counts(contracts, "operating_code"))
-        opening = read_published(self._spark, opening_folder) or publish(
-            {"room": room, "contracts": contracts.select("contract_id")}, opening_folder
-        )
-        self._placements.create(empty_table(self._spark, StructType.fromDDL(_SCHEMA)))
-
-        def place(opens: DataFrame, label: str) -> None:
-            placed = self.read()
-            arrivals = _unseen(opens, opening["contracts"].union(placed.select("contract_id")))
-            room_left = debit(opening["room"], cell_counts(placed, "dest_code"))
-            filled = fill_in_order(arrivals, room_left, ["merit_rank"], ["received_at", "event_id"])
-            rows = filled.selectExpr(*CONTRACT, "event_id", "office_code AS dest_code")
-            self._placements.upsert(rows, label)
-
+        self._room.create(room.withColumn("last_turn", F.lit(None).cast(_TURN)))
+        placements = empty_table(self._spark, StructType.fromDDL(_SCHEMA))
+        self._known.create(union_all([placements, contracts.select("contract_id")]))
         opens = valid_events(feed).where("change_kind = 'open'")
         return start_batches(
-            opens.select("received_at", "event_id", *CONTRACT), place, self._folder, interval
+            opens.select("received_at", "event_id", *CONTRACT), self._place, self._folder, interval
         )
 
     def read(self) -> DataFrame:
         """One row per arrival so far; ``dest_code`` is null where its group had no room."""
-        return self._placements.read()
+        return self._arrivals("turn IS NOT NULL")
+
+    def out_of_order(self) -> DataFrame:
+        """The arrivals that landed after a later one had been placed, and may have lost by it."""
+        return self._arrivals("out_of_order")
 
+    def _arrivals(self, condition: str) -> DataFrame:
+        return self._known.read().where(condition).select(*CONTRACT, "turn.event_id", "dest_code")
 
-def _unseen(opens: DataFrame, known: DataFrame) -> DataFrame:
-    """The first open of each contract that is not ``known``. A small batch only scans those ids."""
-    first = stage(smallest_row(opens, ["contract_id"]), "opens")
-    reopened = known.join(lookup_table(first.select("contract_id")), "contract_id", "left_semi")
-    return first.join(reopened, "contract_id", "left_anti")
+    def _place(self, opens: DataFrame, label: str) -> None:
+        if self._room.change(label) is not None:
+            return
+        room = lookup_table(self._room.read())
+        placed = self._known.change(label)
+        if placed is None:
+            first = stage(smallest_row(opens, ["contract_id"]), "opens")
+            reopened = self._known.read(among=first.select("contract_id"))
+            arrivals = first.join(reopened, "contract_id", "left_anti")
+            turn = F.struct("received_at", "event_id")
+            rows = fill_in_order(arrivals, room, ["merit_rank"], ["received_at", "event_id"]).select(
+                *CONTRACT,
+                turn.alias("turn"),
+                F.col("office_code").alias("dest_code"),
+                (turn < room.agg(F.max("last_turn")).scalar()).alias("out_of_order"),
+            )
+            placed = self._known.upsert(rows, label)
+        last_turn = F.greatest("last_turn", placed.agg(F.max("turn")).scalar())
+        left = debit(room, cell_counts(placed, "dest_code")).withColumn("last_turn", last_turn)
+        self._room.upsert(left, label)

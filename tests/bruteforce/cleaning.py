@@ -259,7 +259,8 @@ class Cleaning:
     @cached_property
     def sheet_header_map(self):
         def slug(text):
-            bare = (c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))
+            parts = unicodedata.normalize("NFKD", text)
+            bare = (c for c in parts if unicodedata.category(c) not in ("Mn", "Mc", "Me"))
             return re.sub("[^a-z0-9]+", "_", "".join(bare).lower()).strip("_")
 
         found = []

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from fractions import Fraction
 from functools import cached_property
 from operator import itemgetter
 
@@ -13,6 +14,7 @@ from tests.bruteforce.cleaning import (
     grouped,
     most_common,
     normalize,
+    round6,
     trim,
 )
 from tests.bruteforce.followups import holdings
@@ -30,6 +32,15 @@ from tests.bruteforce.waves import (
 )
 
 
+def changed(contracts, events):
+    book = {row["contract_id"]: dict(row, last_event_id=None) for row in contracts}
+    for event in sorted(events, key=itemgetter("changed_at", "event_id")):
+        book[event["contract_id"]] = dict(event, last_event_id=event["event_id"])
+        if event["change_kind"] == "close":
+            del book[event["contract_id"]]
+    return list(book.values())
+
+
 class Feed(Stepwise):
     @cached_property
     def stream_feed_intake(self):
@@ -47,12 +58,7 @@ class Feed(Stepwise):
 
     @cached_property
     def stream_book_upsert(self):
-        book = {row["contract_id"]: dict(row, last_event_id=None) for row in self.clean_contracts}
-        for event in sorted(self.stream_feed_intake, key=itemgetter("changed_at", "event_id")):
-            book[event["contract_id"]] = dict(event, last_event_id=event["event_id"])
-            if event["change_kind"] == "close":
-                del book[event["contract_id"]]
-        return list(book.values())
+        return changed(self.clean_contracts, self.stream_feed_intake)
 
     @cached_property
     def stream_latest_legacy(self):
@@ -136,3 +142,38 @@ class Feed(Stepwise):
             rows = with_outcome(contracts, placed, "dest_code", "final_rule", "sub_rule")
             found += [dict(row, cycle_month=month) for row in rows]
         return found
+
+    @cached_property
+    def daily_share_drift(self):
+        found = []
+        for day in {event["changed_at"].date() for event in self.stream_feed_intake}:
+            so_far = [e for e in self.stream_feed_intake if e["changed_at"].date() <= day]
+            book = changed(self.clean_contracts, so_far)
+            totals, held = Counter(map(group, book)), holdings(book, "origin_code")
+            for row in self.cell_quotas:
+                counts = dict(total_contracts=totals[group(row)], held=held[cell(row)])
+                share = Fraction(counts["held"], counts["total_contracts"] or 1)
+                off = round6(100 * (share - row["target_share"]))
+                verdict = dict(deviation_pp=off, within_tolerance=abs(off) <= Fraction(1, 10))
+                found.append(dict(row, book_day=day) | counts | verdict)
+        return found
+
+    @cached_property
+    def reconcile_runs(self):
+        book = changed(self.merge_into_book, self.stream_feed_intake)
+        legacy = {row["party_id"]: row["legacy_code"] for row in self.legacy_upsert}
+        first = {row["contract_id"]: row["dest_code"] for row in self.assign_contracts}
+        second = run(book, legacy, self.clean_eligibility)
+        rows = with_outcome(book + without(self.clean_contracts, book), second, "dest_code", "final_rule")
+        for number, row in enumerate(rows):
+            before, after = first.get(row["contract_id"]), row["dest_code"]
+            outcomes = {
+                "closed": number >= len(book),
+                "pending": before is None and after is None,
+                "placed": before is None,
+                "released": after is None,
+                "kept": before == after,
+                "moved": True,
+            }
+            row.update(first_code=before, outcome=next(filter(outcomes.get, outcomes)))
+        return rows

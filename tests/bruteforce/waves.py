@@ -109,11 +109,17 @@ def admitted(judged):
     return [dict(offer, dest_code=offer["office_code"]) for offer in judged if offer["admitted"]]
 
 
-def waves(offers, free):
-    placed = []
+def judged_waves(offers, free):
+    """Every offer that enters a wave, which none does once its party is admitted."""
+    judged = []
     for _, due in sorted(grouped(offers, "priority").items()):
-        placed += admitted(batch(without(due, placed), free))
-    return placed
+        served = set(map(unit, admitted(judged)))
+        judged += batch([offer for offer in due if unit(offer) not in served], free)
+    return judged
+
+
+def waves(offers, free):
+    return admitted(judged_waves(offers, free))
 
 
 def follow(contracts, placed, office="dest_code"):
@@ -129,17 +135,20 @@ def loyalty(contracts, quotas):
     return [offer for offer in offers if cell(offer) in active]
 
 
-def merit(contracts, quotas, free):
+def merit_offers(contracts, quotas):
     offices = covering(contracts, quotas)
-    offers = [
+    return [
         dict(contract, office_code=office, priority=wave, wave=wave)
         for contract in contracts
         for wave, office in enumerate(offices[unit(contract)], 1)
     ]
-    return waves(offers, free)
 
 
-def run(contracts, legacy, eligibility, single_choice=False, **quota_rules):
+def merit(contracts, quotas, free):
+    return waves(merit_offers(contracts, quotas), free)
+
+
+def run(contracts, legacy, eligibility, single_choice=False, refusals=None, **quota_rules):
     quotas = apportion(eligibility, contracts, **quota_rules)
     offers = concentration(contracts, quotas, legacy, single_choice)
     names = {
@@ -148,18 +157,20 @@ def run(contracts, legacy, eligibility, single_choice=False, **quota_rules):
     }
     free, placed = full(quotas), []
 
-    def keep(stage, rows, final_rule, sub_rule=None):
-        for row in rows:
+    def keep(stage, judged, final_rule, sub_rule=None):
+        if refusals is not None:
+            refusals.extend(dict(row, stage=stage) for row in judged if not row["admitted"])
+        for row in admitted(judged):
             rules = {"final_rule": final_rule, "sub_rule": sub_rule or row["sub_rule"]}
             labels = {"dest_name": names[row["dest_code"]], "algorithm_version": "1.0.0"}
             placed.append(dict(row, **rules, **labels, stage=stage))
 
-    keep(1, waves(of_flag(offers, 1), free), "Concentracao")
-    keep(2, admitted(batch(follow(of_flag(contracts, 0), placed), free)), "Concentracao", ANCHORED)
-    keep(3, waves(without(of_flag(offers, 0), placed), free), "Concentracao")
-    loyal = admitted(batch(loyalty(without(contracts, placed), quotas), free))
-    keep(4, loyal, "Fidelizacao", "Fidelizacao")
-    keep(5, merit(without(contracts, placed), quotas, free), "Meritocracia", "Meritocracia")
+    keep(1, judged_waves(of_flag(offers, 1), free), "Concentracao")
+    keep(2, batch(follow(of_flag(contracts, 0), placed), free), "Concentracao", ANCHORED)
+    keep(3, judged_waves(without(of_flag(offers, 0), placed), free), "Concentracao")
+    keep(4, batch(loyalty(without(contracts, placed), quotas), free), "Fidelizacao", "Fidelizacao")
+    rest = merit_offers(without(contracts, placed), quotas)
+    keep(5, judged_waves(rest, free), "Meritocracia", "Meritocracia")
     return placed
 
 
@@ -338,3 +349,34 @@ class Waves(Cleaning):
                 found.append(dict(row, **balance, stage=stage))
                 free -= n
         return found
+
+    @cached_property
+    def refused_offers(self):
+        refusals, cells = [], set(map(cell, self.cell_quotas))
+        placed = run(self.clean_contracts, self.legacy, self.clean_eligibility, refusals=refusals)
+        for row in refusals:
+            causes = {
+                "no_cell": cell(row) not in cells,
+                "cell_full": row["free_quota"] == 0,
+                "beyond_quota": row["slot"] > row["free_quota"],
+                "party_refused": True,
+            }
+            row.update(wave=row.get("priority", 0), cause=next(filter(causes.get, causes)))
+        return with_outcome(refusals, placed, "dest_code")
+
+    @cached_property
+    def coverage_gaps(self):
+        active, listed = (set(map(cell, rows)) for rows in (self.cell_quotas, self.clean_eligibility))
+        sizes = {}
+        for rows in grouped(self.not_concentrated_reasons, "party_id").values():
+            for office in {key[-1] for key in active}:
+                needed = {(*group(row), office) for row in rows}
+                gap, *more = needed - active
+                if needed & active and not more and None not in gap:
+                    sizes.setdefault(gap, []).append(len(rows))
+        ranked = sorted(sizes, key=lambda gap: (-len(sizes[gap]), -sum(sizes[gap]), gap))
+        return [
+            dict(zip(("portfolio", "region", "tracker_flag", "office_code"), gap), gap_rank=place)
+            | dict(listed=gap in listed, parties=len(sizes[gap]), contracts=sum(sizes[gap]))
+            for place, gap in enumerate(ranked, 1)
+        ]

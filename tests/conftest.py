@@ -43,7 +43,6 @@ def setting(spark):
 @pytest.fixture
 def as_if_large(monkeypatch, setting):
     """Make a few hundred rows take the paths of a large book: many blocks, slices and shuffles."""
-    monkeypatch.setattr(admission, "SHORT_QUEUE_ROWS", 0)
     monkeypatch.setattr(admission, "LEAST_LOTS_PER_TASK", 20)
     monkeypatch.setattr(turns, "PARTIES_PER_BLOCK", 8)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 3)

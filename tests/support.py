@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from allotra.sources.tables import LAYOUTS
 from tests.bruteforce import Model
@@ -67,6 +68,8 @@ def office(code, pct, flag=1, portfolio="Auto", **more) -> dict:
 
 def sample_folder(scale: str = "sf0.001") -> str:
     """A folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -104,8 +107,14 @@ def tuples(table, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(table, *expectations: list[dict]) -> None:
-    """The DataFrame holds just the expected rows, in its own columns. The run time is one value."""
+def columns_of(table) -> str:
+    """A DataFrame's names and types, in order."""
+    return ", ".join(map(" ".join, table.dtypes))
+
+
+def assert_same_rows(table, declared: str, *expectations: list[dict]) -> None:
+    """The DataFrame has the declared columns and just the expected rows, with one run time."""
+    assert columns_of(table) == declared
     actual = records(table)
     columns = [name for name in table.columns if name != "processed_at"]
     assert len({row.get("processed_at") for row in actual} - {None}) <= 1

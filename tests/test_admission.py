@@ -1,5 +1,6 @@
 """The three ways of spending quota: in waves, party by party, and contract by contract."""
 
+import logging
 from collections import Counter
 from random import Random
 
@@ -12,7 +13,8 @@ from allotra.operators.lots import in_blocks
 from tests.bruteforce import waves
 from tests.bruteforce.cleaning import group, grouped
 from tests.bruteforce.stepwise import take
-from tests.support import tuples
+from tests.columns import CONTRACT
+from tests.support import assert_same_rows, tuples
 
 GROUP_SCHEMA = "portfolio string, region string, tracker_flag int"
 GROUPS = [("Auto", "South", 1), ("Auto", "South", 0), ("Farm", "South", 1)]
@@ -50,10 +52,9 @@ def test_refused_offers_keep_their_slots(spark):
     assert tuples(batch.free, "free_quota") == [(1,)]
 
 
-@pytest.mark.parametrize("short_queue", [0, 70, 1000], ids=["blocks", "blocks then task", "task"])
-@pytest.mark.parametrize("seed", [1, 2])
-def test_waves_equal_the_batch_rule(spark, as_if_large, monkeypatch, seed, short_queue):
-    monkeypatch.setattr(admission, "SHORT_QUEUE_ROWS", short_queue)
+@pytest.mark.parametrize("seed, per_task", [(1, 20), (2, 20), (1, 70), (2, 1000)])
+def test_waves_equal_the_batch_rule(spark, as_if_large, monkeypatch, seed, per_task):
+    monkeypatch.setattr(admission, "LEAST_LOTS_PER_TASK", per_task)
     parties, options, room = random_book(seed)
     offers = {
         party: dict(zip(sorted(Random(party).sample([0, 1, 2, 999], len(codes))), codes))
@@ -86,6 +87,51 @@ def test_waves_equal_the_batch_rule(spark, as_if_large, monkeypatch, seed, short
     assert tuples(outcome.free, *CELL, "free_quota") == [(*cell, room[cell]) for cell in cells]
 
 
+@pytest.mark.parametrize("offers_per_contract", [0, 2])
+def test_own_offers_are_judged_contract_by_contract(spark, as_if_large, offers_per_contract):
+    parties, _, room = random_book(5)
+    random = Random(6)
+    offers = [
+        dict(contract, priority=priority, office_code=random.choice([*OFFICES, None]), slot="mine")
+        | random.choice([{}, {}, {"party_id": None}] if party == "p1" else [{}])
+        for party, contracts in parties.items()
+        for contract in contracts
+        for priority in random.sample([-7, -1, 0, 10, 2**31 - 1], offers_per_contract)
+    ]
+    given = f"{CONTRACT}, office_code string, priority int"
+    table, cells = spark.createDataFrame(offers, f"{given}, slot string"), sorted(room)
+    outcome = admission.admit_offers(table, free_quota(spark, room), "Own")
+
+    expected = [
+        dict(row, orig_slot="mine", final_rule="Own" if row["admitted"] else None)
+        for row in waves.judged_waves(offers, room)
+    ]
+    added = "slot bigint, free_quota bigint, admitted boolean, final_rule string"
+    assert_same_rows(outcome.offers, f"{given}, orig_slot string, {added}", expected)
+    assert tuples(outcome.free, *CELL, "free_quota") == [(*cell, room[cell]) for cell in cells]
+
+
+def test_a_tight_lopsided_book_settles_in_few_sweeps(spark, monkeypatch, caplog):
+    monkeypatch.setattr(turns, "PARTIES_PER_BLOCK", 100)
+    sizes = [1500 if number == 700 else 1 + number % 3 for number in range(3000)]
+    rows = [(f"p{at:04}", [(*GROUPS[0], size)], list(OFFICES)) for at, size in enumerate(sizes)]
+    lots = f"array<struct<{GROUP_SCHEMA}, contracts bigint>>"
+    queue = spark.createDataFrame(rows, f"holder string, lots {lots}, options array<string>")
+    room = dict.fromkeys(OFFICES, sum(sizes) // 4 - 10)
+    free = free_quota(spark, {(*GROUPS[0], code): quota for code, quota in room.items()})
+    with caplog.at_level(logging.INFO, turns.__name__):
+        decided = turns.take_turns(queue, free)
+
+    expected = []
+    for (party, *_), size in zip(rows, sizes):
+        code = next((code for code in OFFICES if room[code] >= size), None)
+        room[code] = room.get(code, 0) - size
+        expected.append((party, code))
+    assert tuples(decided, "holder", "office_code") == expected
+    played = [record.args[1] for record in caplog.records if record.name == turns.__name__]
+    assert played[0] == 30 and len(played) <= 2 * len(OFFICES) + 1
+
+
 @pytest.mark.parametrize(
     "seed, per_block, fallback", [(1, 4, True), (2, 15, False), (3, 30, True), (4, 1000, True)]
 )

@@ -16,6 +16,7 @@ from allotra.plans.verification import verify_and_release
 from allotra.queries import reports, upkeep
 from allotra.queries.inputs import Inputs
 from allotra.sources.tables import MAIN_INPUTS, MissingInputError, read_tables
+from tests.columns import COLUMNS, STAMPS
 from tests.support import (
     assert_same_rows,
     contract,
@@ -68,21 +69,23 @@ def test_a_missing_input_stops_a_job_before_it_writes(spark, tmp_path):
 
 def test_a_job_publishes_all_its_tables_from_one_allocation(spark, messy_folder, run_folder):
     stored, model = read_published(spark, run_folder), model_of(messy_folder)
-    expected = {
-        "result": model.assign_contracts,
-        "audit": model.assignment_audit,
-        "summary": model.assignment_summary,
-        "pending": model.pending_contracts,
-        "unmapped_groups": model.unmapped_groups,
-        "dispersed": model.dispersed_parties,
-        "export": model.export_changes,
-        "rejected": model.rejected_contracts,
+    queries = {
+        "result": "assign_contracts",
+        "audit": "assignment_audit",
+        "summary": "assignment_summary",
+        "pending": "pending_contracts",
+        "unmapped_groups": "unmapped_groups",
+        "dispersed": "dispersed_parties",
+        "export": "export_changes",
+        "rejected": "rejected_contracts",
     }
-    counts = dict(placed=len(expected["result"]), pending=len(expected["pending"]))
-    expected["run"] = [dict(counts, algorithm_version="1.0.0")]
+    expected = {name: (COLUMNS[query], getattr(model, query)) for name, query in queries.items()}
+    counts = dict(placed=len(model.assign_contracts), pending=len(model.pending_contracts))
+    record = dict(counts, algorithm_version="1.0.0")
+    expected["run"] = (f"placed bigint, pending bigint, {STAMPS}", [record])
     assert set(stored) == set(expected)
-    for name, rows in expected.items():
-        assert_same_rows(stored[name], rows)
+    for name, (columns, rows) in expected.items():
+        assert_same_rows(stored[name], columns, rows)
         assert {row.get("processed_at") for row in records(stored[name])} <= {NOON, None}
 
 
@@ -117,7 +120,8 @@ def test_a_stopped_run_goes_on_from_its_last_whole_stage(spark, messy_folder, tm
 
     result = ResumableRun(spark, folder).finish().result
     placed = model_of(messy_folder).assign_contracts
-    assert_same_rows(result, [dict(row, attempt=min(row["stage"], 2)) for row in placed])
+    expected = [dict(row, attempt=min(row["stage"], 2)) for row in placed]
+    assert_same_rows(result, COLUMNS["assign_resume"], expected)
 
     files = set(tmp_path.rglob("*"))
     assert tuples(ResumableRun(spark, folder).finish().result) == tuples(result)

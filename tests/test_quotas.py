@@ -2,10 +2,11 @@
 
 import pytest
 
-from allotra.operators.coverage import office_standing
+from allotra.operators.contracts import clean_contracts
+from allotra.operators.coverage import office_standing, rank_offices
 from allotra.operators.eligibility import clean_eligibility, clean_shares, clean_valid_offices
 from allotra.operators.quotas import cell_quotas, quotas_by_score, rescale_shares
-from tests.support import input_table, office, tuples
+from tests.support import contract, input_table, office, tuples
 
 
 def total(spark, contracts):
@@ -65,7 +66,27 @@ def test_quotas_by_score(spark, contracts, percents, expected):
     assert by_office(quotas_by_score(rescaled(spark, rows), total(spark, contracts))) == expected
 
 
-def test_absurd_scores_and_percents_stop_no_run(spark):
-    rows = [office("A", 1, pct_text="9" * 400, score=1e300), office("B", 5, score=2.0000005)]
+def test_huge_percents_and_scores_count_as_written(spark):
+    rows = [office("A", 2 * 10**12, score=2e12), office("B", 6 * 10**12, score=6e12)]
+    shares = rescaled(spark, rows).where("tracker_flag = 1")
+    assert by_office(quotas_by_score(shares, total(spark, 8))) == [2, 6]
+    assert tuples(office_standing(shares), "mean_score", "mean_pct") == [(2e12, 25), (6e12, 75)]
+
+    cells = clean_eligibility(input_table(spark, "office_eligibility", rows))
+    quotas = cell_quotas(cells, total(spark, 8)).where("tracker_flag = 1")
+    assert tuples(quotas, "target_share") == [(2e10,), (6e10,)]
+    contracts = clean_contracts(input_table(spark, "contract_base", [contract("1", "p")]))
+    assert tuples(rank_offices(contracts, cells), "office_rank", "office_code") == [(1, "B"), (2, "A")]
+
+
+def test_a_mean_beyond_decimals_stays_a_double(spark):
+    rows = [office("A", 1, score=1e300), office("B", 3, score=2.0000005)]
     standing = office_standing(rescaled(spark, rows)).where("tracker_flag = 1")
-    assert tuples(standing, "mean_score", "mean_pct") == [(2.000001, 0.0), (1e12, 100.0)]
+    assert tuples(standing, "mean_score", "mean_pct") == [(2.000001, 75), (1e300, 25)]
+
+
+@pytest.mark.parametrize("percent, contracts, what", [(1e30, 8, "quota_pct"), (1e17, 10**6, "quota")])
+def test_a_value_that_cannot_be_exact_names_its_cell(spark, percent, contracts, what):
+    cells = clean_eligibility(input_table(spark, "office_eligibility", [office("A", percent)]))
+    with pytest.raises(Exception, match=f"the {what} is too large .* Auto / South / . / A"):
+        cell_quotas(cells, total(spark, contracts)).collect()

@@ -1,6 +1,7 @@
 """Streams that are cut into batches, stopped and started again."""
 
 from collections import Counter
+from datetime import UTC, datetime
 from operator import itemgetter
 
 import pytest
@@ -8,10 +9,12 @@ import pytest
 from allotra.queries import streams
 from allotra.sources.tables import stream_table
 from allotra.streaming.intake import FeedIntake
+from allotra.streaming.placement import ArrivalPlacer
 from allotra.streaming.totals import LiveLegacy
 from tests.bruteforce.cleaning import distinct, trim
+from tests.columns import COLUMNS
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, land, model_of, tuples, write_folder
+from tests.support import assert_same_rows, contract, land, model_of, office, tuples, write_folder
 
 STREAMS = [name for name in dir(streams) if name.startswith("stream_") and name != "stream_table"]
 STREAMED = ("contract_feed", "legacy_history")
@@ -28,7 +31,7 @@ def forget_last_commit(output):
 @pytest.mark.parametrize("name", STREAMS)
 def test_batch_cuts_restarts_and_replays_change_nothing(spark, name, tmp_path, side_by_side):
     stored, folder = side_by_side(lambda stream: run_in_pieces(spark, stream, tmp_path / stream))
-    assert_same_rows(stored, getattr(model_of(folder), name))
+    assert_same_rows(stored, COLUMNS[name], getattr(model_of(folder), name))
 
 
 def run_in_pieces(spark, name, root):
@@ -76,3 +79,23 @@ def test_unusable_events_are_quarantined_once_with_their_reason(spark, messy_fol
         ("missing_id",): unnamed,
         ("unknown_kind",): len(events) - valid - unnamed,
     }
+
+
+def test_a_stream_maps_spreadsheet_headers(spark, tmp_path):
+    history = spark.createDataFrame([("p", "A")], ["CPF", "Escritorio_legado_cod"])
+    history.write.parquet(str(tmp_path / "legacy_history.parquet"))
+    latest = streams.stream_latest_legacy(spark, str(tmp_path), str(tmp_path / "out"))
+    assert tuples(latest, "party_id", "legacy_code") == [("p", "A")]
+
+
+def test_an_arrival_out_of_order_is_placed_and_reported(spark, tmp_path):
+    offices = [office("A", 100)]
+    tables = dict(contract_base=[contract("1", "p")], valid_offices=offices, shares_tracked=offices)
+    folder, output = write_folder(tmp_path / "in", tables), str(tmp_path / "out")
+    for contract_id, day in (("later", 20), ("earlier", 10)):
+        moment = datetime(2025, 1, day, tzinfo=UTC)
+        event = dict(event_id=day, changed_at=moment, received_at=moment, change_kind="open")
+        land(folder, "contract_feed", [contract(contract_id, "q", **event)])
+        placed = streams.stream_merit_fill(spark, folder, output)
+    assert tuples(placed, "contract_id", "dest_code") == [("earlier", None), ("later", "A")]
+    assert tuples(ArrivalPlacer(spark, output).out_of_order(), "contract_id") == [("earlier",)]
