@@ -30,7 +30,7 @@ class Carried:
 
 def doc_key() -> Column:
     """What identifies a document. As a struct it joins and sorts even where the id is null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("version"))
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, version: long>")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
