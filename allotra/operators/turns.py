@@ -25,6 +25,9 @@ from allotra.staging import loop_session, new_folder, stage, stage_with, store,
 # About how many parties one task plays at the most.
 PARTIES_PER_BLOCK = 100_000
 
+# While cores are idle the blocks get smaller, down to about this many parties.
+LEAST_PARTIES_PER_BLOCK = 4_000
+
 log = logging.getLogger(__name__)
 
 # Ship the task code with the job, so that executors need not have the library installed.
@@ -93,8 +96,9 @@ def _in_blocks(parties: DataFrame, order: Sequence[str]) -> DataFrame:
     spark = parties.sparkSession
     stored, count = stage_with(parties, "parties", F.count("*"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    side_by_side = min(partitions, spark.sparkContext.defaultParallelism)
-    blocks = max(math.ceil(count / PARTIES_PER_BLOCK), side_by_side)
+    worthwhile = math.ceil(count / LEAST_PARTIES_PER_BLOCK)
+    side_by_side = min(partitions, spark.sparkContext.defaultParallelism, worthwhile)
+    blocks = max(math.ceil(count / PARTIES_PER_BLOCK), side_by_side, 1)
     return stored.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id())
 
 

@@ -121,7 +121,8 @@ def test_a_stopped_run_goes_on_from_its_last_whole_stage(spark, messy_folder, tm
     result = ResumableRun(spark, folder).finish().result
     placed = model_of(messy_folder).assign_contracts
     expected = [dict(row, attempt=min(row["stage"], 2)) for row in placed]
-    assert_same_rows(result, COLUMNS["assign_resume"], expected)
+    columns = COLUMNS["assign_contracts"].replace(STAMPS, f"attempt int, {STAMPS}")
+    assert_same_rows(result, columns, expected)
 
     files = set(tmp_path.rglob("*"))
     assert tuples(ResumableRun(spark, folder).finish().result) == tuples(result)

@@ -44,7 +44,7 @@ def by_office(quotas):
             [333_333_330_000, 666_666_670_001],
             id="a trillion contracts",
         ),
-        pytest.param(1, [1e300], {}, [10**10 - 1], id="absurd percent"),
+        pytest.param(1, [1e15], {}, [10**13 - 1], id="absurd percent"),
     ],
 )
 def test_cell_quotas(spark, contracts, percents, options, expected):
@@ -85,7 +85,9 @@ def test_a_mean_beyond_decimals_stays_a_double(spark):
     assert tuples(standing, "mean_score", "mean_pct") == [(2.000001, 75), (1e300, 25)]
 
 
-@pytest.mark.parametrize("percent, contracts, what", [(1e30, 8, "quota_pct"), (1e17, 10**6, "quota")])
+@pytest.mark.parametrize(
+    "percent, contracts, what", [(1e300, 1, "quota_pct"), (1e17, 10**6, "quota")]
+)
 def test_a_value_that_cannot_be_exact_names_its_cell(spark, percent, contracts, what):
     cells = clean_eligibility(input_table(spark, "office_eligibility", [office("A", percent)]))
     with pytest.raises(Exception, match=f"the {what} is too large .* Auto / South / . / A"):
