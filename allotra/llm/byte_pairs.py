@@ -1,19 +1,34 @@
 """Byte-level BPE for whole batches of text, encoding each distinct word of a batch once."""
 
 import json
+import re
+from array import array
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from allotra.llm.batches import distinct_chunks, offsets_of, raw_bytes
+from allotra.llm.batches import distinct_chunks, offsets_of, raw_bytes, values
 
 # First bytes of the UTF-8 characters that cannot be white space.
 _STARTS_WORD = np.zeros(256, bool)
 _STARTS_WORD[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
 
-_WORDS_PER_CALL = 256
+# The byte-level split pattern for ASCII and the Latin, Greek and Cyrillic letters, on which all
+# versions of Unicode agree. Words with other characters go through the whole tokenizer.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ"
+_PLAIN = re.compile(f"[\n -~{_LETTERS}]*")
+_PARTS = re.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+"
+)
+
+# A byte-level vocabulary writes the bytes that are not printable as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = [
+    0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)
+]
 
 
 def check_byte_level(definition: str) -> None:
@@ -43,8 +58,11 @@ class BytePairEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+        added = self._tokenizer.get_added_tokens_decoder()
+        for token_id, token in added.items():
             self._token_bytes[token_id] = len(token.content.encode())
+        spellings = (re.escape(token.content) for token in added.values())
+        self._added = re.compile("|".join(spellings) or "(?!)")
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's ids as little-endian 32-bit numbers. Null counts as empty."""
@@ -59,11 +77,20 @@ class BytePairEncoder:
         return np.split(by_word.values.to_numpy(), starts[1:-1])
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        def encoded(start: int) -> list[int]:
-            some = words.slice(start, _WORDS_PER_CALL).to_pylist()
-            return self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
+        merge = self._tokenizer.model.tokenize
+
+        @cache
+        def part_ids(part: str) -> bytes:
+            spelt = part.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            return array("I", [token.id for token in merge(spelt)]).tobytes()
 
-        parts = map(encoded, range(0, len(words), _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(parts), "<u4")
+        # The whole tokenizer spends most of its time on offsets, which are not needed here.
+        found = array("I")
+        for word in values(words):
+            if _PLAIN.fullmatch(word) and not self._added.search(word):
+                found.frombytes(b"".join(map(part_ids, _PARTS.findall(word))))
+            else:
+                found.extend(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        ids = np.asarray(found, "<u4")
         starts = np.searchsorted(offsets_of(self._token_bytes[ids]), raw_bytes(words)[1])
         return pa.LargeListArray.from_arrays(starts, ids)

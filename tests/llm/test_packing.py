@@ -29,6 +29,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer):
     chance = random.Random(3)
     parts = [*"    \n\n\t\ra1.é漢🙂  　\x1c\x85", "'s", "'ll", "the", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=n % 14)) for n in range(6000))]
+    texts += [f"a{char}b {char}1{char}. '{char}" for char in map(chr, range(0x500))]
     encoded = BytePairEncoder(tokenizer.to_str()).encode(pa.array(texts))
     assert [ids.tolist() for ids in encoded] == [ids_of(tokenizer, text) for text in texts]
 
