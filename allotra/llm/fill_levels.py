@@ -65,7 +65,7 @@ class SumOfSquaresPacker:
         return len(source) - 1 - int(np.argmin((leaving + arriving)[::-1]))
 
     def close(self) -> Iterator[Window]:
-        """Yield all open windows, cutting up the emptiest to fill the others. One may stay short."""
+        """Yield the open windows, the emptiest cut up to fill the others. One may stay short."""
         waiting = deque(
             (level, self._take(level))
             for level in sorted(self._windows)

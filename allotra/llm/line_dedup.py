@@ -7,9 +7,9 @@ An exact set-similarity join on built-in functions, in four steps:
 3. Only the suspects' words are read again, to verify the Jaccard similarity.
 4. The documents are rebuilt from the lines that stay.
 
-A line needs just one earlier match. Partners are therefore tried in samples of growing size, and
-a line leaves with its first match: near copies cost pairs in proportion to their number, and yet
-a line stays only after every possible partner was tried.
+A line needs just one earlier match. All partners are therefore dealt into samples of growing size,
+which are tried in turn, and a line leaves with its first match: near copies cost pairs in
+proportion to their number, and yet a line stays only after every possible partner was tried.
 """
 
 import math
@@ -155,4 +155,5 @@ def _rebuilt(lines: Column) -> Column:
     count = F.coalesce(F.array_size(lines), F.lit(0))
     blank = F.filter(indexes(0, count), lambda at: ~lines[at].rlike(r"\S"))
     staying = F.sort_array(F.concat(blank, F.coalesce("kept", F.array())))
-    return F.struct(count.alias("n_lines"), F.transform(staying, lambda at: lines[at]).alias("lines"))
+    texts = F.transform(staying, lambda at: lines[at])
+    return F.struct(count.alias("n_lines"), texts.alias("lines"))

@@ -49,8 +49,11 @@ def rarity_levels(lines: DataFrame, buckets: int) -> DataFrame:
 
 def word_hashes(line: Column) -> Column:
     """The 64-bit hashes of a line's distinct lower-cased words."""
-    words = F.array_remove(_split(line), "")
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    return F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word)))
+
+
+def _words(line: Column) -> Column:
+    return F.array_remove(_split(line), "")
 
 
 def _split(line: Column) -> Column:
@@ -94,7 +97,7 @@ class Signatures:
         # Whatever shares a step with a lambda is interpreted, hence the separate steps. The levels
         # must end up inside that lambda: as a column they would be copied into every row.
         coded = (
-            lines.select("place", _computed(F.array_remove(_split(F.col("line")), "")).alias("words"))
+            lines.select("place", _computed(_words(F.col("line"))).alias("words"))
             .where(F.size("words") > 0)
             .withColumn("levels", levels.scalar())
             .select("place", F.transform("words", code).alias("codes"))
@@ -103,6 +106,7 @@ class Signatures:
         )
         size, codes = F.col("size"), F.col("codes")
         parity = "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft({}, int(code >> 48)))"
+        half_parity = F.expr(parity.format("(code >> 47) & 1"))
         longest_prefix = self._prefix_length(size) + F.pow(2, _class_bits(size)).cast("int")
         return coded.select(
             F.xxhash64(codes).alias("digest"),
@@ -110,7 +114,7 @@ class Signatures:
             "place",
             size,
             F.expr(parity.format("1L")).alias("parity"),
-            F.when(size > _LONG_LINE, F.expr(parity.format("(code >> 47) & 1"))).alias("half_parity"),
+            F.when(size > _LONG_LINE, half_parity).alias("half_parity"),
             F.slice(codes, 1, longest_prefix).alias("prefix"),
         )
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotra.llm.columns import Carried
@@ -68,7 +68,7 @@ class QualityModel:
     metadata: tuple[str, ...]
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add the chances ``content_score``, ``metadata_score`` and ``quality_score``, and ``kept``.
+        """Add ``kept`` and the chances ``content_score``, ``metadata_score``, ``quality_score``.
 
         A document is kept if the combined score reaches the threshold. A null text counts as
         empty, and null metadata as a value of its own. Nothing is shuffled.
@@ -82,11 +82,11 @@ class QualityModel:
         # Marked so that a filter on the verdict does not make Spark read every text twice.
         odds = judge.asNondeterministic()(*view_inputs(carried.table, self.metadata))
         content, metadata = F.col("_odds.content"), F.col("_odds.metadata")
-        combined = _chance(content + metadata - self.prior, F)
+        combined = _score(content + metadata - self.prior)
         return carried.restore(
             carried.table.withColumn("_odds", odds),
-            content_score=_chance(content, F),
-            metadata_score=_chance(metadata, F),
+            content_score=_score(content),
+            metadata_score=_score(metadata),
             quality_score=combined,
             kept=combined >= threshold,
         )
@@ -148,8 +148,12 @@ def _scores(table: DataFrame, model: QualityModel) -> DataFrame:
     return table.select("row", judge("features").alias("odds")).select("row", "odds.*")
 
 
-def _chance(log_odds, functions=np):
-    return (1 + functions.tanh(log_odds / 2)) / 2
+def _score(log_odds: Column) -> Column:
+    return (1 + F.tanh(log_odds / 2)) / 2
+
+
+def _chance(log_odds: np.ndarray | float) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def _fetch(table: DataFrame, chosen: DataFrame) -> pa.Table:

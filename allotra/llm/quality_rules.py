@@ -147,5 +147,5 @@ class _Gauge:
         ratio = np.minimum((packed - _FRAME_BYTES) / plain, 1.0)
         lowest = np.interp(np.log(plain), self._scale, self._lowest)
         highest = np.interp(np.log(plain), self._scale, self._highest)
-        below, above = (plain[1:] @ odd[1:] / len(text) for odd in (ratio < lowest, ratio > highest))
-        return ratio[0], below, above, lowest[0], highest[0]
+        below, above = (plain[1:] @ odd[1:] for odd in (ratio < lowest, ratio > highest))
+        return ratio[0], below / len(text), above / len(text), lowest[0], highest[0]

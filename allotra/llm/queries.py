@@ -56,7 +56,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -209,8 +209,9 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
         .where("copies > 1"),
         "copied-payloads",
     )
+    responses, sizes = copied.drop("copies"), copied.drop("response_id")
     return (
-        join_salted(listed, copied.drop("copies"), copied.drop("response_id"), spread_by="record_id")
+        join_salted(listed, responses, sizes, spread_by="record_id")
         .where("record_id != response_id")
         .select("record_id", "response_id")
         .dropDuplicates(["record_id"])

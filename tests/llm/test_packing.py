@@ -69,9 +69,12 @@ def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, tokenizer):
         assert len(ids) == piece["length"] > 0
         assert 4 * piece["offset"] == len(sequences[piece["sequence_id"]])
         sequences[piece["sequence_id"]] += piece["ids"]
-        found.update((piece["doc_id"], piece["doc_tokens"], *at) for at in enumerate(ids, piece["start"]))
+        document = piece["doc_id"], piece["doc_tokens"]
+        found.update((*document, *at) for at in enumerate(ids, piece["start"]))
     whole = [(doc_id, [*ids_of(tokenizer, text), 1]) for doc_id, text in rows]
-    assert found == Counter((doc_id, len(ids), *at) for doc_id, ids in whole for at in enumerate(ids))
+    assert found == Counter(
+        (doc_id, len(ids), *at) for doc_id, ids in whole for at in enumerate(ids)
+    )
     sizes = sorted(len(ids) // 4 for ids in sequences.values())
     assert set(sizes[3:]) == {256}
 

@@ -14,7 +14,8 @@ from tests.support import records
 
 def noise(size):
     """Random bytes in base 64, made up for the test, with spaces so that they count as words."""
-    return " ".join(re.findall(".{1,60}", base64.b64encode(random.Random(0).randbytes(size)).decode()))
+    encoded = base64.b64encode(random.Random(0).randbytes(size)).decode()
+    return " ".join(re.findall(".{1,60}", encoded))
 
 
 def expected_counts(text):

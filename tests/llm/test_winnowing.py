@@ -60,7 +60,8 @@ def test_likeness_runs_from_nothing_shared_to_equal(spark):
     one, other = prose(1, 400), prose(2, 400)
     pairs = [(one, one.upper()), (None, ""), (one, other), (one, ""), (one, f"{one} {other}")]
     table = spark.createDataFrame(pairs, "a string, b string")
-    alike = [row[0] for row in table.select(likeness(winnow(F.col("a")), winnow(F.col("b")))).collect()]
+    compared = table.select(likeness(winnow(F.col("a")), winnow(F.col("b"))))
+    alike = [row[0] for row in compared.collect()]
     assert alike[:4] == [1, 1, 0, 0] and 0.4 < alike[4] < 0.6
 
 
