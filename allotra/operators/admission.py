@@ -140,6 +140,7 @@ def _wave(queue: DataFrame, due: int, tasks: int, unit: Sequence[str]) -> DataFr
     is_due = f"array_contains(array({due}), priority)"
     office = f"if({is_due}, offers[priority], NULL)"
     all_fit = f"bool_and(if({is_due} OR {_IS_OPENING}, fits, NULL))"
+    together = f"PARTITION BY {', '.join(unit)}, block"
     taken_ahead = (
         queue.selectExpr(
             *GROUP,
@@ -157,7 +158,7 @@ def _wave(queue: DataFrame, due: int, tasks: int, unit: Sequence[str]) -> DataFr
         .repartitionById(tasks, "block")
         .selectExpr("*", f"{_FITS} AS fits")
         .where(f"holder IS NOT NULL OR {_IS_OPENING}")
-        .selectExpr("*", f"{all_fit} OVER (PARTITION BY {', '.join(unit)}, block) IS TRUE AS served")
+        .selectExpr("*", f"{all_fit} OVER ({together}) IS TRUE AS served")
         .selectExpr(
             "* EXCEPT (fits, served, offers, office_code, refusal)",
             f"if(served, NULL, map_filter(offers, (wave, office) -> wave > {due})) AS offers",

@@ -77,7 +77,8 @@ class ArrivalPlacer:
             reopened = self._known.read(among=first.select("contract_id"))
             arrivals = first.join(reopened, "contract_id", "left_anti")
             turn = F.struct("received_at", "event_id")
-            rows = fill_in_order(arrivals, room, ["merit_rank"], ["received_at", "event_id"]).select(
+            filled = fill_in_order(arrivals, room, ["merit_rank"], ["received_at", "event_id"])
+            rows = filled.select(
                 *CONTRACT,
                 turn.alias("turn"),
                 F.col("office_code").alias("dest_code"),

@@ -164,7 +164,8 @@ class Feed(Stepwise):
         legacy = {row["party_id"]: row["legacy_code"] for row in self.legacy_upsert}
         first = {row["contract_id"]: row["dest_code"] for row in self.assign_contracts}
         second = run(book, legacy, self.clean_eligibility)
-        rows = with_outcome(book + without(self.clean_contracts, book), second, "dest_code", "final_rule")
+        closed = without(self.clean_contracts, book)
+        rows = with_outcome(book + closed, second, "dest_code", "final_rule")
         for number, row in enumerate(rows):
             before, after = first.get(row["contract_id"]), row["dest_code"]
             outcomes = {

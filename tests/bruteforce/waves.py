@@ -366,7 +366,7 @@ class Waves(Cleaning):
 
     @cached_property
     def coverage_gaps(self):
-        active, listed = (set(map(cell, rows)) for rows in (self.cell_quotas, self.clean_eligibility))
+        active, listed = set(map(cell, self.cell_quotas)), set(map(cell, self.clean_eligibility))
         sizes = {}
         for rows in grouped(self.not_concentrated_reasons, "party_id").values():
             for office in {key[-1] for key in active}:

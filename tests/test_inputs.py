@@ -1,4 +1,4 @@
-"""Inputs as people deliver them: other file names, rival headers, missing keys, clashing columns."""
+"""Inputs as delivered: other file names, rival headers, missing keys, clashing columns."""
 
 import pytest
 
@@ -67,7 +67,8 @@ def test_columns_named_like_an_output_column_are_kept(spark):
     by_waves = assign(contracts, history, rival_codes)
     by_steps = run_stepwise(contracts, history, *[rival_codes] * 3)
 
-    assert tuples(rejected_contracts(contracts), "orig_reason", "reason") == [("mine", "missing_id")]
+    rejected = rejected_contracts(contracts)
+    assert tuples(rejected, "orig_reason", "reason") == [("mine", "missing_id")]
     assert tuples(by_waves.pending, "orig_reason", "reason") == [("mine", "quota_atingida")]
     assert tuples(by_waves.result, "orig_dest_code", "dest_code") == [("old", "A")]
     assert tuples(by_steps.pending(), "orig_reason", "orig_dest_code") == [("mine", "old")]

@@ -76,7 +76,8 @@ def test_huge_percents_and_scores_count_as_written(spark):
     quotas = cell_quotas(cells, total(spark, 8)).where("tracker_flag = 1")
     assert tuples(quotas, "target_share") == [(2e10,), (6e10,)]
     contracts = clean_contracts(input_table(spark, "contract_base", [contract("1", "p")]))
-    assert tuples(rank_offices(contracts, cells), "office_rank", "office_code") == [(1, "B"), (2, "A")]
+    ranked = rank_offices(contracts, cells)
+    assert tuples(ranked, "office_rank", "office_code") == [(1, "B"), (2, "A")]
 
 
 def test_a_mean_beyond_decimals_stays_a_double(spark):
