@@ -54,6 +54,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def places_in_runs(lengths: np.ndarray) -> np.ndarray:
+    """For consecutive runs of these lengths, each element's place in its own run, from 0."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts laid end to end, and their offsets. Null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, an earlier line anywhere in the corpus.
 
-An exact set-similarity join on built-in functions, in four steps:
+An exact set-similarity join in four steps:
 
 1. Lines with equal word sets collapse to the first of them, before the shuffle where they can.
 2. Prefix, length and positional filters single out the *suspects*: lines with a possible partner.
@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotra.llm.columns import Carried, doc_key, indexes, let
-from allotra.llm.line_signatures import Signatures, rarity_levels, word_hashes
+from allotra.llm.line_signatures import Signatures, word_hashes
+from allotra.llm.rare_postings import rare_suspects
+from allotra.llm.word_codes import rarity_levels
 from allotra.staging import (
     lookup_table,
     new_folder,
     releasing_shuffles,
     stage,
+    stage_with,
     store,
     temporary_stages,
 )
@@ -53,8 +56,11 @@ def dedup_lines(
 
     folder = new_folder(spark, "kept-lines")
     with temporary_stages(spark), releasing_shuffles(spark):
-        sets = _first_of_each_set(keyed, signatures, 2**rarity_bits)
-        suspects = _suspect_postings(sets, signatures, crowd)
+        sets, prefix_words = _first_of_each_set(keyed, signatures, 2**rarity_bits)
+        postings = rare_suspects(sets, prefix_words, signatures).unionByName(
+            _common_suspects(sets, signatures, crowd)
+        )
+        suspects = stage(postings.join(sets.select("line_id", "place"), "line_id"), "suspects")
         matched = _later_matches(suspects, _suspect_words(keyed, suspects), signatures)
         staying = sets.join(matched, "line_id", "left_anti").groupBy("place.doc")
         kept = store(staying.agg(F.collect_list("place.line_no").alias("kept")), folder)
@@ -72,36 +78,33 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _first_of_each_set(keyed: DataFrame, signatures: Signatures, buckets: int) -> DataFrame:
-    """A row per distinct word set: a new ``line_id``, its first ``place`` and its sketch."""
+def _first_of_each_set(
+    keyed: DataFrame, signatures: Signatures, buckets: int
+) -> tuple[DataFrame, int]:
+    """A row per distinct word set: a new ``line_id``, its first ``place`` and its sketch.
+
+    Also returns how many words all the prefixes hold.
+    """
     lines = keyed.select("doc", F.posexplode(_lines()).alias("line_no", "line")).select(
         F.struct("doc", "line_no").alias("place"), "line"
     )
-    levels = stage(rarity_levels(lines, buckets), "word-rarity")
-    sketches = signatures.sketches(lines, levels, buckets)
+    sketches = signatures.sketches(lines, rarity_levels(keyed, buckets))
     first = F.min(F.struct("place", "size", "parity", "half_parity", "prefix"))
     firsts = sketches.groupBy("digest", "second_digest").agg(first.alias("first"))
-    return stage(firsts.select(F.monotonically_increasing_id().alias("line_id"), "first.*"), "sets")
+    sets = firsts.select(F.monotonically_increasing_id().alias("line_id"), "first.*")
+    return stage_with(sets, "sets", F.expr("coalesce(sum(size(prefix)), 0)"))
 
 
-def _suspect_postings(sets: DataFrame, signatures: Signatures, crowd: int) -> DataFrame:
-    """The postings that pass the filters with some other line, and all those of crowded keys."""
+def _common_suspects(sets: DataFrame, signatures: Signatures, crowd: int) -> DataFrame:
+    """The postings of word pairs that pass the filters with another line, or have a crowded key."""
     paired = stage(signatures.pair_postings(sets), "pair-postings")
     crowded = lookup_table(paired.groupBy("key").count().where(f"count >= {crowd}").select("key"))
     shares_key = F.expr("one.key = other.key AND one.line_id != other.line_id")
     has_partner = shares_key & signatures.may_match("one", "other")
-
-    # Both sides read one shuffle, provided that the postings are not a union.
-    def screened(postings: DataFrame) -> DataFrame:
-        others = postings.alias("other").hint("merge")
-        return postings.alias("one").join(others, has_partner, "left_semi")
-
-    suspects = (
-        screened(signatures.word_postings(sets))
-        .unionByName(screened(paired.join(crowded, "key", "left_anti")))
-        .unionByName(paired.join(crowded, "key", "left_semi"))
-    )
-    return stage(suspects.join(sets.select("line_id", "place"), "line_id"), "suspects")
+    sparse = paired.join(crowded, "key", "left_anti")
+    others = sparse.alias("other").hint("merge")
+    screened = sparse.alias("one").join(others, has_partner, "left_semi")
+    return screened.unionByName(paired.join(crowded, "key", "left_semi"))
 
 
 def _suspect_words(keyed: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -130,8 +133,8 @@ def _later_matches(suspects: DataFrame, words: DataFrame, signatures: Signatures
     sample_no = F.least(F.floor(-F.log(float(_SAMPLE_GROWTH), draw)), F.lit(last_sample))
     follows = F.expr("line.key = partner.key") & signatures.may_match("line", "partner")
     is_match = signatures.is_enough(
-        F.size(F.array_intersect("words", "partner_words")),
-        F.size("words") + F.size("partner_words"),
+        F.size(F.array_intersect("words", "partner_words")).cast("long"),
+        F.size("words").cast("long") + F.size("partner_words"),
     )
 
     matched = suspects.select("line_id").limit(0)

@@ -10,69 +10,35 @@ that two lines share, two are in one class (after Wang et al., SIGMOD 2016). Wit
 with the line, a line has about as many keys as words at the most.
 """
 
-import math
-import operator
+from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
+from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from allotra.llm.batches import bounded, offsets_of, places_in_runs
 from allotra.llm.columns import indexes, let
-
-# A word's code is its rarity level above 56 bits of its hash, so that codes sort rarest first.
-_HASH_BITS = 56
-_LEVELS_PER_DOUBLING = 3
-_TOP_LEVEL = 127
-
-_WORDS_PER_CLASS = 8
-_OTHER_SPACES = "\t\x0b\x0c\r"
+from allotra.llm.word_codes import SLICE_BYTES, first_common_code, prepared, scrambled, sorted_codes
 
 # A line with more words than this gets 64 further parity bits.
-_LONG_LINE = 64
+LONG_LINE = 64
 
+_WORDS_PER_CLASS = 8
 
-def rarity_levels(lines: DataFrame, buckets: int) -> DataFrame:
-    """One row with an array: per hash bucket, the logarithm of how often its words occur.
+Numbers = TypeVar("Numbers", Column, np.ndarray)
 
-    All words of all lines are counted. A word that shares a bucket seems more common than it
-    is, never rarer. The array has one byte per bucket whatever the size of the vocabulary.
-    """
-    words = lines.select(F.explode(_split(F.col("line"))).alias("word"))
-    hashed = words.select(_bucket(F.col("word"), buckets).alias("bucket"))
-    every_bucket = lines.sparkSession.range(buckets).toDF("bucket")
-    level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(_TOP_LEVEL))
-    entries = F.sort_array(F.collect_list(F.shiftleft("bucket", 8) + level))
-    levels = F.transform(entries, lambda entry: entry.bitwiseAND(255).cast("tinyint"))
-    return hashed.union(every_bucket).groupBy("bucket").count().agg(levels.alias("levels"))
+_SKETCH = """
+    digest long, second_digest long, size int, parity long, half_parity long, prefix array<long>
+"""
 
 
 def word_hashes(line: Column) -> Column:
     """The 64-bit hashes of a line's distinct lower-cased words."""
-    return F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word)))
-
-
-def _words(line: Column) -> Column:
-    return F.array_remove(_split(line), "")
-
-
-def _split(line: Column) -> Column:
-    """A line's lower-cased words, and an empty string wherever white space runs on.
-
-    Most lines have only plain spaces, and splitting at those needs no regular expression.
-    """
-    has_others = reduce(operator.or_, map(line.contains, _OTHER_SPACES))
-    spaced = F.when(has_others, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(line)
-    return F.split(F.lower(spaced), " ")
-
-
-def _bucket(word: Column, buckets: int) -> Column:
-    return F.hash(word).bitwiseAND(buckets - 1)
-
-
-def _computed(value: Column) -> Column:
-    """The value as a step of its own, which the optimizer does not merge into those after it."""
-    return F.explode(F.array(value))
+    words = F.regexp_extract_all(F.lower(line), F.lit(r"\S+"), 0)
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
 class Signatures:
@@ -82,47 +48,41 @@ class Signatures:
         if not 0.5 < threshold <= 1:
             raise ValueError("the threshold must be above 0.5 and at most 1")
         share = Fraction(threshold).limit_denominator(1_000_000)
-        self._above = F.lit(share.numerator).cast("long")
-        self._below = F.lit(share.denominator).cast("long")
-        self._first_common = math.floor(math.log2(crowd) * _LEVELS_PER_DOUBLING) << _HASH_BITS
+        self._above, self._below = share.as_integer_ratio()
+        self.first_common = first_common_code(crowd)
 
-    def sketches(self, lines: DataFrame, levels: DataFrame, buckets: int) -> DataFrame:
+    def sketches(self, lines: DataFrame, levels: np.ndarray) -> DataFrame:
         """Per (``place``, ``line``) with a word: a digest of its word set and what filters read."""
-
-        def code(word: Column) -> Column:
-            level = F.col("levels")[_bucket(word, buckets)].cast("long")
-            hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
-            return F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed)
-
-        # Whatever shares a step with a lambda is interpreted, hence the separate steps. The levels
-        # must end up inside that lambda: as a column they would be copied into every row.
-        coded = (
-            lines.select("place", _computed(_words(F.col("line"))).alias("words"))
-            .where(F.size("words") > 0)
-            .withColumn("levels", levels.scalar())
-            .select("place", F.transform("words", code).alias("codes"))
-            .select("place", _computed(F.sort_array(F.array_distinct("codes"))).alias("codes"))
-            .withColumn("size", F.size("codes"))
-        )
-        size, codes = F.col("size"), F.col("codes")
-        parity = "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft({}, int(code >> 48)))"
-        half_parity = F.expr(parity.format("(code >> 47) & 1"))
-        longest_prefix = self._prefix_length(size) + F.pow(2, _class_bits(size)).cast("int")
-        return coded.select(
-            F.xxhash64(codes).alias("digest"),
-            F.xxhash64(size, codes).alias("second_digest"),
-            "place",
-            size,
-            F.expr(parity.format("1L")).alias("parity"),
-            F.when(size > _LONG_LINE, half_parity).alias("half_parity"),
-            F.slice(codes, 1, longest_prefix).alias("prefix"),
-        )
-
-    def word_postings(self, sets: DataFrame) -> DataFrame:
-        """A posting per rare prefix word. No key of these has ``crowd`` postings."""
-        prefix = F.slice("prefix", 1, self._prefix_length(F.col("size")))
-        listed = sets.select("*", F.posexplode(prefix).alias("skipped", "key"))
-        return _postings(listed.where(F.col("key") < self._first_common))
+        shared_levels = lines.sparkSession.sparkContext.broadcast(levels)
+
+        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in bounded(batches, "line", SLICE_BYTES):
+                codes, sizes = sorted_codes(batch["line"], shared_levels.value)
+                columns = self._sketch(codes, sizes[sizes > 0])
+                yield pa.record_batch({"place": batch["place"].filter(sizes > 0), **columns})
+
+        place = lines.schema["place"].dataType.simpleString()
+        texts = lines.select("place", prepared("line"))
+        return texts.mapInArrow(sketch, f"place {place}, {_SKETCH}")
+
+    def _sketch(self, codes: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        """The sketch columns of lines whose sorted codes are laid end to end."""
+        starts = offsets_of(sizes)[:-1]
+        bits = 1 << ((codes >> 48) & 63)
+        half_parity = np.bitwise_xor.reduceat(bits * ((codes >> 47) & 1), starts)
+        lengths = sizes * (self._below - self._above) // self._below + 1
+        # A prefix that ends in a common word needs one more word per class for its pairs.
+        is_paired = codes[starts + lengths - 1] >= self.first_common
+        lengths = np.minimum(lengths + is_paired * np.maximum(sizes // _WORDS_PER_CLASS, 1), sizes)
+        prefixes = codes[np.repeat(starts, lengths) + places_in_runs(lengths)]
+        return {
+            "digest": np.add.reduceat(scrambled(codes.view(np.uint64)), starts).view(np.int64),
+            "second_digest": np.bitwise_xor.reduceat(codes, starts),
+            "size": sizes.astype(np.int32),
+            "parity": np.bitwise_xor.reduceat(bits, starts),
+            "half_parity": half_parity * (sizes > LONG_LINE),
+            "prefix": pa.ListArray.from_arrays(offsets_of(lengths), prefixes),
+        }
 
     def pair_postings(self, sets: DataFrame) -> DataFrame:
         """A posting per pair of common prefix words in one class.
@@ -133,7 +93,7 @@ class Signatures:
         size, prefix, classes = F.col("size"), F.col("prefix"), F.col("classes")
         length = self._prefix_length(size)
         common = F.filter(
-            indexes(0, F.least(length + classes, size)), lambda at: prefix[at] >= self._first_common
+            indexes(0, F.least(length + classes, size)), lambda at: prefix[at] >= self.first_common
         )
         seats = F.transform(
             common, lambda at: F.struct((prefix[at] % classes).alias("class"), at.alias("at"))
@@ -147,24 +107,25 @@ class Signatures:
             )
 
         bits = F.sequence(_class_bits(size - length + 1), _class_bits(size))
-        return _postings(
-            sets.where(F.element_at(prefix, length) >= self._first_common)
+        return (
+            sets.where(F.element_at(prefix, length) >= self.first_common)
             .withColumn("bits", F.explode(bits))
             .withColumn("classes", F.expr("shiftleft(1, bits)"))
             .select("*", F.inline(_class_pairs(F.sort_array(seats), posting)))
+            .select("line_id", "size", "parity", "half_parity", "skipped", "key")
         )
 
     def may_match(self, one: str, other: str) -> Column:
         """The length, positional and parity filters on two postings, named by their aliases."""
 
         def both(name: str) -> tuple[Column, Column]:
-            return F.col(f"{one}.{name}"), F.col(f"{other}.{name}")
+            return F.col(f"{one}.{name}").cast("long"), F.col(f"{other}.{name}").cast("long")
 
         sizes, skipped, parity, halves = map(both, ("size", "skipped", "parity", "half_parity"))
         together = sizes[0] + sizes[1]
         reach = F.least(sizes[0] - skipped[0], sizes[1] - skipped[1])
         # Every parity bit that differs stands for a word that only one of the lines has.
-        half = F.coalesce(halves[0].bitwiseXOR(halves[1]), F.lit(0))
+        half = F.when(F.least(*sizes) > LONG_LINE, halves[0].bitwiseXOR(halves[1])).otherwise(0)
         other_half = parity[0].bitwiseXOR(parity[1]).bitwiseXOR(half)
         unshared = F.bit_count(half) + F.bit_count(other_half)
         return (
@@ -173,18 +134,16 @@ class Signatures:
             & self.is_enough(F.shiftright(together - unshared, 1), together)
         )
 
-    def is_enough(self, shared: Column, together: Column) -> Column:
-        """Whether two sets whose sizes add up to ``together`` match if they share so many."""
+    def is_enough(self, shared: Numbers, together: Numbers) -> Numbers:
+        """Whether two sets whose sizes add up to ``together`` match if they share so many.
+
+        Both are 64-bit numbers, as columns or as arrays.
+        """
         return shared * self._below >= (together - shared) * self._above
 
     def _prefix_length(self, size: Column) -> Column:
-        spare = F.call_function("div", size * (self._below - self._above), self._below)
-        return spare.cast("int") + 1
-
-
-def _postings(listed: DataFrame) -> DataFrame:
-    """The columns in the order in which they arise, so that a self-join has two equal sides."""
-    return listed.select("line_id", "size", "parity", "half_parity", "skipped", "key")
+        spare = size.cast("long") * (self._below - self._above)
+        return F.call_function("div", spare, F.lit(self._below)).cast("int") + 1
 
 
 def _class_bits(size: Column) -> Column:

@@ -1,0 +1,97 @@
+"""Screening the lines that share a rare prefix word.
+
+There is a posting for every fifth word of the corpus, and few of them find a partner. They are
+therefore shuffled packed, many to a row, and only those that pass the filters become rows. No rare
+word has a crowd of postings, so the shards are even and a posting meets a bounded number of others.
+"""
+
+import math
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from allotra.llm.batches import offsets_of, places_in_runs, raw_bytes
+from allotra.llm.line_signatures import LONG_LINE, Signatures
+
+# How many postings a task holds at a time, and how many pairs of them it compares in one step.
+POSTINGS_PER_SHARD = 2**19
+PAIRS_PER_STEP = 2**16
+
+_SCHEMA = "line_id long, size int, parity long, half_parity long, skipped int, key long"
+_LINE_FIELDS = [("line_id", "<i8"), ("size", "<i4"), ("parity", "<i8"), ("half_parity", "<i8")]
+_POSTING = np.dtype([*_LINE_FIELDS, ("skipped", "<i4"), ("key", "<i8")])
+
+
+def rare_suspects(sets: DataFrame, prefix_words: int, signatures: Signatures) -> DataFrame:
+    """The postings of rare words that pass the filters with another line under the same word.
+
+    ``sets`` holds a ``line_id`` and a sketch per line, with ``prefix_words`` codes in all.
+    """
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(4 * partitions, math.ceil(prefix_words / POSTINGS_PER_SHARD))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _packed(_postings(batch, signatures), shards)
+
+    def screen(shard: pa.Table) -> pa.Table:
+        data, _ = raw_bytes(shard["postings"].combine_chunks())
+        suspects = _with_partner(data.view(_POSTING), signatures)
+        return pa.table({name: np.ascontiguousarray(suspects[name]) for name in _POSTING.names})
+
+    packed = sets.drop("place").mapInArrow(deal, "shard long, postings binary")
+    return packed.groupBy("shard").applyInArrow(screen, _SCHEMA)
+
+
+def _postings(sets: pa.RecordBatch, signatures: Signatures) -> np.ndarray:
+    """A posting per rare prefix word. A sketch goes beyond its prefix with common words only."""
+    lengths = sets["prefix"].value_lengths().to_numpy()
+    postings = np.empty(lengths.sum(), _POSTING)
+    for name, _ in _LINE_FIELDS:
+        postings[name] = np.repeat(sets[name].to_numpy(), lengths)
+    postings["skipped"] = places_in_runs(lengths)
+    postings["key"] = sets["prefix"].flatten().to_numpy()
+    return postings.compress(postings["key"] < signatures.first_common)
+
+
+def _packed(postings: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A row per shard that gets any of the postings."""
+    shard = postings["key"] % shards
+    used, counts = np.unique(shard, return_counts=True)
+    ordered = postings.take(np.argsort(shard)).view(np.uint8)
+    buffers = [None, pa.py_buffer(offsets_of(counts) * _POSTING.itemsize), pa.py_buffer(ordered)]
+    payloads = pa.Array.from_buffers(pa.large_binary(), len(used), buffers)
+    return pa.record_batch({"shard": used, "postings": payloads.cast(pa.binary())})
+
+
+def _with_partner(postings: np.ndarray, signatures: Signatures) -> np.ndarray:
+    """The postings for which :meth:`Signatures.may_match` holds with another one of their key."""
+    postings = postings.take(np.argsort(postings["key"]))
+    size = postings["size"].astype(np.int64)
+    reach = size - postings["skipped"]
+    parity, half_parity = (postings[name].astype(np.uint64) for name in ("parity", "half_parity"))
+    has_partner = np.zeros(len(postings), bool)
+    for one, other in _pairs_under_one_key(postings["key"]):
+        # What is left of the shorter line bounds the overlap: the length and positional filters.
+        together = size[one] + size[other]
+        near = np.flatnonzero(signatures.is_enough(np.minimum(reach[one], reach[other]), together))
+        one, other, together = one[near], other[near], together[near]
+        both_long = np.minimum(size[one], size[other]) > LONG_LINE
+        half = (half_parity[one] ^ half_parity[other]) * both_long
+        unshared = np.bitwise_count(half) + np.bitwise_count(parity[one] ^ parity[other] ^ half)
+        passed = signatures.is_enough((together - unshared) >> 1, together)
+        has_partner[one[passed]] = has_partner[other[passed]] = True
+    return postings.compress(has_partner)
+
+
+def _pairs_under_one_key(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The indexes of every two equal values among sorted keys, a bounded number at a time."""
+    _, counts = np.unique(keys, return_counts=True)
+    later = np.repeat(counts, counts) - places_in_runs(counts) - 1
+    _, starts = np.unique(offsets_of(later)[:-1] // PAIRS_PER_STEP, return_index=True)
+    for start, stop in pairwise([*starts, len(keys)]):
+        one = np.repeat(np.arange(start, stop), later[start:stop])
+        yield one, one + places_in_runs(later[start:stop]) + 1
