@@ -7,9 +7,9 @@ An exact set-similarity join in four steps:
 3. Only the suspects' words are read again, to verify the Jaccard similarity.
 4. The documents are rebuilt from the lines that stay.
 
-A line needs just one earlier match. All partners are therefore dealt into samples of growing size,
-which are tried in turn, and a line leaves with its first match: near copies cost pairs in
-proportion to their number, and yet a line stays only after every possible partner was tried.
+A line needs just one earlier match, and leaves with its first. It tries the earliest line under
+each of its keys, and then all partners, dealt into samples of growing size: near copies cost pairs
+in proportion to their number, and yet a line stays only after every possible partner was tried.
 """
 
 import math
@@ -127,22 +127,28 @@ def _suspect_words(keyed: DataFrame, suspects: DataFrame) -> DataFrame:
 
 def _later_matches(suspects: DataFrame, words: DataFrame, signatures: Signatures) -> DataFrame:
     """The ``line_id`` of every suspect that matches an earlier one."""
-    (largest,) = suspects.groupBy("key").count().agg(F.max("count")).first()
+    first = F.min(F.struct("place", "line_id", "size", "parity", "half_parity", "skipped"))
+    per_key = suspects.groupBy("key").agg(first.alias("first"), F.count("*").alias("lines"))
+    earliest, largest = stage_with(per_key, "earliest-lines", F.max("lines"))
     last_sample = int(math.log(largest or 1, _SAMPLE_GROWTH))
     draw = (F.shiftrightunsigned(F.xxhash64("place"), 11) + 1) / 2**53
     sample_no = F.least(F.floor(-F.log(float(_SAMPLE_GROWTH), draw)), F.lit(last_sample))
-    follows = F.expr("line.key = partner.key") & signatures.may_match("line", "partner")
+    follows = (
+        F.expr("line.key = partner.key")
+        & signatures.may_match("line", "partner")
+        & F.expr("partner.place < line.place")
+    )
     is_match = signatures.is_enough(
         F.size(F.array_intersect("words", "partner_words")).cast("long"),
         F.size("words").cast("long") + F.size("partner_words"),
     )
 
+    samples = (suspects.where(sample_no == sample) for sample in range(last_sample, -1, -1))
     matched = suspects.select("line_id").limit(0)
-    for sample in range(last_sample, -1, -1):
+    for partners in (earliest.select("key", "first.*"), *samples):
         lines = suspects.join(matched, "line_id", "left_anti").alias("line")
-        partners = suspects.where(sample_no == sample).alias("partner")
         found = (
-            lines.join(partners, follows & F.expr("partner.place < line.place"))
+            lines.join(partners.alias("partner"), follows)
             .select("line.line_id", F.col("partner.line_id").alias("partner_id"))
             .distinct()
             .join(words.toDF("partner_id", "partner_words"), "partner_id")
