@@ -14,7 +14,7 @@ in proportion to their number, and yet a line stays only after every possible pa
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from allotra.llm.columns import Carried, doc_key, indexes, let
@@ -34,6 +34,9 @@ from allotra.staging import (
 # How much larger each sample of partners is than the one before.
 _SAMPLE_GROWTH = 16
 
+# How many of its line's preceding keys a posting remembers, to tell that a pair has met before.
+_REMEMBERED_KEYS = 4
+
 
 def dedup_lines(
     docs: DataFrame, threshold: float = 0.8, *, rarity_bits: int = 20, crowd: int = 1024
@@ -60,7 +63,7 @@ def dedup_lines(
         postings = rare_suspects(sets, prefix_words, signatures).unionByName(
             _common_suspects(sets, signatures, crowd)
         )
-        suspects = stage(postings.join(sets.select("line_id", "place"), "line_id"), "suspects")
+        suspects = stage(_located(postings, sets), "suspects")
         matched = _later_matches(suspects, _suspect_words(keyed, suspects), signatures)
         staying = sets.join(matched, "line_id", "left_anti").groupBy("place.doc")
         kept = store(staying.agg(F.collect_list("place.line_no").alias("kept")), folder)
@@ -107,6 +110,18 @@ def _common_suspects(sets: DataFrame, signatures: Signatures, crowd: int) -> Dat
     return screened.unionByName(paired.join(crowded, "key", "left_semi"))
 
 
+def _located(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Postings with the ``place`` of their line and the ``keys_before`` them in it.
+
+    Similar lines share most of their keys. A pair that passes the filters under one key also does
+    under any key that precedes it in both lines, so it need not be listed under the later one.
+    """
+    in_line = Window.partitionBy("line_id").orderBy("skipped", "key")
+    before = F.collect_list("key").over(in_line.rowsBetween(-_REMEMBERED_KEYS, -1))
+    places = sets.select("line_id", "place")
+    return postings.join(places, "line_id").withColumn("keys_before", before)
+
+
 def _suspect_words(keyed: DataFrame, suspects: DataFrame) -> DataFrame:
     """The whole word set of each suspect line."""
     wanted = suspects.groupBy("place.doc").agg(
@@ -127,7 +142,7 @@ def _suspect_words(keyed: DataFrame, suspects: DataFrame) -> DataFrame:
 
 def _later_matches(suspects: DataFrame, words: DataFrame, signatures: Signatures) -> DataFrame:
     """The ``line_id`` of every suspect that matches an earlier one."""
-    first = F.min(F.struct("place", "line_id", "size", "parity", "half_parity", "skipped"))
+    first = F.min(F.struct("place", *suspects.drop("key", "place").columns))
     per_key = suspects.groupBy("key").agg(first.alias("first"), F.count("*").alias("lines"))
     earliest, largest = stage_with(per_key, "earliest-lines", F.max("lines"))
     last_sample = int(math.log(largest or 1, _SAMPLE_GROWTH))
@@ -137,6 +152,7 @@ def _later_matches(suspects: DataFrame, words: DataFrame, signatures: Signatures
         F.expr("line.key = partner.key")
         & signatures.may_match("line", "partner")
         & F.expr("partner.place < line.place")
+        & ~F.arrays_overlap("line.keys_before", "partner.keys_before")
     )
     is_match = signatures.is_enough(
         F.size(F.array_intersect("words", "partner_words")).cast("long"),
