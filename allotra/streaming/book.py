@@ -49,9 +49,11 @@ def follow_feed(
 class _Tally:
     """The number of open ``contracts`` for each value of some of their columns."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], bucket_keys: int | None = None
+    ):
         self._keys = keys
-        self.table = UpsertTable(spark, folder, keys, keep="contracts > 0")
+        self.table = UpsertTable(spark, folder, keys, keep="contracts > 0", bucket_keys=bucket_keys)
 
     def create(self, contracts: DataFrame) -> None:
         self.table.create(contracts.groupBy(*self._keys).agg(F.count("*").alias("contracts")))
@@ -108,7 +110,8 @@ class SplitParties:
     """The parties whose open contracts sit with more than one office."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._holdings = _Tally(spark, f"{folder}/holdings", ["party_id", "origin_code"])
+        keys = ["party_id", "origin_code"]
+        self._holdings = _Tally(spark, f"{folder}/holdings", keys, bucket_keys=1)
         self._list = UpsertTable(spark, f"{folder}/parties", ["party_id"], keep="offices > 1")
 
     def create(self, contracts: DataFrame) -> None:

@@ -89,3 +89,16 @@ def test_a_few_keys_read_only_their_part_of_a_snapshot(spark, tmp_path, setting)
     assert sorted(row.id for row in found.collect()) == [7, 800]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() < 300
+
+
+def test_a_leading_key_reads_only_its_part_of_a_snapshot(spark, tmp_path, setting):
+    setting("spark.sql.shuffle.partitions", "10")
+    keys = ["party", "office"]
+    rows = spark.range(1000).selectExpr("string(id DIV 4) AS party", "id % 4 AS office", "id")
+    UpsertTable(spark, str(tmp_path), keys, bucket_keys=1).create(rows)
+    setting("spark.sql.adaptive.enabled", "false")
+    reopened = UpsertTable(spark, str(tmp_path), keys)
+    found = reopened.read(among=spark.createDataFrame([("7",)], "party string"))
+    assert sorted(row.id for row in found.collect()) == [28, 29, 30, 31]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 200
