@@ -38,6 +38,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def computed(value: Column) -> Column:
+    """The value as a step of its own, which the optimizer neither merges nor filters ahead of."""
+    return F.explode(F.array(value))
+
+
 def indexes(start: Column | int, stop: Column) -> Column:
     """The whole numbers from ``start`` up to but without ``stop``; empty if there are none."""
     start = F.lit(start)

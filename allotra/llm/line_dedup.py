@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, an earlier line anywhere in the corpus.
 
-An exact set-similarity join in four steps:
+An exact set-similarity join on built-in functions, in four steps:
 
 1. Lines with equal word sets collapse to the first of them, before the shuffle where they can.
 2. Prefix, length and positional filters single out the *suspects*: lines with a possible partner.
@@ -17,10 +17,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from allotra.llm.columns import Carried, doc_key, indexes, let
-from allotra.llm.line_signatures import Signatures, word_hashes
-from allotra.llm.rare_postings import rare_suspects
-from allotra.llm.word_codes import rarity_levels
+from allotra.llm.columns import Carried, computed, doc_key, indexes, let
+from allotra.llm.line_signatures import Signatures
+from allotra.llm.word_codes import rarity_levels, sorted_codes, word_hashes
 from allotra.staging import (
     lookup_table,
     new_folder,
@@ -59,14 +58,11 @@ def dedup_lines(
 
     folder = new_folder(spark, "kept-lines")
     with temporary_stages(spark), releasing_shuffles(spark):
-        sets, prefix_words = _first_of_each_set(keyed, signatures, 2**rarity_bits)
-        postings = rare_suspects(sets, prefix_words, signatures).unionByName(
-            _common_suspects(sets, signatures, crowd)
-        )
+        sets = _first_of_each_set(keyed, signatures, 2**rarity_bits)
+        postings = _suspect_postings(sets, signatures, crowd)
         suspects = stage(_located(postings, sets), "suspects")
         matched = _later_matches(suspects, _suspect_words(keyed, suspects), signatures)
-        staying = sets.join(matched, "line_id", "left_anti").groupBy("place.doc")
-        kept = store(staying.agg(F.collect_list("place.line_no").alias("kept")), folder)
+        kept = store(_lines_per_doc(sets.join(matched, "line_id", "left_anti")), folder)
 
     rebuilt = (
         keyed.join(kept.hint("shuffle_hash"), "doc", "left")
@@ -81,33 +77,54 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _first_of_each_set(
-    keyed: DataFrame, signatures: Signatures, buckets: int
-) -> tuple[DataFrame, int]:
-    """A row per distinct word set: a new ``line_id``, its first ``place`` and its sketch.
-
-    Also returns how many words all the prefixes hold.
-    """
+def _first_of_each_set(keyed: DataFrame, signatures: Signatures, buckets: int) -> DataFrame:
+    """A row per distinct word set: a new ``line_id``, its first ``place`` and its sketch."""
     lines = keyed.select("doc", F.posexplode(_lines()).alias("line_no", "line")).select(
         F.struct("doc", "line_no").alias("place"), "line"
     )
-    sketches = signatures.sketches(lines, rarity_levels(keyed, buckets))
+    levels = stage(rarity_levels(lines, buckets), "word-rarity")
+    sketches = signatures.sketches(sorted_codes(lines, levels, buckets))
     first = F.min(F.struct("place", "size", "parity", "half_parity", "prefix"))
     firsts = sketches.groupBy("digest", "second_digest").agg(first.alias("first"))
-    sets = firsts.select(F.monotonically_increasing_id().alias("line_id"), "first.*")
-    return stage_with(sets, "sets", F.expr("coalesce(sum(size(prefix)), 0)"))
+    return stage(firsts.select(F.monotonically_increasing_id().alias("line_id"), "first.*"), "sets")
+
+
+def _suspect_postings(sets: DataFrame, signatures: Signatures, crowd: int) -> DataFrame:
+    """The postings that pass the filters with some other line, and all those of crowded keys."""
+    rare = _promising(signatures.word_postings(sets), signatures)
+    postings = stage(signatures.pair_postings(sets).unionByName(rare), "postings")
+    crowded = lookup_table(postings.groupBy("key").count().where(f"count >= {crowd}").select("key"))
+    sparse = postings.join(crowded, "key", "left_anti")
+    screened = _with_partner(sparse, sparse, signatures)
+    return screened.unionByName(postings.join(crowded, "key", "left_semi")).drop("key_before")
+
+
+def _promising(postings: DataFrame, signatures: Signatures) -> DataFrame:
+    """The few postings with a key and a size at which two lines pass the filters.
+
+    The shorter line's posting allows a partner of its own size. Only the first half of a prefix
+    does, its rarest words, so looking for partners among those alone saves most comparisons.
+    """
+    # Marked after the shuffle, so that both sides of the join read the same one.
+    dealt = postings.repartition("key").withColumn("leads", computed(F.expr("longest >= size")))
+    spans = (
+        _with_partner(dealt, dealt.where("leads"), signatures)
+        .groupBy("key")
+        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    )
+    near = postings.join(lookup_table(stage(spans, "promising-keys")), "key")
+    return near.where("greatest(size, longest) >= least AND size <= most").drop("least", "most")
 
 
-def _common_suspects(sets: DataFrame, signatures: Signatures, crowd: int) -> DataFrame:
-    """The postings of word pairs that pass the filters with another line, or have a crowded key."""
-    paired = stage(signatures.pair_postings(sets), "pair-postings")
-    crowded = lookup_table(paired.groupBy("key").count().where(f"count >= {crowd}").select("key"))
-    shares_key = F.expr("one.key = other.key AND one.line_id != other.line_id")
-    has_partner = shares_key & signatures.may_match("one", "other")
-    sparse = paired.join(crowded, "key", "left_anti")
-    others = sparse.alias("other").hint("merge")
-    screened = sparse.alias("one").join(others, has_partner, "left_semi")
-    return screened.unionByName(paired.join(crowded, "key", "left_semi"))
+def _with_partner(postings: DataFrame, others: DataFrame, signatures: Signatures) -> DataFrame:
+    """The postings that pass the filters with one of the others, unless they just met it."""
+    is_partner = (
+        F.expr("one.key = other.key")
+        & signatures.may_match("one", "other")
+        & F.expr("one.line_id != other.line_id")
+        & F.expr("coalesce(one.key_before != other.key_before, true)")
+    )
+    return postings.alias("one").join(others.alias("other").hint("merge"), is_partner, "left_semi")
 
 
 def _located(postings: DataFrame, sets: DataFrame) -> DataFrame:
@@ -116,7 +133,7 @@ def _located(postings: DataFrame, sets: DataFrame) -> DataFrame:
     Similar lines share most of their keys. A pair that passes the filters under one key also does
     under any key that precedes it in both lines, so it need not be listed under the later one.
     """
-    in_line = Window.partitionBy("line_id").orderBy("skipped", "key")
+    in_line = Window.partitionBy("line_id").orderBy(F.desc("longest"), "key")
     before = F.collect_list("key").over(in_line.rowsBetween(-_REMEMBERED_KEYS, -1))
     places = sets.select("line_id", "place")
     return postings.join(places, "line_id").withColumn("keys_before", before)
@@ -136,7 +153,7 @@ def _suspect_words(keyed: DataFrame, suspects: DataFrame) -> DataFrame:
             ),
         )
 
-    found = keyed.join(wanted.hint("shuffle_hash"), "doc").select(F.inline(let(_lines(), picked)))
+    found = keyed.join(lookup_table(wanted), "doc").select(F.inline(let(_lines(), picked)))
     return stage(found.dropDuplicates(["line_id"]), "suspect-words")
 
 
@@ -163,18 +180,28 @@ def _later_matches(suspects: DataFrame, words: DataFrame, signatures: Signatures
     matched = suspects.select("line_id").limit(0)
     for partners in (earliest.select("key", "first.*"), *samples):
         lines = suspects.join(matched, "line_id", "left_anti").alias("line")
-        found = (
+        pairs = lookup_table(
             lines.join(partners.alias("partner"), follows)
             .select("line.line_id", F.col("partner.line_id").alias("partner_id"))
             .distinct()
-            .join(words.toDF("partner_id", "partner_words"), "partner_id")
-            .join(words, "line_id")
+        )
+        found = (
+            words.toDF("partner_id", "partner_words")
+            .join(pairs, "partner_id")
+            .join(words.join(pairs, "line_id", "left_semi"), "line_id")
             .where(is_match)
         )
-        matched = matched.union(stage(found.select("line_id").distinct(), "matched-lines"))
+        matched = lookup_table(matched.union(found.select("line_id").distinct()))
     return matched
 
 
+def _lines_per_doc(sets: DataFrame) -> DataFrame:
+    """Per ``doc``, the numbers of its ``kept`` lines. Flat keys sort faster than a struct."""
+    lines = sets.select("place.doc.*", "place.line_no").repartition("version", "doc_id")
+    listed = lines.groupBy("version", "doc_id").agg(F.collect_list("line_no").alias("kept"))
+    return listed.select(F.struct("doc_id", "version").alias("doc"), "kept")
+
+
 def _rebuilt(lines: Column) -> Column:
     """How many lines a text had, and those that stay: the ``kept`` ones and the blank ones."""
     count = F.coalesce(F.array_size(lines), F.lit(0))

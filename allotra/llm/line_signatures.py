@@ -10,36 +10,19 @@ that two lines share, two are in one class (after Wang et al., SIGMOD 2016). Wit
 with the line, a line has about as many keys as words at the most.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
-from typing import TypeVar
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from allotra.llm.batches import bounded, offsets_of, places_in_runs
 from allotra.llm.columns import indexes, let
-from allotra.llm.word_codes import SLICE_BYTES, first_common_code, prepared, scrambled, sorted_codes
+from allotra.llm.word_codes import first_common_code
 
 # A line with more words than this gets 64 further parity bits.
-LONG_LINE = 64
+_LONG_LINE = 64
 
 _WORDS_PER_CLASS = 8
 
-Numbers = TypeVar("Numbers", Column, np.ndarray)
-
-_SKETCH = """
-    digest long, second_digest long, size int, parity long, half_parity long, prefix array<long>
-"""
-
-
-def word_hashes(line: Column) -> Column:
-    """The 64-bit hashes of a line's distinct lower-cased words."""
-    words = F.regexp_extract_all(F.lower(line), F.lit(r"\S+"), 0)
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
-
 
 class Signatures:
     """Join keys and filters for one threshold. Words seen ``crowd`` times or more are common."""
@@ -49,40 +32,32 @@ class Signatures:
             raise ValueError("the threshold must be above 0.5 and at most 1")
         share = Fraction(threshold).limit_denominator(1_000_000)
         self._above, self._below = share.as_integer_ratio()
-        self.first_common = first_common_code(crowd)
-
-    def sketches(self, lines: DataFrame, levels: np.ndarray) -> DataFrame:
-        """Per (``place``, ``line``) with a word: a digest of its word set and what filters read."""
-        shared_levels = lines.sparkSession.sparkContext.broadcast(levels)
-
-        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in bounded(batches, "line", SLICE_BYTES):
-                codes, sizes = sorted_codes(batch["line"], shared_levels.value)
-                columns = self._sketch(codes, sizes[sizes > 0])
-                yield pa.record_batch({"place": batch["place"].filter(sizes > 0), **columns})
-
-        place = lines.schema["place"].dataType.simpleString()
-        texts = lines.select("place", prepared("line"))
-        return texts.mapInArrow(sketch, f"place {place}, {_SKETCH}")
-
-    def _sketch(self, codes: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-        """The sketch columns of lines whose sorted codes are laid end to end."""
-        starts = offsets_of(sizes)[:-1]
-        bits = 1 << ((codes >> 48) & 63)
-        half_parity = np.bitwise_xor.reduceat(bits * ((codes >> 47) & 1), starts)
-        lengths = sizes * (self._below - self._above) // self._below + 1
+        self._first_common = first_common_code(crowd)
+
+    def sketches(self, coded: DataFrame) -> DataFrame:
+        """Per (``place``, sorted ``codes``): a digest of the word set and what the filters read."""
+        size, codes = F.size("codes"), F.col("codes")
+        parity = "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft({}, int(code >> 48)))"
+        half_parity = F.expr(parity.format("(code >> 47) & 1"))
+        length = self._prefix_length(size)
         # A prefix that ends in a common word needs one more word per class for its pairs.
-        is_paired = codes[starts + lengths - 1] >= self.first_common
-        lengths = np.minimum(lengths + is_paired * np.maximum(sizes // _WORDS_PER_CLASS, 1), sizes)
-        prefixes = codes[np.repeat(starts, lengths) + places_in_runs(lengths)]
-        return {
-            "digest": np.add.reduceat(scrambled(codes.view(np.uint64)), starts).view(np.int64),
-            "second_digest": np.bitwise_xor.reduceat(codes, starts),
-            "size": sizes.astype(np.int32),
-            "parity": np.bitwise_xor.reduceat(bits, starts),
-            "half_parity": half_parity * (sizes > LONG_LINE),
-            "prefix": pa.ListArray.from_arrays(offsets_of(lengths), prefixes),
-        }
+        is_paired = F.element_at(codes, length) >= self._first_common
+        more = F.when(is_paired, F.pow(2, _class_bits(size)).cast("int")).otherwise(0)
+        return coded.select(
+            F.xxhash64(codes).alias("digest"),
+            F.xxhash64(size, codes).alias("second_digest"),
+            "place",
+            size.alias("size"),
+            F.expr(parity.format("1L")).alias("parity"),
+            F.when(size > _LONG_LINE, half_parity).alias("half_parity"),
+            F.slice(codes, 1, length + more).alias("prefix"),
+        )
+
+    def word_postings(self, sets: DataFrame) -> DataFrame:
+        """A posting per rare prefix word. No key of these has ``crowd`` postings."""
+        listed = sets.select("*", F.posexplode("prefix").alias("skipped", "key"))
+        rare = listed.where(F.col("key") < self._first_common)
+        return self._postings(rare, key_before=F.get("prefix", F.col("skipped") - 1))
 
     def pair_postings(self, sets: DataFrame) -> DataFrame:
         """A posting per pair of common prefix words in one class.
@@ -93,7 +68,7 @@ class Signatures:
         size, prefix, classes = F.col("size"), F.col("prefix"), F.col("classes")
         length = self._prefix_length(size)
         common = F.filter(
-            indexes(0, F.least(length + classes, size)), lambda at: prefix[at] >= self.first_common
+            indexes(0, F.least(length + classes, size)), lambda at: prefix[at] >= self._first_common
         )
         seats = F.transform(
             common, lambda at: F.struct((prefix[at] % classes).alias("class"), at.alias("at"))
@@ -107,40 +82,52 @@ class Signatures:
             )
 
         bits = F.sequence(_class_bits(size - length + 1), _class_bits(size))
-        return (
-            sets.where(F.element_at(prefix, length) >= self.first_common)
+        return self._postings(
+            sets.where(F.element_at(prefix, length) >= self._first_common)
             .withColumn("bits", F.explode(bits))
             .withColumn("classes", F.expr("shiftleft(1, bits)"))
-            .select("*", F.inline(_class_pairs(F.sort_array(seats), posting)))
-            .select("line_id", "size", "parity", "half_parity", "skipped", "key")
+            .select("*", F.inline(_class_pairs(F.sort_array(seats), posting))),
+            key_before=F.lit(None).cast("long"),
         )
 
     def may_match(self, one: str, other: str) -> Column:
         """The length, positional and parity filters on two postings, named by their aliases."""
 
         def both(name: str) -> tuple[Column, Column]:
-            return F.col(f"{one}.{name}").cast("long"), F.col(f"{other}.{name}").cast("long")
+            return F.col(f"{one}.{name}"), F.col(f"{other}.{name}")
 
-        sizes, skipped, parity, halves = map(both, ("size", "skipped", "parity", "half_parity"))
-        together = sizes[0] + sizes[1]
-        reach = F.least(sizes[0] - skipped[0], sizes[1] - skipped[1])
+        sizes, longest, parity, halves = map(both, ("size", "longest", "parity", "half_parity"))
+        together = sizes[0].cast("long") + sizes[1]
         # Every parity bit that differs stands for a word that only one of the lines has.
-        half = F.when(F.least(*sizes) > LONG_LINE, halves[0].bitwiseXOR(halves[1])).otherwise(0)
+        half = F.coalesce(halves[0].bitwiseXOR(halves[1]), F.lit(0))
         other_half = parity[0].bitwiseXOR(parity[1]).bitwiseXOR(half)
         unshared = F.bit_count(half) + F.bit_count(other_half)
         return (
-            (F.least(*sizes) * self._below >= F.greatest(*sizes) * self._above)
-            & self.is_enough(reach, together)
+            (sizes[0] <= longest[1])
+            & (sizes[1] <= longest[0])
             & self.is_enough(F.shiftright(together - unshared, 1), together)
         )
 
-    def is_enough(self, shared: Numbers, together: Numbers) -> Numbers:
+    def is_enough(self, shared: Column, together: Column) -> Column:
         """Whether two sets whose sizes add up to ``together`` match if they share so many.
 
-        Both are 64-bit numbers, as columns or as arrays.
+        Both are 64-bit numbers.
         """
         return shared * self._below >= (together - shared) * self._above
 
+    def _postings(self, listed: DataFrame, key_before: Column) -> DataFrame:
+        """Postings with the size of the ``longest`` partner whose first shared key may be theirs.
+
+        Such a partner shares none of the ``skipped`` words. Checked in both directions, this one
+        number is the length filter and the positional filter.
+        """
+        size = F.col("size")
+        reach = (size - F.col("skipped")).cast("long")
+        together = F.call_function("div", reach * (self._above + self._below), F.lit(self._above))
+        longest = (together - size).cast("int").alias("longest")
+        sketch = ("line_id", "size", "parity", "half_parity")
+        return listed.select(*sketch, longest, "key", key_before.alias("key_before"))
+
     def _prefix_length(self, size: Column) -> Column:
         spare = size.cast("long") * (self._below - self._above)
         return F.call_function("div", spare, F.lit(self._below)).cast("int") + 1

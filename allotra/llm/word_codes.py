@@ -1,38 +1,22 @@
 """Words as numbers that sort from the rarest word of a corpus to the most common.
 
-A word's *code* is its rarity level above 56 bits of its hash. Words are hashed straight from the
-bytes of an Arrow batch, because Spark interprets array lambdas one word at a time.
+A word's *code* is its rarity level above 56 bits of its hash.
 """
 
 import math
-from collections.abc import Iterator
+import operator
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from allotra.llm.batches import bounded, places_in_runs, raw_bytes, rows
-
-# Text is hashed in slices of this many bytes, whose arrays stay in the processor's cache.
-SLICE_BYTES = 2**18
+from allotra.llm.columns import computed
 
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 3
 _TOP_LEVEL = 127
 
-# A task's counts are shuffled in this many stripes, so that no task adds up all of them.
-_STRIPES = 1024
-
-# The increment and the two multipliers of SplitMix64.
-_STEP, _FIRST_FACTOR, _SECOND_FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
-
-_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
-
-
-def prepared(text: str) -> Column:
-    """A text column as this module reads it: in lower case, and with a space after its end."""
-    return F.concat(F.lower(text), F.lit(" ")).alias(text)
+_OTHER_SPACES = "\t\x0b\x0c\r"
 
 
 def first_common_code(count: int) -> int:
@@ -40,79 +24,59 @@ def first_common_code(count: int) -> int:
     return math.floor(math.log2(count) * _LEVELS_PER_DOUBLING) << _HASH_BITS
 
 
-def rarity_levels(docs: DataFrame, buckets: int) -> np.ndarray:
-    """Per hash bucket, the logarithm of how often its words occur in ``text``.
+def rarity_levels(lines: DataFrame, buckets: int) -> DataFrame:
+    """One row with an array: per hash bucket, the logarithm of how often its words occur.
 
-    All words of all texts are counted. A word that shares a bucket seems more common than it
+    All words of every ``line`` are counted. A word that shares a bucket seems more common than it
     is, never rarer. The array has one byte per bucket whatever the size of the vocabulary.
     """
-    stripes = min(_STRIPES, buckets)
-    shape = (stripes, buckets // stripes)
-    schema = "stripe long, payload binary"
-
-    def striped(values: np.ndarray) -> pa.RecordBatch:
-        used = np.flatnonzero(values.any(axis=1))
-        payloads = pa.array([values[stripe].tobytes() for stripe in used], pa.binary())
-        return pa.record_batch({"stripe": used, "payload": payloads})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
-        for batch in bounded(batches, "text", SLICE_BYTES):
-            hashes, _ = hash_words(batch["text"])
-            np.add.at(counts, hashes.view(np.int64) & (buckets - 1), 1)
-        yield striped(counts.reshape(shape))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, np.int64)
-        for stripe, payload in rows(batches):
-            counts[stripe] += np.frombuffer(payload, np.int64)
-        levels = np.minimum(np.log2(counts + 1) * _LEVELS_PER_DOUBLING, _TOP_LEVEL)
-        yield striped(levels.astype(np.uint8))
-
-    counted = docs.select(prepared("text")).mapInArrow(count, schema)
-    levels = np.zeros(shape, np.uint8)
-    for stripe, payload in counted.repartition("stripe").mapInArrow(add_up, schema).collect():
-        levels[stripe] = np.frombuffer(payload, np.uint8)
-    return levels.ravel()
-
-
-def sorted_codes(texts: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of each text's distinct words, rarest first, and how many each text has."""
-    hashes, counts = hash_words(texts)
-    level = levels[hashes.view(np.int64) & (len(levels) - 1)].astype(np.int64)
-    codes = (level << _HASH_BITS) | (hashes >> (64 - _HASH_BITS)).view(np.int64)
-    distinct, ranks = np.unique(codes, return_inverse=True)
-    text_starts = np.arange(len(texts) + 1) << 32
-    entries = np.sort(np.repeat(text_starts[:-1], counts) | ranks)
-    entries = entries[np.diff(entries, prepend=-1) != 0]
-    return distinct[entries & (2**32 - 1)], np.diff(np.searchsorted(entries, text_starts))
-
-
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of :func:`prepared` texts, and each text's number of words."""
-    data, offsets = raw_bytes(texts)
-    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-    edges = np.flatnonzero(np.diff(in_word, prepend=False))
-    starts = edges[::2].copy()
-    lengths = edges[1::2] - starts
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
-
-    def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """Up to eight bytes of a word, with the number of bytes ``left`` from there on."""
-        piece = eight_from[at] & _FIRST_BYTES[np.minimum(left, 8)]
-        return scrambled(piece + left.view(np.uint64) * _STEP)
-
-    hashes = hashed(starts, lengths)
-    long_words = np.flatnonzero(lengths > 8)
-    further = (lengths[long_words] - 1) >> 3
-    word, done = np.repeat(long_words, further), 8 * (places_in_runs(further) + 1)
-    np.add.at(hashes, word, hashed(starts[word] + done, lengths[word] - done))
-    return hashes, np.diff(np.searchsorted(starts, offsets))
-
-
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """Unsigned 64-bit values mapped one to one, so that every bit depends on all others."""
-    values = (values ^ (values >> 30)) * _FIRST_FACTOR
-    values = (values ^ (values >> 27)) * _SECOND_FACTOR
-    return values ^ (values >> 31)
+    words = lines.select(F.explode(_split(F.col("line"))).alias("word"))
+    hashed = words.select(_bucket(F.col("word"), buckets).alias("bucket"))
+    every_bucket = lines.sparkSession.range(buckets).toDF("bucket")
+    level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(_TOP_LEVEL))
+    entries = F.sort_array(F.collect_list(F.shiftleft("bucket", 8) + level))
+    levels = F.transform(entries, lambda entry: entry.bitwiseAND(255).cast("tinyint"))
+    return hashed.union(every_bucket).groupBy("bucket").count().agg(levels.alias("levels"))
+
+
+def sorted_codes(lines: DataFrame, levels: DataFrame, buckets: int) -> DataFrame:
+    """Per (``place``, ``line``) with a word: the ``codes`` of its distinct words, rarest first."""
+
+    def code(word: Column) -> Column:
+        level = F.col("levels")[_bucket(word, buckets)].cast("long")
+        hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+        # Only an array whose type rules out nulls is sorted without boxing its numbers.
+        return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed), F.lit(0))
+
+    # Whatever shares a step with a lambda is interpreted, hence the separate steps. The levels
+    # must end up inside that lambda: as a column they would be copied into every row.
+    return (
+        lines.select("place", computed(_words(F.col("line"))).alias("words"))
+        .where(F.size("words") > 0)
+        .withColumn("levels", levels.scalar())
+        .select("place", F.transform("words", code).alias("codes"))
+        .select("place", computed(F.sort_array(F.array_distinct("codes"))).alias("codes"))
+    )
+
+
+def word_hashes(line: Column) -> Column:
+    """The 64-bit hashes of a line's distinct lower-cased words."""
+    return F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word)))
+
+
+def _words(line: Column) -> Column:
+    return F.array_remove(_split(line), "")
+
+
+def _split(line: Column) -> Column:
+    """A line's lower-cased words, and an empty string wherever white space runs on.
+
+    Most lines have only plain spaces, and splitting at those needs no regular expression.
+    """
+    has_others = reduce(operator.or_, map(line.contains, _OTHER_SPACES))
+    spaced = F.when(has_others, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(line)
+    return F.split(F.lower(spaced), " ")
+
+
+def _bucket(word: Column, buckets: int) -> Column:
+    return F.hash(word).bitwiseAND(buckets - 1)

@@ -1,34 +1,40 @@
 """Word hashes and rarity codes against plain splitting and counting."""
 
+import math
 import re
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from allotra.llm.word_codes import first_common_code, hash_words, rarity_levels, sorted_codes
-from tests.llm.corpus import documents
+from allotra.llm.word_codes import first_common_code, rarity_levels, sorted_codes, word_hashes
 
 
-def test_words_have_equal_hashes_only_if_they_are_equal():
+def line_table(spark, lines):
+    return spark.createDataFrame(pa.table({"place": range(len(lines)), "line": lines}))
+
+
+def test_words_have_equal_hashes_only_if_they_are_equal(spark):
     lengths = " ".join("x" * count + end for count in range(40) for end in ("a", "b", "\0"))
     swapped = "aaaaaaaabbbbbbbb bbbbbbbbaaaaaaaa"
-    texts = [lengths, None, "", "a\tb\x0bc\x0cd\re\nä ö", swapped, "y" * 100_000, lengths]
-    words = [re.findall(r"\S+", text or "", re.ASCII) for text in texts]
-    hashes, counts = hash_words(pa.array([text and f"{text} " for text in texts]))
+    lines = [lengths, None, "", "a\tb\x0bc\x0cd\re  ä ö", swapped, "y" * 100_000, lengths]
+    words = [re.findall(r"\S+", line or "", re.ASCII) for line in lines]
+    hashed = line_table(spark, lines).select("place", word_hashes(F.col("line")))
+    hashes = [each or [] for _, each in sorted(hashed.collect())]
 
-    assert counts.tolist() == [len(each) for each in words]
-    in_order = [word for each in words for word in each]
-    assert len(set(zip(in_order, hashes))) == len(set(in_order)) == len(set(hashes))
+    assert list(map(len, hashes)) == list(map(len, words))
+    all_words, all_hashes = sum(words, []), sum(hashes, [])
+    assert len(set(zip(all_words, all_hashes))) == len(set(all_words)) == len(set(all_hashes))
 
 
 def test_codes_are_distinct_and_sorted_by_counts_over_all_partitions(spark):
-    rows = [(number, "Often\tOFTEN often" + " seldom" * (number < 5)) for number in range(50)]
-    levels = rarity_levels(documents(spark, [*rows, (50, "once"), (51, None)]).repartition(5), 4096)
-    texts = pa.array(["once ", "seldom ", "often ", " ", "often once often seldom "])
-    codes, sizes = sorted_codes(texts, levels)
-
-    assert sizes.tolist() == [1, 1, 1, 0, 3]
-    assert codes[:3].tolist() == codes[3:].tolist()
-    assert codes[1] < first_common_code(150) <= codes[2]
-    assert Counter(levels[levels > 0]) == {int(3 * np.log2(n + 1)): 1 for n in (1, 5, 150)}
+    corpus = ["Often\tOFTEN often" + " seldom" * (number < 5) for number in range(50)]
+    levels = rarity_levels(line_table(spark, [*corpus, "once", None]).repartition(5), 4096)
+    lines = line_table(spark, ["once", "seldom", "often", " ", "often once often seldom"])
+    codes = dict(sorted_codes(lines, levels, 4096).collect())
+
+    assert {place: len(each) for place, each in codes.items()} == {0: 1, 1: 1, 2: 1, 4: 3}
+    assert codes[0] + codes[1] + codes[2] == codes[4]
+    assert codes[1][0] < first_common_code(150) <= codes[2][0]
+    used = Counter(level for level in levels.first().levels if level)
+    assert used == {int(3 * math.log2(count + 1)): 1 for count in (1, 5, 150)}
