@@ -100,20 +100,22 @@ def _suspect_postings(sets: DataFrame, signatures: Signatures, crowd: int) -> Da
 
 
 def _promising(postings: DataFrame, signatures: Signatures) -> DataFrame:
-    """The few postings with a key and a size at which two lines pass the filters.
+    """The few postings with a key and a size at which two lines pass the filters."""
+    spans = lookup_table(stage(size_spans(postings, signatures), "size-spans"))
+    near = postings.join(spans, "key").where("greatest(size, longest) >= least AND size <= most")
+    return near.drop("least", "most")
+
+
+def size_spans(postings: DataFrame, signatures: Signatures) -> DataFrame:
+    """Per key, sizes from ``least`` to ``most`` that cover the longer line of each possible match.
 
     The shorter line's posting allows a partner of its own size. Only the first half of a prefix
     does, its rarest words, so looking for partners among those alone saves most comparisons.
     """
-    # Marked after the shuffle, so that both sides of the join read the same one.
-    dealt = postings.repartition("key").withColumn("leads", computed(F.expr("longest >= size")))
-    spans = (
-        _with_partner(dealt, dealt.where("leads"), signatures)
-        .groupBy("key")
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    )
-    near = postings.join(lookup_table(stage(spans, "promising-keys")), "key")
-    return near.where("greatest(size, longest) >= least AND size <= most").drop("least", "most")
+    # Neither the filter nor the join may move ahead of the shuffle, or each side gets its own.
+    dealt = postings.repartition("key").withColumn("longest", computed(F.col("longest")))
+    longer = _with_partner(dealt, dealt.where("longest >= size"), signatures)
+    return longer.groupBy("key").agg(F.min("size").alias("least"), F.max("size").alias("most"))
 
 
 def _with_partner(postings: DataFrame, others: DataFrame, signatures: Signatures) -> DataFrame:
