@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from allotra.functions.names import comparable, quoted
-from allotra.staging import lookup_table, stage
+from allotra.staging import lookup_table, shared_folder, stage
 
 # A key with more rows than this is split over several tasks in a join.
 ROWS_PER_SLICE = 50_000
@@ -94,21 +94,43 @@ def number_rows(
     run in each range passes through a window, which yields the number that the run starts with.
     ``order`` must be total within a key.
     """
-    ranged = stage(
-        table.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
-        "sorted",
+    ranged = stage(_in_ranges(table, [*keys, *order]), "sorted")
+    return _numbered(ranged, lookup_table(_shifts(ranged, keys)), name)
+
+
+def sort_and_number(table: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """The rows in a total ``order`` and numbered from 1, at the cost of a single sort.
+
+    Unlike a Parquet table, a checkpoint keeps its partitions in order. What is broadcast is one row
+    per shuffle partition.
+    """
+    shared_folder(table.sparkSession)
+    ranged = _in_ranges(table, order).checkpoint()
+    return _numbered(ranged, F.broadcast(_shifts(ranged, [])), name)
+
+
+def _in_ranges(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return (
+        table.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
+
+
+def _shifts(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and range, what turns ``_row`` into the row's number."""
     runs = ranged.groupBy(*keys, "_range").agg(
         F.count("*").alias("_rows"), F.max("_row").alias("_last_row")
     )
     up_to_here = Window.partitionBy(*keys).orderBy("_range")
-    shifts = runs.select(
+    return runs.select(
         *keys, "_range", (F.sum("_rows").over(up_to_here) - F.col("_last_row")).alias("_shift")
     )
+
+
+def _numbered(ranged: DataFrame, shifts: DataFrame, name: str) -> DataFrame:
     return (
-        join_null_safe(ranged, lookup_table(shifts), [*keys, "_range"])
+        join_null_safe(ranged, shifts, shifts.columns[:-1])
         .withColumn(name, F.expr("_row + _shift"))
         .drop("_range", "_row", "_shift")
     )

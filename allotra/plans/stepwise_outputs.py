@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from allotra import labels
 from allotra.functions.names import clear_of, quoted
-from allotra.keys import GROUP, MARKET
+from allotra.keys import GROUP, MARKET, WITH_OPERATOR
 from allotra.operators.lots import attach_lots, party_holder
-from allotra.operators.skew import number_rows
+from allotra.operators.skew import sort_and_number
 from allotra.plans import outputs
 from allotra.plans.outputs import RunOutputs, append_columns, unpack
 from allotra.plans.stepwise_run import Placement, StepwiseInputs
-from allotra.staging import concurrently, stage
+from allotra.staging import concurrently, lookup_table, stage
 
 _RULES = ("final_rule", "sub_rule", "source_rule")
 _PLACEMENT = ("dest_code", "dest_name", *_RULES)
@@ -96,12 +96,14 @@ class StepwiseReports:
         """The result rows that leave their operating office or had none, sorted by ``line_no``."""
         changed = self.result().where("operating_code IS DISTINCT FROM dest_code")
         order = [*GROUP, F.asc_nulls_last("party_id"), "dest_code", "contract_id"]
-        numbered = number_rows(outputs.making_way(changed, ["line_no"]), [], order, "line_no")
-        return numbered.orderBy("line_no")
+        return sort_and_number(outputs.making_way(changed, ["line_no"]), order, "line_no")
 
     @cached_property
     def _outcomes(self) -> DataFrame:
         contracts = self.placement.contracts
+        further = self.inputs.contracts.drop(*set(WITH_OPERATOR) - {"contract_id"})
+        if further.columns != ["contract_id"]:
+            contracts = contracts.join(further, "contract_id")
         names = self.shares.groupBy(*MARKET, F.col("office_code").alias("_office_code")).agg(
             F.max_by("office_name", "tracker_flag").alias("_office_name")
         )
@@ -113,5 +115,5 @@ class StepwiseReports:
             **{name: F.when(placed, stamp) for name, stamp in self.stamps.items()},
         }
         own = self.inputs.contracts.columns
-        named = contracts.join(names, [*MARKET, "_office_code"], "left")
+        named = contracts.join(lookup_table(names), [*MARKET, "_office_code"], "left")
         return named.select(*map(quoted, own), *added.values()).toDF(*clear_of(own, added), *added)

@@ -4,8 +4,8 @@ It differs from the wave run in its rules, not only in their order: shares are r
 rank by their merit score, parties take turns instead of queueing in batches, loyalty keeps whole
 blocks, and merit places single contracts until the quota is used up.
 
-Whole contract rows are shuffled only once, to meet their party's turn. Loyalty and merit come out
-as one row per cell: a block that is kept, and a range of contract ids.
+The layers read only the contracts' keys, which are shuffled once to meet their party's turn.
+Loyalty and merit come out as one row per cell: a block that is kept, and a range of contract ids.
 """
 
 from typing import NamedTuple
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from allotra import labels
-from allotra.keys import CELL, GROUP, TRACKED, UNTRACKED
+from allotra.keys import CELL, GROUP, TRACKED, UNTRACKED, WITH_OPERATOR
 from allotra.operators.coverage import office_standing
 from allotra.operators.filling import fill_in_order, judge_blocks, with_blocks
 from allotra.operators.greedy import Turns, greedy_anchor, greedy_concentration
@@ -43,7 +43,7 @@ class Placement(NamedTuple):
     """What the layers decided for some contracts."""
 
     contracts: DataFrame
-    """Each with the ``DECISION`` columns, their names prefixed by ``_``; null if pending."""
+    """Their keys, then the ``DECISION`` columns prefixed by ``_``; null if pending."""
     free: DataFrame
     """Each cell's ``free_quota`` afterwards."""
 
@@ -92,7 +92,7 @@ def _place_rest(inputs: StepwiseInputs, flag: int, turns: DataFrame, free: DataF
         "sub_rule",
         "source_rule",
     )
-    contracts = inputs.contracts.where(f"tracker_flag = {flag}")
+    contracts = inputs.contracts.where(f"tracker_flag = {flag}").select(*WITH_OPERATOR)
     marked = stage(
         attach_lots(contracts, concentrated, how="left", all_lots=inputs.lots)
         .withColumns({f"_{name}": F.col(f"_lot.{name}") for name in DECISION})
