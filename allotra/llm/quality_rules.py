@@ -1,8 +1,9 @@
 """Rejecting text that compresses too well or too badly to be prose.
 
 Repeated text shrinks to almost nothing, and encoded or random data hardly shrinks. What is normal
-depends on the length, since a compressor learns as it reads. Fixed chunks are judged as well, so
-that a junk section shows even where the whole document averages out.
+depends on the length, since a compressor learns as it reads, and on the kind of prose, so it is
+measured on the corpus itself. Fixed chunks are judged as well, so that a junk section shows even
+where the whole document averages out.
 """
 
 from collections import Counter
@@ -26,6 +27,19 @@ _REPEAT_WINDOW = 5
 # Magic number, frame header and block header, which say nothing about the text.
 _FRAME_BYTES = 9
 
+# About the size of a code table, which the compressor may or may not spend on a short text.
+_TABLE_BYTES = 24
+
+# The histogram's steps per doubling of the length, per unit of the ratio and per text's weight.
+_LENGTH_STEPS = 8
+_RATIO_STEPS = 1_000
+_TEXT_WEIGHT = 2**20
+
+# The standard deviation of a normal distribution over its median absolute deviation.
+_MAD_SCALE = 1.4826
+
+Bands = tuple[tuple[float, float, float], ...]
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _RATIOS = ("compression_ratio", "repetitive_share", "incompressible_share")
 _MEASURES = pa.struct(
@@ -44,11 +58,16 @@ class QualityRules:
     compressed over plain size. Between two lengths the limits move with the logarithm of the
     length, and beyond the ends they stay. ``max_odd_share`` is how much of a text may lie in
     chunks outside their band.
+
+    These bands are outer limits for prose of any kind. :func:`fit_bands` narrows them to so many
+    robust standard ``deviations`` below and above a corpus's median ratio, but to no less than the
+    shares of that median in ``margins``. There is more room above, since names, numbers and links
+    raise the ratio of sound text. Each median rests on ``min_texts`` or more.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    bands: tuple[tuple[int, float, float], ...] = (
+    bands: Bands = (
         (64, 0.35, 1.00),
         (256, 0.30, 1.00),
         (512, 0.27, 0.88),
@@ -60,10 +79,47 @@ class QualityRules:
     chunk_bytes: int = 2_048
     max_odd_share: float = 0.25
     level: int = 3
+    deviations: tuple[float, float] = (4.0, 6.0)
+    margins: tuple[float, float] = (0.08, 0.16)
+    min_texts: int = 30
+
+
+def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> Bands:
+    """The ratios that are normal for each length, from all texts with acceptable word counts.
+
+    Copies count once, and the chunks of a text together count as one more text. Most of the corpus
+    must be prose, and scripts that compress very differently are best fitted apart. A corpus too
+    small for a median gets ``rules.bands``.
+    """
+    pools = _pools(_ratio_histogram(docs, rules), rules.min_texts * _TEXT_WEIGHT)
+    if not pools:
+        return rules.bands
+    scale = np.array([_median(at, weight) for at, _, weight in pools])
+    centre = _smoothed([_median(ratio, weight) for _, ratio, weight in pools])
+    spread = _smoothed(
+        [_median(abs(ratio - np.interp(at, scale, centre)), weight) for at, ratio, weight in pools]
+    )
+
+    lengths, floors, ceilings = np.array(rules.bands).T
+    outer = np.log2(lengths)
+    knots = np.union1d(outer, np.arange(0, max(outer[-1], scale[-1]) + 1, 1 / _LENGTH_STEPS))
+    middle = np.interp(knots, scale, centre)
+    deviation = _MAD_SCALE * np.interp(knots, scale, spread)
+    reach = np.maximum(np.outer(rules.deviations, deviation), np.outer(rules.margins, middle))
+    # Away from the lengths that the corpus has, the bands open towards the outer limits.
+    opening = 1 + abs(knots[:, None] - scale).min(axis=1)
+    below, above = opening * np.maximum(reach, _TABLE_BYTES / 2**knots)
+    lowest = np.maximum(middle - below, np.interp(knots, outer, floors))
+    highest = np.minimum(middle + above, np.interp(knots, outer, ceilings))
+    return tuple(zip((2**knots).tolist(), lowest.tolist(), highest.tolist()))
+
 
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), bands: Bands | None = None
+) -> DataFrame:
+    """Add each whole text's measures and the verdict on it. No text is shuffled.
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Add each whole text's measures and the verdict on it. Nothing is shuffled.
+    Without ``bands``, a first pass over all the documents finds them with :func:`fit_bands`.
 
     - ``n_words`` between ASCII white space, their ``word_chars``, and ``n_symbols`` (``#*$%&|<>``)
     - ``n_dup_lines``: lines with a word that equal an earlier line
@@ -75,10 +131,11 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     A null text counts as empty and so has too few words. A value exactly on a limit passes.
     """
+    bands = bands or fit_bands(docs, rules)
 
     @F.arrow_udf(from_arrow_type(_MEASURES))
     def measure(texts: pa.Array) -> pa.Array:
-        gauge = _Gauge(rules)
+        gauge = _Gauge(rules, bands)
         measured = [(*_counts(text), *gauge.read(text)) for text in values(texts)]
         return pa.array(measured, _MEASURES)
 
@@ -107,6 +164,56 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
 
 
+def _ratio_histogram(docs: DataFrame, rules: QualityRules) -> np.ndarray:
+    """Sorted rows of (log2 of the length, ratio, weight); the grid bounds how many there are."""
+
+    @F.arrow_udf("array<struct<length_step: long, ratio_step: long, weight: long>>")
+    def locate(texts: pa.Array) -> pa.Array:
+        gauge = _Gauge(rules, rules.bands)
+        cell = pa.struct([(name, pa.int64()) for name in ("length_step", "ratio_step", "weight")])
+        cells = [gauge.cells(text) if _words_pass(text, rules) else [] for text in values(texts)]
+        return pa.array(cells, pa.list_(cell))
+
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    histogram = (
+        docs.select(F.xxhash64(text).alias("version"), locate(text).alias("cells"))
+        .distinct()
+        .select(F.inline_outer("cells"))
+        .groupBy("length_step", "ratio_step")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    cells = sorted(tuple(cell) for cell in histogram.collect() if cell.weight)
+    return np.array(cells, float).reshape(-1, 3) / (_LENGTH_STEPS, _RATIO_STEPS, 1)
+
+
+def _pools(histogram: np.ndarray, least_weight: int) -> list[np.ndarray]:
+    """The histogram's columns in runs of lengths that each have the weight; none if it lacks it."""
+    _, counts = np.unique(histogram[:, 0], return_counts=True)
+    totals = np.cumsum(histogram[:, 2])
+    cuts, used = [], 0
+    for end in np.cumsum(counts):
+        if totals[end - 1] - used >= least_weight:
+            cuts.append(end)
+            used = totals[end - 1]
+    return [pool.T for pool in np.split(histogram, cuts[:-1])] if cuts else []
+
+
+def _median(numbers: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(numbers, 0.5, weights=weights, method="inverted_cdf")
+
+
+def _smoothed(numbers: list[float]) -> np.ndarray:
+    """Running medians: a trend stays, but near copies that flood one length do not set its band."""
+    reaches = (min(3, at, len(numbers) - 1 - at) for at in range(len(numbers)))
+    return np.array([np.median(numbers[at - by : at + by + 1]) for at, by in enumerate(reaches)])
+
+
+def _words_pass(text: bytes, rules: QualityRules) -> bool:
+    words = text.split()
+    enough = len(words) >= max(rules.min_words, 1)
+    return enough and 100 * _repeated_words(words) <= rules.max_repeat_percent * len(words)
+
+
 def _counts(text: bytes) -> tuple[int, ...]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
@@ -131,21 +238,33 @@ def _repeated_words(words: list[bytes]) -> int:
 class _Gauge:
     """Holds compression ratios against the bands."""
 
-    def __init__(self, rules: QualityRules):
+    def __init__(self, rules: QualityRules, bands: Bands):
         self._compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
         self._chunk = rules.chunk_bytes
-        lengths, self._lowest, self._highest = np.array(rules.bands).T
+        lengths, self._lowest, self._highest = np.array(bands).T
         self._scale = np.log(lengths)
 
     def read(self, text: bytes) -> tuple[float | None, ...]:
         """The text's ratio, its shares below and above the chunks' band, and its own band."""
         if not text:
             return None, 0.0, 0.0, None, None
-        parts = [text, *(text[at : at + self._chunk] for at in range(0, len(text), self._chunk))]
-        plain = np.array([len(part) for part in parts])
-        packed = np.array([len(self._compressor.compress(part)) for part in parts])
-        ratio = np.minimum((packed - _FRAME_BYTES) / plain, 1.0)
+        plain, ratio = self._ratios(text)
         lowest = np.interp(np.log(plain), self._scale, self._lowest)
         highest = np.interp(np.log(plain), self._scale, self._highest)
         below, above = (plain[1:] @ odd[1:] for odd in (ratio < lowest, ratio > highest))
         return ratio[0], below / len(text), above / len(text), lowest[0], highest[0]
+
+    def cells(self, text: bytes) -> list[tuple[int, int, int]]:
+        """Where the text and, if it has several, its chunks lie in the histogram, with weights."""
+        plain, ratio = self._ratios(text)
+        steps = np.rint([np.log2(plain) * _LENGTH_STEPS, ratio * _RATIO_STEPS]).astype(int)
+        weights = np.maximum(plain * _TEXT_WEIGHT // len(text), 1)
+        cells = list(zip(*steps.tolist(), weights.tolist()))
+        return cells if len(text) > self._chunk else cells[:1]
+
+    def _ratios(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes and ratios of the whole text and then of its chunks."""
+        parts = [text, *(text[at : at + self._chunk] for at in range(0, len(text), self._chunk))]
+        plain = np.array([len(part) for part in parts])
+        packed = np.array([len(self._compressor.compress(part)) for part in parts])
+        return plain, np.minimum((packed - _FRAME_BYTES) / plain, 1.0)

@@ -3,11 +3,12 @@
 import base64
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
 
-from allotra.llm.quality_rules import judge_quality
+from allotra.llm.quality_rules import QualityRules, fit_bands, judge_quality
 from tests.llm.corpus import by_id, documents, odd_rows, plan_of, prose
 from tests.support import records
 
@@ -71,6 +72,57 @@ def test_bands_reject_junk_and_keep_prose_of_any_length(verdicts, case):
     assert verdicts[case]["reject_reason"] == CASES[case][1]
 
 
+def clean_texts(count=600):
+    return [prose(seed, round(10 * 400 ** (seed / count))) for seed in range(count)]
+
+
+def subtle_junk():
+    """Junk that passes the word counts, made up for the test, with the reason to reject it."""
+    chance = random.Random(11)
+    keywords = prose(12, 60).split()
+    letters = " ".join("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(1_400))
+    spam = " ".join(chance.choices(keywords, k=1_500))
+    marked = (word + chance.choice(["***", "&&&"]) for word in prose(14, 1_000).split())
+    return {
+        spam: "repetitive",
+        " ".join(f"{word} {word}" for word in prose(13, 800).split()): "repetitive",
+        " ".join(marked): "repetitive",
+        letters: "incompressible",
+        f"{prose(15, 1_300)} {spam[:4_000]} {letters[:3_000]}": "odd_chunks",
+    }
+
+
+def reasons(spark, texts, **options):
+    found = by_id(judge_quality(documents(spark, list(enumerate(texts))), **options))
+    return [found[at]["reject_reason"] for at in range(len(texts))]
+
+
+def test_junk_stands_out_from_its_corpus_and_all_prose_stays(spark):
+    junk, clean = subtle_junk(), clean_texts()
+    assert reasons(spark, [*junk, *clean]) == [*junk.values(), *[None] * len(clean)]
+
+
+def test_floods_of_copies_and_near_copies_do_not_set_the_bands(spark):
+    # Doubled words, made up for the test.
+    doubled = " ".join(f"{word} {word}" for word in prose(16, 110).split())
+    flood = [f"{doubled} {number}" for number in range(700)] + [next(iter(subtle_junk()))] * 700
+    clean = clean_texts()
+    assert reasons(spark, flood + clean) == ["repetitive"] * len(flood) + [None] * len(clean)
+
+
+def test_a_few_texts_can_be_judged_by_the_bands_of_a_corpus(spark):
+    junk = subtle_junk()
+    assert fit_bands(documents(spark, list(enumerate(junk)))) == QualityRules().bands
+    bands = fit_bands(documents(spark, list(enumerate(clean_texts()))))
+    assert reasons(spark, [*junk, prose(17, 60_000)], bands=bands) == [*junk.values(), None]
+
+
+@pytest.mark.parametrize("usual", [12, 60, 300, 3_000])
+def test_prose_of_a_length_that_the_corpus_lacks_stays(spark, usual):
+    sizes = [*[usual] * 80, 10, 30, 100, 1_000, 30_000]
+    assert not any(reasons(spark, [prose(seed, size) for seed, size in enumerate(sizes)]))
+
+
 def test_filtering_measures_once_and_an_empty_table_stays_empty(spark):
     kept = judge_quality(documents(spark, [(1, "a")])).where("kept")
     assert plan_of(kept).count("ArrowEvalPython") == 1
