@@ -1,17 +1,23 @@
 """Notices by which common licenses are recognized."""
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording that stands for a license. A license may have several."""
+    """A wording that stands for a license. A license may have several.
+
+    Related licenses differ in a few words of a long notice. ``required`` is the phrase that tells
+    them apart, which a text must hold word for word.
+    """
 
     license: str
     text: str
+    required: str = ""
 
 
 # SPDX identifiers, with the short notices and the opening grants that the licenses prescribe.
-TEMPLATES = (
+_SHORT_NOTICES = (
     Template("AGPL-3.0", "Affero General Public License, version 3"),
     Template("Apache-2.0", "Apache License, Version 2.0"),
     Template(
@@ -34,18 +40,18 @@ TEMPLATES = (
     Template("CC-BY-NC-4.0", "CC BY-NC 4.0"),
     Template("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
     Template("CC-BY-ND-4.0", "CC BY-ND 4.0"),
+    Template("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
     Template("CC-BY-SA-4.0", "CC BY-SA 4.0"),
     Template("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
     Template("CC0-1.0", "CC0 1.0 Universal"),
     Template("GPL-2.0", "GNU General Public License, version 2"),
-    Template("GPL-2.0", "Free Software Foundation; either version 2"),
     Template("GPL-3.0", "GNU General Public License, version 3"),
-    Template("GPL-3.0", "Free Software Foundation, either version 3"),
     Template(
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with "
         "or without fee is hereby granted",
     ),
+    Template("LGPL-2.1", "Lesser General Public License, version 2.1", "version 2.1"),
     Template("LGPL-3.0", "Lesser General Public License, version 3"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     Template("MIT", "under the MIT License"),
@@ -58,3 +64,128 @@ TEMPLATES = (
     Template("MPL-2.0", "Mozilla Public License, v. 2.0"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution."
+)
+
+# Grants and conditions. Warranty disclaimers are alike in many licenses and often left out.
+_STANDARD_NOTICES = (
+    Template(
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
+        "file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache",
+    ),
+    Template("BSD-2-Clause", _BSD_CONDITIONS),
+    Template(
+        "BSD-3-Clause",
+        f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to endorse or promote products derived from this software "
+        "without specific prior written permission.",
+        "to endorse or promote products",
+    ),
+    Template(
+        "CC0-1.0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related "
+        "and neighboring rights to this software to the public domain worldwide.",
+    ),
+    Template("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    Template("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    Template(
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+        "or without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies.",
+        "with or without fee",
+    ),
+    Template(
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        'software and associated documentation files (the "Software"), to deal in the Software '
+        "without restriction, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions: The above copyright notice and this permission notice shall be included in "
+        "all copies or substantial portions of the Software.",
+    ),
+    Template(
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If "
+        "a copy of the MPL was not distributed with this file, You can obtain one at "
+        "https://mozilla.org/MPL/2.0/.",
+        "2.0",
+    ),
+    Template(
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free "
+        "to copy, modify, publish, use, compile, sell, or distribute this software, either in "
+        "source code form or as a compiled binary, for any purpose, commercial or "
+        "non-commercial, and by any means.",
+    ),
+)
+
+_GNU = (
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+)
+
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
+
+def _verbatim(license: str, text: str) -> Template:
+    return Template(license, text, text)
+
+
+def _gnu_notices() -> Iterator[Template]:
+    published = "as published by the Free Software Foundation"
+    for license, name, version in _GNU:
+        grant = f"{name} {published}, either version {version}"
+        yield Template(
+            license,
+            "This program is free software: you can redistribute it and/or modify it under the "
+            f"terms of the {grant} of the License, or (at your option) any later version.",
+            grant,
+        )
+        yield _verbatim(license, grant)
+        yield _verbatim(license, f"{name} {published}, version {version}")
+        yield _verbatim(license, f"{license.split('-')[0]} {published}, either version {version}")
+
+
+def _creative_commons_notices() -> Iterator[Template]:
+    for code, terms in _CREATIVE_COMMONS.items():
+        license, name = f"CC-{code}-4.0", f"Creative Commons {terms}"
+        address = f"creativecommons.org/licenses/{code.lower()}/4.0"
+        yield Template(
+            license,
+            f"This work is licensed under the {name} 4.0 International License. To view a copy of "
+            f"this license, visit https://{address}/",
+            f"{name} 4.0",
+        )
+        yield _verbatim(license, f"{name} License 4.0")
+        yield _verbatim(license, f"{terms} 4.0 International")
+        yield _verbatim(license, address)
+
+
+def _spdx_lines(notices: Iterable[Template]) -> Iterator[Template]:
+    for license in sorted({notice.license for notice in notices}):
+        yield _verbatim(license, f"SPDX-License-Identifier: {license}")
+
+
+_NOTICES = (*_SHORT_NOTICES, *_STANDARD_NOTICES, *_gnu_notices(), *_creative_commons_notices())
+TEMPLATES = (*_NOTICES, *_spdx_lines(_NOTICES))

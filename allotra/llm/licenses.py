@@ -35,9 +35,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``, the sorted licenses whose notice a text holds, and ``license_matches``.
 
-    A template matches if the text has at least ``min_containment`` of its three-word shingles;
-    case and punctuation are ignored. Each match names the license, the template's index and the
-    exact containment. No match is false, and a true one is missed with at most ``miss_chance``.
+    A template matches if the text has at least ``min_containment`` of its three-word shingles
+    and all of its ``required`` phrase; case and punctuation are ignored. Each match names the
+    license, the template's index and the exact containment. No match is false, and a true one is
+    missed with at most ``miss_chance``.
 
     A null or empty text gets empty lists. A template needs at least three words.
     """
@@ -51,6 +52,7 @@ def scan_licenses(
 
     carried = Carried(docs, "doc_id", "text")
     keyed = carried.table.withColumn("doc", doc_key())
+    template = F.struct("license", "template_no", "shingles", "required")
     candidates = stage(
         _window_bands(keyed, bands)
         .join(lookup_table(_template_bands(known, bands)), "band")
@@ -58,7 +60,7 @@ def scan_licenses(
         .distinct()
         .join(known, "template_no")
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("license", "template_no", "shingles")).alias("candidates")),
+        .agg(F.collect_list(template).alias("candidates")),
         "license-candidates",
     )
     verified = F.when(F.isnotnull("candidates"), _verified(min_containment))
@@ -81,8 +83,14 @@ def bands_needed(template_sizes: Iterable[int], min_containment: float, miss_cha
     return math.ceil(math.log(miss_chance) / math.log1p(-per_band))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _words(text: Column | str = "text") -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _spaced(words: Column) -> Column:
+    """The words with a space on either side of each; one space if there are none."""
+    edge = F.array(F.lit(""))
+    return F.array_join(F.concat(edge, words, edge), " ")
 
 
 def _shingles() -> Column:
@@ -100,10 +108,14 @@ def _shingles() -> Column:
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     if not templates:
         raise ValueError("there must be at least one template")
-    licenses, texts = (F.lit(list(column)) for column in zip(*templates))
+    columns = zip(*(Template(*template) for template in templates))
+    licenses, texts, phrases = (F.lit(list(column)) for column in columns)
     listed = spark.range(1).select(F.posexplode(texts).alias("template_no", "text"))
     license_name = licenses[F.col("template_no")].alias("license")
-    return lookup_table(listed.select("template_no", license_name, _shingles().alias("shingles")))
+    required = _spaced(_words(phrases[F.col("template_no")])).alias("required")
+    return lookup_table(
+        listed.select("template_no", license_name, _shingles().alias("shingles"), required)
+    )
 
 
 def _seeds(bands: int) -> Column:
@@ -152,6 +164,9 @@ def _window_bands(keyed: DataFrame, bands: int) -> DataFrame:
 def _verified(min_containment: float) -> Column:
     """The candidates that the text contains, measured on the shingles themselves."""
 
+    def with_phrase(text: Column) -> Column:
+        return F.filter("candidates", lambda template: text.contains(template["required"]))
+
     def measured(shingles: Column) -> Column:
         def match(template: Column) -> Column:
             shared = F.size(F.array_intersect(shingles, template["shingles"]))
@@ -161,7 +176,7 @@ def _verified(min_containment: float) -> Column:
                 (shared / F.size(template["shingles"])).alias("containment"),
             )
 
-        return F.transform("candidates", match)
+        return F.transform(let(_spaced(_words()), with_phrase), match)
 
     matches = let(_shingles(), measured)
     return F.sort_array(F.filter(matches, lambda match: match["containment"] >= min_containment))

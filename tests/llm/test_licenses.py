@@ -1,6 +1,7 @@
 """License scans against a direct comparison of every text with every template."""
 
 import re
+from functools import cache
 
 import pytest
 
@@ -21,9 +22,59 @@ NOTICES = {
     "All seats reserved, all rights waived.": [],
 }
 
+AGPL_HEADER = """
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU Affero General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU Affero General Public License for more details.
+"""
+LGPL_HEADER = """
+ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+"""
+GPL_HEADER = """
+;; GNU Emacs is free software: you can redistribute it and/or modify
+;; it under the terms of the GNU General Public License as published by
+;; the Free Software Foundation, either version 3 of the License, or
+;; (at your option) any later version.
+"""
+HEADERS = {
+    AGPL_HEADER: ["AGPL-3.0"],
+    LGPL_HEADER: ["LGPL-2.1"],
+    LGPL_HEADER.replace("2.1", "3"): ["LGPL-3.0"],
+    GPL_HEADER: ["GPL-3.0"],
+    GPL_HEADER.replace("3", "2"): ["GPL-2.0"],
+    GPL_HEADER + LGPL_HEADER: ["GPL-3.0", "LGPL-2.1"],
+    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0; additional "
+    "terms may apply.": ["CC-BY-SA-4.0"],
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International "
+    "License.": ["CC-BY-ND-4.0"],
+    "// SPDX-License-Identifier: MIT": ["MIT"],
+    "/* SPDX-License-Identifier: GPL-2.0-or-later */": ["GPL-2.0"],
+    "# SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+    "# SPDX-License-Identifier: CC-BY-NC-SA-4.0": [],
+}
+
+
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
 
+def holds(text, phrase):
+    words, wanted = words_of(text), words_of(phrase)
+    return any(words[at : at + len(wanted)] == wanted for at in range(len(words)))
+
+
+@cache
 def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
+    words = words_of(text)
     return set(zip(words, words[1:], words[2:]))
 
 
@@ -31,16 +82,17 @@ def expected_matches(text, least=0.8):
     found = shingles(text)
     measured = (
         (license, number, len(found & shingles(wording)) / len(shingles(wording)))
-        for number, (license, wording) in enumerate(TEMPLATES)
+        for number, (license, wording, _) in enumerate(TEMPLATES)
     )
-    return sorted(match for match in measured if match[2] >= least)
+    contained = (match for match in measured if match[2] >= least)
+    return sorted(match for match in contained if holds(text, TEMPLATES[match[1]].required))
 
 
 def test_matches_equal_a_direct_comparison_wherever_a_notice_lies(spark):
     texts = [*NOTICES, prose(1, 30_000) + " all rights reserved"]
     for number, template in enumerate(TEMPLATES):
         texts += [f"{prose(number, lead)} {template.text} {prose(lead, 9)}" for lead in range(7)]
-        texts += [edited(template.text, seed, 1 + seed % 2) for seed in range(4)]
+        texts += [edited(template.text.replace("/", "/ "), seed, 1 + seed % 2) for seed in range(4)]
     rows = [*enumerate(texts), *odd_rows()]
     scanned = scan_licenses(documents(spark, rows, licenses="mine", doc="also mine"))
     found = records(scanned)
@@ -54,6 +106,11 @@ def test_matches_equal_a_direct_comparison_wherever_a_notice_lies(spark):
     assert any(m["containment"] < 1 for row in found for m in row["license_matches"])
 
 
+def test_real_headers_name_their_own_license_and_no_related_one(spark):
+    found = records(scan_licenses(documents(spark, list(enumerate(HEADERS)))))
+    assert {row["text"]: row["licenses"] for row in found} == HEADERS
+
+
 def test_bands_are_set_by_the_hardest_template():
     bands = bands_needed([1, 40], 0.8, 1e-6)
     assert (1 - 1 / WINDOW) ** bands <= 1e-6 < (1 - 1 / WINDOW) ** (bands - 1)
