@@ -1,8 +1,8 @@
 """A tree of what a page shows, with the tags that HTML lets authors leave out put back in."""
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
-from itertools import islice
 from typing import NamedTuple
 
 # Element categories of the HTML standard.
@@ -69,7 +69,10 @@ class _TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.open = [Element("body", {}, {}, [])]
+        # An element that ends before those inside it leaves None, so that positions stay valid.
+        self.open: list[Element | None] = [Element("body", {}, {}, [])]
+        self._positions: dict[str, list[int]] = defaultdict(list)
+        self._depth = 1
         self._rules: dict[str, dict] = {}
 
     def handle_starttag(self, tag, attrs):
@@ -86,10 +89,12 @@ class _TreeBuilder(HTMLParser):
         element = Element(tag, attributes, self._style(tag, attributes, parent), [])
         if _is_shown(element, parent):
             parent.children.append(element)
-            if len(self.open) >= _MAX_DEPTH:
+            if self._depth >= _MAX_DEPTH:
                 element = element._replace(children=parent.children)
         if tag not in _VOID:
+            self._positions[tag].append(len(self.open))
             self.open.append(element)
+            self._depth += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -98,15 +103,15 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag):
         scope = _TABLE_SCOPE if tag in _TABLE_PARTS or tag == "table" else _SCOPE
-        depth = self._find(HEADINGS if tag in HEADINGS else {tag}, scope)
-        if depth is None:
+        position = self._find(HEADINGS if tag in HEADINGS else {tag}, scope)
+        if position is None:
             if tag in ("br", "p"):
                 self.open[-1].children.append(Element(tag, {}, {}, []))
         elif tag in ("a", "b", "code", "em", "font", "i", "s", "small", "strong", "u"):
             # Misnested formatting ends without ending the elements that were opened inside it.
-            del self.open[depth]
+            self._end(position)
         else:
-            del self.open[depth:]
+            self._end_from(position)
 
     def handle_data(self, data):
         parent = self.open[-1]
@@ -116,17 +121,31 @@ class _TreeBuilder(HTMLParser):
             parent.children.append(data)
 
     def _find(self, tags, scope) -> int | None:
-        """How deep the innermost open element of these tags lies, if it is in scope."""
-        for above, element in enumerate(islice(reversed(self.open), _MAX_DEPTH), 1):
-            if element.tag in tags and above < len(self.open):
-                return len(self.open) - above
-            if element.tag in scope:
-                break
+        """The position of the innermost open element of these tags, if it is in scope."""
+        position = self._innermost(tags)
+        if position and (position == len(self.open) - 1 or position >= self._innermost(scope)):
+            return position
         return None
 
+    def _innermost(self, tags) -> int:
+        """The last position that holds one of these tags; 0, the body's, if none is open."""
+        return max((found[-1] for tag in tags if (found := self._positions.get(tag))), default=0)
+
     def _close(self, tags, scope) -> None:
-        while (depth := self._find(tags, scope)) is not None:
-            del self.open[depth:]
+        while (position := self._find(tags, scope)) is not None:
+            self._end_from(position)
+
+    def _end(self, position: int) -> None:
+        """End one element, which must be the innermost of its tag."""
+        self._positions[self.open[position].tag].pop()
+        self.open[position] = None
+        self._depth -= 1
+        while self.open[-1] is None:
+            self.open.pop()
+
+    def _end_from(self, position: int) -> None:
+        while len(self.open) > position:
+            self._end(len(self.open) - 1)
 
     def _style(self, tag: str, attributes: dict, parent: Element) -> dict:
         """Inherited values, then rules by tag, class and id, then the element's own style."""

@@ -63,6 +63,16 @@ def test_endless_nesting_keeps_its_text(opening):
     assert rendered(f"{opening}w " * 1500).count("w") == 1500
 
 
+@pytest.mark.parametrize("unclosed", [1, 127, 128, 20_000])
+def test_an_element_ends_however_many_unclosed_tags_it_holds(unclosed):
+    spans = "<span>" * unclosed
+    assert rendered(f"<div hidden>{spans}a</div><p>text") == "text"
+    assert rendered(f"<p hidden>{spans}a<p>text") == "text"
+    assert rendered(f"<ul><li hidden>{spans}a<li>text</ul>") == "- text"
+    assert rendered(f"<b><div hidden>{spans}</b>a{'</q>' * unclosed}</div>text") == "text"
+    assert rendered(f"<div hidden><table><td>{spans}</div>a</table>b</div>text") == "text"
+
+
 def test_tables_of_odd_pages(spark):
     schema = "page_id long, html string, text string"
     long = prose(1, 50_000)
