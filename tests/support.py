@@ -107,6 +107,31 @@ def tuples(table, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def shuffles(table) -> list[tuple[str, int]]:
+    """Compute a DataFrame, and list the columns and the number of rows of each of its shuffles."""
+
+    def below(node):
+        name = node.getClass().getSimpleName()
+        if name == "ShuffleExchangeExec":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            yield node.schema().catalogString(), written
+        elif name == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        for at in range(node.children().size()):
+            yield from below(node.children().apply(at))
+
+    fresh = table.select("*")
+    fresh.collect()
+    return list(below(fresh._jdf.queryExecution().executedPlan()))
+
+
+def shuffled_rows(table) -> int:
+    """How many rows with text, as opposed to bare numbers, computing a DataFrame shuffles."""
+    return sum(rows for columns, rows in shuffles(table) if ":string" in columns)
+
+
 def columns_of(table) -> str:
     """A DataFrame's names and types, in order."""
     return ", ".join(map(" ".join, table.dtypes))
