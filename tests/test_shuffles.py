@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from allotra.operators import sieve
+from allotra import staging
+from allotra.operators import coverage, sieve
+from allotra.plans.assignment import run_waves
 from allotra.sources.upserts import UpsertTable
-from tests.support import contract, office, shuffled_rows, tuples
+from tests.support import contract, input_table, office, shuffled_rows, tuples
 
 # Parties with one contract each; then one that no office covers and one that nobody serves.
 BOOK = [
@@ -23,6 +25,12 @@ def no_automatic_broadcasts(setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture(scope="module")
+def waves(spark):
+    tables = {"contract_base": BOOK, "legacy_history": [], "office_eligibility": OFFICES}
+    return run_waves(*(input_table(spark, name, rows) for name, rows in tables.items()))
+
+
 @pytest.mark.parametrize("words", [1, sieve.BITMAP_WORDS])
 def test_sifting_loses_no_row_however_full_the_bitmap(spark, monkeypatch, words):
     monkeypatch.setattr(sieve, "BITMAP_WORDS", words)
@@ -43,3 +51,10 @@ def test_reading_an_upserted_table_moves_only_changed_rows(spark, tmp_path):
     assert counts == [("first", 980), ("second", 18), ("third", 2)]
     assert tuples(table.read(among=spark.range(1).selectExpr("5 AS key"))) == [(5, "second")]
     assert shuffled_rows(table.read()) < 30
+
+
+def test_more_parties_are_ranked_by_more_tasks(waves, monkeypatch):
+    monkeypatch.setattr(staging, "ROWS_PER_TASK", 20)
+    inputs = waves.allocation.inputs
+    ranked = coverage.rank_offices(inputs.contracts, inputs.eligibility)
+    assert max(tuples(ranked.groupBy(F.spark_partition_id()).count(), "count")) < (50,)
