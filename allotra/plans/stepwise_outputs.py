@@ -3,17 +3,16 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from allotra import labels
 from allotra.functions.names import clear_of, quoted
-from allotra.keys import GROUP, MARKET, WITH_OPERATOR
+from allotra.keys import GROUP, MARKET
 from allotra.operators.lots import attach_lots, party_holder
 from allotra.operators.skew import sort_and_number
 from allotra.plans import outputs
 from allotra.plans.outputs import RunOutputs, append_columns, unpack
-from allotra.plans.stepwise_run import Placement, StepwiseInputs
+from allotra.plans.stepwise_run import Placement, StepwiseInputs, decided_contracts
 from allotra.staging import concurrently, lookup_table, stage
 
 _RULES = ("final_rule", "sub_rule", "source_rule")
@@ -100,10 +99,7 @@ class StepwiseReports:
 
     @cached_property
     def _outcomes(self) -> DataFrame:
-        contracts = self.placement.contracts
-        further = self.inputs.contracts.drop(*set(WITH_OPERATOR) - {"contract_id"})
-        if further.columns != ["contract_id"]:
-            contracts = contracts.join(further, "contract_id")
+        contracts = decided_contracts(self.inputs, self.placement)
         names = self.shares.groupBy(*MARKET, F.col("office_code").alias("_office_code")).agg(
             F.max_by("office_name", "tracker_flag").alias("_office_name")
         )

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from allotra import staging
+from allotra import run_stepwise, staging
 from allotra.operators import coverage, sieve
 from allotra.plans.assignment import run_waves
 from allotra.sources.upserts import UpsertTable
@@ -31,6 +31,18 @@ def waves(spark):
     return run_waves(*(input_table(spark, name, rows) for name, rows in tables.items()))
 
 
+@pytest.fixture(scope="module")
+def stepwise(spark):
+    tables = {
+        "contract_base": BOOK,
+        "legacy_history": [],
+        "valid_offices": OFFICES,
+        "shares_tracked": OFFICES[::2],
+        "shares_untracked": OFFICES[1:2],
+    }
+    return run_stepwise(*(input_table(spark, name, rows) for name, rows in tables.items()))
+
+
 @pytest.mark.parametrize("words", [1, sieve.BITMAP_WORDS])
 def test_sifting_loses_no_row_however_full_the_bitmap(spark, monkeypatch, words):
     monkeypatch.setattr(sieve, "BITMAP_WORDS", words)
@@ -58,3 +70,8 @@ def test_more_parties_are_ranked_by_more_tasks(waves, monkeypatch):
     inputs = waves.allocation.inputs
     ranked = coverage.rank_offices(inputs.contracts, inputs.eligibility)
     assert max(tuples(ranked.groupBy(F.spark_partition_id()).count(), "count")) < (50,)
+
+
+def test_the_stepwise_result_moves_only_parties_that_had_a_turn(stepwise):
+    assert stepwise.result().count() == len(BOOK) - 1
+    assert shuffled_rows(stepwise.result()) < 20
