@@ -7,7 +7,7 @@ from allotra import run_stepwise, staging
 from allotra.operators import coverage, sieve
 from allotra.plans.assignment import run_waves
 from allotra.sources.upserts import UpsertTable
-from tests.support import contract, input_table, office, shuffled_rows, tuples
+from tests.support import contract, input_table, office, shuffled_rows, shuffles, tuples
 
 # Parties with one contract each; then one that no office covers and one that nobody serves.
 BOOK = [
@@ -75,3 +75,10 @@ def test_more_parties_are_ranked_by_more_tasks(waves, monkeypatch):
 def test_the_stepwise_result_moves_only_parties_that_had_a_turn(stepwise):
     assert stepwise.result().count() == len(BOOK) - 1
     assert shuffled_rows(stepwise.result()) < 20
+
+
+def test_lists_of_offices_are_looked_up_after_the_shuffle(stepwise):
+    options = coverage.common_offices(stepwise.inputs.lots, stepwise.inputs.standing)
+    assert [kinds for kinds, rows in shuffles(options) if rows > 100] == [
+        stepwise.inputs.lots.schema.simpleString()
+    ]
