@@ -1,11 +1,17 @@
 """Steps that concern a few contracts must not move, or compute again, all the others."""
 
+import itertools
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from allotra import run_stepwise, staging
+from allotra.keys import GROUP
 from allotra.operators import coverage, sieve
+from allotra.operators.contracts import clean_contracts
 from allotra.plans.assignment import run_waves
+from allotra.plans.records import ContractBook
 from allotra.sources.upserts import UpsertTable
 from tests.support import contract, input_table, office, shuffled_rows, shuffles, tuples
 
@@ -72,6 +78,14 @@ def test_more_parties_are_ranked_by_more_tasks(waves, monkeypatch):
     assert max(tuples(ranked.groupBy(F.spark_partition_id()).count(), "count")) < (50,)
 
 
+def test_the_book_keeps_the_contracts_of_a_cell_together(spark, tmp_path):
+    contracts = clean_contracts(input_table(spark, "contract_base", BOOK))
+    ContractBook(spark, str(tmp_path)).create(contracts)
+    bucket = pq.ParquetFile(next(tmp_path.rglob("part-*.parquet")))
+    kinds = [tuple(row.values()) for row in bucket.read([*GROUP, "origin_code"]).to_pylist()]
+    assert len(list(itertools.groupby(kinds))) == len(set(kinds))
+
+
 def test_the_stepwise_result_moves_only_parties_that_had_a_turn(stepwise):
     assert stepwise.result().count() == len(BOOK) - 1
     assert shuffled_rows(stepwise.result()) < 20
