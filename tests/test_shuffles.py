@@ -1,6 +1,7 @@
 """Steps that concern a few contracts must not move, or compute again, all the others."""
 
 import itertools
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from allotra import run_stepwise, staging
 from allotra.keys import GROUP
 from allotra.operators import coverage, sieve
-from allotra.operators.contracts import clean_contracts
+from allotra.operators.contracts import clean_contracts, stage_contracts
 from allotra.plans.assignment import run_waves
 from allotra.plans.records import ContractBook
 from allotra.sources.upserts import UpsertTable
@@ -78,6 +79,14 @@ def test_more_parties_are_ranked_by_more_tasks(waves, monkeypatch):
     assert max(tuples(ranked.groupBy(F.spark_partition_id()).count(), "count")) < (50,)
 
 
+def test_stored_contracts_are_clustered_and_compressed(spark):
+    stored = stage_contracts(input_table(spark, "contract_base", BOOK).coalesce(1))
+    (file,) = (pq.ParquetFile(urlparse(path).path) for path in stored.inputFiles())
+    kinds = [tuple(row.values()) for row in file.read([*GROUP, "origin_code"]).to_pylist()]
+    assert len(list(itertools.groupby(kinds))) == len(set(kinds))
+    assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_the_book_keeps_the_contracts_of_a_cell_together(spark, tmp_path):
     contracts = clean_contracts(input_table(spark, "contract_base", BOOK))
     ContractBook(spark, str(tmp_path)).create(contracts)
