@@ -79,6 +79,13 @@ def test_more_parties_are_ranked_by_more_tasks(waves, monkeypatch):
     assert max(tuples(ranked.groupBy(F.spark_partition_id()).count(), "count")) < (50,)
 
 
+def test_cleaning_moves_only_the_rows_of_repeated_ids(spark):
+    raw = input_table(spark, "contract_base", [*BOOK, contract(" 7", "a"), contract(None, "b")])
+    cleaned = tuples(clean_contracts(raw), "contract_id", "party_id")
+    assert len(cleaned) == len(BOOK) and ("7", "a") in cleaned
+    assert shuffled_rows(clean_contracts(raw)) <= 2
+
+
 def test_stored_contracts_are_clustered_and_compressed(spark):
     stored = stage_contracts(input_table(spark, "contract_base", BOOK).coalesce(1))
     (file,) = (pq.ParquetFile(urlparse(path).path) for path in stored.inputFiles())
