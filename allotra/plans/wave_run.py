@@ -183,9 +183,12 @@ def anchor_untracked(
     """Stage 2: untracked contracts follow the office that took their party's tracked ones."""
     (tracked,) = earlier
     untracked = inputs.lots.where(f"tracker_flag = {UNTRACKED}")
-    anchors = main_offices(tracked.placed.repartition("holder"), "holder")
-    offered = offers.anchor_offers(untracked, anchors)
-    return _labelled(admit_waves(offered, tracked.free), labels.CONCENTRATION, labels.ANCHORED)
+    # A holder's only lot can neither follow another nor be followed.
+    has_others = F.expr("contracts < party_contracts")
+    anchors = main_offices(tracked.placed.where(has_others).repartition("holder"), "holder")
+    offered = offers.anchor_offers(untracked.where(has_others), anchors)
+    result = _labelled(admit_waves(offered, tracked.free), labels.CONCENTRATION, labels.ANCHORED)
+    return result._replace(unplaced=result.unplaced.unionByName(untracked.where(~has_others)))
 
 
 def concentrate_untracked(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from allotra import run_stepwise, staging
 from allotra.keys import GROUP
-from allotra.operators import coverage, sieve
+from allotra.operators import admission, coverage, sieve
 from allotra.operators.contracts import clean_contracts, stage_contracts
+from allotra.plans import wave_run
 from allotra.plans.assignment import run_waves
 from allotra.plans.records import ContractBook
 from allotra.sources.upserts import UpsertTable
@@ -112,3 +113,17 @@ def test_lists_of_offices_are_looked_up_after_the_shuffle(stepwise):
     assert [kinds for kinds, rows in shuffles(options) if rows > 100] == [
         stepwise.inputs.lots.schema.simpleString()
     ]
+
+
+def test_only_parties_with_several_lots_queue_for_an_anchor(waves, monkeypatch):
+    queued = []
+
+    def admit(lots, free):
+        queued.extend(tuples(lots, "holder"))
+        return admission.admit_waves(lots, free)
+
+    monkeypatch.setattr(wave_run, "admit_waves", admit)
+    run = waves.allocation
+    result = wave_run.anchor_untracked(run.inputs, waves.params, run.stages[:1])
+    assert queued == [("psplit",)]
+    assert (result.placed.count(), result.unplaced.count()) == (1, 200)
