@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from allotra import labels
 from allotra.functions.names import clear_of, quoted
 from allotra.keys import GROUP, MARKET
-from allotra.operators.lots import attach_lots, party_holder
+from allotra.operators.lots import attach_lots, party_holder, sift_holders
 from allotra.operators.skew import sort_and_number
 from allotra.plans import outputs
 from allotra.plans.outputs import RunOutputs, append_columns, unpack
@@ -77,17 +78,17 @@ class StepwiseReports:
     def dispersed(self) -> DataFrame:
         """The result rows of parties placed with two or more offices."""
         held = (
-            self.result()
-            .where("party_id IS NOT NULL")
-            .groupBy(party_holder().alias("holder"), F.col("dest_code").alias("office_code"))
+            self.placement.contracts.dropna(subset=["party_id", "_office_code"])
+            .groupBy(party_holder().alias("holder"), F.col("_office_code").alias("office_code"))
             .agg(F.count("*").alias("contracts"))
         )
-        split = (
+        split = stage(
             outputs.with_party_spread(held)
             .where("party_in_office < party_total")
-            .withColumnRenamed("office_code", "dest_code")
+            .withColumnRenamed("office_code", "dest_code"),
+            "split-parties",
         )
-        listed = attach_lots(self.result(), stage(split, "split-parties"), ["dest_code"])
+        listed = attach_lots(sift_holders(self.result(), split).possible, split, ["dest_code"])
         spread = unpack("_lot", ["party_total", "party_in_office"])
         return append_columns(listed, spread).drop("_lot")
 

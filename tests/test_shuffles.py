@@ -108,6 +108,12 @@ def test_the_stepwise_result_moves_only_parties_that_had_a_turn(stepwise):
     assert shuffled_rows(stepwise.result()) < 20
 
 
+def test_only_split_parties_are_moved_to_be_listed(stepwise):
+    listed = stepwise.dispersed()
+    assert tuples(listed, "contract_id") == [("split-1",), ("split-2",), ("split-3",)]
+    assert shuffled_rows(listed) < 20
+
+
 def test_lists_of_offices_are_looked_up_after_the_shuffle(stepwise):
     options = coverage.common_offices(stepwise.inputs.lots, stepwise.inputs.standing)
     assert [kinds for kinds, rows in shuffles(options) if rows > 100] == [
