@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from allotra import labels
 from allotra.keys import CONTRACT, GROUP
 from allotra.operators.coverage import with_covering
-from allotra.operators.lots import IS_PARTY, attach_lots, in_blocks, lots_of, with_legacy
-from allotra.staging import stage
+from allotra.operators.lots import IS_PARTY, attach_lots, holder_block, lots_of, with_legacy
+from allotra.staging import stage, tasks_for
 
 LEGACY_PRIORITY = 0
 FALLBACK_PRIORITY = 999
@@ -21,8 +21,10 @@ def ranked_lots(
     contracts: DataFrame, legacy: DataFrame, eligibility: DataFrame, *split_by: str
 ) -> DataFrame:
     """The contracts as lots in blocks, with all that concentration asks about their holders."""
-    lots = with_covering(lots_of(contracts, *split_by), eligibility)
-    return in_blocks(with_legacy(lots, legacy))
+    rows = contracts.count()
+    tasks = tasks_for(contracts.sparkSession, rows)
+    lots = with_covering(lots_of(contracts, *split_by).repartition(tasks, "holder"), eligibility)
+    return with_legacy(lots, legacy).withColumn("block", holder_block(contracts, rows))
 
 
 def ranked_offers(lots: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from allotra import run_stepwise, staging
 from allotra.keys import GROUP
-from allotra.operators import admission, coverage, sieve
+from allotra.operators import admission, coverage, offers, sieve
 from allotra.operators.contracts import clean_contracts, stage_contracts
+from allotra.operators.lots import lots_of
 from allotra.plans import wave_run
 from allotra.plans.assignment import run_waves
 from allotra.plans.records import ContractBook
@@ -121,6 +122,16 @@ def test_lists_of_offices_are_looked_up_after_the_shuffle(stepwise):
     ]
 
 
+def test_lots_are_ranked_and_cut_into_blocks_in_one_further_shuffle(spark, waves, monkeypatch):
+    monkeypatch.setattr(staging, "ROWS_PER_TASK", 40)
+    inputs = waves.allocation.inputs
+    legacy = input_table(spark, "legacy_history", [])
+    lots = offers.ranked_lots(inputs.contracts, legacy, inputs.eligibility)
+    blocks = [block for _, block in tuples(lots, "holder", "block")]
+    assert blocks == sorted(blocks) and len(set(blocks)) > 10
+    assert shuffled_rows(lots) < 2.1 * lots_of(inputs.contracts).count()
+
+
 def test_only_parties_with_several_lots_queue_for_an_anchor(waves, monkeypatch):
     queued = []
 
