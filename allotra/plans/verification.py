@@ -9,7 +9,7 @@ from allotra import labels
 from allotra.keys import CELL, GROUP
 from allotra.operators.quotas import cell_counts
 from allotra.sources.publishing import publish, read_published
-from allotra.staging import stage_with, union_all
+from allotra.staging import lookup_table, stage, stage_with, union_all
 
 
 class Verdict(NamedTuple):
@@ -77,15 +77,19 @@ def _checks(run: dict[str, DataFrame], contracts: DataFrame, quotas: DataFrame)
         ).alias("concentrated"),
     )
     pending = run["pending"].selectExpr("contract_id", "true AS pending").distinct()
-    traced = contracts.select("contract_id", "party_id", "tracker_flag").join(
-        placed, "contract_id", "left"
+    given = contracts.selectExpr("contract_id", "party_id", "tracker_flag", "true AS given")
+    fates = stage(
+        given.join(pending, "contract_id", "left").join(placed, "contract_id", "full"), "fates"
     )
-    holdings = cell_counts(result, "office_code")
+    traced = fates.where("given")
+    holdings = lookup_table(cell_counts(result, "office_code"))
     active = quotas.selectExpr(*CELL, "true AS ok")
 
     return {
-        "one_destination": placed.selectExpr("contract_id", "result_rows", "result_rows = 1 AS ok"),
-        "complete": traced.join(pending, "contract_id", "left").selectExpr(
+        "one_destination": fates.where("result_rows IS NOT NULL").selectExpr(
+            "contract_id", "result_rows", "result_rows = 1 AS ok"
+        ),
+        "complete": traced.selectExpr(
             "contract_id", "result_rows", "pending", "isnull(result_rows) != isnull(pending) AS ok"
         ),
         "within_quota": quotas.join(holdings, list(CELL), "left").selectExpr(

@@ -12,7 +12,7 @@ from allotra.keys import GROUP
 from allotra.operators import admission, coverage, offers, sieve
 from allotra.operators.contracts import clean_contracts, stage_contracts
 from allotra.operators.lots import lots_of
-from allotra.plans import wave_run
+from allotra.plans import verification, wave_run
 from allotra.plans.assignment import run_waves
 from allotra.plans.records import ContractBook
 from allotra.sources.upserts import UpsertTable
@@ -144,3 +144,12 @@ def test_only_parties_with_several_lots_queue_for_an_anchor(waves, monkeypatch):
     result = wave_run.anchor_untracked(run.inputs, waves.params, run.stages[:1])
     assert queued == [("psplit",)]
     assert (result.placed.count(), result.unplaced.count()) == (1, 200)
+
+
+def test_the_checks_of_a_run_share_one_trace_of_its_contracts(waves):
+    inputs = waves.allocation.inputs
+    tables = {"result": waves.result(), "pending": waves.pending(), "summary": waves.summary()}
+    run = {name: staging.stage(table, name) for name, table in tables.items()}
+    checks = verification._checks(run, inputs.contracts, inputs.quotas)
+    assert checks["complete"].where("ok").count() == len(BOOK)
+    assert shuffled_rows(checks["one_destination"]) == shuffled_rows(checks["complete"]) == 0
