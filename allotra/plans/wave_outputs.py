@@ -39,7 +39,7 @@ class WaveReports:
             self.result(),
             self.audit(),
             self.summary(),
-            self.pending(),
+            _with_reason(self._outcomes.where("_lot.dest_code IS NULL").drop("_lot")),
             self.unmapped_groups(),
             self.dispersed(),
             self.export(),
@@ -83,8 +83,7 @@ class WaveReports:
 
     def pending(self) -> DataFrame:
         """The contracts that no stage placed."""
-        unplaced = self._outcomes.where("_lot.dest_code IS NULL").drop("_lot")
-        return append_columns(unplaced, {"reason": F.lit(labels.QUOTA_REACHED)})
+        return _with_reason(self.allocation.pending())
 
     def unmapped_groups(self) -> DataFrame:
         """The markets with contracts that the office tables do not mention."""
@@ -114,3 +113,7 @@ class WaveReports:
     def _placed(self) -> DataFrame:
         placed = self._outcomes.where("_lot.dest_code IS NOT NULL")
         return append_columns(placed, self.allocation.placement | self.stamps)
+
+
+def _with_reason(pending: DataFrame) -> DataFrame:
+    return append_columns(pending, {"reason": F.lit(labels.QUOTA_REACHED)})

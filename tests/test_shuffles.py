@@ -153,3 +153,8 @@ def test_the_checks_of_a_run_share_one_trace_of_its_contracts(waves):
     checks = verification._checks(run, inputs.contracts, inputs.quotas)
     assert checks["complete"].where("ok").count() == len(BOOK)
     assert shuffled_rows(checks["one_destination"]) == shuffled_rows(checks["complete"]) == 0
+
+
+def test_only_pending_contracts_are_moved_to_be_listed(waves):
+    assert tuples(waves.pending(), "contract_id") == [("unserved",)]
+    assert shuffled_rows(waves.pending()) < 20
