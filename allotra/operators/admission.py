@@ -13,11 +13,12 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from allotra.functions.names import clear_of, quoted
 from allotra.keys import CELL, CONTRACT, GROUP
-from allotra.operators.lots import attach_lots, contract_holder, in_blocks, lots_of
+from allotra.operators.lots import attach_lots, contract_holder, holder_block, lots_of
 from allotra.operators.quotas import cell_sums, debit
 from allotra.operators.skew import join_null_safe, number_rows
 from allotra.staging import (
@@ -26,6 +27,7 @@ from allotra.staging import (
     loop_session,
     new_folder,
     stage,
+    stage_with,
     store_with,
     union_all,
 )
@@ -185,8 +187,10 @@ def admit_offers(offers: DataFrame, free: DataFrame, rule: str) -> Batch:
     their party is admitted, and those without a priority never enter.
     """
     names = clear_of(offers.columns, ("slot", "free_quota", "admitted", "final_rule"))
-    rows = stage(offers.toDF(*names).where("priority IS NOT NULL"), "own-offers")
-    lots = in_blocks(lots_of(rows, "priority", "office_code")).selectExpr(
+    entered = offers.toDF(*names).where("priority IS NOT NULL")
+    rows, count = stage_with(clustered(entered, *CELL, "priority"), "own-offers", F.count("*"))
+    counted = lots_of(rows, "priority", "office_code")
+    lots = counted.withColumn("block", holder_block(rows, count)).selectExpr(
         "* EXCEPT (priority, office_code)", "map(int(priority), office_code) AS offers"
     )
     waves = admit_waves(lots, free)

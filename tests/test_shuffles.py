@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from allotra import run_stepwise, staging
-from allotra.keys import GROUP
+from allotra.keys import CONTRACT, GROUP
 from allotra.operators import admission, coverage, offers, sieve
 from allotra.operators.contracts import clean_contracts, stage_contracts
 from allotra.operators.lots import lots_of
+from allotra.operators.quotas import full_quota
 from allotra.plans import verification, wave_run
 from allotra.plans.assignment import run_waves
 from allotra.plans.records import ContractBook
@@ -158,3 +159,17 @@ def test_the_checks_of_a_run_share_one_trace_of_its_contracts(waves):
 def test_only_pending_contracts_are_moved_to_be_listed(waves):
     assert tuples(waves.pending(), "contract_id") == [("unserved",)]
     assert shuffled_rows(waves.pending()) < 20
+
+
+def test_own_offers_are_cut_into_blocks_without_a_shuffle(waves, monkeypatch):
+    moved, admit_waves = [], admission.admit_waves
+
+    def admit(lots, free):
+        moved.append(shuffled_rows(lots))
+        return admit_waves(lots, free)
+
+    monkeypatch.setattr(admission, "admit_waves", admit)
+    inputs = waves.allocation.inputs
+    own = inputs.contracts.selectExpr(*CONTRACT, "origin_code AS office_code", "1 AS priority")
+    assert admission.admit_offers(own, full_quota(inputs.quotas), "own").offers.count() == len(BOOK)
+    assert moved == [len(BOOK)]
