@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from allotra.keys import CONTRACT
+from allotra.keys import CONTRACT, GROUP
 from allotra.operators.skew import number_rows
 from allotra.sources import folders
 from allotra.sources.publishing import current_version, next_version
 from allotra.sources.tables import CSV_DIALECT
+from allotra.staging import clustered, stage
 
 COLUMNS = {
     "office_code": "string",
@@ -33,7 +34,10 @@ _DIALECT = {**CSV_DIALECT, "lineSep": "\n", "quoteAll": True}
 
 def handover_lines(export: DataFrame) -> DataFrame:
     """Two numbered lines per change: ``in`` for the new office and ``out`` for the old one."""
-    lines = export.selectExpr(
+    # Numbering reads its input twice, first for a sample; the export is computed only once.
+    columns = (*CONTRACT, "origin_code", "dest_code", "balance_cents", "note")
+    changes = stage(clustered(export.select(*columns), *GROUP, "dest_code"), "changes")
+    lines = changes.selectExpr(
         """stack(2, dest_code, 'in', origin_code, origin_code, 'out', dest_code)
            AS (office_code, direction, other_code)""",
         *CONTRACT,

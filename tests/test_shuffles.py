@@ -16,6 +16,7 @@ from allotra.operators.quotas import full_quota
 from allotra.plans import verification, wave_run
 from allotra.plans.assignment import run_waves
 from allotra.plans.records import ContractBook
+from allotra.sources.handover import handover_lines
 from allotra.sources.upserts import UpsertTable
 from tests.support import contract, input_table, office, shuffled_rows, shuffles, tuples
 
@@ -173,3 +174,16 @@ def test_own_offers_are_cut_into_blocks_without_a_shuffle(waves, monkeypatch):
     own = inputs.contracts.selectExpr(*CONTRACT, "origin_code AS office_code", "1 AS priority")
     assert admission.admit_offers(own, full_quota(inputs.quotas), "own").offers.count() == len(BOOK)
     assert moved == [len(BOOK)]
+
+
+def test_a_handover_computes_its_export_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def destination(contract_id):
+        computed.add(1)
+        return "C"
+
+    contracts = input_table(spark, "contract_base", BOOK)
+    lines = handover_lines(contracts.withColumn("dest_code", destination("contract_id")))
+    assert (lines.count(), computed.value) == (2 * len(BOOK), len(BOOK))
