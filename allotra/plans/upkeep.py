@@ -8,7 +8,14 @@ from allotra.keys import CELL, CONTRACT, GROUP
 from allotra.operators.admission import Admission, admit_waves
 from allotra.operators.eligibility import office_names
 from allotra.operators.filling import fill_in_order, keep_then_fill
-from allotra.operators.lots import attach_lots, in_blocks, lots_of, party_holder, party_offices
+from allotra.operators.lots import (
+    attach_lots,
+    in_blocks,
+    lots_of,
+    party_holder,
+    party_offices,
+    sift_holders,
+)
 from allotra.operators.offers import anchor_offers, merit_offers
 from allotra.operators.quotas import cell_counts, cell_quotas, debit, full_quota, group_totals
 from allotra.plans.records import ContractBook
@@ -76,7 +83,8 @@ def place_new_contracts(contracts: DataFrame, eligibility: DataFrame) -> DataFra
     """
     quotas = lookup_table(cell_quotas(eligibility, group_totals(contracts)))
     newcomers = contracts.where("origin_code IS NULL").select(*CONTRACT)
-    homes = party_offices(contracts, "origin_code").withColumn("holder", party_holder())
+    related = sift_holders(contracts, newcomers.select(party_holder().alias("holder"))).possible
+    homes = party_offices(related, "origin_code").withColumn("holder", party_holder())
     joining = admit_waves(
         anchor_offers(in_blocks(lots_of(newcomers)), homes), _unheld_quota(contracts, quotas)
     )
@@ -95,7 +103,7 @@ def assign_increment(book: ContractBook, eligibility: DataFrame) -> DataFrame:
     """Run :func:`place_new_contracts` on the book and write the new offices into it."""
     contracts = stage(book.read().select(*CONTRACT, "origin_code"), "book")
     placements = stage(place_new_contracts(contracts, eligibility), "increment")
-    book.merge_result(placements.join(office_names(eligibility), "dest_code"))
+    book.merge_result(placements.join(office_names(eligibility), "dest_code"), partial=True)
     return placements
 
 

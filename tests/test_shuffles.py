@@ -187,3 +187,14 @@ def test_a_handover_computes_its_export_once(spark):
     contracts = input_table(spark, "contract_base", BOOK)
     lines = handover_lines(contracts.withColumn("dest_code", destination("contract_id")))
     assert (lines.count(), computed.value) == (2 * len(BOOK), len(BOOK))
+
+
+def test_a_partial_result_moves_only_its_part_of_the_book(spark, tmp_path, monkeypatch):
+    book = ContractBook(spark, str(tmp_path))
+    book.create(clean_contracts(input_table(spark, "contract_base", BOOK)))
+    written = []
+    monkeypatch.setattr(UpsertTable, "upsert", lambda table, rows, label: written.append(rows))
+    result = spark.range(1).selectExpr("'7' AS contract_id", "'C' AS dest_code", "'' AS dest_name")
+    book.merge_result(result, partial=True)
+    assert tuples(written[0], "contract_id", "previous_code", "origin_code") == [("7", "B", "C")]
+    assert shuffled_rows(written[0]) < 20
