@@ -22,23 +22,37 @@ def rule_mix(placements: DataFrame) -> DataFrame:
     levels = ("portfolio", "final_rule", "sub_rule")
     measures = {
         "contracts": "count(*)",
-        "parties": "count(DISTINCT party_id)",
         "moved": "count_if(origin_code != dest_code)",
         "balance_cents": "sum(balance_cents)",
     }
+    # In a party's sorted rows, each counts the party from the depth at which it first differs
+    # from the row before. Only sums are then rolled up, not the parties themselves.
+    before = F.lag(F.struct(*levels)).over(Window.partitionBy("party_id").orderBy(*levels))
+    new_from = F.when(F.isnull("party_id"), len(levels) + 1).when(F.isnull("before"), 0)
+    for depth, level in enumerate(levels, 1):
+        new_from = new_from.when(F.expr(f"NOT {level} <=> before.{level}"), depth)
+    sums = [F.sum(name).alias(name) for name in measures]
     subtotals = (
         placements.where("dest_code IS NOT NULL")
-        .rollup(*levels)
-        .agg(
-            F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth"),
-            *(F.expr(measure).alias(name) for name, measure in measures.items()),
+        .groupBy("party_id", *levels)
+        .agg(*(F.expr(measure).alias(name) for name, measure in measures.items()))
+        .withColumn("before", before)
+        .groupBy(*levels, new_from.alias("new_from"))
+        .agg(F.count("*").alias("parties"), *sums)
+        .selectExpr("*", f"explode(sequence(0, {len(levels)})) AS depth")
+        .selectExpr(
+            "depth",
+            *(f"if(depth > {above}, {name}, NULL) AS {name}" for above, name in enumerate(levels)),
+            "if(depth >= new_from, parties, 0) AS parties",
+            *measures,
         )
     )
+    totals = ("contracts", "parties", "moved", "balance_cents")
     overall = placements.sparkSession.range(1).selectExpr("0 AS depth")
     return (
         union_all([subtotals, overall])
         .groupBy("depth", *levels)
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals))
     )
 
 

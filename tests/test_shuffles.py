@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from allotra import run_stepwise, staging
+from allotra.analytics.outcomes import rule_mix
 from allotra.keys import CONTRACT, GROUP
 from allotra.operators import admission, coverage, offers, sieve
 from allotra.operators.contracts import clean_contracts, stage_contracts
@@ -198,3 +199,20 @@ def test_a_partial_result_moves_only_its_part_of_the_book(spark, tmp_path, monke
     book.merge_result(result, partial=True)
     assert tuples(written[0], "contract_id", "previous_code", "origin_code") == [("7", "B", "C")]
     assert shuffled_rows(written[0]) < 20
+
+
+def test_the_rule_mix_counts_parties_without_a_copy_per_depth(spark):
+    levels = ("portfolio", "final_rule", "sub_rule")
+    sizes = zip(("party_id", *levels, "origin_code", "dest_code"), (300, 3, 3, 3, 3, 9))
+    columns = (f"string(nullif(pmod(hash(id, '{name}'), {n}), 0)) AS {name}" for name, n in sizes)
+    placements = spark.range(1000).selectExpr(*columns, "nullif(id % 7, 0) AS balance_cents")
+    placed = placements.where("dest_code IS NOT NULL")
+    expected = placed.rollup(*levels).agg(
+        F.expr("3 - bit_count(grouping_id()) AS depth"),
+        F.expr("count(*) AS contracts"),
+        F.expr("count(DISTINCT party_id) AS parties"),
+        F.expr("count_if(origin_code != dest_code) AS moved"),
+        F.expr("sum(balance_cents) AS balance_cents"),
+    )
+    assert tuples(rule_mix(placements), *expected.columns) == tuples(expected)
+    assert shuffled_rows(rule_mix(placements)) < 2.2 * placed.count()
