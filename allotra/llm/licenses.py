@@ -5,7 +5,7 @@ window shares few of its shingles with a template, and at so low a Jaccard simil
 hash are the cheapest that keep the guarantee of :func:`bands_needed`.
 
 Only built-in functions run. Signing, band lookup and the thinning of hits share one generated
-loop, so nothing is shuffled for the documents without a hit.
+loop, and the texts without a hit are sifted out before the others are shuffled to be verified.
 """
 
 import math
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from allotra.llm.columns import Carried, doc_key, indexes, let
 from allotra.llm.license_templates import TEMPLATES, Template
-from allotra.staging import lookup_table, stage
+from allotra.operators.sieve import sift
+from allotra.staging import lookup_table, stage, union_all
 
 SHINGLE_WORDS = 3
 
@@ -64,7 +65,11 @@ def scan_licenses(
         "license-candidates",
     )
     verified = F.when(F.isnotnull("candidates"), _verified(min_containment))
-    matched = keyed.join(candidates, "doc", "left").withColumn(
+    hashed = F.xxhash64("doc")
+    suspects, clear = sift(keyed, hashed, candidates.select(hashed))
+    # Never broadcast: the candidates take far more room in memory than their files suggest.
+    paired = suspects.join(candidates.hint("merge"), "doc", "left")
+    matched = union_all([paired, clear]).withColumn(
         "matches", F.coalesce(verified, F.array().cast(_MATCHES))
     )
     return carried.restore(

@@ -8,7 +8,7 @@ import pytest
 from allotra.llm.license_templates import TEMPLATES, Template
 from allotra.llm.licenses import WINDOW, bands_needed, scan_licenses
 from tests.llm.corpus import documents, edited, odd_rows, prose, runs_no_python
-from tests.support import records
+from tests.support import records, shuffled_rows
 
 NOTICES = {
     "Released under the MIT License.": ["MIT"],
@@ -121,3 +121,11 @@ def test_an_empty_table_and_a_template_without_shingles(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="three|3 words"):
         scan_licenses(documents(spark, []), [Template("X", "too short")])
+
+
+def test_only_the_texts_with_a_hit_are_shuffled(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(number, prose(number, 20)) for number in range(300)]
+    scanned = scan_licenses(documents(spark, [*rows, (None, "Released under the MIT License.")]))
+    assert sorted(row["licenses"] for row in records(scanned)) == [[]] * 300 + [["MIT"]]
+    assert shuffled_rows(scanned) < 10
