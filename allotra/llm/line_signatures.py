@@ -35,17 +35,15 @@ class Signatures:
         self._first_common = first_common_code(crowd)
 
     def sketches(self, coded: DataFrame) -> DataFrame:
-        """Per (``place``, sorted ``codes``): a digest of the word set and what the filters read."""
+        """Per (``place``, sorted ``codes``): what the filters read of the word set."""
         size, codes = F.size("codes"), F.col("codes")
         parity = "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft({}, int(code >> 48)))"
-        half_parity = F.expr(parity.format("(code >> 47) & 1"))
+        half_parity = F.expr(parity.format("code & 1"))
         length = self._prefix_length(size)
         # A prefix that ends in a common word needs one more word per class for its pairs.
         is_paired = F.element_at(codes, length) >= self._first_common
         more = F.when(is_paired, F.pow(2, _class_bits(size)).cast("int")).otherwise(0)
         return coded.select(
-            F.xxhash64(codes).alias("digest"),
-            F.xxhash64(size, codes).alias("second_digest"),
             "place",
             size.alias("size"),
             F.expr(parity.format("1L")).alias("parity"),

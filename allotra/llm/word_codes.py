@@ -16,52 +16,82 @@ _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 3
 _TOP_LEVEL = 127
 
+# A counting task sends on a row per bucket that it has met, so it takes several partitions.
+_PARTITIONS_PER_COUNT = 8
+
 _OTHER_SPACES = "\t\x0b\x0c\r"
 
 
 def first_common_code(count: int) -> int:
-    """Every word with a lower code than this occurs fewer than ``count`` times."""
+    """Every word with a lower code than this was counted fewer than ``count`` times."""
     return math.floor(math.log2(count) * _LEVELS_PER_DOUBLING) << _HASH_BITS
 
 
-def rarity_levels(lines: DataFrame, buckets: int) -> DataFrame:
+def word_sets(lines: DataFrame) -> DataFrame:
+    """Per (``place``, ``line``) with a word: the sorted hashes of its distinct ``words``."""
+    distinct = F.array_remove(F.array_distinct("words"), F.xxhash64(F.lit("")))
+    # Whatever shares a step with a lambda is interpreted, hence the separate steps.
+    return (
+        lines.select("place", computed(_split(F.col("line"))).alias("words"))
+        .select("place", _hashes(F.col("words")).alias("words"))
+        .select("place", computed(F.sort_array(distinct)).alias("words"))
+        .where(F.size("words") > 0)
+    )
+
+
+def rarity_levels(lines: DataFrame, buckets: int, hashes: Column | None = None) -> DataFrame:
     """One row with an array: per hash bucket, the logarithm of how often its words occur.
 
-    All words of every ``line`` are counted. A word that shares a bucket seems more common than it
-    is, never rarer. The array has one byte per bucket whatever the size of the vocabulary.
+    All ``hashes`` of every row are counted; by default those of all words of ``line``. A word that
+    shares a bucket seems more common than it is, never rarer. The array has one byte per bucket
+    whatever the size of the vocabulary.
     """
-    words = lines.select(F.explode(_split(F.col("line"))).alias("word"))
-    hashed = words.select(_bucket(F.col("word"), buckets).alias("bucket"))
-    every_bucket = lines.sparkSession.range(buckets).toDF("bucket")
-    level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(_TOP_LEVEL))
+    spark = lines.sparkSession
+    hashes = _hashes(_words(F.col("line"))) if hashes is None else hashes
+    cores = spark.sparkContext.defaultParallelism
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = cores * max(partitions // (_PARTITIONS_PER_COUNT * cores), 1)
+    words = lines.coalesce(tasks).select(F.explode(hashes).alias("word"))
+    counts = words.groupBy(_bucket(F.col("word"), buckets).alias("bucket")).count()
+    every_bucket = spark.range(buckets).toDF("bucket")
+    counted = every_bucket.join(counts.hint("shuffle_hash"), "bucket", "left").fillna(0)
+    level = F.least(F.floor(F.log2(F.col("count") + 1) * _LEVELS_PER_DOUBLING), F.lit(_TOP_LEVEL))
     entries = F.sort_array(F.collect_list(F.shiftleft("bucket", 8) + level))
     levels = F.transform(entries, lambda entry: entry.bitwiseAND(255).cast("tinyint"))
-    return hashed.union(every_bucket).groupBy("bucket").count().agg(levels.alias("levels"))
+    return counted.agg(levels.alias("levels"))
 
 
-def sorted_codes(lines: DataFrame, levels: DataFrame, buckets: int) -> DataFrame:
-    """Per (``place``, ``line``) with a word: the ``codes`` of its distinct words, rarest first."""
+def sorted_codes(
+    lines: DataFrame, levels: DataFrame, buckets: int, hashes: Column | None = None
+) -> DataFrame:
+    """Per ``place`` with a word: the ``codes`` of its distinct words, rarest first.
+
+    The words are those of ``line``, unless their distinct ``hashes`` are at hand.
+    """
 
     def code(word: Column) -> Column:
-        level = F.col("levels")[_bucket(word, buckets)].cast("long")
-        hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+        level = F.col("levels")[_bucket(word, buckets).cast("int")].cast("long")
+        hashed = F.shiftrightunsigned(word, 64 - _HASH_BITS)
         # Only an array whose type rules out nulls is sorted without boxing its numbers.
         return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed), F.lit(0))
 
-    # Whatever shares a step with a lambda is interpreted, hence the separate steps. The levels
-    # must end up inside that lambda: as a column they would be copied into every row.
+    hashes = word_hashes(F.col("line")) if hashes is None else hashes
+    # The levels must end up inside the lambda: as a column they would be copied into every row.
     return (
-        lines.select("place", computed(_words(F.col("line"))).alias("words"))
-        .where(F.size("words") > 0)
-        .withColumn("levels", levels.scalar())
-        .select("place", F.transform("words", code).alias("codes"))
-        .select("place", computed(F.sort_array(F.array_distinct("codes"))).alias("codes"))
+        lines.withColumn("levels", levels.scalar())
+        .select("place", F.transform(hashes, code).alias("codes"))
+        .select("place", computed(F.sort_array("codes")).alias("codes"))
+        .where(F.size("codes") > 0)
     )
 
 
 def word_hashes(line: Column) -> Column:
     """The 64-bit hashes of a line's distinct lower-cased words."""
-    return F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word)))
+    return F.array_distinct(_hashes(_words(line)))
+
+
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _words(line: Column) -> Column:
@@ -79,4 +109,4 @@ def _split(line: Column) -> Column:
 
 
 def _bucket(word: Column, buckets: int) -> Column:
-    return F.hash(word).bitwiseAND(buckets - 1)
+    return word.bitwiseAND(buckets - 1)
