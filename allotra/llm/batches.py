@@ -1,5 +1,8 @@
 """Arrow batches in sizes that a Python worker can afford."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -17,6 +20,33 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterat
             yield batch.slice(start, stop - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with consecutive batches joined as long as they fit into ``size`` bytes."""
+
+    def joined() -> pa.RecordBatch:
+        whole = pa.concat_batches(waiting) if len(waiting) > 1 else waiting[0]
+        waiting.clear()
+        return whole
+
+    waiting, used = [], 0
+    for batch in batches:
+        if waiting and used + batch.nbytes > size:
+            yield joined()
+            used = 0
+        waiting.append(batch)
+        used += batch.nbytes
+    if waiting:
+        yield joined()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would keep its peak."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def values(column: pa.Array) -> Iterator:
     """A column's values as Python objects, of which only a few exist at a time."""
     for start in range(0, len(column), 64):

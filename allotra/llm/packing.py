@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from allotra.llm.batches import batched, bounded
+from allotra.llm.batches import batched, bounded, gathered, release_memory
 from allotra.llm.byte_pairs import BytePairEncoder, check_byte_level
 from allotra.llm.fill_levels import SumOfSquaresPacker
 from allotra.llm.vocabularies import read_vocabulary
@@ -55,13 +55,14 @@ def pack_documents(
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = BytePairEncoder(definition)
-        for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+        for batch in bounded(gathered(batches, _TEXT_BYTES_AT_ONCE), "text", _TEXT_BYTES_AT_ONCE):
             ended = (np.concatenate([ids, end]) for ids in encoder.encode(batch["text"]))
             yield from zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), ended)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, documents in groupby(tokenized(batches), itemgetter(0)):
             yield from batched(_pieces(shard, documents, sequence_length), _PIECES)
+        release_memory()
 
     shards = max(1, math.ceil(docs.count() / docs_per_shard))
     return (
