@@ -24,7 +24,7 @@ from allotra.plans.stepwise_outputs import StepwiseReports
 from allotra.plans.wave_outputs import WaveReports
 from allotra.sources.layouts import conform
 from allotra.sources.tables import STEPWISE_LAYOUTS
-from allotra.staging import concurrently, lookup_table, stage
+from allotra.staging import Keeper, concurrently, lookup_table, stage
 
 
 def assign(
@@ -62,14 +62,19 @@ def prepare_raw(
     eligibility: DataFrame,
     params: AssignParams,
     columns: Sequence[str] = (),
+    keep: Keeper = stage,
 ) -> wave_run.RunInputs:
-    """Clean the three inputs side by side, and derive what the stages read."""
+    """Clean the three inputs side by side, and derive what the stages read.
+
+    ``keep`` stores the two large tables, ``contracts`` and ``lots``.
+    """
     cleaned = _clean_side_by_side(
         clean_contracts(contracts, columns),
         latest_legacy(clean_legacy(history), undated_wins=params.undated_legacy_wins),
         lambda: lookup_table(clean_eligibility(eligibility)),
+        keep,
     )
-    return wave_run.prepare(*cleaned, params)
+    return wave_run.prepare(*cleaned, params, keep)
 
 
 def run_stepwise(
@@ -116,11 +121,11 @@ def eligibility_from_lists(
 
 
 def _clean_side_by_side(
-    contracts: DataFrame, legacy: DataFrame, office_tables: Callable[[], Any]
+    contracts: DataFrame, legacy: DataFrame, office_tables: Callable[[], Any], keep: Keeper = stage
 ) -> list[Any]:
     return concurrently(
         contracts.sparkSession,
-        lambda: stage_contracts(contracts),
+        lambda: stage_contracts(contracts, keep),
         lambda: stage(legacy.drop("registered_at"), "legacy"),
         office_tables,
     )

@@ -14,8 +14,8 @@ from allotra.plans.assignment import prepare_raw
 from allotra.plans.outputs import RunOutputs
 from allotra.plans.wave_outputs import WaveReports
 from allotra.plans.wave_run import STAGES, Allocation, RunInputs, StageResult
-from allotra.sources.publishing import publish, read_published
-from allotra.staging import lookup_table, temporary_stages
+from allotra.sources.publishing import complete_version, next_version, publish, read_published
+from allotra.staging import lookup_table, store, temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +55,22 @@ class ResumableRun:
         if self.started:
             return
         started = run_time(self._params.processed_at).isoformat()
+        version = next_version(self._spark, f"{self._folder}/inputs")
+        kept = {}
+
+        def keep(table: DataFrame, name: str) -> DataFrame:
+            kept[name] = store(table, f"{version}/{name}")
+            return kept[name]
+
         with temporary_stages(self._spark):
+            inputs = prepare_raw(contracts, history, eligibility, self._params, keep=keep)
             tables = {
-                **prepare_raw(contracts, history, eligibility, self._params)._asdict(),
+                "eligibility": inputs.eligibility,
+                "quotas": inputs.quotas,
                 "markets": listed_markets(eligibility),
                 "run": self._record(settings=json.dumps(self._settings), started=started),
             }
-            self._saved = publish(tables, f"{self._folder}/inputs")
+            self._saved = kept | complete_version(self._spark, tables, version)
 
     def advance(self, through_stage: int = len(STAGES)) -> Allocation:
         """Run and store the stages that are still missing, up to the given one (from 1)."""

@@ -22,7 +22,7 @@ from allotra.operators.quotas import cell_quotas, full_quota, group_totals
 from allotra.operators.skew import join_null_safe
 from allotra.params import AssignParams
 from allotra.plans.outputs import append_columns, unpack, with_party_spread
-from allotra.staging import clustered, concurrently, lookup_table, stage, union_all
+from allotra.staging import Keeper, clustered, concurrently, lookup_table, stage, union_all
 
 LOT_KEYS = (*GROUP, "origin_code")
 
@@ -161,17 +161,21 @@ class Allocation:
 
 
 def prepare(
-    contracts: DataFrame, legacy: DataFrame, eligibility: DataFrame, params: AssignParams
+    contracts: DataFrame,
+    legacy: DataFrame,
+    eligibility: DataFrame,
+    params: AssignParams,
+    keep: Keeper = stage,
 ) -> RunInputs:
     """Derive quotas and ranked lots from stored clean contracts and a clean eligibility table.
 
-    ``legacy`` has one ``legacy_code`` per party.
+    ``legacy`` has one ``legacy_code`` per party. ``keep`` stores the lots.
     """
 
     def ranked_lots() -> DataFrame:
         lots = offers.ranked_lots(contracts, legacy, eligibility, "origin_code")
         uncovered = F.expr(f"{IS_PARTY} AND size(covering) = 0")
-        return stage(clustered(lots.withColumn("uncovered", uncovered), *LOT_KEYS), "lots")
+        return keep(clustered(lots.withColumn("uncovered", uncovered), *LOT_KEYS), "lots")
 
     def quotas() -> DataFrame:
         within_share = params.remainder == "within_share"

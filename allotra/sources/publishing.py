@@ -34,7 +34,13 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
 def publish(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write the tables as Parquet, make them the current version and return them as read back."""
     spark = next(iter(tables.values())).sparkSession
-    version = next_version(spark, folder)
+    return complete_version(spark, tables, next_version(spark, folder))
+
+
+def complete_version(
+    spark: SparkSession, tables: Mapping[str, DataFrame], version: str
+) -> dict[str, DataFrame]:
+    """Write the tables that a :func:`next_version` still lacks, and make it the current one."""
     writes = (partial(store, table, f"{version}/{name}") for name, table in tables.items())
     stored = concurrently(spark, *writes)
     folders.mark_complete(spark, version)

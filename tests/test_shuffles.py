@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from allotra import run_stepwise, staging
@@ -17,6 +18,7 @@ from allotra.operators.quotas import full_quota
 from allotra.plans import verification, wave_run
 from allotra.plans.assignment import run_waves
 from allotra.plans.records import ContractBook
+from allotra.plans.resumable import ResumableRun
 from allotra.sources.handover import handover_lines
 from allotra.sources.upserts import UpsertTable
 from tests.support import contract, input_table, office, shuffled_rows, shuffles, tuples
@@ -216,3 +218,20 @@ def test_the_rule_mix_counts_parties_without_a_copy_per_depth(spark):
     )
     assert tuples(rule_mix(placements), *expected.columns) == tuples(expected)
     assert shuffled_rows(rule_mix(placements)) < 2.2 * placed.count()
+
+
+def test_a_resumable_run_writes_its_contracts_and_lots_once(spark, tmp_path, monkeypatch):
+    tables = {"contract_base": BOOK, "legacy_history": [], "office_eligibility": OFFICES}
+    inputs = [input_table(spark, name, rows) for name, rows in tables.items()]
+    written, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        written.append(path.rpartition("/")[2].partition("-")[0])
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    ResumableRun(spark, str(tmp_path)).start(*inputs)
+
+    assert (written.count("contracts"), written.count("lots")) == (1, 1)
+    restored = ResumableRun(spark, str(tmp_path)).advance(through_stage=0).inputs
+    assert restored.contracts.count() == restored.lots.count() == len(BOOK)
