@@ -4,22 +4,41 @@ A party's choice depends on earlier ones only where a cell fills up. So a whole
 chooses at once from the room at its start, and running sums show up to which party that was right.
 """
 
+import sys
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 
 from allotra.keys import GROUP
+from allotra.operators.packed import columns_of, pack, unpack
 
 _NEVER = 2**63 - 1
 _SHORTEST_STRETCH = 16
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def enter(parties: pa.Table, order: Sequence[str]) -> list[dict]:
+    """The block's parties in the order of their turns as one ``packed`` row, then their groups."""
+    block = parties["block"][0]
+    lots = pa.Table.from_struct_array(pc.list_flatten(parties["lots"].combine_chunks()))
+    groups = lots.group_by(list(GROUP), use_threads=False).aggregate([])
+    queue = parties.drop_columns("block").combine_chunks()
+    queue = queue.sort_by([(name, "ascending") for name in order])
+    wanted = {"block": pa.repeat(block, len(groups)), **columns_of(groups)}
+    return [{"block": pa.repeat(block, 1), "packed": pack(queue)}, wanted]
 
-def play(parties: pa.Table, rooms: pa.Table, fallback: bool) -> pa.Table:
-    """A row per lot with its ``office_code`` and ``whole``, then the rows of ``rooms``.
+
+def play(queue: pa.Table, rooms: pa.Table, fallback: bool) -> list[dict]:
+    """The lots with ``office_code`` and ``whole`` as one ``packed`` row, then those of ``rooms``.
 
     The latter say how much of the cell was ``used``, and the ``tipping`` room below which every
     refusal would stand.
     """
+    parties = unpack(queue["packed"])
     lots = pa.Table.from_struct_array(pc.list_flatten(parties["lots"]))
     owners = pc.list_parent_indices(parties["lots"].combine_chunks()).to_numpy()
     cells, options = _wanted_cells(parties, lots, owners, rooms, fallback)
@@ -28,13 +47,13 @@ def play(parties: pa.Table, rooms: pa.Table, fallback: bool) -> pa.Table:
     )
     chosen = cells[np.arange(len(lots)), choices]
     decided = {
-        **_columns(parties.drop_columns(["lots", "options"]).take(owners)),
-        **_columns(lots),
+        **columns_of(parties.drop_columns(["lots", "options"]).take(owners)),
+        **columns_of(lots),
         "office_code": rooms["office_code"].take(pa.array(chosen, mask=chosen == len(rooms))),
         "whole": choices < options,
     }
-    usage = {**_columns(rooms), "used": used, "tipping": tipping}
-    return pa.concat_tables([pa.table(decided), pa.table(usage)], promote_options="default")
+    usage = {**columns_of(rooms), "used": used, "tipping": tipping}
+    return [{"block": queue["block"], "packed": pack(pa.table(decided))}, usage]
 
 
 def _wanted_cells(
@@ -93,7 +112,7 @@ def _choose(cells, options: int, owners, sizes, room) -> tuple[np.ndarray, ...]:
         choice = possible.argmax(axis=1)
         chosen = tried[np.arange(len(tried)), choice]
 
-        overfull = (chosen != none) & (_running(chosen, sizes[ahead]) > (room - used)[chosen])
+        overfull = (chosen != none) & (running(chosen, sizes[ahead]) > (room - used)[chosen])
         right = first_lots[party[overfull.argmax()]] if overfull.any() else len(tried)
         refused = ~fits[:right] & (np.arange(tried.shape[1]) < choice[:right, None])
         np.minimum.at(tipping, tried[:right][refused], needed[:right][refused])
@@ -103,14 +122,10 @@ def _choose(cells, options: int, owners, sizes, room) -> tuple[np.ndarray, ...]:
     return choices, used[:none], tipping[:none]
 
 
-def _running(keys: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+def running(keys: np.ndarray, amounts: np.ndarray) -> np.ndarray:
     """The running sum of the amounts within each key."""
     order = np.argsort(keys, kind="stable")
     sums = np.concatenate([[0], np.cumsum(amounts[order])])
-    running = np.empty_like(amounts)
-    running[order] = sums[1:] - sums[np.searchsorted(keys[order], keys[order])]
-    return running
-
-
-def _columns(table: pa.Table) -> dict:
-    return dict(zip(table.column_names, table.columns))
+    within = np.empty_like(amounts)
+    within[order] = sums[1:] - sums[np.searchsorted(keys[order], keys[order])]
+    return within

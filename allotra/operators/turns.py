@@ -7,6 +7,8 @@ least room that would have turned one of its refusals into a fit. Between those
 outcome is the same, so only blocks whose room has left them are played again. When none is left,
 the result equals that of one sequential pass. Each sweep settles at least one more block; in
 practice the number of sweeps follows the chains of offices filling up, not the number of blocks.
+
+A block's parties and its outcome each travel as one packed row, so playing it again moves no party.
 """
 
 import itertools
@@ -14,12 +16,14 @@ import logging
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from allotra.keys import CELL, GROUP
 from allotra.operators import turn_block
+from allotra.operators.packed import stack, unpack
 from allotra.staging import loop_session, new_folder, stage, stage_with, store, union_all
 
 # About how many parties one task plays at the most.
@@ -30,9 +34,6 @@ LEAST_PARTIES_PER_BLOCK = 4_000
 
 log = logging.getLogger(__name__)
 
-# Ship the task code with the job, so that executors need not have the library installed.
-cloudpickle.register_pickle_by_value(turn_block)
-
 
 def take_turns(
     parties: DataFrame, free: DataFrame, order: Sequence[str] = ("holder",), fallback: bool = False
@@ -53,20 +54,19 @@ def take_turns(
         stored = store(table, f"{folder}/{name}")
         return stored, session.read.schema(stored.schema).parquet(f"{folder}/{name}")
 
-    blocked, queue = for_loop(_in_blocks(parties, order), "queue")
+    blocked = _in_blocks(parties, order)
+    entered, queue = for_loop(_packed(blocked, order), "queue")
     cells = free.selectExpr(*CELL, "free_quota", f"{'merit_rank' if fallback else 0} AS merit_rank")
-    wanted = blocked.selectExpr("block", "inline(lots)").select("block", *GROUP).distinct()
+    wanted = entered.where("packed IS NULL").drop("packed")
     unplayed = wanted.join(cells, list(GROUP), "left").fillna(0, ["free_quota", "merit_rank"])
     _, ledger = for_loop(unplayed.selectExpr("*", "0L AS used", "0L AS tipping"), "cells")
 
-    decisions = blocked.selectExpr(
-        "* EXCEPT (lots, options)", "inline(lots)", "'' AS office_code", "true AS whole"
-    ).limit(0)
-    schema = union_all([decisions, ledger]).schema.toNullable()
-    play, turn = turn_block.play, [(name, "ascending") for name in order]
+    queue = queue.where("packed IS NOT NULL").select("block", "packed")
+    schema = union_all([queue, ledger]).schema.toNullable()
+    play, layout = turn_block.play, to_arrow_schema(schema)
 
     def play_block(block, rooms):
-        return play(block.sort_by(turn), rooms, fallback).select(schema.names)
+        return stack(layout, *play(block, rooms, fallback))
 
     last_played = {}
     for sweep in itertools.count(1):
@@ -84,11 +84,40 @@ def take_turns(
         usage = (rooms.where("NOT stale"), played.where("used IS NOT NULL"))
         ledger = union_all(rows.select(*ledger.columns) for rows in usage)
 
+    outcomes = entered.select("packed").limit(0)
     for sweep in set(last_played.values()):
         settled = [block for block, last in last_played.items() if last == sweep]
         lots = spark.read.schema(schema).parquet(f"{folder}/{sweep}").where("used IS NULL")
-        decisions = decisions.union(_of_blocks(lots, settled).select(*decisions.columns))
-    return stage(decisions.drop("block"), "decisions")
+        outcomes = outcomes.union(_of_blocks(lots, settled).select("packed"))
+    return stage(_unpacked(outcomes, blocked), "decisions")
+
+
+def _packed(blocked: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per block, one row with its ``packed`` parties and one for each group that they are in."""
+    lots = blocked.selectExpr("block", "inline(lots)", "binary(NULL) AS packed")
+    schema = lots.select("block", *GROUP, "packed").schema.toNullable()
+    enter, layout = turn_block.enter, to_arrow_schema(schema)
+
+    def pack_block(batches):
+        if rows := list(batches):
+            yield from stack(layout, *enter(pa.Table.from_batches(rows), order)).to_batches()
+
+    return blocked.mapInArrow(pack_block, schema)
+
+
+def _unpacked(outcomes: DataFrame, blocked: DataFrame) -> DataFrame:
+    """The lots in the blocks' packed ``outcomes``, each with its party's columns."""
+    schema = blocked.selectExpr(
+        "* EXCEPT (lots, options, block)", "inline(lots)", "'' AS office_code", "true AS whole"
+    ).schema.toNullable()
+    layout = to_arrow_schema(schema)
+
+    def unpack_blocks(batches):
+        for batch in batches:
+            for at in range(len(batch)):
+                yield from stack(layout, unpack(batch["packed"].slice(at, 1))).to_batches()
+
+    return outcomes.mapInArrow(unpack_blocks, schema)
 
 
 def _in_blocks(parties: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -15,11 +15,11 @@ from allotra import labels
 from allotra.keys import CELL, CONTRACT, GROUP
 from allotra.operators.coverage import with_covering
 from allotra.operators.filling import keep_then_fill
-from allotra.operators.lots import attach_lots, lots_of
+from allotra.operators.lots import attach_lots, contract_holder, sift_holders
 from allotra.operators.quotas import cell_sums, debit, full_quota
 from allotra.operators.skew import number_rows, smallest_row
 from allotra.operators.turns import take_turns
-from allotra.staging import lookup_table, stage, stage_with, union_all
+from allotra.staging import concurrently, lookup_table, stage, stage_with, union_all
 
 _ACTION = """
     CASE WHEN office_code = previous_code THEN 'kept'
@@ -45,35 +45,58 @@ def reunite_parties(result: DataFrame, quotas: DataFrame) -> DataFrame:
     placed = stage(
         result.selectExpr(*CONTRACT, "dest_code AS previous_code", "final_rule"), "placed"
     )
-    holder = Window.partitionBy("holder")
-    is_split = F.min("previous_code").over(holder) != F.max("previous_code").over(holder)
-    lots = stage(
-        with_covering(lots_of(placed, "previous_code"), quotas).withColumn("is_split", is_split),
-        "placed-lots",
-    )
-    homes, room = _find_homes(lots.where("party_contracts > 1"), full_quota(quotas))
-
     keys = [*GROUP, "previous_code"]
-    decided = lots.select("holder", *keys, "party_contracts", "is_split")
-    decided = decided.join(homes, "holder", "left")
-    marked = stage(attach_lots(placed, decided, keys, all_lots=lots), "reunited")
-    parties = marked.where("_lot.party_contracts > 1").withColumn(
-        "office_code", F.coalesce("_lot.home", "previous_code")
-    )
+    lots = stage(_placed_lots(placed, keys), "placed-lots")
+    parties = lots.where("party_contracts > 1").drop("contract_id", "by_merit")
+    homes, room = _find_homes(parties, quotas)
+
+    singles = lots.where("party_contracts = 1").select("holder", *keys, "by_merit", "contract_id")
     # Contracts that merit placed have the least reason to stay, so they give way first.
-    stay_first = [F.col("final_rule") == labels.MERIT, "contract_id"]
-    singles = marked.where("_lot.party_contracts = 1").drop("_lot")
-    reseated = keep_then_fill(singles, room, "previous_code", stay_first)
-    return union_all([parties, reseated]).selectExpr(
-        *CONTRACT, "previous_code", "office_code AS dest_code", _ACTION
+    reseated = keep_then_fill(singles, room, "previous_code", ["by_merit", "contract_id"])
+    swapped = reseated.where("office_code IS DISTINCT FROM previous_code").selectExpr(
+        "holder", *keys, "false AS is_split", "office_code AS home"
+    )
+    gathered = parties.select("holder", *keys, "is_split").join(homes, "holder")
+    moved = stage(union_all([gathered.where("home != previous_code"), swapped]), "moved-lots")
+
+    possible, others = sift_holders(placed, moved)
+    return (
+        union_all([attach_lots(possible, moved, keys, "left", all_lots=lots), others])
+        .withColumn("office_code", F.expr("if(_lot IS NULL, previous_code, _lot.home)"))
+        .selectExpr(*CONTRACT, "previous_code", "office_code AS dest_code", _ACTION)
     )
 
 
-def _find_homes(lots: DataFrame, quota: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _placed_lots(placed: DataFrame, keys: list[str]) -> DataFrame:
+    """The lots with ``party_contracts`` and ``is_split``. A holder's only contract keeps its id."""
+    holder = Window.partitionBy("holder")
+    is_split = F.min("previous_code").over(holder) != F.max("previous_code").over(holder)
+    return (
+        placed.groupBy(contract_holder().alias("holder"), *keys)
+        .agg(
+            F.count("*").alias("contracts"),
+            F.min("contract_id").alias("contract_id"),
+            F.min(F.col("final_rule") == labels.MERIT).alias("by_merit"),
+        )
+        .withColumns({"party_contracts": F.sum("contracts").over(holder), "is_split": is_split})
+        .withColumn("contract_id", F.expr("if(party_contracts = 1, contract_id, NULL)"))
+    )
+
+
+def _find_homes(lots: DataFrame, quotas: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The new ``home`` of each party that moves, and the room left for single contracts."""
-    gathered = _move_whole(lots.where("is_split"), _room_beside(lots, quota))
-    together = lots.where("NOT is_split")
-    cleared = _move_whole(_in_the_way(together, gathered.stuck, gathered.room), gathered.room)
+
+    def movable(candidates: DataFrame) -> DataFrame:
+        return stage(with_covering(candidates, quotas).drop("favourite"), "movable-lots")
+
+    split, room = concurrently(
+        lots.sparkSession,
+        lambda: movable(lots.where("is_split")),
+        lambda: _room_beside(lots, full_quota(quotas)),
+    )
+    gathered = _move_whole(split, room)
+    in_the_way = _in_the_way(lots.where("NOT is_split"), gathered.stuck, gathered.room)
+    cleared = _move_whole(movable(in_the_way), gathered.room)
     late = _move_whole(gathered.stuck, cleared.room)
     return union_all([gathered.homes, cleared.homes, late.homes]), late.room
 

@@ -1,8 +1,11 @@
 """One Spark session for all tests, and the folders of inputs that several of them share."""
 
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from allotra import session_builder, staging
 from allotra.operators import admission, skew, turns
@@ -51,6 +54,19 @@ def as_if_large(monkeypatch, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def rows_written(monkeypatch):
+    """The number of rows of each Parquet table that Spark writes during the test."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counted(writer, path, **options):
+        write(writer, path, **options)
+        counts.append(ds.dataset(urlparse(path).path).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def finished_cases():
     return {}
