@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from allotra import staging
 from allotra.keys import CELL, GROUP
 from allotra.operators import admission, turns
 from allotra.operators.filling import fill_in_order
@@ -87,6 +88,25 @@ def test_waves_equal_the_batch_rule(spark, as_if_large, monkeypatch, seed, per_t
     assert tuples(outcome.free, *CELL, "free_quota") == [(*cell, room[cell]) for cell in cells]
 
 
+def test_waiting_lots_are_not_written_again_in_every_wave(spark, rows_written):
+    rows = [(f"p{number:03}", *GROUPS[0], 1, dict(enumerate(OFFICES))) for number in range(1000)]
+    schema = f"holder string, {GROUP_SCHEMA}, contracts bigint, offers map<int, string>"
+    lots = spark.createDataFrame(rows, schema).selectExpr("*", "int(holder > 'p015') AS block")
+    room = {(*GROUPS[0], code): 10 for code in OFFICES}
+    outcome = admission.admit_waves(lots, free_quota(spark, room))
+
+    expected = [(f"p{number:03}", OFFICES[number // 10]) for number in range(40)]
+    assert tuples(outcome.admitted, "holder", "office_code") == expected
+    assert outcome.refused.count() == 990 + 980 + 970 + 960
+    assert sum(rows_written) < 1.2 * len(rows)
+
+
+def test_more_lots_make_more_blocks(spark, monkeypatch):
+    monkeypatch.setattr(staging, "ROWS_PER_TASK", 50)
+    blocked = in_blocks(spark.range(1000).selectExpr("string(id) AS holder"))
+    assert max(tuples(blocked.groupBy("block").count(), "count")) < (100,)
+
+
 @pytest.mark.parametrize("offers_per_contract", [0, 2])
 def test_own_offers_are_judged_contract_by_contract(spark, as_if_large, offers_per_contract):
     parties, _, room = random_book(5)
