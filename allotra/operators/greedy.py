@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from allotra import labels
@@ -36,7 +36,10 @@ def greedy_concentration(
            array_prepend(array_remove(options, legacy_code), legacy_code),
            options)
     """
-    parties = with_legacy(common_offices(lots, standing).where("contracts > 1"), legacy).selectExpr(
+    # Most parties have one contract and no turn, so they leave before any list is built for them.
+    sized = lots.withColumn("held", F.sum("contracts").over(Window.partitionBy("holder")))
+    several = common_offices(sized.where("held > 1").drop("held"), standing).where("contracts > 1")
+    parties = with_legacy(several, legacy).selectExpr(
         "tracker_flag AS queue", "holder", "legacy_code", "lots", f"{legacy_first} AS options"
     )
     decided = take_turns(parties, free, order=["queue", "holder"], fallback=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from allotra import run_stepwise, staging
 from allotra.analytics.outcomes import rule_mix
 from allotra.keys import CONTRACT, GROUP
-from allotra.operators import admission, coverage, offers, sieve
+from allotra.operators import admission, coverage, greedy, offers, sieve
 from allotra.operators.contracts import clean_contracts, stage_contracts
 from allotra.operators.lots import lots_of
 from allotra.operators.quotas import full_quota
@@ -114,6 +114,25 @@ def test_the_stepwise_result_moves_only_parties_that_had_a_turn(stepwise):
     assert shuffled_rows(stepwise.result()) < 20
 
 
+def test_the_stepwise_result_does_not_join_contracts_and_turns_again(stepwise):
+    assert shuffled_rows(stepwise.result()) == 0
+
+
+def test_offices_are_listed_only_for_parties_that_may_have_a_turn(stepwise, monkeypatch):
+    listed = set()
+
+    def common_offices(lots, standing):
+        listed.update(tuples(lots, "holder"))
+        return coverage.common_offices(lots, standing)
+
+    monkeypatch.setattr(greedy, "common_offices", common_offices)
+    inputs = stepwise.inputs
+    free = full_quota(inputs.quotas, "merit_rank")
+    turns = greedy.greedy_concentration(inputs.party_lots(1), inputs.legacy, inputs.standing, free)
+    assert tuples(turns.lots, "holder", "office_code") == [("psplit", "A"), ("psplit", "B")]
+    assert listed == {("psplit",)}
+
+
 def test_only_split_parties_are_moved_to_be_listed(stepwise):
     listed = stepwise.dispersed()
     assert tuples(listed, "contract_id") == [("split-1",), ("split-2",), ("split-3",)]
